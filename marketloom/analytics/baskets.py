@@ -8,55 +8,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.analytics.facts import categorized_items
-from marketloom.operators.graphs import connected_components, pagerank
+from marketloom.operators.graphs import TieGraph, connected_components
 from marketloom.operators.joins import lookup
-from marketloom.operators.overlaps import partner_counts, repeated_pairs, sized_memberships
+from marketloom.operators.overlaps import Groups
 from marketloom.session import shuffle_partitions
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.workspace import stage
+from marketloom.sources.workspace import checkpoint
 
 
-def basket_contents(items: DataFrame) -> DataFrame:
-    """One staged row per basket (`group`) and product (`member`)."""
-    return stage(items.select("order_id", "product_id").distinct().toDF("group", "member"))
+def baskets_of(items: DataFrame) -> Groups:
+    """The orders as groups of products."""
+    return Groups.of(items, group="order_id", member="product_id")
 
 
-def companions(contents: DataFrame) -> DataFrame:
+def companions(baskets: Groups) -> DataFrame:
     """Products `a` and `b` that have `shared` two or more baskets, with each one's basket count."""
-    pairs = repeated_pairs(sized_memberships(contents))
-    popularity = contents.groupBy("member").count()
+    pairs, popularity = baskets.repeated_pairs(), baskets.group_counts()
     for side in ("a", "b"):
         pairs = lookup(pairs, popularity.toDF(side, f"baskets_{side}"), [side])
     return pairs
 
 
-def pair_affinity(contents: DataFrame) -> DataFrame:
+def pair_affinity(baskets: Groups) -> DataFrame:
     """The `companions` with the confidence of each direction and their lift over chance."""
-    all_baskets = contents.agg(F.count_distinct("group")).scalar()
     shared = F.col("shared")
-    return companions(contents).select(
+    return companions(baskets).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         shared.alias("orders"),
         (shared / F.col("baskets_a")).alias("confidence_ab"),
         (shared / F.col("baskets_b")).alias("confidence_ba"),
-        (shared / F.col("baskets_a") * all_baskets / F.col("baskets_b")).alias("lift"),
+        (shared / F.col("baskets_a") * baskets.count() / F.col("baskets_b")).alias("lift"),
     )
 
 
-def families(contents: DataFrame, min_overlap_pct: int = 5) -> DataFrame:
+def families(baskets: Groups, min_overlap_pct: int = 5) -> DataFrame:
     """Every product with the family that chains of strong `companions` put it in.
 
     A link is strong if it covers `min_overlap_pct` of both products' baskets. A family is named
     after its lowest product id.
     """
     strong = 100 * F.col("shared") >= min_overlap_pct * F.greatest("baskets_a", "baskets_b")
-    links = stage(companions(contents).where(strong).select("a", "b"))
-    linked = stage(connected_components(links).withColumnRenamed("node", "product_id"))
+    components = connected_components(companions(baskets).where(strong))
+    linked = checkpoint(components.withColumnRenamed("node", "product_id"))
     names = linked.groupBy("component").agg(
         F.min("product_id").alias("family_id"), F.count("*").alias("family_size")
     )
-    products = contents.select(F.col("member").alias("product_id")).distinct()
+    products = baskets.group_counts().select(F.col("member").alias("product_id"))
     return products.join(lookup(linked, names, ["component"]), "product_id", "left").select(
         "product_id",
         F.coalesce("family_id", "product_id").alias("family_id"),
@@ -64,10 +62,10 @@ def families(contents: DataFrame, min_overlap_pct: int = 5) -> DataFrame:
     )
 
 
-def centrality(contents: DataFrame) -> DataFrame:
+def centrality(baskets: Groups) -> DataFrame:
     """The neighbour count and PageRank of every product that shares a basket with another."""
-    sized = sized_memberships(contents)
-    ranked = partner_counts(sized).join(pagerank(sized), "member")
+    ties = checkpoint(baskets.small_ties())
+    ranked = baskets.partner_counts(ties).join(TieGraph(baskets, ties).pagerank(), "member")
     return ranked.withColumnsRenamed({"member": "product_id", "partners": "neighbours"})
 
 
@@ -75,7 +73,8 @@ def category_sets(
     items: DataFrame, min_orders: int = 5, min_support: Fraction = Fraction(2, 1000)
 ) -> DataFrame:
     """The sets of categories, of any size, that enough orders of `categorized_items` contain."""
-    baskets = stage(items.groupBy("order_id").agg(F.collect_set("category").alias("items")).drop("order_id"))
+    contents = F.collect_set("category").alias("items")
+    baskets = checkpoint(items.groupBy("order_id").agg(contents).select("items"))
     total = baskets.count()
     needed = max(min_orders, math.ceil(min_support * total))
     # FP-growth takes a share and rounds the count up, so aim at the middle of the last step.
@@ -95,17 +94,17 @@ def category_sets(
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are bought together, with confidence and lift."""
-    return pair_affinity(basket_contents(Marketplace.open(spark, data_dir).items))
+    return pair_affinity(baskets_of(Marketplace.open(spark, data_dir).items))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of products connected by chains of strong bought-together links."""
-    return families(basket_contents(Marketplace.open(spark, data_dir).items))
+    return families(baskets_of(Marketplace.open(spark, data_dir).items))
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is among the products bought together."""
-    return centrality(basket_contents(Marketplace.open(spark, data_dir).items))
+    return centrality(baskets_of(Marketplace.open(spark, data_dir).items))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Windows here run over aggregates with one row per category and week.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.analytics.facts import (
@@ -20,6 +20,7 @@ from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
 WEEKS_PER_YEAR = 52
+CUBE = ["month", "category", "customer_state"]
 
 
 def weekly_items(items: DataFrame) -> DataFrame:
@@ -103,8 +104,9 @@ def monthly_best_products(items: DataFrame, size: int = 5) -> DataFrame:
 def sales_cube(shop: Marketplace) -> DataFrame:
     """Sales by month, category and state with every subtotal; null stands for "all".
 
-    An order has one month and one state, so order counts add up along both. Rolling up per order
-    and then per buyer gives exact distinct counts without expanding every item for each of them.
+    An order has one month and one state, so order counts add up along both. So do buyers, once
+    each is counted only in the first of their cells that a subtotal covers. The distinct counts
+    are therefore exact, although subtotals are formed from finished cells and not from items.
     """
     baskets = (
         categorized_items(shop)
@@ -118,17 +120,40 @@ def sales_cube(shop: Marketplace) -> DataFrame:
         month_of(PURCHASED_AT).alias("month"),
         F.coalesce("customer_state", F.lit(UNKNOWN)).alias("customer_state"),
     )
-    dimensions = ["month", "category", "customer_state"]
-    subtotals = [["month", "customer_state"], ["month"], ["customer_state"], []]
-    items_sold, gmv = F.sum("items_sold").alias("items_sold"), F.sum("gmv").alias("gmv")
     per_buyer = (
         baskets.join(orders, "order_id")
-        .groupingSets([[BUYER, "category", *kept] for kept in subtotals], BUYER, *dimensions)
-        .agg(items_sold, F.count("*").alias("orders"), gmv)
-    )
-    return per_buyer.groupBy(dimensions).agg(
-        items_sold, F.sum("orders").alias("orders"), F.count(BUYER).alias("buyers"), gmv
+        .withColumn("orders", F.lit(1))
+        .groupBy(BUYER, *CUBE)
+        .agg(*_sums("items_sold", "orders", "gmv"))
     )
+    return _with_subtotals(per_buyer)
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def _with_subtotals(per_buyer: DataFrame) -> DataFrame:
+    """Total one row per buyer and cell by month and state, by either, and by neither."""
+    own_cells = Window.partitionBy(BUYER, "category")
+    month, state = F.col("month"), F.col("customer_state")
+    month_before = F.lag(month).over(own_cells.orderBy(month))
+    state_before = F.lag(state).over(own_cells.orderBy(state))
+    # Each level with its month and state, and whether a row is the first of its buyer there.
+    levels = {
+        "in_cell": (month, state, F.lit(True)),
+        "in_month": (month, None, ~month.eqNullSafe(month_before)),
+        "in_state": (None, state, ~state.eqNullSafe(state_before)),
+        "in_all": (None, None, month_before.isNull()),
+    }
+    flagged = per_buyer.withColumns({name: first for name, (_, _, first) in levels.items()})
+    buyers = [F.count(F.when(F.col(name), F.col(BUYER))).alias(name) for name in levels]
+    cells = flagged.groupBy(CUBE).agg(*_sums("items_sold", "orders", "gmv"), *buyers)
+
+    values = [F.lit(v) for name, (*place, _) in levels.items() for v in (*place, F.col(name))]
+    each_level = F.stack(F.lit(len(levels)), *values).alias("month", "customer_state", "buyers")
+    spread = cells.select(each_level, "category", "items_sold", "orders", "gmv")
+    return spread.groupBy(CUBE).agg(*_sums("items_sold", "orders", "buyers", "gmv"))
 
 
 def item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

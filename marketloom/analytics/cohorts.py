@@ -74,9 +74,9 @@ def matrix(rates: DataFrame, offsets: Sequence[int] | None = None) -> DataFrame:
 
 def revenue_by_cohort(orders: DataFrame) -> DataFrame:
     """What each cohort paid per month, in all so far, and so far per member."""
-    buyer_months = order_months(orders).groupBy(BUYER, "order_month").agg(F.sum("paid").alias("paid"))
+    buyer_months = order_months(orders).groupBy(BUYER, "order_month")
     cells = (
-        with_cells(buyer_months)
+        with_cells(buyer_months.agg(F.sum("paid").alias("paid")))
         .groupBy(CELL)
         .agg(F.count("*").alias("users"), or_zero(F.sum("paid")).alias("revenue"))
     )
@@ -103,7 +103,8 @@ def cohort_matrix(
     spark: SparkSession, data_dir: str, offsets: Sequence[int] | None = TWO_YEARS
 ) -> DataFrame:
     """Retention with one row per cohort and one column per month offset, for a heat map."""
-    return matrix(cohort_retention(spark, data_dir), offsets)
+    months = active_months(buyer_orders(Marketplace.open(spark, data_dir)))
+    return matrix(with_doubles(retention_rates(cell_counts(months))), offsets)
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

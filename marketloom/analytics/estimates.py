@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.analytics import rfm
-from marketloom.analytics.cohorts import CELL, activity, order_months
+from marketloom.analytics.cohorts import CELL, cohort_size, order_months
 from marketloom.analytics.concentration import TOP_PCTS
 from marketloom.analytics.facts import BUYER, PURCHASED_AT, buyer_orders, buyers, sold_items
 from marketloom.analytics.repeat import gaps
-from marketloom.functions.dates import DAY, month_of
+from marketloom.functions.dates import DAY, month_of, months_apart
 from marketloom.functions.numbers import from_cents, percent, to_cents, with_doubles
 from marketloom.sources.files import replace_table
 from marketloom.sources.marketplace import Marketplace
@@ -27,17 +27,21 @@ QUANTILE_ACCURACY = 10_000
 
 def sketched_retention(orders: DataFrame) -> DataFrame:
     """Cohort retention with exact cohort sizes and estimated numbers of returning buyers."""
-    first_months = order_months(orders).groupBy(BUYER).agg(F.min("order_month").alias("cohort_month"))
-    sizes = first_months.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(BUYER, SKETCH_BITS))
-    cells = activity(orders).groupBy(CELL).agg(estimate.alias("estimate"))
+    people = order_months(orders).groupBy(BUYER).agg(F.collect_set("order_month").alias("months"))
+    visits = people.select(
+        BUYER, F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")
+    ).withColumn("month_number", months_apart("cohort_month", "month"))
+    joins = F.col("month_number") == 0
+    cells = visits.groupBy(CELL).agg(
+        F.count_if(joins).alias("newcomers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(BUYER, SKETCH_BITS)).alias("estimate"),
+    )
 
     size = F.col("cohort_users")
-    possible = F.greatest(F.lit(1), F.least("estimate", size))
-    retained = F.when(F.col("month_number") == 0, size).otherwise(possible)
-    return cells.join(sizes, "cohort_month").select(
-        *CELL, size, retained.alias("retained_users"), percent(retained, size).alias("retention_pct")
-    )
+    retained = F.when(joins, size).otherwise(F.greatest(F.lit(1), F.least("estimate", size)))
+    share = percent(retained, size).alias("retention_pct")
+    sized = cells.withColumn("cohort_users", cohort_size("newcomers"))
+    return sized.select(*CELL, size, retained.alias("retained_users"), share)
 
 
 def gap_quantiles(order_gaps: DataFrame, pcts: Sequence[int] = (25, 50, 90, 99)) -> DataFrame:
@@ -113,9 +117,9 @@ def monthly_buyer_sketches(shop: Marketplace) -> DataFrame:
 
 def buyers_per_period(sketches: DataFrame) -> DataFrame:
     """Different buyers per month, per year and in all, from `monthly_buyer_sketches` alone."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("category", "period")
         .agg(
             F.sum("items_sold").alias("items_sold"),
@@ -132,10 +136,8 @@ def heavy_hitters(items: DataFrame, share: float = 0.002) -> DataFrame:
     """
     listed, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
     kinds = ["product", "seller"]
-    sketches = items.agg(
-        F.count("*").alias("total_units"),
-        *[F.call_function("approx_top_k", f"{kind}_id", listed, counters).alias(kind) for kind in kinds],
-    )
+    tops = [F.call_function("approx_top_k", f"{k}_id", listed, counters).alias(k) for k in kinds]
+    sketches = items.agg(F.count("*").alias("total_units"), *tops)
     leaders = sketches.unpivot("total_units", kinds, "kind", "leaders").select(
         "kind", F.inline("leaders").alias("id", "units"), "total_units"
     )

@@ -93,6 +93,13 @@ def categorized_items(shop: Marketplace) -> DataFrame:
     return items.join(named.select("product_id", category.alias("category")), "product_id")
 
 
+def in_sold_orders(
+    items: DataFrame, orders: DataFrame, excluded: Sequence[str] = UNSOLD_STATUSES
+) -> DataFrame:
+    """The `items` of orders that count as sales, with the order's columns."""
+    return items.join(orders.where(is_sold(excluded)), "order_id")
+
+
 def sold_items(shop: Marketplace, excluded: Sequence[str] = UNSOLD_STATUSES) -> DataFrame:
-    """The `categorized_items` of orders that count as sales, with the order's columns."""
-    return categorized_items(shop).join(shop.orders.where(is_sold(excluded)), "order_id")
+    """The `categorized_items` that are `in_sold_orders`."""
+    return in_sold_orders(categorized_items(shop), shop.orders, excluded)

@@ -103,7 +103,7 @@ def step_durations(orders: DataFrame) -> DataFrame:
         .withColumn("micros", F.when(F.col("micros") >= 0, F.col("micros")))
     )
     quantiles = {"median_hours": MEDIAN, "p90_hours": Fraction(9, 10)}
-    return exact_quantiles(timed, ["month", "step"], "micros", quantiles).select(
+    return exact_quantiles(timed, ["month", "step"], "micros", quantiles, band_width=HOUR).select(
         "month",
         "step",
         F.col("row_count").alias("orders"),

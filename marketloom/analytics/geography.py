@@ -7,7 +7,7 @@ from marketloom.functions.geo import great_circle_km, is_position
 from marketloom.functions.numbers import exact_mean, or_zero, with_doubles
 from marketloom.operators.quantiles import MEDIAN, exact_quantiles
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.workspace import stage
+from marketloom.sources.workspace import checkpoint, stage
 
 PREFIX = "zip_code_prefix"
 AXES = ["lat", "lng"]
@@ -24,8 +24,11 @@ def prefix_positions(geolocation: DataFrame) -> DataFrame:
     Medians of different points ignore both repeated samples and the few that are far off.
     """
     plausible = _samples(geolocation).where(is_position(F.col("lat"), F.col("lng")))
-    coordinates = plausible.select(PREFIX, *AXES).distinct().unpivot(PREFIX, AXES, "axis", "degrees")
-    medians = exact_quantiles(coordinates, [PREFIX, "axis"], "degrees", {"median": MEDIAN})
+    points = checkpoint(plausible.select(PREFIX, *AXES).distinct())
+    coordinates = points.unpivot(PREFIX, AXES, "axis", "degrees")
+    medians = exact_quantiles(
+        coordinates, [PREFIX, "axis"], "degrees", {"median": MEDIAN}, band_width=0.05
+    )
     return medians.groupBy(PREFIX).agg(
         F.max("value_count").alias("points"),
         *[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in AXES],

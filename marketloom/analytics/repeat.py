@@ -13,7 +13,7 @@ from marketloom.analytics.facts import (
     dated,
     latest_purchase_date,
 )
-from marketloom.functions.dates import DAY, micros_between
+from marketloom.functions.dates import DAY, HOUR, micros_between
 from marketloom.functions.numbers import TOTAL, percent, ratio, with_doubles
 from marketloom.operators.quantiles import MEDIAN, exact_quantiles
 from marketloom.operators.spans import open_spans_per_day
@@ -37,13 +37,13 @@ def gap_statistics(order_gaps: DataFrame) -> DataFrame:
         return ratio(micros, DAY, places=1)
 
     order_gaps = checkpoint(order_gaps.select(BUYER, "gap"))
-    median = exact_quantiles(order_gaps, [], "gap", {"median": MEDIAN}).select("median").scalar()
-    mean = ratio(F.sum(F.col("gap").cast(TOTAL)), F.count("*").cast("decimal(19,0)") * DAY, places=1)
+    middle = exact_quantiles(order_gaps, [], "gap", {"median": MEDIAN}, band_width=HOUR)
+    total, count = F.sum(F.col("gap").cast(TOTAL)), F.count("*").cast("decimal(19,0)")
     return order_gaps.agg(
         F.count("*").alias("repeat_orders"),
         F.count_distinct(BUYER).alias("repeat_buyers"),
-        mean.alias("avg_days_between_orders"),
-        in_days(median).alias("median_days_between_orders"),
+        ratio(total, count * DAY, places=1).alias("avg_days_between_orders"),
+        in_days(middle.select("median").scalar()).alias("median_days_between_orders"),
         in_days(F.min("gap")).alias("min_days"),
         in_days(F.max("gap")).alias("max_days"),
     )

@@ -1,9 +1,11 @@
 """Strict reading of CSV text. Spark's own casts accept "1,50" or "2018", and these do not."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketloom.sources.schema import DOUBLE, INT, MONEY, SMALLINT, TEXT, TIMESTAMP
+from marketloom.sources.schema import DOUBLE, INT, MONEY, SMALLINT, TEXT, TIMESTAMP, Field
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes, commas and line breaks.
 FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
@@ -20,22 +22,35 @@ SPELLINGS = {
     DOUBLE: NUMBER,
 }
 
+# The everyday spellings among those, which cannot be out of range.
+SHORT_NUMBER = r"-?\d{1,9}+(?:\.\d{1,20}+)?+"
+DAY_OF_ANY_YEAR = r"(?!02-29|02-30|0[2469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6}+)?+"
+PLAIN_SPELLINGS = {
+    TIMESTAMP: rf"[12]\d\d\d-{DAY_OF_ANY_YEAR}(?: {TIME_OF_DAY})?+",
+    MONEY: SHORT_NUMBER,
+    INT: r"\d{1,9}+",
+    SMALLINT: r"\d{1,4}+",
+    DOUBLE: SHORT_NUMBER,
+}
+
 
 def split_fields(record: Column) -> Column:
-    """A record's unquoted fields, or null if its quoting or its encoding is broken."""
+    """A record's fields as written, or null if its quoting or its encoding is broken."""
+    needs_care = record.contains('"') | record.contains("\r") | record.contains("\n")
     well_quoted = record.rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z")
     matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
-    written = (
+    return (
         F.when(~F.is_valid_utf8(record), None)
-        .when(~record.rlike('["\r\n]'), F.split(record, ","))
+        .when(~needs_care, F.split(record, ","))
         .when(well_quoted, matched)
     )
-    return F.transform(written, _unquote)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that a written field stands for; null if it is empty and unquoted."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    quoted = F.regexp_replace(inner, "\r\n?", "\n")
+    quoted = F.replace(F.replace(inner, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     return F.when(field.startswith('"'), quoted).when(field != "", field)
 
 
@@ -44,11 +59,11 @@ def typed(text: Column, data_type: str) -> Column:
     if data_type == TEXT:
         return text
     value = F.trim(text).try_cast(data_type)
-    size = F.abs(text.try_cast(DOUBLE))
     if data_type == DOUBLE:
-        return F.when(size < float("inf"), value)
+        return F.when(F.abs(value) < float("inf"), value)
     if data_type == MONEY:
         # Extreme exponents are settled as doubles; as decimals they expand to that many digits.
+        size = F.abs(text.try_cast(DOUBLE))
         return F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e11, value)
     return value
 
@@ -59,6 +74,25 @@ def is_valid(text: Column, data_type: Column, max_length: Column) -> Column:
         data_type == TEXT, max_length.isNull() | (F.length(text) <= max_length)
     )
     for name, spelling in SPELLINGS.items():
-        spelled = text.rlike(rf"\A *+{spelling} *+\z")
-        verdict = verdict.when(data_type == name, spelled & typed(text, name).isNotNull())
+        verdict = verdict.when(
+            data_type == name, is_spelled(text, spelling) & typed(text, name).isNotNull()
+        )
     return verdict
+
+
+def is_spelled(text: Column, spelling: str) -> Column:
+    return text.rlike(rf"\A *+{spelling} *+\z")
+
+
+def plain_record_pattern(fields: Sequence[Field]) -> str:
+    """A pattern that nearly every sound record with these fields matches, and no faulty one."""
+    return rf"\A{','.join(map(_plain_field_pattern, fields))}\z"
+
+
+def _plain_field_pattern(field: Field) -> str:
+    if field.type == TEXT:
+        times = f"{{1,{field.max_length or ''}}}+"
+        bare, quoted = rf'[^",\r\n]{times}', f'(?:[^"]|""){times}'
+    else:
+        bare = quoted = PLAIN_SPELLINGS[field.type]
+    return f'(?:{bare}|"{quoted}")' + ("" if field.required else "?+")

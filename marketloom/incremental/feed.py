@@ -1,19 +1,26 @@
 """The change feed of orders. Changes may come late, out of order and more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import wall_clock
-from marketloom.sources.schema import ORDERS
+
+# What puts an order's updates in sequence.
+VERSION = ["updated_at", "update_id"]
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each order's last update: the greatest `updated_at`, then the greatest `update_id`."""
-    rest = [column for column in ORDERS.columns if column != "order_id"]
-    latest = F.max(F.struct("updated_at", "update_id", *rest)).alias("latest")
+    """Each order's row with the greatest `VERSION`; a null one is the least."""
+    rest = updates.drop("order_id", *VERSION).columns
+    latest = F.max(F.struct(*VERSION, *rest)).alias("latest")
     return updates.groupBy("order_id").agg(latest).select("order_id", "latest.*")
 
 
+def is_newer_than(known: str) -> Column:
+    """Whether a row's `VERSION` is greater than the struct `known`, or there is no such one."""
+    return F.col(known).isNull() | (F.struct(VERSION) > F.col(known))
+
+
 def arrival_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a backlog of updates into equal stretches of arrival time, earliest first."""
     arrived = F.col("received_at")

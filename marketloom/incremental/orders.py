@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.incremental.feed import arrival_batches, latest_updates
+from marketloom.incremental.feed import VERSION, arrival_batches, is_newer_than, latest_updates
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.schema import ORDERS
@@ -26,15 +26,11 @@ class CurrentOrders:
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Upsert the updates that are newer than what is stored; others change nothing."""
-        version = F.struct("updated_at", "update_id")
-        with cached(latest_updates(updates)) as latest:
-            stored = self.table.matching(latest.select("order_id"), before=batch_id).select(
-                "order_id", version.alias("stored"), (F.col("action") != INSERTED).alias("seeded")
-            )
-            newer = latest.join(stored, "order_id", "left").where(
-                F.col("stored").isNull() | (version > F.col("stored"))
-            )
-            action = F.when(F.col("seeded"), UPDATED).otherwise(INSERTED)
+        with cached(latest_updates(updates.select(*VERSION, *ORDERS.columns))) as latest:
+            stored = self.table.matching(latest.select("order_id"), before=batch_id)
+            known = stored.select("order_id", F.struct(VERSION).alias("known"), "action")
+            newer = latest.join(known, "order_id", "left").where(is_newer_than("known"))
+            action = F.when(F.col("action") != INSERTED, UPDATED).otherwise(INSERTED)
             self.table.merge(batch_id, newer.withColumn("action", action))
 
     def read(self) -> DataFrame:
@@ -43,11 +39,16 @@ class CurrentOrders:
         return self.table.read().select(*ORDERS.columns, last_update, "action")
 
 
-def merge_order_updates(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Store the orders, upsert the change feed in order of arrival, and return the table."""
+def merge_order_updates(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Store the orders, upsert the change feed in order of arrival, and return the table.
+
+    Running again on the same `folder` finishes a run that was stopped and takes up new changes.
+    """
     shop = Marketplace.open(spark, data_dir)
-    orders = CurrentOrders(spark, new_folder(spark, "current-orders"))
+    orders = CurrentOrders(spark, folder or new_folder(spark, "current-orders"))
     orders.seed(shop.orders)
-    for batch_id, updates in enumerate(arrival_batches(shop.order_updates, batches), start=1):
-        orders.apply(updates, batch_id)
+    for updates in arrival_batches(shop.order_updates, batches):
+        orders.apply(updates, orders.table.last_batch_id() + 1)
     return orders.read()

@@ -1,15 +1,20 @@
 """A history of each order's statuses, with the period in which each was valid."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.incremental.feed import arrival_batches
-from marketloom.operators.windows import ChunkedWindow
+from marketloom.functions.numbers import or_zero
+from marketloom.incremental.feed import VERSION, arrival_batches
+from marketloom.operators.joins import lookup
+from marketloom.operators.windows import window_for
+from marketloom.sources.batch_log import BatchLog
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.workspace import new_folder
+from marketloom.sources.workspace import cached, new_folder
 
-LOG_SCHEMA = "update_id bigint, order_id string, updated_at timestamp_ntz, order_status string"
+LOG_SCHEMA = "order_id string, updated_at timestamp_ntz, update_id bigint, order_status string"
 HISTORY_SCHEMA = (
     "order_id string, version int, order_status string,"
     " valid_from timestamp_ntz, valid_to timestamp_ntz, updates bigint"
@@ -18,9 +23,8 @@ HISTORY_SCHEMA = (
 
 def status_runs(updates: DataFrame) -> DataFrame:
     """One numbered row per run of an order's consecutive, different updates with one status."""
-
-    def in_order(rows: DataFrame) -> ChunkedWindow:
-        return ChunkedWindow.over_time(rows, ["order_id"], "updated_at", tie_break="update_id")
+    busiest = updates.groupBy("order_id").count().agg(or_zero(F.max("count"))).first()[0]
+    in_order = partial(window_for, group=["order_id"], order=VERSION, largest_group=busiest)
 
     # Inside a struct, a null status differs from having no previous update.
     compared = in_order(updates.withColumn("state", F.struct("order_status"))).lag("state", "was")
@@ -48,23 +52,33 @@ class StatusHistory:
     """The stored history, and the log of updates that a late one needs in order to split a run."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.log = KeyedTable(spark, f"{folder}/log", LOG_SCHEMA, key=["update_id"])
+        self.log = BatchLog(spark, f"{folder}/log", {"updates": LOG_SCHEMA})
         self.runs = KeyedTable(spark, f"{folder}/runs", HISTORY_SCHEMA, key=["order_id", "version"])
 
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Log a batch and redo the runs of just its orders. An order never loses a version."""
-        self.log.merge(batch_id, updates.select(self.log.schema.names).distinct())
-        touched = self.log.upserted_by(batch_id).select("order_id").distinct()
-        self.runs.merge(batch_id, status_runs(self.log.matching(touched, before=batch_id + 1)))
+    def apply(self, updates: DataFrame) -> None:
+        """Log a batch and redo the runs of just its orders; after a stop, apply it again.
+
+        More updates never leave an order with fewer versions, so no stored row has to go.
+        """
+        batch_id = self.log.last_batch_id() + 1
+        self.log.append(batch_id, {"updates": updates.select("order_id", *VERSION, "order_status")})
+        touched = updates.select("order_id").distinct()
+        known = lookup(self.log.read("updates"), touched, ["order_id"], "left_semi")
+        with cached(known.distinct()) as histories:
+            self.runs.merge(batch_id, status_runs(histories))
 
     def read(self) -> DataFrame:
         return self.runs.read()
 
 
-def order_status_history(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Fold the change feed, in order of arrival, into a stored history of order statuses."""
-    feed = Marketplace.open(spark, data_dir).order_updates
-    history = StatusHistory(spark, new_folder(spark, "status-history"))
-    for batch_id, updates in enumerate(arrival_batches(feed, batches)):
-        history.apply(updates, batch_id)
+def order_status_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Fold the change feed, in order of arrival, into a stored history of order statuses.
+
+    Running again on the same `folder` finishes a run that was stopped and takes up new changes.
+    """
+    history = StatusHistory(spark, folder or new_folder(spark, "status-history"))
+    for updates in arrival_batches(Marketplace.open(spark, data_dir).order_updates, batches):
+        history.apply(updates)
     return history.read()

@@ -1,56 +1,113 @@
 """Stored weekly category totals that follow order changes, such as late cancellations."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.analytics.categories import weekly_totals
-from marketloom.analytics.facts import PURCHASED_AT, is_sold, sold_items
+from marketloom.analytics.facts import PURCHASED_AT, categorized_items, is_sold
 from marketloom.functions.dates import week_of
 from marketloom.functions.numbers import TOTAL, with_doubles
-from marketloom.incremental.feed import latest_updates
+from marketloom.incremental.feed import VERSION, is_newer_than, latest_updates
+from marketloom.operators.joins import lookup
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.schema import ORDERS
+from marketloom.sources.schema import ORDER_ITEMS
 from marketloom.sources.workspace import cached, new_folder
 
+CELL = ["week", "category"]
+TOTALS_SCHEMA = f"week date, category string, gmv {TOTAL}, items_sold bigint, items_priced bigint"
+MOVES_SCHEMA = (
+    "order_id string, updated_at timestamp_ntz, update_id bigint, week date, earlier_week date"
+)
+
 
-def weekly_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored form of `weekly_totals`."""
-    schema = f"week date, category string, gmv {TOTAL}, items_sold bigint"
-    return KeyedTable(spark, folder, schema, key=["week", "category"])
+def _sale_week() -> Column:
+    """The week in which an order counts, or null if it is no sale."""
+    return F.when(is_sold(), week_of(PURCHASED_AT)).alias("week")
 
 
-def touched_weeks(orders: DataFrame, updates: DataFrame) -> list[date]:
-    """The weeks in which an updated order counts as sold, or did at any time before."""
-    states = orders.join(updates.select("order_id").distinct(), "order_id", "left_semi")
-    sold = states.unionByName(updates.select(ORDERS.columns)).where(is_sold())
-    return sold.agg(F.collect_set(week_of(PURCHASED_AT))).first()[0]
+def _added_up(parts: DataFrame) -> DataFrame:
+    """Sum parts of cells. Counting the priced items tells a value of 0 from having none."""
+    sums = [F.sum(column).alias(column) for column in ("gmv", "items_sold", "items_priced")]
+    return parts.groupBy(CELL).agg(*sums)
 
 
-def refresh(table: KeyedTable, shop: Marketplace, updates: DataFrame, batch_id: int) -> None:
-    """Recompute the weeks that `updates` touch, and remove their rows that are left empty.
+class WeeklyTotals:
+    """Merchandise value and items sold per week and category, for `shop` and later updates.
 
-    `updates` are all changes that the marketplace's orders do not reflect yet. Weeks are
-    recomputed rather than adjusted, so refreshing twice changes nothing.
+    A refresh moves only the items of orders that entered, left or changed their week. To know
+    which, it remembers the week in which each updated order was last counted.
     """
-    weeks = touched_weeks(shop.orders, updates)
-    columns = ["order_id", "order_status", PURCHASED_AT]
-    with cached(latest_updates(updates).select(columns)) as changed:
-        unchanged = shop.orders.select(columns).join(changed, "order_id", "left_anti")
-        orders = unchanged.unionByName(changed).where(week_of(PURCHASED_AT).isin(weeks))
-        outdated = table.read(before=batch_id).where(F.col("week").isin(weeks))
-        totals = weekly_totals(sold_items(shop.with_table(ORDERS, orders)))
-        table.merge(batch_id, totals, removed=outdated)
+
+    def __init__(self, spark: SparkSession, folder: str, shop: Marketplace):
+        self.shop = shop
+        self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, key=CELL)
+        self.moves = KeyedTable(spark, f"{folder}/moves", MOVES_SCHEMA, key=["order_id"])
+
+    def seed(self) -> None:
+        """Store the totals of the orders as they were loaded. This is batch 0."""
+        sales = self.shop.orders.where(is_sold()).select("order_id", _sale_week(), F.lit(1))
+        self.totals.replace(0, self._contributions(sales))
+
+    def refresh(self, updates: DataFrame) -> None:
+        """Follow a batch of updates. Those that are old, or were seen before, change nothing."""
+        if not self.totals.has_applied(0):
+            self.seed()
+        # An earlier refresh may have been stopped between its two steps.
+        self._follow_moves()
+        self._record_moves(updates, self.totals.last_batch_id() + 1)
+        self._follow_moves()
+
+    def read(self) -> DataFrame:
+        gmv = F.when(F.col("items_priced") > 0, F.col("gmv")).alias("gmv")
+        return self.totals.read().select(*CELL, gmv, "items_sold")
+
+    def _record_moves(self, updates: DataFrame, batch_id: int) -> None:
+        with cached(latest_updates(updates.select("order_id", *VERSION, _sale_week()))) as latest:
+            ids = latest.select("order_id")
+            loaded = lookup(self.shop.orders, ids, ["order_id"], "left_semi")
+            known = self.moves.matching(ids, before=batch_id).unionByName(
+                loaded.select("order_id", _sale_week()), allowMissingColumns=True
+            )
+            earlier = latest_updates(known).select(
+                "order_id", F.struct(VERSION).alias("known"), F.col("week").alias("earlier_week")
+            )
+            news = latest.join(earlier, "order_id", "left").where(is_newer_than("known"))
+            self.moves.merge(batch_id, news)
+
+    def _follow_moves(self) -> None:
+        """Bring the totals level with the last recorded moves, unless they are already."""
+        batch_id = self.moves.last_batch_id()
+        if self.totals.has_applied(batch_id):
+            return
+        moved = self.moves.upserted_by(batch_id).where("week IS DISTINCT FROM earlier_week")
+        in_and_out = F.stack(F.lit(2), "week", F.lit(1), "earlier_week", F.lit(-1))
+        with cached(self._contributions(moved.select("order_id", in_and_out))) as changes:
+            stored = self.totals.matching(changes.select(CELL), before=batch_id)
+            cells = _added_up(stored.unionByName(changes))
+            self.totals.merge(batch_id, cells.where(F.col("items_sold") > 0), removed=changes)
+
+    def _contributions(self, orders: DataFrame) -> DataFrame:
+        """What orders add to the cells, given as rows of order id, week, and 1 or -1."""
+        orders = orders.toDF("order_id", "week", "items_sold").where(F.col("week").isNotNull())
+        items = self.shop.items.join(orders, "order_id")
+        sign, revenue = F.col("items_sold"), F.col("revenue")
+        parts = categorized_items(self.shop.with_table(ORDER_ITEMS, items)).withColumns(
+            {
+                "gmv": F.when(sign > 0, revenue).otherwise(-revenue),
+                "items_priced": F.when(revenue.isNotNull(), sign).otherwise(0),
+            }
+        )
+        return _added_up(parts)
 
 
-def refresh_category_weekly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_category_weekly_gmv(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the weekly category totals, refresh them from the change feed, and show both states."""
     shop = Marketplace.open(spark, data_dir)
-    table = weekly_table(spark, new_folder(spark, "weekly-totals"))
-    table.replace(0, weekly_totals(sold_items(shop)))
-    before = table.read().withColumnsRenamed({"gmv": "old_gmv", "items_sold": "old_items_sold"})
-    refresh(table, shop, shop.order_updates, batch_id=1)
-    both = before.join(table.read(), table.key, "full")
+    weekly = WeeklyTotals(spark, folder or new_folder(spark, "weekly-totals"), shop)
+    weekly.seed()
+    before = weekly.read().withColumnsRenamed({"gmv": "old_gmv", "items_sold": "old_items_sold"})
+    weekly.refresh(shop.order_updates)
+    both = before.join(weekly.read(), CELL, "full")
     return with_doubles(both.fillna(0, ["old_items_sold", "items_sold"]))

@@ -1,109 +1,131 @@
-"""Checks of CSV deliveries against the declared types and keys.
-
-Each check takes `records.parse` output and counts violations per delivery, table and rule. Keys
-are counted before they are compared, so a value repeated in most records costs one row.
-"""
+"""Checks of CSV deliveries against the declared types and keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.ingest.records import keys, links, parse, without_parent
-from marketloom.operators.joins import union_all
+from marketloom.ingest.keys import KEY, KEYED_TABLES, LINKS, PARENTS, is_holder, key_uses
+from marketloom.ingest.records import invalid_columns, is_plain, missing_columns, with_fields
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.schema import TABLES
 
-RULE = ["delivery", "table_name", "rule"]
+TYPE, NOT_NULL, PRIMARY_KEY, FOREIGN_KEY = "type", "not null", "primary key", "foreign key"
 SHAPE_RULE = "record_shape"
 
 # The (table, rule) pairs of each check.
-TYPE_RULES = [(t.name, rule) for t in TABLES for rule in (SHAPE_RULE, *t.columns)]
-NULL_RULES = [(t.name, field.name) for t in TABLES for field in t.fields if field.required]
-KEY_RULES = [(t.name, ",".join(t.primary_key)) for t in TABLES if t.primary_key]
-PARENT_RULES = [(t.name, field.name) for t in TABLES for field in t.foreign_keys]
+RULES = {
+    TYPE: [(table.name, rule) for table in TABLES for rule in (SHAPE_RULE, *table.columns)],
+    NOT_NULL: [(t.name, field.name) for t in TABLES for field in t.fields if field.required],
+    PRIMARY_KEY: [(table.name, ",".join(table.primary_key)) for table in KEYED_TABLES],
+    FOREIGN_KEY: [(table.name, field.name) for table, field in LINKS],
+}
+RULE = ["delivery", "check", "table_name", "rule"]
 
 
-def _count_broken(parsed: DataFrame, broken_rules: Column) -> DataFrame:
-    broken = parsed.withColumn("rule", F.explode(broken_rules))
-    return broken.groupBy(RULE).agg(F.count("*").alias("violations"))
+def broken_fields(records: DataFrame, checks: Sequence[str] = (TYPE, NOT_NULL)) -> DataFrame:
+    """Per broken `RULE`, the `records` that are malformed or have an invalid or missing value."""
 
+    def broken_rules(check: str) -> Column:
+        if check == NOT_NULL:
+            return missing_columns()
+        return F.coalesce(invalid_columns(), F.lit([SHAPE_RULE]))
 
-def type_violations(parsed: DataFrame) -> DataFrame:
-    """Malformed records, and values that are too long, out of range or of another type."""
-    return _count_broken(parsed, F.coalesce("invalid", F.lit([SHAPE_RULE])))
+    findings = F.map_from_arrays(F.lit(list(checks)), F.array(*map(broken_rules, checks)))
+    return (
+        with_fields(records.where(~is_plain()))
+        .select("delivery", "table_name", F.explode(findings).alias("check", "rules"))
+        .withColumn("rule", F.explode("rules"))
+        .groupBy(RULE)
+        .agg(F.count("*").alias("records"))
+    )
 
 
-def null_violations(parsed: DataFrame) -> DataFrame:
-    """Nulls in required columns of well-formed records."""
-    return _count_broken(parsed, F.coalesce("missing", F.array()))
+def broken_keys(uses: DataFrame) -> DataFrame:
+    """Per broken `RULE`, the `keys` that are repeated or missing and the `records` at fault.
+
+    For a primary key those are the holders beyond the first, and for a foreign key the orphans.
+    """
+    holders = F.col("holders")
+    pointers = [F.count_if(F.col("link") == n).alias(f"link_{n}") for n in range(len(LINKS))]
+    tallies = uses.groupBy(KEY).agg(F.count_if(is_holder()).alias("holders"), *pointers)
 
+    def finding(check: str, table: str, rule: str, records: Column) -> Column:
+        return F.struct(F.lit(check), F.lit(table), F.lit(rule), records)
 
-def key_violations(parsed: DataFrame) -> DataFrame:
-    """Primary keys held by more than one record, and the records beyond the first."""
-    rule_names = F.create_map([F.lit(text) for pair in KEY_RULES for text in pair])
-    holders = keys(parsed).groupBy("delivery", "table_name", "key").count()
+    findings = [
+        finding(PRIMARY_KEY, table, rule, F.when(F.col("owner") == table, holders - 1))
+        for table, rule in RULES[PRIMARY_KEY]
+    ] + [
+        finding(FOREIGN_KEY, table, rule, F.when(holders == 0, F.col(f"link_{n}")))
+        for n, (table, rule) in enumerate(RULES[FOREIGN_KEY])
+    ]
     return (
-        holders.where(F.col("count") > 1)
-        .withColumn("rule", rule_names[F.col("table_name")])
+        tallies.where(holders != 1)
+        .select("delivery", F.inline(F.array(*findings)))
+        .toDF(*RULE, "records")
+        .where(F.col("records") > 0)
         .groupBy(RULE)
-        .agg(F.count("*").alias("violations"), F.sum(F.col("count") - 1).alias("surplus_records"))
+        .agg(F.sum("records").alias("records"), F.count("*").alias("keys"))
     )
 
 
-def parent_violations(parsed: DataFrame) -> DataFrame:
-    """Records whose foreign key has no parent, and the different values that are missing."""
-    wanted = links(parsed).groupBy(*RULE, "parent", "value").count()
-    return (
-        without_parent(wanted, parsed)
-        .groupBy(RULE)
-        .agg(F.sum("count").alias("violations"), F.count("*").alias("missing_parents"))
-    )
+def objections(records: DataFrame) -> list[Row]:
+    """Rules that a delivery breaks, each with the `records` at fault; none only if it is sound.
 
+    Keys are compared only once every record is sound by itself, which takes no shuffle to learn.
+    """
+    found = broken_fields(records).collect()
+    return sorted(found or broken_keys(key_uses(with_fields(records))).drop("keys").collect())
 
-def all_violations(parsed: DataFrame) -> DataFrame:
-    """Every broken rule of the four checks; no rows for a sound delivery."""
-    checks = {
-        "type": type_violations,
-        "not null": null_violations,
-        "primary key": key_violations,
-        "foreign key": parent_violations,
-    }
-    return union_all(
-        check(parsed).select(F.lit(name).alias("check"), *RULE, "violations")
-        for name, check in checks.items()
-    )
+
+def _report(records: DataFrame, check: str, found: DataFrame, **counts: str) -> DataFrame:
+    """One row per delivery and rule of a check, with `counts` from what was `found`, or zeros."""
+    table_names, rule_names = (F.lit(list(names)) for names in zip(*RULES[check]))
+    each_rule = F.inline(F.arrays_zip(table_names, rule_names))
+    deliveries = records.select("delivery").distinct()
+    expected = deliveries.select("delivery", F.lit(check), each_rule).toDF(*RULE)
+    columns = [F.coalesce(source, F.lit(0)).alias(name) for name, source in counts.items()]
+    return expected.join(found, RULE, "left").select("delivery", "table_name", "rule", *columns)
+
+
+def type_report(records: DataFrame) -> DataFrame:
+    """Malformed records, and values that are too long, out of range or of another type."""
+    return _report(records, TYPE, broken_fields(records, [TYPE]), violations="records")
+
+
+def null_report(records: DataFrame) -> DataFrame:
+    """Nulls in required columns of well-formed records."""
+    return _report(records, NOT_NULL, broken_fields(records, [NOT_NULL]), violations="records")
+
+
+def primary_key_report(records: DataFrame) -> DataFrame:
+    """Usable primary keys held by more than one record, and the records beyond the first."""
+    found = broken_keys(key_uses(with_fields(records)).where(is_holder() & F.col("usable")))
+    return _report(records, PRIMARY_KEY, found, violations="keys", surplus_records="records")
 
 
-def full_report(
-    records: DataFrame, found: DataFrame, rules: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """A check's findings with a row of zeros for every delivery and rule that has none."""
-    table_names, rule_names = (F.lit(list(names)) for names in zip(*rules))
-    each_rule = F.inline(F.arrays_zip(table_names, rule_names)).alias("table_name", "rule")
-    expected = records.select("delivery").distinct().select("delivery", each_rule)
-    return expected.join(found, RULE, "left").fillna(0)
+def foreign_key_report(records: DataFrame) -> DataFrame:
+    """Well-formed records without a well-formed parent, and the different parents missing."""
+    found = broken_keys(key_uses(with_fields(records)).where(F.col("owner").isin(PARENTS)))
+    return _report(records, FOREIGN_KEY, found, violations="records", missing_parents="keys")
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed records and invalid values, per delivery, table and column."""
-    records = Marketplace.open(spark, data_dir).csv_records
-    return full_report(records, type_violations(parse(records)), TYPE_RULES)
+    return type_report(Marketplace.open(spark, data_dir).csv_records)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the fifteen required columns of each delivery."""
-    records = Marketplace.open(spark, data_dir).csv_records
-    return full_report(records, null_violations(parse(records)), NULL_RULES)
+    return null_report(Marketplace.open(spark, data_dir).csv_records)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of the eight primary keys in each delivery."""
-    records = Marketplace.open(spark, data_dir).csv_records
-    return full_report(records, key_violations(parse(records)), KEY_RULES)
+    return primary_key_report(Marketplace.open(spark, data_dir).csv_records)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records without a parent, for the six foreign keys of each delivery."""
-    records = Marketplace.open(spark, data_dir).csv_records
-    return full_report(records, parent_violations(parse(records)), PARENT_RULES)
+    return foreign_key_report(Marketplace.open(spark, data_dir).csv_records)

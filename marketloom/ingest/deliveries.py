@@ -9,8 +9,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.ingest.checks import all_violations
-from marketloom.ingest.records import parse
+from marketloom.ingest.checks import objections
+from marketloom.ingest.records import data_records
 from marketloom.sources.csv_files import read_records
 from marketloom.sources.files import escape_glob, matching_files
 from marketloom.sources.schema import TABLE_NAMES
@@ -26,7 +26,7 @@ class Delivery:
 
     name: str
     file_counts: Mapping[str, int]
-    read_records: Callable[[], DataFrame]
+    read: Callable[[], DataFrame]
 
     @classmethod
     def from_folder(
@@ -45,31 +45,38 @@ class Delivery:
                     files.setdefault(table, []).append(path)
 
         name = folder.rstrip("/").rpartition("/")[2]
-        counts = {table: len(files.get(table, [])) for table in TABLE_NAMES}
-        return cls(name, counts, lambda: read_records(spark, files).withColumn("delivery", F.lit(name)))
+
+        def read() -> DataFrame:
+            return read_records(spark, files).withColumn("delivery", F.lit(name))
+
+        return cls(name, {table: len(files.get(table, [])) for table in TABLE_NAMES}, read)
 
     @property
     def missing_tables(self) -> list[str]:
         return [table for table in TABLE_NAMES if not self.file_counts[table]]
 
     @cached_property
-    def parsed(self) -> DataFrame:
-        """The parsed records, staged so that what gets loaded is exactly what was checked."""
-        return stage(parse(self.read_records()).drop("record_text"), "table_name")
+    def records(self) -> DataFrame:
+        """A staged copy of the records, so that what gets loaded is exactly what was checked."""
+        return self.read()
 
     @cached_property
     def violations(self) -> list[Row]:
-        """One row for each rule that the delivery breaks."""
-        return sorted(all_violations(self.parsed).collect())
+        """Rules that the delivery breaks; empty only if it is sound."""
+        return objections(self.records)
 
 
 def deliveries_in(records: DataFrame) -> list[Delivery]:
     """The deliveries whose files are held in a table of CSV records, in order of name."""
+
+    def read(name: str) -> DataFrame:
+        return stage(data_records(records.where(F.col("delivery") == name)), "table_name")
+
     files = records.select("delivery", "table_name", "file_name").distinct()
     counts = files.groupBy("delivery").agg(
         *[F.count_if(F.col("table_name") == table).alias(table) for table in TABLE_NAMES]
     )
     return [
-        Delivery(name, dict(zip(TABLE_NAMES, n)), partial(records.where, F.col("delivery") == name))
-        for name, *n in sorted(counts.collect())
+        Delivery(name, dict(zip(TABLE_NAMES, file_counts)), partial(read, name))
+        for name, *file_counts in sorted(counts.collect())
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.ingest.deliveries import Delivery, deliveries_in
-from marketloom.ingest.records import typed_rows
+from marketloom.ingest.records import typed_rows, with_fields
 from marketloom.operators.joins import union_all
 from marketloom.session import run_together, small_frame
 from marketloom.sources.files import VersionedFolder
@@ -40,7 +40,7 @@ class Rejected(LoadError):
     outcome = "rejected"
 
     def __init__(self, violations: Sequence[Row]):
-        broken = [f"{v.table_name}.{v.rule} ({v.check}): {v.violations}" for v in violations]
+        broken = [f"{v.table_name}.{v.rule} ({v.check}): {v.records}" for v in violations]
         super().__init__(f"Rules broken: {'; '.join(broken)}")
         self.violations = violations
 
@@ -89,10 +89,11 @@ class Warehouse:
         if delivery.violations:
             raise Rejected(delivery.violations)
 
+        records = with_fields(delivery.records)
         with self.folder.replacing() as folder:
 
             def write(table: Table) -> None:
-                typed_rows(delivery.parsed, table).write.parquet(table_path(folder, table))
+                typed_rows(records, table).write.parquet(table_path(folder, table))
 
             run_together(self.spark, write, TABLES)
         return LOADED

@@ -3,55 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.ingest.records import keys, links, own_fault, parse, typed_rows, without_parent
-from marketloom.operators.joins import lookup
+from marketloom.ingest.keys import KEY, is_holder, key_uses
+from marketloom.ingest.records import own_fault, typed_rows, with_fields
+from marketloom.operators.joins import lookup, union_all
 from marketloom.session import run_together
 from marketloom.sources.files import VersionedFolder, store
 from marketloom.sources.marketplace import Marketplace, table_path
-from marketloom.sources.schema import ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, TABLES, Table
-from marketloom.sources.workspace import new_folder, stage
+from marketloom.sources.schema import ORDERS, TABLES, Table
+from marketloom.sources.workspace import checkpoint, new_folder, stage
 
 REPEATED_KEY = "repeated_key"
 ORPHAN = "orphan"
 
-# Child tables in the order in which the loss of a parent reaches them.
-GENERATIONS = ([ORDERS.name], [ORDER_ITEMS.name, PAYMENTS.name, REVIEWS.name])
 
+def _first_reasons(findings: DataFrame) -> DataFrame:
+    """One `reason` per record; being `repeated` comes before being an orphan."""
+    reason = F.when(F.bool_or("repeated"), REPEATED_KEY).otherwise(ORPHAN)
+    return findings.groupBy("record_id").agg(reason.alias("reason"))
 
-def _later_holders(parsed: DataFrame) -> DataFrame:
-    """The records whose primary key is already held by one with a lower id."""
-    held, key = keys(parsed), ["delivery", "table_name", "key"]
-    holders = held.groupBy(key).agg(F.min("record_id").alias("first"), F.count("*").alias("count"))
-    contested = holders.where(F.col("count") > 1)
-    return lookup(held, contested, key).where(F.col("record_id") > F.col("first"))
 
-
-def rejections(parsed: DataFrame) -> DataFrame:
-    """The `record_id` and first `reason` of every parsed record that cannot be accepted."""
-
-    def because(reason: str, records: DataFrame) -> DataFrame:
-        return records.select("record_id", F.lit(reason).alias("reason"))
-
-    faulty = parsed.select("record_id", own_fault().alias("reason")).dropna()
-    repeats = _later_holders(parsed.where(own_fault().isNull()))
-    rejected = stage(faulty.unionByName(because(REPEATED_KEY, repeats)))
-    for tables in GENERATIONS:
-        standing = parsed.join(rejected, "record_id", "left_anti")
-        orphans = without_parent(links(standing.where(F.col("table_name").isin(tables))), standing)
-        rejected = rejected.unionByName(stage(because(ORPHAN, orphans).distinct()))
-    return rejected
+def key_rejections(uses: DataFrame) -> DataFrame:
+    """The `record_id` and `reason` of records that repeat an earlier key or lack a parent."""
+    holder = F.when(is_holder(), F.col("record_id"))
+    keys = uses.groupBy(KEY).agg(F.count(holder).alias("holders"), F.min(holder).alias("first"))
+    direct = checkpoint(
+        lookup(uses, keys.where(F.col("holders") != 1), KEY)
+        .where((holder > F.col("first")) | (F.col("holders") == 0))
+        .select("record_id", is_holder().alias("repeated"))
+    )
+    # Only orders are both children and parents, so only they hand a loss on.
+    order_uses = uses.where(F.col("owner") == ORDERS.name)
+    orphans = _first_reasons(direct).where(F.col("reason") == ORPHAN)
+    lost = order_uses.where(is_holder()).join(orphans, "record_id", "left_semi").select(KEY)
+    bereft = lookup(order_uses, lost, KEY, "left_semi")
+    return _first_reasons(direct.union(bereft.select("record_id", F.lit(False))))
 
 
 def load_sound_records(records: DataFrame, folder: str) -> DataFrame:
     """Replace the nine tables and the quarantine in `folder` together; return the quarantine.
 
     The tables are partitioned by delivery and break no rule. The quarantine keeps each of the
-    other records with its file, position, text and reason.
+    other records with its file, position, text and the first reason that applies.
     """
     spark = records.sparkSession
-    parsed = stage(parse(records).drop("record_text"), "table_name")
-    rejected = rejections(parsed)
-    accepted = parsed.join(rejected, "record_id", "left_anti")
+    columns = ["record_id", "delivery", "table_name", "fields", own_fault().alias("reason")]
+    judged = stage(with_fields(records).select(columns), "table_name")
+    faulty = judged.where(F.col("reason").isNotNull()).select("record_id", "reason")
+    sound = judged.where(F.col("reason").isNull())
+    misfits = stage(key_rejections(checkpoint(key_uses(sound))))
+    accepted = sound.join(misfits, "record_id", "left_anti")
 
     with VersionedFolder(spark, folder).replacing() as path:
 
@@ -60,7 +60,8 @@ def load_sound_records(records: DataFrame, folder: str) -> DataFrame:
             rows.write.partitionBy("delivery").parquet(table_path(path, table))
 
         run_together(spark, write, TABLES)
-        return store(records.join(rejected, "record_id"), f"{path}/quarantine.parquet")
+        set_aside = records.join(union_all([faulty, misfits]), "record_id")
+        return store(set_aside, f"{path}/quarantine.parquet")
 
 
 def load_with_quarantine(

@@ -1,142 +1,134 @@
 """Reading CSV records by the declarations of their tables.
 
-One expression serves all nine tables: each record looks up its table's declaration and is judged
-field by field, so a mixed set of records is read in a single pass.
+A mixed set of records is read in a single pass. One pattern per table passes the plainly sound
+ones, and only the rest are judged field by field. The expressions are large and never change, so
+each is built once.
 """
 
 import json
+from collections.abc import Callable, Iterable
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.csv_fields import is_valid, split_fields, typed
+from marketloom.functions.csv_fields import (
+    is_valid,
+    plain_record_pattern,
+    split_fields,
+    typed,
+    unquote,
+)
 from marketloom.functions.numbers import with_doubles
-from marketloom.operators.joins import lookup
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.schema import INT, ORDER_ITEMS, REVIEWS, TABLE_NAMES, TABLES, Table
+from marketloom.sources.schema import ORDER_ITEMS, REVIEWS, TABLE_NAMES, TABLES, Table
 
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 NULL_REQUIRED = "null_required"
 
-_DECLARATION = (
-    "struct<name string, type string, max_length int, required boolean, parent string,"
-    " in_key boolean>"
-)
+_DECLARATION = "struct<name string, type string, max_length int, required boolean>"
 
 
-def _declarations() -> Column:
-    """The declared fields of the row's table, from a map that Spark folds into a constant."""
-    by_table = {
-        table.name: [
-            {**asdict(field), "in_key": field.name in table.primary_key} for field in table.fields
-        ]
-        for table in TABLES
-    }
-    declared = F.from_json(F.lit(json.dumps(by_table)), f"map<string, array<{_DECLARATION}>>")
-    return declared[F.col("table_name")]
+def per_table(expression: Callable[[Table], Column], tables: Iterable[Table] = TABLES) -> Column:
+    """The `expression` of the table that the row's `table_name` names."""
+    name = F.col("table_name")
+    return F.coalesce(*[F.when(name == table.name, expression(table)) for table in tables])
 
 
-def _cells() -> Column:
-    """Each field's `text` beside what is `declared` for it; null for a malformed record."""
-    return F.arrays_zip(F.col("fields").alias("text"), _declarations().alias("declared"))
+def data_records(records: DataFrame) -> DataFrame:
+    """The records of the nine tables, without their headers."""
+    return records.where((F.col("record_no") != 0) & F.col("table_name").isin(TABLE_NAMES))
 
 
-def _is_valid(cell: Column) -> Column:
-    return is_valid(cell["text"], cell["declared"]["type"], cell["declared"]["max_length"])
+def with_fields(records: DataFrame) -> DataFrame:
+    """The `data_records` with their `fields` as written, which are null if it is malformed."""
+    split = data_records(records).withColumn("fields", _written_fields())
+    complete = F.array_size("fields") == F.array_size(_declarations())
+    return split.withColumn("fields", F.when(complete, F.col("fields")))
 
 
-def _is_missing(cell: Column) -> Column:
-    return cell["declared"]["required"] & cell["text"].isNull()
+@cache
+def _written_fields() -> Column:
+    return split_fields(F.col("record_text"))
 
 
-def _key_part(cell: Column) -> Column:
-    by_value = typed(cell["text"], INT).cast("string")
-    part = F.when(cell["declared"]["type"] == INT, by_value).otherwise(cell["text"])
-    return F.when(_is_valid(cell), part)
+def with_texts(split: DataFrame, count: int) -> tuple[DataFrame, list[Column]]:
+    """Add the first `count` of the `fields`, unquoted; return the rows and the new columns."""
+    texts = {f"text_{n}": _unquoted_field(n) for n in range(count)}
+    return split.withColumns(texts), [F.col(name) for name in texts]
 
 
-def parse(records: DataFrame) -> DataFrame:
-    """Keep the data records of the nine tables, and add what their text holds.
+@cache
+def _unquoted_field(position: int) -> Column:
+    return unquote(F.get("fields", position))
 
-    `fields` are the unquoted values. `invalid` names the columns whose value breaks its type or
-    length, and `missing` the required ones that are null. `key` is the primary key, integers by
-    value, with null for each unusable part. All four are null for a malformed record.
-    """
-    data = records.where((F.col("record_no") != 0) & F.col("table_name").isin(TABLE_NAMES))
-    split = data.withColumn("fields", split_fields(F.col("record_text")))
-    shaped = split.withColumn(
-        "fields", F.when(F.array_size("fields") == F.array_size(_declarations()), F.col("fields"))
-    )
-    key_cells = F.filter("cells", lambda cell: cell["declared"]["in_key"])
-    findings = {
-        "invalid": F.filter("cells", lambda cell: ~_is_valid(cell))["declared"]["name"],
-        "missing": F.filter("cells", _is_missing)["declared"]["name"],
-        "key": F.transform(key_cells, _key_part),
-    }
-    return shaped.withColumn("cells", _cells()).withColumns(findings).drop("cells")
 
+@cache
+def is_plain() -> Column:
+    """True for most records that break no rule of their own, and for no record that does."""
+    text = F.col("record_text")
+    fits = per_table(lambda table: text.rlike(plain_record_pattern(table.fields)))
+    return fits & F.is_valid_utf8(text)
 
-def reading_fault() -> Column:
-    """Why a parsed record cannot be given its types, or null if it can."""
-    malformed = F.when(F.col("invalid").isNull(), MALFORMED)
-    return malformed.when(F.array_size("invalid") > 0, BAD_VALUE)
 
+@cache
+def invalid_columns() -> Column:
+    """The names of the `fields` that break their type or length; null if malformed."""
+    return _columns_where(
+        lambda field, declared: ~is_valid(field, declared["type"], declared["max_length"])
+    )
 
-def own_fault() -> Column:
-    """The first rule that a parsed record breaks without regard to other records, or null."""
-    return reading_fault().when(F.array_size("missing") > 0, NULL_REQUIRED)
 
+@cache
+def missing_columns() -> Column:
+    """The names of the required `fields` that are null; null if malformed."""
+    return _columns_where(lambda field, declared: declared["required"] & field.isNull())
 
-def keys(parsed: DataFrame) -> DataFrame:
-    """The records that have a usable primary `key`."""
-    # Exploding filters the rows; a `where` would be pushed down and parse each record again.
-    usable = F.filter(F.array("key"), lambda key: (F.size(key) > 0) & F.forall(key, F.isnotnull))
-    return parsed.select("record_id", "delivery", "table_name", F.explode(usable).alias("key"))
 
+def _columns_where(test: Callable[[Column, Column], Column]) -> Column:
+    texts = F.transform("fields", unquote)
+    cells = F.arrays_zip(texts.alias("text"), _declarations().alias("declared"))
+    return F.filter(cells, lambda cell: test(cell["text"], cell["declared"]))["declared"]["name"]
 
-def links(parsed: DataFrame) -> DataFrame:
-    """One row per non-null foreign key: its column as `rule`, its `parent` table and `value`."""
-    children = [table.name for table in TABLES if table.foreign_keys]
-    pointing = F.filter(
-        _cells(), lambda cell: cell["declared"]["parent"].isNotNull() & cell["text"].isNotNull()
-    )
-    return (
-        parsed.where(F.col("table_name").isin(children))
-        .select("record_id", "delivery", "table_name", F.inline(pointing))
-        .withColumns({"rule": F.col("declared.name"), "parent": F.col("declared.parent")})
-        .withColumnRenamed("text", "value")
-        .drop("declared")
-    )
+
+@cache
+def _declarations() -> Column:
+    """The declared fields of the row's table, from a map that Spark folds into a constant."""
+    by_table = {table.name: [asdict(field) for field in table.fields] for table in TABLES}
+    declared = F.from_json(F.lit(json.dumps(by_table)), f"map<string, array<{_DECLARATION}>>")
+    return declared[F.col("table_name")]
 
 
-def without_parent(child_links: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The `links` whose value is the id of no record of `parsed` in the same delivery."""
-    parents = sorted({field.parent for table in TABLES for field in table.foreign_keys})
-    ids = parsed.where(F.col("table_name").isin(parents)).select(
-        "delivery", F.col("table_name").alias("parent"), F.col("fields")[0].alias("value")
+def reading_fault() -> Column:
+    """Why a record `with_fields` cannot be given its types, or null if it can."""
+    return (
+        F.when(is_plain(), None)
+        .when(F.col("fields").isNull(), MALFORMED)
+        .when(F.array_size(invalid_columns()) > 0, BAD_VALUE)
     )
-    return lookup(child_links, ids.distinct(), ids.columns, "left_anti")
 
 
-def typed_columns(table: Table, fields: Column) -> list[Column]:
-    """The declared columns of `table`, from the valid `fields` of one of its records."""
-    return [typed(fields[n], field.type).alias(field.name) for n, field in enumerate(table.fields)]
+def own_fault() -> Column:
+    """The first rule that a record `with_fields` breaks without regard to others, or null."""
+    return reading_fault().when(F.array_size(missing_columns()) > 0, NULL_REQUIRED)
 
 
 def typed_rows(readable: DataFrame, table: Table, *kept: str) -> DataFrame:
-    """One table's rows out of parsed records without a `reading_fault`, after `kept` columns."""
+    """One table's rows, after the `kept` columns, out of `fields` without a `reading_fault`."""
     own = readable.where(F.col("table_name") == table.name)
-    return own.select(*kept, *typed_columns(table, F.col("fields")))
+    own, texts = with_texts(own, len(table.fields))
+    values = [typed(text, field.type).alias(field.name) for text, field in zip(texts, table.fields)]
+    return own.select(*kept, *values)
 
 
 def read_as(records: DataFrame, table: Table) -> DataFrame:
     """Every data record of one table, typed; all values are null where it is not `readable`."""
-    parsed = parse(records.where(F.col("table_name") == table.name))
-    flagged = parsed.withColumn("readable", reading_fault().isNull())
-    values = typed_columns(table, F.when(F.col("readable"), F.col("fields")))
-    return flagged.select("record_id", "delivery", "readable", *values)
+    split = with_fields(records.where(F.col("table_name") == table.name))
+    flagged = split.withColumn("readable", reading_fault().isNull())
+    blanked = flagged.withColumn("fields", F.when(F.col("readable"), F.col("fields")))
+    return typed_rows(blanked, table, "record_id", "delivery", "readable")
 
 
 def read_csv_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,69 +16,91 @@ from marketloom.operators.joins import lookup
 from marketloom.operators.windows import with_positions
 from marketloom.session import shuffle_partitions
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.workspace import stage
+from marketloom.sources.workspace import checkpoint
 
 # Peers who bought nothing are imagined into every group, so that tiny groups count for little.
 PRIOR_PEERS = 20
 
-# A long stretch of a list is read in pages of this many entries, which spread over the tasks.
-PAGE = 4096
-
+# A group's shortlist has this many spare entries, for the products that a buyer owns already.
+SPARE_ENTRIES = 30
 
-def _ranked_lists(owned: DataFrame, people: DataFrame) -> DataFrame:
-    """Each peer group's products, best first, and under a null group those of the whole market.
+# A long stretch of the market's ranking is read in pages, which spread over the tasks.
+PAGE = 4096
 
-    The lists lie end to end in one numbering, so an entry is found by its `position` alone.
-    """
-    share = F.count("*") / people.agg(F.count("*")).scalar()
-    overall = stage(owned.groupBy("product_id").agg(share.alias("score")))
-    sizes = people.groupBy("peers").agg(F.count("*").alias("size"))
 
+def _shortlists(held: DataFrame, people: DataFrame, market: DataFrame, length: int) -> DataFrame:
+    """For each group of `peers`, its best-scoring `products` in order."""
     # Someone who buys everything says less about each product. Decimals add up in any order.
     vote = (1 / F.sqrt("owned")).cast("decimal(8,7)")
-    votes = owned.join(people, BUYER).groupBy("peers", "product_id").agg(F.sum(vote).alias("votes"))
-    among_peers = F.col("votes").cast("double") / (F.col("size") + PRIOR_PEERS)
-    scored = lookup(votes.join(overall, "product_id"), sizes, ["peers"]).select(
-        "peers", "product_id", (F.col("score") + among_peers).alias("score")
+    votes = held.groupBy("peers", "product_id").agg(F.sum(vote).cast("double").alias("votes"))
+    sizes = people.groupBy("peers").agg(F.count("*").alias("size"))
+    scored = lookup(votes.join(market, "product_id"), sizes, ["peers"]).withColumn(
+        "score", F.col("score") + F.col("votes") / (F.col("size") + PRIOR_PEERS)
+    )
+
+    best_first = [F.desc("score"), "product_id"]
+    entries = F.collect_list(F.struct((-F.col("score")).alias("order"), "product_id"))
+    place = F.row_number().over(Window.partitionBy("peers").orderBy(best_first))
+    favourites = scored.withColumn("place", place).where(F.col("place") <= length)
+    best_sellers = market.orderBy(best_first).limit(length).agg(entries).scalar()
+    merged = F.sort_array(F.concat("entries", best_sellers))["product_id"]
+    return (
+        favourites.groupBy("peers")
+        .agg(entries.alias("entries"))
+        .select("peers", F.slice(F.array_distinct(merged), 1, length).alias("products"))
     )
-    entries = scored.unionByName(overall, allowMissingColumns=True)
-    return stage(with_positions(entries, ["peers", F.desc("score"), "product_id"]))
 
 
-def _positions_to_read(people: DataFrame, lists: DataFrame, size: int) -> DataFrame:
-    """For each buyer, the heads of their two lists, deep enough to hold `size` new products."""
-    extents = lists.groupBy("peers").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
+def _from_shortlist(held: DataFrame, shortlists: DataFrame, size: int) -> DataFrame:
+    """The lists of buyers who own so little that their shortlist cannot run out."""
+    buyers = held.groupBy(BUYER, "peers").agg(F.collect_list("product_id").alias("own"))
+    fresh = F.slice(F.array_except("products", "own"), 1, size)
+    listed = lookup(buyers, shortlists, ["peers"]).select(BUYER, F.posexplode(fresh))
+    return listed.select(BUYER, (F.col("pos") + 1).alias("place"), F.col("col").alias("product_id"))
+
+
+def _beyond_shortlist(
+    held: DataFrame, people: DataFrame, shortlists: DataFrame, market: DataFrame, size: int
+) -> DataFrame:
+    """The lists of the others: their shortlist, then as much of the market as they may need."""
+    last = F.col("owned") + size - 1
+    pages = people.withColumn("page", F.explode(F.sequence(F.lit(0), last, F.lit(PAGE))))
+    on_page = F.sequence("page", F.least(last, F.col("page") + PAGE - 1))
+    ranking = with_positions(market, [F.desc("score"), "product_id"])
+    from_market = (
+        pages.repartition(shuffle_partitions(people.sparkSession), BUYER, "page")
+        .select(BUYER, F.explode(on_page).alias("position"))
+        .join(ranking, "position")
+        .select(BUYER, (F.col("position") + size + SPARE_ENTRIES).alias("order"), "product_id")
     )
-    readers = people.withColumn("peers", F.explode(F.array("peers", F.lit(None))))
-    heads = lookup(readers, extents, ["peers"]).withColumn(
-        "last", F.least("last", F.col("first") + F.col("owned") + size - 1)
+    from_peers = lookup(people, shortlists, ["peers"]).select(BUYER, F.posexplode("products"))
+
+    # An owned product enters ahead of everything else, which marks it for removal.
+    fresh = (
+        from_market.union(from_peers)
+        .union(held.select(BUYER, F.lit(-1), "product_id"))
+        .groupBy(BUYER, "product_id")
+        .agg(F.min("order").alias("order"))
+        .where(F.col("order") >= 0)
     )
-    pages = heads.select(BUYER, "last", F.explode(F.sequence("first", "last", F.lit(PAGE))).alias("page"))
-    on_page = F.sequence("page", F.least("last", F.col("page") + PAGE - 1))
-    spread = pages.repartition(shuffle_partitions(people.sparkSession), BUYER, "page")
-    return spread.select(BUYER, F.explode(on_page).alias("position"))
+    place = F.row_number().over(Window.partitionBy(BUYER).orderBy("order"))
+    return fresh.select(BUYER, place.alias("place"), "product_id").where(F.col("place") <= size)
 
 
 def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
     """The `size` best-scoring products that each buyer of `purchases` does not own, in order."""
-    owned = stage(purchases.groupBy(BUYER, "product_id").agg(F.max(PURCHASED_AT).alias("at")))
-    latest = F.max(F.struct("at", "product_id"))["product_id"]
-    people = stage(owned.groupBy(BUYER).agg(latest.alias("peers"), F.count("*").alias("owned")))
-    lists = _ranked_lists(owned, people)
-
-    offered = _positions_to_read(people, lists, size).join(lists, "position")
-    # An owned product enters with a score that outranks all others and marks it for removal.
-    barred = float("inf")
-    candidates = (
-        offered.select(BUYER, "product_id", "score")
-        .union(owned.select(BUYER, "product_id", F.lit(barred)))
-        .groupBy(BUYER, "product_id")
-        .agg(F.max("score").alias("score"))
-        .where(F.col("score") < barred)
+    owned = checkpoint(purchases.groupBy(BUYER, "product_id").agg(F.max(PURCHASED_AT).alias("at")))
+    latest = F.max(F.struct("at", "product_id"))["product_id"].alias("peers")
+    people = checkpoint(owned.groupBy(BUYER).agg(latest, F.count("*").alias("owned")))
+    share = (F.count("*") / people.count()).alias("score")
+    market = checkpoint(owned.groupBy("product_id").agg(share))
+
+    held = checkpoint(lookup(owned.drop("at"), people, [BUYER]))
+    shortlists = checkpoint(_shortlists(held, people, market, size + SPARE_ENTRIES))
+    few = F.col("owned") <= SPARE_ENTRIES
+    return _from_shortlist(held.where(few), shortlists, size).union(
+        _beyond_shortlist(held.where(~few), people.where(~few), shortlists, market, size)
     )
-    place = F.row_number().over(Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id"))
-    return candidates.select(BUYER, place.alias("place"), "product_id").where(F.col("place") <= size)
 
 
 def product_recommendations(

@@ -1,12 +1,16 @@
-"""Iterative graph algorithms. Every step is staged, so a lost executor costs one step at most."""
+"""Iterative graph algorithms. They checkpoint as they go, so a lost executor costs a few steps."""
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import lookup
-from marketloom.sources.workspace import stage
+from marketloom.operators.joins import broadcast_if_few, lookup
+from marketloom.operators.overlaps import Groups
+from marketloom.sources.workspace import checkpoint
+
+STEPS_PER_CHECKPOINT = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,67 +20,108 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (randomised contraction; Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant
     factor per step, so long chains need only logarithmically many.
     """
-    labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = labels.withColumn("component", F.col("node"))
-    for step in count():
-        if edges.isEmpty():
-            return labels
-        first = F.least(*[F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab"])
-        ends = edges.select(F.explode(F.array("a", "b")).alias("merged"), first.alias("first"))
-        merges = stage(ends.groupBy("merged").agg(F.min("first")["id"].alias("into")))
+    edges = checkpoint(edges.select("a", "b"))
+    each_end = F.explode(F.array("a", "b"))
+    labels = edges.select(each_end.alias("node")).distinct().withColumn("component", F.col("node"))
+    steps = count()
+    while remaining := edges.count():
+        step = F.lit(next(steps))
+        ranked = [F.struct(F.xxhash64(end, step), F.col(end).alias("id")) for end in ("a", "b")]
+        ends = edges.select(each_end.alias("merged"), F.least(*ranked).alias("first"))
+        merges = checkpoint(ends.groupBy("merged").agg(F.min("first")["id"].alias("into")))
+        merges = broadcast_if_few(merges, 2 * remaining)
+
         labels = _renamed(labels, "component", merges)
         moved = _renamed(_renamed(edges, "a", merges), "b", merges).where("a != b")
         ordered = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = stage(ordered.distinct())
+        edges = checkpoint(ordered.distinct())
+    return labels
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = lookup(rows, merges.withColumnRenamed("merged", column), [column], "left")
-    return joined.withColumn(column, F.coalesce("into", column)).drop("into")
+    joined = rows.join(merges, F.col(column) == F.col("merged"), "left")
+    return joined.withColumn(column, F.coalesce("into", column)).drop("merged", "into")
 
 
-def pagerank(sized: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Weighted PageRank of members, each `score` within a share `tolerance` of the solution.
+class TieGraph:
+    """Members of `groups`, tied by the number of groups they share.
 
-    `sized` has one row per `group` and `member`, with the group's `size` of at least 2. Two
-    members are tied by the number of groups they share. Scores travel from members to groups and
-    back, so those ties are never listed. As they are symmetric, Chebyshev's acceleration applies,
-    which needs about a third of the steps of the plain iteration.
+    The `ties` from small groups become edges. Within a crowd, scores are pooled and handed back,
+    so its ties are never listed. Members are numbered, as numbers are cheaper to shuffle.
     """
-    members, links = _numbered(sized)
-    # Scores are kept at a mean of 1 and divided by the number of members at the end.
-    state = members.select("node", "weight", F.lit(1.0).alias("score"), F.lit(1.0).alias("earlier"))
-    boost = 1.0
-    for step in count():
-        state = stage(_with_plain_step(state, links, damping))
-        if _relative_error_bound(state, damping) <= tolerance:
-            break
-        boosted = boost * F.col("plain") + (1 - boost) * F.col("earlier")
-        state = state.withColumns({"score": boosted, "earlier": F.col("score")})
-        boost = 1 / (1 - damping**2 * (boost if step else 2) / 4)
-    score = F.col("plain") / members.count()
-    return state.join(members, "node").select("member", score.alias("score"))
-
-
-def _numbered(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give members and groups whole-number ids, which are cheaper to shuffle again and again."""
-    weights = sized.groupBy("member").agg(F.sum(F.col("size") - 1).alias("weight"))
-    members = stage(weights.withColumn("node", F.monotonically_increasing_id()))
-    groups = sized.select("group").distinct()
-    hubs = stage(groups.withColumn("hub", F.monotonically_increasing_id()))
-    return members, stage(sized.join(members, "member").join(hubs, "group").select("hub", "node"))
-
-
-def _with_plain_step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Add `plain`: the score after one step of the ordinary iteration."""
-    per_tie: Column = F.col("score") / F.col("weight")
-    pooled = links.join(state, "node").groupBy("hub").agg(F.sum(per_tie).alias("pool"))
-    received = lookup(links, pooled, ["hub"]).groupBy("node").agg(
-        F.sum("pool").alias("pools"), F.count("*").alias("own_shares")
-    )
-    inflow = F.col("pools") - F.col("own_shares") * per_tie
-    plain = (1 - damping + damping * inflow).alias("plain")
-    return state.join(received, "node").select("node", "weight", "score", "earlier", plain)
+
+    def __init__(self, groups: Groups, ties: DataFrame):
+        crowds = groups.crowds.where("size > 1")
+        parts = ties.select("member", "shared", F.lit(0).alias("crowds")).union(
+            crowds.select("member", F.col("size") - 1, F.lit(1))
+        )
+        members = parts.groupBy("member").agg(
+            F.sum("shared").alias("weight"), F.sum("crowds").alias("crowds")
+        )
+        self.members = checkpoint(members.withColumn("node", F.monotonically_increasing_id()))
+        self.size = self.members.count()
+
+        members, weight = broadcast_if_few(self.members, self.size), F.col("weight")
+        targets = members.select("member", "node").toDF("partner", "target")
+        edges = (
+            ties.join(members, "member")
+            .join(targets, "partner")
+            .select("node", "target", (F.col("shared") / weight).alias("share"))
+        )
+        # A loop takes a member's own part out of its pools, and carries its state to the next step.
+        loops = self.members.select("node", "node", -F.col("crowds") / weight)
+        self.edges = checkpoint(edges.union(loops).hint("rebalance", "target"))
+
+        links = crowds.join(members, "member").select("group", "node", (1 / weight).alias("share"))
+        self.links = checkpoint(links) if groups.crowd_count else None
+
+    def pagerank(self, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+        """Each `member` with its weighted PageRank `score`, off by a share `tolerance` at most.
+
+        As ties are symmetric, Chebyshev's acceleration applies, which needs about a third of the
+        steps of the plain iteration. Scores are kept at a mean of 1 until the end.
+        """
+        # With crowds a step reads its state twice, so the plan of a chain would double each step.
+        steps = STEPS_PER_CHECKPOINT if self.links is None else 1
+        state = self.members.withColumns(dict.fromkeys(["plain", "score", "earlier"], F.lit(1.0)))
+        boosts = _chebyshev_boosts(damping)
+        while True:
+            for _, boost in zip(range(steps), boosts):
+                boosted = boost * F.col("plain") + (1 - boost) * F.col("earlier")
+                advanced = state.select("node", boosted, "score").toDF("node", "score", "earlier")
+                state = self._with_plain_step(advanced, damping)
+            state = checkpoint(state.join(broadcast_if_few(self.members, self.size), "node"))
+            if _relative_error_bound(state, damping) <= tolerance:
+                return state.select("member", (F.col("plain") / self.size).alias("score"))
+
+    def _with_plain_step(self, state: DataFrame, damping: float) -> DataFrame:
+        """Add `plain`: the score after one step of the ordinary iteration."""
+        state = broadcast_if_few(state, self.size)
+        sent = self.edges.join(state, "node").selectExpr(
+            "target AS node",
+            "share * score AS inflow",
+            "if(node = target, score, NULL) AS score",
+            "if(node = target, earlier, NULL) AS earlier",
+        )
+        if self.links is not None:
+            paid_in = self.links.join(state, "node").groupBy("group")
+            pools = paid_in.agg(F.expr("sum(share * score) AS inflow"))
+            paid_out = lookup(self.links, pools, ["group"]).select("node", "inflow")
+            sent = sent.unionByName(paid_out, allowMissingColumns=True)
+        return sent.groupBy("node").agg(
+            (1 - damping + damping * F.sum("inflow")).alias("plain"),
+            F.max("score").alias("score"),
+            F.max("earlier").alias("earlier"),
+        )
+
+
+def _chebyshev_boosts(damping: float) -> Iterator[float]:
+    """How far to overshoot the plain step: not at all at the start, nor in the first step."""
+    yield from (1.0, 1.0)
+    boost = 2.0
+    while True:
+        boost = 1 / (1 - damping**2 * boost / 4)
+        yield boost
 
 
 def _relative_error_bound(state: DataFrame, damping: float) -> float:

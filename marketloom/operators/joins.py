@@ -6,6 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of ids and numbers that are sent whole to every executor: about 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow `rows` for broadcast if their measured `count` allows; else joins shuffle."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -1,85 +1,142 @@
-"""Which members share groups, for a table of different (`group`, `member`) rows.
+"""Which members share groups, exactly, when a single group may hold much of the data.
 
-Listing all pairs in each group would be quadratic in the largest one. Here no member is ever
-paired inside its own largest group; what that group adds is settled by one lookup or by its size.
-The largest group of all therefore yields no pairs, and the results are still exact.
+Pairs are listed only within small groups, which bounds them per row. In larger groups, the
+crowds, no member is ever paired inside its own largest one: what that crowd adds is settled by one
+lookup or by its size. The largest group of all therefore yields no pairs.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import or_zero
-from marketloom.operators.joins import lookup
+from marketloom.operators.joins import broadcast_if_few, lookup
 from marketloom.session import shuffle_partitions
-from marketloom.sources.workspace import stage
+from marketloom.sources.workspace import checkpoint
 
-# Members are paired in tiles of about this many on each side, which spread over the tasks.
+# A group with more rows than this is a crowd.
+SMALL_GROUP_ROWS = 128
+
+# Members of crowds meet in tiles of about this many on each side, which spread over the tasks.
 TILE_SIDE = 512
 
 
-def sized_memberships(memberships: DataFrame) -> DataFrame:
-    """The rows of groups with company, with the group's `size` and the member's `largest` group."""
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    sized = stage(lookup(memberships, sizes, ["group"]))
-    largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
-    return stage(lookup(sized, largest, ["member"]))
+@dataclass(frozen=True)
+class Groups:
+    """Groups of different members, held in two forms.
+
+    `small` has one row per small group with its sorted `members`. `crowds` has one row per `group`
+    and `member`, with the group's `size` and the size and name of the member's `largest` crowd.
+    """
+
+    small: DataFrame
+    crowds: DataFrame
+    crowd_count: int
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, group: str, member: str, small_rows: int = SMALL_GROUP_ROWS
+    ) -> Groups:
+        """The groups of a table in which a member may be repeated."""
+        rows = rows.select(group, member).toDF("group", "member")
+        large = rows.groupBy("group").count().where(F.col("count") > small_rows)
+        large = checkpoint(large.select("group"))
+        count = large.count()
+        # Given `limit(0)`, Spark drops everything about crowds from the later plans.
+        large = broadcast_if_few(large, count) if count else large.limit(0)
+
+        members = F.sort_array(F.collect_set("member")).alias("members")
+        small = rows.join(large, "group", "left_anti").groupBy("group").agg(members)
+
+        settle = checkpoint if count else lambda crowds: crowds
+        crowds = settle(rows.join(large, "group", "left_semi").distinct())
+        sized = lookup(crowds, crowds.groupBy("group").agg(F.count("*").alias("size")), ["group"])
+        largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
+        described = settle(lookup(sized, largest, ["member"]))
+        return cls(checkpoint(small.select("members")), described, count)
+
+    def count(self) -> int:
+        return self.small.count() + self.crowd_count
+
+    def group_counts(self) -> DataFrame:
+        """Each `member` with the `count` of its groups."""
+        listed = self.small.select(F.explode("members").alias("member"))
+        return listed.union(self.crowds.select("member")).groupBy("member").count()
+
+    def small_pairs(self) -> DataFrame:
+        """Members `a` < `b`, once for each small group that they share."""
+        firsts = self.small.select("members", F.posexplode("members").alias("place", "a"))
+        later = F.slice("members", F.col("place") + 2, F.size("members"))
+        return firsts.select("a", F.explode(later).alias("b"))
+
+    def small_ties(self) -> DataFrame:
+        """Each `member` and `partner` with the number of small groups they have `shared`."""
+        return (
+            self.small_pairs()
+            .groupBy("a", "b")
+            .count()
+            .select(F.stack(F.lit(2), "a", "b", "b", "a"), "count")
+            .toDF("member", "partner", "shared")
+        )
+
+    def repeated_pairs(self) -> DataFrame:
+        """Members `a` < `b` that share two or more groups, with the number `shared`.
+
+        Of two shared crowds, the smaller is the largest of neither member, so the pair is found
+        there. The only shared group it can have missed is the smaller of their two largest.
+        """
+        met = _meet(self._lesser_crowds(), self._lesser_crowds()).where("a < b")
+        found = self.small_pairs().union(met).groupBy("a", "b").count()
+        for side in ("a", "b"):
+            homes = self._largest_crowds().select("member", "largest").toDF(side, f"largest_{side}")
+            found = lookup(found, homes, [side], "left")
+
+        a_has_smaller = F.col("largest_a") < F.col("largest_b")
+        to_check = {
+            "group": F.least("largest_a", "largest_b")["group"],
+            "member": F.when(a_has_smaller, F.col("b")).when(~a_has_smaller, F.col("a")),
+        }
+        present = self.crowds.select("group", "member", F.lit(1).alias("missed"))
+        checked = lookup(found.withColumns(to_check), present, list(to_check), "left")
+        shared = (F.col("count") + or_zero("missed")).alias("shared")
+        return checked.select("a", "b", shared).where("shared > 1")
+
+    def partner_counts(self, small_ties: DataFrame) -> DataFrame:
+        """For each `member` with any, the number of different `partners` it shares a group with."""
+        met = _meet(self._lesser_crowds(), self.crowds).where("a != b")
+        known = small_ties.select("member", "partner").union(met)
+        homes = self._largest_crowds()
+        placed = lookup(known, homes.select("member", "group"), ["member"], "left")
+        at_home = self.crowds.select("group", F.col("member").alias("partner"))
+        elsewhere = lookup(placed, at_home, at_home.columns, "left_anti").distinct()
+        counts = homes.select("member", (F.col("size") - 1).alias("partners")).union(
+            elsewhere.select("member", F.lit(1))
+        )
+        totals = counts.groupBy("member").agg(F.sum("partners").alias("partners"))
+        return totals.where("partners > 0")
 
+    def _largest_crowds(self) -> DataFrame:
+        return self.crowds.where(F.col("group") == F.col("largest.group"))
 
-def _outside_largest(sized: DataFrame) -> DataFrame:
-    return sized.where(F.col("group") != F.col("largest.group"))
+    def _lesser_crowds(self) -> DataFrame:
+        return self.crowds.where(F.col("group") != F.col("largest.group"))
 
 
 def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Match rows of `left` (as `a`) with rows of `right` (as `b`) in the same group."""
+    """Match members of `left` (as `a`) with members of `right` (as `b`) in the same crowd."""
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         tiles = F.ceil(F.col("size") / TILE_SIDE)
         return rows.select(
             "group",
-            F.struct("member", "largest").alias(side),
+            F.col("member").alias(side),
             F.pmod(F.xxhash64("member"), tiles).alias(f"tile_{side}"),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile_{other}"),
         )
 
     tile = ["group", "tile_a", "tile_b"]
     spread = tiled(left, "a", "b").repartition(shuffle_partitions(left.sparkSession), *tile)
-    return spread.join(tiled(right, "b", "a"), tile)
-
-
-def repeated_pairs(sized: DataFrame) -> DataFrame:
-    """Members `a` < `b` that share two or more groups, with the number `shared`.
-
-    Of two shared groups, the smaller is the largest of neither member, so the pair is found
-    there. The only shared group it can have missed is the smaller of their two largest.
-    """
-    lesser = _outside_largest(sized)
-    a, b = F.col("a"), F.col("b")
-    found = (
-        _meet(lesser, lesser)
-        .where(a["member"] < b["member"])
-        .select(
-            a["member"].alias("a"),
-            b["member"].alias("b"),
-            F.least(a["largest"], b["largest"])["group"].alias("group"),
-            F.when(a["largest"] < b["largest"], b["member"]).otherwise(a["member"]).alias("member"),
-        )
-    )
-    present = sized.select("group", "member", F.lit(1).alias("missed"))
-    checked = lookup(found.groupBy(found.columns).count(), present, ["group", "member"], "left")
-    shared = (F.col("count") + or_zero("missed")).alias("shared")
-    return checked.select("a", "b", shared).where("shared > 1")
-
-
-def partner_counts(sized: DataFrame) -> DataFrame:
-    """For each member, the number of different `partners` it shares any group with."""
-    met = _meet(_outside_largest(sized), sized).where(F.col("a.largest") != F.col("b.largest"))
-    candidates = met.select(
-        F.col("a.member").alias("owner"), F.col("a.largest.group"), F.col("b.member")
-    ).distinct()
-    membership = ["group", "member"]
-    beyond_largest = lookup(candidates, sized.select(membership), membership, "left_anti")
-    in_largest = sized.where(F.col("group") == F.col("largest.group"))
-    counts = in_largest.select("member", (F.col("size") - 1).alias("partners")).union(
-        beyond_largest.select("owner", F.lit(1))
-    )
-    return counts.groupBy("member").agg(F.sum("partners").alias("partners"))
+    return spread.join(tiled(right, "b", "a"), tile).select("a", "b")

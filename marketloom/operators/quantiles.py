@@ -1,43 +1,72 @@
 """Exact quantiles and equal-count tiles, without gathering the values in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import quotient
-from marketloom.operators.windows import ChunkedWindow, with_positions
+from marketloom.functions.numbers import or_zero, quotient
+from marketloom.operators.joins import broadcast_if_few, lookup
+from marketloom.operators.windows import PlainWindow, window_for, with_positions
 from marketloom.sources.workspace import checkpoint
 
 MEDIAN = Fraction(1, 2)
 
 
 def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, Fraction],
+    band_width: float,
 ) -> DataFrame:
     """One row per group: its `row_count`, its non-null `value_count` and the named quantiles.
 
-    Quantile q lies at position q * (n - 1) of the n sorted values, interpolated linearly.
+    Quantile q lies at position q * (n - 1) of the n sorted values, interpolated linearly. A first
+    pass over `rows` counts the values in bands, and a second sorts only the bands that hold a
+    quantile. `band_width` should cut the values' range into some thousands; it affects speed only.
     """
-    histogram = rows.groupBy(*group, value).agg(
-        F.count("*").alias("row_count"), F.count(value).alias("ties")
-    )
-    ranked = ChunkedWindow.over_ranges(histogram, group, [value]).running_totals("ties")
+    band = [*group, "band"]
+    banded = rows.select(*group, value, F.floor(F.col(value) / band_width).alias("band"))
+    wanted = checkpoint(_bands_holding(banded, group, value, quantiles.values()))
+    count, largest = wanted.agg(F.count("*"), or_zero(F.max("size"))).first()
+
+    near = lookup(banded, broadcast_if_few(wanted, count), band)
+    histogram = near.groupBy(near.columns).agg(F.count(value).alias("ties"))
+    ranked = window_for(histogram, band, [value], largest).running_totals("ties")
     return ranked.groupBy(*group).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("ties").alias("value_count"),
+        F.max("rows_total").alias("row_count"),
+        F.max("size_total").alias("value_count"),
         *[_interpolate(value, share).alias(name) for name, share in quantiles.items()],
     )
 
 
+def _bands_holding(
+    banded: DataFrame, group: Sequence[str], value: str, shares: Iterable[Fraction]
+) -> DataFrame:
+    """The bands with a value next to a quantile, and the one band of a group without values."""
+    counts = banded.groupBy(*group, "band").agg(
+        F.count("*").alias("rows"), F.count(value).alias("size")
+    )
+    first, last = F.col("size_before"), F.col("size_before") + F.col("size") - 1
+    needed = F.col("size_total") == 0
+    for share in shares:
+        needed |= _position_below(share).between(first - 1, last)
+    return PlainWindow(counts, group, ["band"]).running_totals("rows", "size").where(needed)
+
+
+def _position_below(share: Fraction) -> Column:
+    return quotient((F.col("size_total") - 1) * share.numerator, share.denominator)
+
+
 def _interpolate(value: str, share: Fraction) -> Column:
     def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("ties_before") <= position, F.col(value).cast("double")))
+        reached = F.col("size_before") + F.col("ties_before") <= position
+        return F.max(F.when(reached, F.col(value).cast("double")))
 
-    scaled = (F.col("ties_total") - 1) * share.numerator
-    below = quotient(scaled, share.denominator)
-    remainder = F.max(scaled % share.denominator)
+    below = _position_below(share)
+    remainder = (F.max("size_total") - 1) * share.numerator % share.denominator
     weighted = value_at(below) * (share.denominator - remainder) + value_at(below + 1) * remainder
     return weighted / share.denominator
 

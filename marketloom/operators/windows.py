@@ -1,14 +1,10 @@
-"""Ordered windows that never put a whole group, or a whole table, into one task.
-
-Each group is cut into chunks that follow one another in the window's order. The window runs
-inside each chunk, and a second window over one row per chunk carries values across the cuts.
-"""
+"""Ordered windows that never put a large group, or a whole table, into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import HOUR, time_slot
@@ -17,6 +13,9 @@ from marketloom.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# The most rows of one group that are left to a single task.
+TASK_ROWS = 100_000
+
 # Width of a chunk of amounts, which therefore holds at most 100,000 different ones.
 AMOUNT_BAND = 1000
 
@@ -24,8 +23,43 @@ _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def window_for(
+    rows: DataFrame, group: Sequence[str], order: Order, largest_group: int
+) -> PlainWindow | ChunkedWindow:
+    """The cheapest window that is safe for the measured size of the `largest_group`."""
+    if largest_group <= TASK_ROWS:
+        return PlainWindow(rows, group, order)
+    return ChunkedWindow.over_ranges(rows, group, order)
+
+
+class PlainWindow:
+    """What `ChunkedWindow` computes, in a single shuffle, for groups known to be small."""
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order):
+        self.rows = rows
+        self.window = Window.partitionBy(*group).orderBy(*order)
+
+    def running_totals(self, *columns: str) -> DataFrame:
+        return self.rows.withColumns(_running_totals(columns, self.window))
+
+    def lag(self, column: str, name: str) -> DataFrame:
+        return self.rows.withColumn(name, F.lag(column).over(self.window))
+
+
+def _running_totals(columns: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    totals = {}
+    for name in columns:
+        totals[f"{name}_before"] = or_zero(F.sum(name).over(window.rowsBetween(*_EARLIER_ROWS)))
+        totals[f"{name}_total"] = F.sum(name).over(window.rowsBetween(*_ALL_ROWS))
+    return totals
+
+
 class ChunkedWindow:
-    """`rows` in `order` within each `group`, cut by a `chunk` that never falls along the order."""
+    """`rows` in `order` within each `group`, cut by a `chunk` that never falls along the order.
+
+    The window runs inside each chunk, and a second window over one row per chunk carries values
+    across the cuts.
+    """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Order, chunk: Column):
         self.rows = rows.withColumn("_chunk", chunk)
@@ -38,8 +72,9 @@ class ChunkedWindow:
 
         The range bounds are sampled, so the rows are checkpointed to fix them.
         """
-        ranged = rows.repartitionByRange(*group, *order).withColumn("_chunk", F.spark_partition_id())
-        return cls(checkpoint(ranged), group, order, F.col("_chunk"))
+        ranged = rows.repartitionByRange(*group, *order)
+        fixed = checkpoint(ranged.withColumn("_chunk", F.spark_partition_id()))
+        return cls(fixed, group, order, F.col("_chunk"))
 
     @classmethod
     def over_time(
@@ -60,17 +95,13 @@ class ChunkedWindow:
         across = Window.partitionBy(*[f"_part.{key}" for key in self.group]).orderBy("_part._chunk")
         inside = Window.partitionBy("_part").orderBy(*self.order).rowsBetween(*_EARLIER_ROWS)
 
-        carried, before = [], {}
-        for name in columns:
-            carried += [
-                F.sum(name).over(across.rowsBetween(*_EARLIER_ROWS)).alias(f"{name}_before"),
-                F.sum(name).over(across.rowsBetween(*_ALL_ROWS)).alias(f"{name}_total"),
-            ]
-            before[f"{name}_before"] = or_zero(f"{name}_before") + or_zero(F.sum(name).over(inside))
-
         chunks = rows.groupBy("_part").agg(*[F.sum(name).alias(name) for name in columns])
-        joined = rows.join(chunks.select("_part", *carried), "_part")
-        return joined.withColumns(before).drop("_part", "_chunk")
+        carried = chunks.withColumns(_running_totals(columns, across)).drop(*columns)
+        before = {
+            f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(inside))
+            for name in columns
+        }
+        return rows.join(carried, "_part").withColumns(before).drop("_part", "_chunk")
 
     def lag(self, column: str, name: str) -> DataFrame:
         """Add `name`: the value of `column` on the group's previous row, null on its first."""
@@ -102,12 +133,10 @@ def with_positions(rows: DataFrame, order: Order) -> DataFrame:
     chunks = numbered.groupBy("_chunk").agg(
         F.count("*").alias("size"), F.min("_serial").alias("first_serial")
     )
-    across = Window.orderBy("_chunk")
-    earlier = or_zero(F.sum("size").over(across.rowsBetween(*_EARLIER_ROWS)))
-    offsets = chunks.select(
+    offsets = chunks.withColumns(_running_totals(["size"], Window.orderBy("_chunk"))).select(
         "_chunk",
-        (earlier - F.col("first_serial")).alias("_offset"),
-        F.sum("size").over(across.rowsBetween(*_ALL_ROWS)).alias("positions"),
+        (F.col("size_before") - F.col("first_serial")).alias("_offset"),
+        F.col("size_total").alias("positions"),
     )
     # The broadcast holds one row per partition.
     placed = numbered.join(F.broadcast(offsets), "_chunk")

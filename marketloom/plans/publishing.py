@@ -46,17 +46,19 @@ SHEET_CONTROLS["cohort_retention"] = "month_1"
 def headline_results(spark: SparkSession, shop: Marketplace) -> Results:
     """Compute the eleven results once, under their report names.
 
-    Seven of them start from the same join of orders, buyers and payments, which runs only once.
+    Seven of them start from the join of orders, buyers and payments, and two from that of items
+    and products. Each join runs only once.
     """
-    orders = checkpoint(facts.buyer_payments(shop))
+    item_values = facts.categorized_items(shop).select("order_id", "category", "revenue")
+    orders, items = run_together(spark, checkpoint, [facts.buyer_payments(shop), item_values])
     buyers = checkpoint(facts.buyer_totals(orders))
     today = facts.latest_purchase_date(shop.orders)
-    weekly = categories.weekly_totals(facts.sold_items(shop))
+    weekly = categories.weekly_totals(facts.in_sold_orders(items, shop.orders))
     analyses: dict[str, Callable[[], DataFrame]] = {
         "rfm_users": lambda: rfm.scored(rfm.metrics(buyers, today)),
         "repeat_intervals": lambda: repeat.gap_statistics(repeat.gaps(orders)),
         "category_weekly_gmv": lambda: categories.weekly_growth(weekly),
-        "category_top10": lambda: categories.leading_categories(facts.categorized_items(shop)),
+        "category_top10": lambda: categories.leading_categories(items),
         "cohort_retention": lambda: cohorts.retention(orders),
         "gmv_concentration": lambda: concentration.top_shares(buyers),
         "gmv_top20": lambda: concentration.leaderboard(buyers),

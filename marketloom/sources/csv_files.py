@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.functions.numbers import or_zero, quotient
-from marketloom.operators.joins import union_all
-from marketloom.operators.windows import ChunkedWindow
+from marketloom.operators.joins import broadcast_if_few, union_all
 from marketloom.sources.files import escape_glob
-from marketloom.sources.workspace import stage
+from marketloom.sources.workspace import checkpoint, stage
 
 # A quote that stays open for more lines than this is taken to be broken.
 MAX_RECORD_LINES = 1_000_000
@@ -28,6 +27,10 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_FILE = ["table_name", "file_name"]
+_SPLIT = [*_FILE, "split_start"]
+_RECORD = ["record_id", *_FILE, "record_no", "record_text"]
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write `rows` to a new folder of CSV files. Sorted rows stay sorted across the files."""
@@ -48,67 +51,83 @@ def read_records(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Dat
     repairs broken quoting silently. Reading lines keeps large files splittable and faults visible.
     `record_id` rises along the files, and `record_no` is the line a record starts on, from 0.
     """
-    lines = _numbered_lines(spark, files)
-    tagged = lines.join(stage(_multi_line_records(lines)), "record_id", "left")
-    single = tagged.where(F.col("first_line").isNull()).select(
-        "record_id", "table_name", "file_name", "record_no", "record_text"
-    )
+    lines = stage(union_all(_read_lines(spark, table, paths) for table, paths in files.items()))
+    splits = checkpoint(_split_starts(lines))
+    spanning = F.collect_set(F.when(F.col("quotes") > 0, F.col("table_name")))
+    split_count, spanning_tables = splits.agg(F.count("*"), spanning).first()
 
-    in_order = F.sort_array(F.collect_list(F.struct("record_id", "record_text")))
-    rejoined = (
-        tagged.where(F.col("first_line").isNotNull())
-        .groupBy("table_name", "file_name", "first_line")
-        .agg(
-            F.min("record_no").alias("record_no"),
-            F.array_join(in_order["record_text"], "\n").alias("record_text"),
-        )
-    )
-    return single.unionByName(rejoined.withColumnRenamed("first_line", "record_id"))
-
-
-def _numbered_lines(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Number lines from the line counts of the files' splits, so that no text is shuffled."""
-    scans = (
-        spark.read.text([escape_glob(path) for path in paths]).select(
-            F.lit(table_name).alias("table_name"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("record_text"),
-        )
-        for table_name, paths in files.items()
+    within_split = F.col("serial") - F.col("first_serial")
+    numbered = lines.join(broadcast_if_few(splits, split_count), _SPLIT).withColumns(
+        {number: F.col(number) + within_split for number in ("record_id", "record_no")}
     )
-    text = F.col("record_text")
+    may_span = F.col("table_name").isin(spanning_tables)
+    records = numbered.where(~may_span).select(_RECORD)
+    if spanning_tables:
+        records = records.union(stage(_rejoined(numbered.where(may_span)), "table_name"))
+    return records
+
+
+def _read_lines(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
+    """The lines of one table's files. A line with an odd number of quotes is `unbalanced`."""
+    text = F.col("value")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = stage(union_all(scans).withColumn("unbalanced", quotes % 2 == 1))
+    return spark.read.text([escape_glob(path) for path in paths]).select(
+        F.lit(table).alias("table_name"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        text.alias("record_text"),
+        (quotes % 2 == 1).alias("unbalanced"),
+    )
+
 
-    split = ["table_name", "file_name", "split_start"]
-    sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    earlier = Window.orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumns(
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """One row per file split with the lines and quotes before it, to number lines in place."""
+    splits = lines.groupBy(_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.count_if("unbalanced").alias("quotes"),
+        F.min("serial").alias("first_serial"),
+    )
+    earlier = Window.orderBy(_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_file = earlier.partitionBy(_FILE)
+    return splits.withColumns(
         {
-            "record_id": or_zero(F.sum("size").over(earlier)),
-            "record_no": or_zero(F.sum("size").over(earlier.partitionBy("table_name", "file_name"))),
+            "record_id": or_zero(F.sum("lines").over(earlier)),
+            "record_no": or_zero(F.sum("lines").over(earlier_in_file)),
+            "quotes_before": or_zero(F.sum("quotes").over(earlier_in_file)),
         }
     )
-    within_split = F.col("serial") - F.col("first")
-    return lines.join(stage(starts), split).withColumns(
-        {number: F.col(number) + within_split for number in ("record_id", "record_no")}
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Numbered lines as records, with those of one record put together again."""
+    parts = stage(_multi_line_parts(lines))
+    in_order = F.sort_array(F.collect_list(F.struct("record_id", "record_text")))
+    joined = (
+        lines.join(parts, "record_id")
+        .groupBy(*_FILE, "first_line")
+        .agg(
+            F.min("record_no").alias("record_no"),
+            F.array_join(in_order["record_text"], "\n").alias("record_text"),
+        )
+        .withColumnRenamed("first_line", "record_id")
     )
+    return lines.join(parts, "record_id", "left_anti").select(_RECORD).unionByName(joined)
 
 
-def _multi_line_records(lines: DataFrame) -> DataFrame:
+def _multi_line_parts(lines: DataFrame) -> DataFrame:
     """The lines of records that span several, each with its record's `first_line`.
 
-    In a file, lines with an odd number of quotes open and close such records in turn. A line
-    whose quote is never closed stays a record of its own, which is then found malformed.
+    In a file, unbalanced lines open and close such records in turn. A line whose quote is never
+    closed stays a record of its own, which is then found malformed.
     """
-    file = ["table_name", "file_name"]
-    unbalanced = lines.where("unbalanced").withColumn("quotes", F.lit(1))
-    in_order = ChunkedWindow(unbalanced, file, ["record_id"], chunk=F.col("split_start"))
-    counted = in_order.running_totals("quotes")
-    spans = counted.groupBy(*file, quotient(F.col("quotes_before"), 2)).agg(
-        F.min("record_id").alias("first_line"), F.max("record_id").alias("last_line")
+    in_split = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("record_id"))
+    pair = quotient(F.col("quotes_before") + in_split - 1, 2)
+    spans = (
+        lines.where("unbalanced")
+        .withColumn("pair", pair)
+        .groupBy(*_FILE, "pair")
+        .agg(F.min("record_id").alias("first_line"), F.max("record_id").alias("last_line"))
     )
     return spans.where(F.col("last_line") - F.col("first_line") < MAX_RECORD_LINES).select(
         "first_line", F.explode(F.sequence("first_line", "last_line")).alias("record_id")

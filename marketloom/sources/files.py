@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMPLETE_MARKER = "_COMPLETE"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path in the form that it takes."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
@@ -23,7 +24,7 @@ def escape_glob(path: str) -> str:
 
 def matching_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files, not folders, that match a glob pattern, in order of name."""
-    file_system, located = _locate(spark, pattern)
+    file_system, located = locate(spark, pattern)
     found = file_system.globStatus(located) or []
     return sorted(status.getPath().toString() for status in found if status.isFile())
 
@@ -62,6 +63,10 @@ class VersionedFolder:
             found.append(Version(int(number), label, f"{self.root}/{name}"))
         return found
 
+    def last_number(self) -> int:
+        """The number of the newest complete version, or -1 before the first."""
+        return max((version.number for version in self.versions()), default=-1)
+
     def current(self) -> str | None:
         """The path of the contents in force, or `None` before the first complete write."""
         versions = self.versions()
@@ -71,17 +76,17 @@ class VersionedFolder:
     def replacing(self, number: int | None = None, label: str = "full") -> Iterator[str]:
         """Give a path to write to, which becomes current if the block ends without an error."""
         if number is None:
-            number = max((version.number for version in self.versions()), default=0) + 1
+            number = self.last_number() + 1
         path = f"{self.root}/{number:010d}-{label}-{uuid.uuid4().hex[:12]}"
         yield path
-        file_system, marker = _locate(self.spark, f"{path}/{COMPLETE_MARKER}")
+        file_system, marker = locate(self.spark, f"{path}/{COMPLETE_MARKER}")
         file_system.create(marker, False).close()
         self._own.append(Version(number, label, path))
 
     def discard_own_versions(self, before: int) -> None:
         """Remove the versions below `before` that this very object wrote, and no others."""
         for version in [own for own in self._own if own.number < before]:
-            file_system, located = _locate(self.spark, version.path)
+            file_system, located = locate(self.spark, version.path)
             file_system.delete(located, True)
             self._own.remove(version)
 

@@ -36,15 +36,19 @@ class KeyedTable:
         self.key = list(key)
         self.snapshot_every = snapshot_every
 
+    def last_batch_id(self) -> int:
+        """The id of the last batch applied, or -1 before the first."""
+        return self.folder.last_number()
+
     def has_applied(self, batch_id: int) -> bool:
-        return any(version.number >= batch_id for version in self.folder.versions())
+        return batch_id <= self.last_batch_id()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the batch with id `before`."""
         return self._overlay(self._chain(before))
 
     def matching(self, values: DataFrame, before: int) -> DataFrame:
-        """The rows that agree with a row of `values`. If those are few, the table is not shuffled."""
+        """The rows that agree with one of `values`. If those are few, nothing is shuffled."""
         return lookup(self.read(before), values, values.columns, "left_semi")
 
     def upserted_by(self, batch_id: int) -> DataFrame:

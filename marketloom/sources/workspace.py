@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -11,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.sources.files import store
+from marketloom.sources.files import locate, store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="marketloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -48,12 +47,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute `rows` now into a Parquet table.
+    """Compute `rows` now into a new Parquet table, which is removed when the application ends.
 
-    Unlike a checkpoint, the table can be read column by column and has a known size, by which
-    Spark decides whether to broadcast it.
+    It takes longer to write than a checkpoint, but can be read by column and by partition, and
+    has a known size, by which Spark decides whether to broadcast it.
     """
-    return store(rows, new_folder(rows.sparkSession, "stage"), *partition_by)
+    folder = new_folder(rows.sparkSession, "stage")
+    table = store(rows, folder, *partition_by)
+    file_system, created = locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(created)
+    return table
 
 
 @contextmanager

@@ -19,7 +19,6 @@ from marketloom.analytics.facts import (
 )
 from marketloom.functions.dates import MINUTE
 from marketloom.functions.numbers import TOTAL, with_doubles
-from marketloom.incremental.weekly_totals import weekly_table
 from marketloom.operators.joins import union_all
 from marketloom.operators.spans import merge_close_spans
 from marketloom.sources.keyed_table import KeyedTable
@@ -35,7 +34,8 @@ class WeeklySales(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, shop: Marketplace):
         super().__init__(folder)
         self.shop = shop
-        self.totals = weekly_table(spark, f"{folder}/totals")
+        schema = f"week date, category string, gmv {TOTAL}, items_sold bigint"
+        self.totals = KeyedTable(spark, f"{folder}/totals", schema, key=["week", "category"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = weekly_totals(sold_items(self.shop.with_table(ORDER_ITEMS, batch)))

@@ -1,18 +1,26 @@
 """Continuous ingestion of CSV records into typed staging tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.ingest.records import parse, reading_fault, typed_rows
+from marketloom.ingest.records import reading_fault, typed_rows, with_fields
 from marketloom.operators.joins import union_all
-from marketloom.session import run_together, small_frame
-from marketloom.sources.files import VersionedFolder
+from marketloom.sources.batch_log import BatchLog
 from marketloom.sources.schema import CSV_RECORDS, TABLE_NAMES, TABLES, Table
 from marketloom.sources.workspace import cached, new_folder
 from marketloom.streaming.base import StreamJob, stream_table
 
 FILE = ["delivery", "table_name", "file_name"]
 FILE_SCHEMA = ", ".join(f"{column} string" for column in FILE)
+COUNTS = ["staged", "quarantined", "null_fields"]
+
+OUTPUT_SCHEMAS = {
+    **{table.name: f"record_id bigint, {FILE_SCHEMA}, {table.ddl}" for table in TABLES},
+    "quarantine": f"{CSV_RECORDS.ddl}, reason string",
+    "files": FILE_SCHEMA,
+}
 
 
 class CsvStaging(StreamJob):
@@ -23,55 +31,49 @@ class CsvStaging(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.spark = spark
-        self.batches = VersionedFolder(spark, f"{folder}/batches")
+        self.outputs = BatchLog(spark, f"{folder}/batches", OUTPUT_SCHEMAS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("table_name").isin(TABLE_NAMES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if any(version.number == batch_id for version in self.batches.versions()):
+        if self.outputs.has_applied(batch_id):
             return
         unreadable = F.col("reason").isNotNull()
+        # Sorted by table, each write skips the parts of the cache that hold the other tables.
         judged = (
-            parse(batch)
-            .select(*CSV_RECORDS.columns, "fields", reading_fault().alias("reason"))
+            with_fields(batch.sortWithinPartitions("table_name"))
+            .withColumn("reason", reading_fault())
             .withColumn("record_text", F.when(unreadable, F.col("record_text")))
         )
-        with cached(judged) as records, self.batches.replacing(batch_id, "batch") as path:
+        with cached(judged) as records:
             readable = records.where(~unreadable)
             outputs = {t.name: typed_rows(readable, t, "record_id", *FILE) for t in TABLES}
             outputs["quarantine"] = records.where(unreadable).drop("fields")
             outputs["files"] = batch.select(FILE).distinct()
-            run_together(
-                self.spark, lambda name: outputs[name].write.parquet(f"{path}/{name}"), outputs
-            )
+            self.outputs.append(batch_id, outputs)
 
     def staged(self, table: Table) -> DataFrame:
         """The rows staged for one table, each with the record and file it came from."""
-        return self._read(table.name, f"record_id bigint, {FILE_SCHEMA}, {table.ddl}")
+        return self.outputs.read(table.name)
 
     def quarantine(self) -> DataFrame:
         """The unreadable records, with their text and the reason."""
-        return self._read("quarantine", f"{CSV_RECORDS.ddl}, reason string")
+        return self.outputs.read("quarantine")
 
     def result(self) -> DataFrame:
         """Per file seen: the records found in each output, and the nulls among the staged."""
+        tallies = [_tally(self.staged(table), staged=1, columns=table.columns) for table in TABLES]
+        tallies += [_tally(self.quarantine(), quarantined=1), _tally(self.outputs.read("files"))]
+        return union_all(tallies).groupBy(FILE).agg(*[F.sum(name).alias(name) for name in COUNTS])
 
-        def tally(rows: DataFrame, staged: int, quarantined: int, columns=()) -> DataFrame:
-            nulls = sum((F.col(column).isNull().cast("int") for column in columns), F.lit(0))
-            return rows.select(*FILE, F.lit(staged), F.lit(quarantined), nulls).toDF(*FILE, *counts)
-
-        counts = ["staged", "quarantined", "null_fields"]
-        tallies = [tally(self.staged(table), 1, 0, table.columns) for table in TABLES]
-        tallies += [tally(self.quarantine(), 0, 1), tally(self._read("files", FILE_SCHEMA), 0, 0)]
-        return union_all(tallies).groupBy(FILE).agg(*[F.sum(name).alias(name) for name in counts])
 
-    def _read(self, output: str, schema: str) -> DataFrame:
-        paths = [f"{version.path}/{output}" for version in self.batches.versions()]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+def _tally(
+    rows: DataFrame, staged: int = 0, quarantined: int = 0, columns: Sequence[str] = ()
+) -> DataFrame:
+    """What each row adds to the `COUNTS` of its file."""
+    nulls = sum((F.isnull(column).cast("int") for column in columns), F.lit(0))
+    return rows.select(*FILE, F.lit(staged), F.lit(quarantined), nulls).toDF(*FILE, *COUNTS)
 
 
 def stream_load_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
