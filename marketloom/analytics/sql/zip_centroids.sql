@@ -4,7 +4,7 @@ WITH readings(zip_code_prefix, y, x, city) AS (
 centres AS (
     SELECT zip_code_prefix, count(*) AS points, median(y) AS lat, median(x) AS lng
     FROM (SELECT DISTINCT zip_code_prefix, y, x FROM readings)
-    WHERE abs(y) <= 90 AND abs(x) <= 180 AND NOT (y = 0 AND x = 0)
+    WHERE NOT isnan(x + y) AND abs(y) <= 90 AND abs(x) <= 180 AND NOT (y = 0 AND x = 0)
     GROUP BY zip_code_prefix
 ),
 cities AS (

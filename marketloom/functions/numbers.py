@@ -20,10 +20,11 @@ def ratio(numerator: Column, denominator: Column | int, places: int = 2) -> Colu
 
     Spark's own division and `avg` round before `round` does, which can move the last digit.
     """
-    top = numerator.cast(TOTAL)
-    bottom = F.nullif(F.lit(denominator).cast(TOTAL), F.lit(0))
-    # Truncating one place further keeps the digit that decides the rounding.
-    truncated = quotient(top * 10 ** (places + 1), bottom)
+    top = numerator.cast(TOTAL) * 10 ** (places + 1)
+    bottom = F.lit(denominator).cast(TOTAL)
+    # Truncating one place further keeps the digit that decides the rounding. `quotient` would
+    # wrap around beyond 64 bits.
+    truncated = F.try_divide(top - F.try_mod(top, bottom), bottom)
     return F.round(truncated * F.lit(Decimal(1).scaleb(-places - 1)), places)
 
 

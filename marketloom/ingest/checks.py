@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.ingest.keys import KEY, KEYED_TABLES, LINKS, PARENTS, is_holder, key_uses
 from marketloom.ingest.records import invalid_columns, is_plain, missing_columns, with_fields
+from marketloom.operators.joins import union_all
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.schema import TABLES
 
@@ -111,6 +112,20 @@ def foreign_key_report(records: DataFrame) -> DataFrame:
     return _report(records, FOREIGN_KEY, found, violations="records", missing_parents="keys")
 
 
+def full_report(records: DataFrame) -> DataFrame:
+    """The `violations` of every `RULE` of the four checks."""
+    reports = {
+        TYPE: type_report,
+        NOT_NULL: null_report,
+        PRIMARY_KEY: primary_key_report,
+        FOREIGN_KEY: foreign_key_report,
+    }
+    return union_all(
+        report(records).withColumn("check", F.lit(check)).select(*RULE, "violations")
+        for check, report in reports.items()
+    )
+
+
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed records and invalid values, per delivery, table and column."""
     return type_report(Marketplace.open(spark, data_dir).csv_records)

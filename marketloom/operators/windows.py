@@ -16,9 +16,6 @@ Order = Sequence[Column | str]
 # The most rows of one group that are left to a single task.
 TASK_ROWS = 100_000
 
-# Width of a chunk of amounts, which therefore holds at most 100,000 different ones.
-AMOUNT_BAND = 1000
-
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -85,8 +82,11 @@ class ChunkedWindow:
 
     @classmethod
     def over_amounts(cls, rows: DataFrame, amount: str) -> ChunkedWindow:
-        """Different amounts of money from greatest to least, null first, in fixed bands."""
-        band = F.floor(-F.col(amount).cast("double") / AMOUNT_BAND)
+        """Different amounts of money from greatest to least, null first.
+
+        Bands of the square root keep both the number of bands and the cents in each small.
+        """
+        band = F.floor(-F.signum(amount) * F.sqrt(F.abs(amount)))
         return cls(rows, [], [F.desc_nulls_first(amount)], band)
 
     def running_totals(self, *columns: str) -> DataFrame:

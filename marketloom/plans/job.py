@@ -10,6 +10,7 @@ from marketloom.ingest.loading import LOADED, Warehouse
 from marketloom.plans import publishing
 
 LOAD, REPORTS, DASHBOARD = STAGES = ("load", "reports", "dashboard")
+STAGE_FOLDERS = {LOAD: "tables", REPORTS: "reports", DASHBOARD: "dashboard"}
 WRITTEN = "written"
 
 PUBLISHERS = {
@@ -34,19 +35,22 @@ def run_job(
     stages: Collection[str] = STAGES,
     file_patterns: Mapping[str, str] | None = None,
     reload: bool = False,
+    database: str | None = None,
 ) -> list[StageOutput]:
-    """Run the chosen stages in order, into `tables`, `reports` and `dashboard` of `output_dir`.
+    """Run the chosen stages in order, each into its one of the `STAGE_FOLDERS` in `output_dir`.
 
     The load is skipped if orders are already there, unless `reload` is set. A stage that fails
     raises, which stops the later ones and leaves its own earlier output in force. Running again
-    after a stop at any point therefore ends with the same outputs.
+    after a stop at any point therefore ends with the same outputs. Given an existing `database`,
+    the dashboard's tables are also registered there.
     """
     if unknown := sorted(set(stages) - set(STAGES)):
         raise ValueError(f"No such stages: {', '.join(unknown)}")
     if LOAD in stages and input_dir is None:
         raise ValueError("The load stage needs an input folder")
 
-    warehouse = Warehouse(spark, f"{output_dir}/tables")
+    folders = {stage: f"{output_dir}/{name}" for stage, name in STAGE_FOLDERS.items()}
+    warehouse = Warehouse(spark, folders[LOAD])
     outputs = []
     if LOAD in stages:
         delivery = Delivery.from_folder(spark, input_dir, file_patterns)
@@ -58,7 +62,9 @@ def run_job(
     publishers = {stage: PUBLISHERS[stage] for stage in PUBLISHERS if stage in stages}
     results = publishing.headline_results(spark, warehouse.tables()) if publishers else {}
     for stage, (write, controls) in publishers.items():
-        written = publishing.inventory(write(spark, results, f"{output_dir}/{stage}"), controls)
+        written = publishing.inventory(write(spark, results, folders[stage]), controls)
         counts = written.select("name", "row_count").collect()
         outputs += [StageOutput(stage, name, WRITTEN, rows) for name, rows in counts]
+    if database and DASHBOARD in stages:
+        publishing.register_dashboard(spark, folders[DASHBOARD], database)
     return outputs

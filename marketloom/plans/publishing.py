@@ -10,7 +10,7 @@ from marketloom.analytics import categories, cohorts, concentration, facts, funn
 from marketloom.operators.joins import union_all
 from marketloom.session import run_together
 from marketloom.sources.csv_files import read_written_csv, write_csv
-from marketloom.sources.files import VersionedFolder, store
+from marketloom.sources.files import VersionedFolder, locate, store
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint, new_folder
 
@@ -96,6 +96,22 @@ def write_dashboard(spark: SparkSession, results: Results, folder: str) -> Resul
     return dict(zip(sheets, tables))
 
 
+def register_dashboard(spark: SparkSession, folder: str, database: str) -> None:
+    """Point one view per sheet at the current dashboard, so that BI tools have lasting names."""
+
+    def quoted(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    current = VersionedFolder(spark, folder).current()
+    if current is None:
+        raise FileNotFoundError(f"No dashboard has been published in {folder}")
+    file_system, located = locate(spark, current)
+    absolute = file_system.makeQualified(located).toString()
+    for sheet in SHEET_CONTROLS:
+        view, table = f"{quoted(database)}.{sheet}", quoted(f"{absolute}/{sheet}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{table}")
+
+
 def inventory(written: Results, control_columns: Mapping[str, str]) -> DataFrame:
     """The size of each written output and the exact total of its control column."""
 

@@ -2,11 +2,13 @@
 
 import math
 import os
+import textwrap
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,8 +16,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.sources import schema
+from marketloom.sources.files import VersionedFolder
 from marketloom.sources.schema import Table
-from marketloom.sql_definitions import definition
+from marketloom.sql_definitions import definition, self_contained
 
 ALL_TABLES = (*schema.TABLES, schema.ORDER_UPDATES, schema.CSV_RECORDS)
 
@@ -61,6 +64,38 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def csv_record(values: Sequence) -> str:
+    """One CSV record, with text quoted only where it has to be."""
+
+    def field(value) -> str:
+        if value is None:
+            return ""
+        text = str(value)
+        plain = text and not set(text) & set('",\r\n')
+        return text if plain else '"' + text.replace('"', '""') + '"'
+
+    return ",".join(map(field, values))
+
+
+def csv_records_of(table: Table, rows: Sequence[Sequence | str]) -> list[str]:
+    """A header and one record per row. A row given as text is taken as it is."""
+    width = len(table.fields)
+    records = [
+        row if isinstance(row, str) else csv_record([*row, *[None] * (width - len(row))])
+        for row in rows
+    ]
+    return [",".join(table.columns), *records]
+
+
+def write_csv_files(folder: Path, rows: Mapping[str, Sequence[Sequence | str]]) -> str:
+    """Write a delivery in which the tables that `rows` does not name have only a header."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in schema.TABLES:
+        lines = csv_records_of(table, rows.get(table.name, []))
+        (folder / f"{table.name}.csv").write_bytes("\n".join([*lines, ""]).encode())
+    return str(folder)
+
+
 def read_rows(data_dir: str, table: Table) -> list[tuple]:
     records = pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
     return [tuple(record.values()) for record in records]
@@ -84,6 +119,11 @@ def sql_rows(name: str, data_dir: str) -> list[dict]:
     return [dict(zip(columns, row)) for row in rows]
 
 
+def select(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may build on the library's SQL definitions."""
+    return run_sql(self_contained(textwrap.dedent(statement)), data_dir)[1]
+
+
 def assert_same_rows(actual: Iterable, expected: Iterable, ordered: bool = False) -> None:
     """Compare rows exactly, but for the last few bits of doubles."""
 
@@ -123,3 +163,24 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(folder_name: str, number: int | None = None) -> Iterator[None]:
+    """Stop a job after it has written a version of the named folder, but before that counts."""
+    replacing = VersionedFolder.replacing
+
+    @contextmanager
+    def interrupted(folder: VersionedFolder, *args) -> Iterator[str]:
+        with replacing(folder, *args) as path:
+            yield path
+            written = int(Path(path).name.split("-")[0])
+            if Path(folder.root).name == folder_name and number in (None, written):
+                raise Stopped
+
+    with mock.patch.object(VersionedFolder, "replacing", interrupted):
+        yield
