@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.sources import schema
 from marketloom.sources.files import VersionedFolder
+from marketloom.sources.marketplace import table_path
 from marketloom.sources.schema import Table
 from marketloom.sql_definitions import definition, self_contained
 
@@ -64,6 +65,19 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def changed_copy(source: str, target: Path, *updates: str) -> str:
+    """The tables after some SQL `updates`, in another row order and in small row groups."""
+    with duckdb.connect() as connection:
+        for table in ALL_TABLES:
+            connection.execute(f"CREATE TABLE {table.name} AS FROM '{table_path(source, table)}'")
+        for update in updates:
+            connection.execute(update)
+        for table in ALL_TABLES:
+            rows, path = f"FROM {table.name} ORDER BY md5(rowid::TEXT)", table_path(target, table)
+            connection.execute(f"COPY ({rows}) TO '{path}' (ROW_GROUP_SIZE 2048)")
+    return str(target)
+
+
 def csv_record(values: Sequence) -> str:
     """One CSV record, with text quoted only where it has to be."""
 

@@ -3,9 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from itertools import islice
-from pathlib import Path
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,8 +15,7 @@ from marketloom.models.delivery import delivery_days_model
 from marketloom.models.demand import category_gmv_forecast
 from marketloom.models.recommendations import product_recommendations
 from marketloom.models.reviews import review_sentiment_model, review_topics
-from marketloom.sources.schema import TABLE_NAMES
-from tests.support import assert_same_rows, select, write_tables
+from tests.support import assert_same_rows, changed_copy, select, write_tables
 
 
 def table_of(result) -> pd.DataFrame:
@@ -27,18 +24,6 @@ def table_of(result) -> pd.DataFrame:
     return rows.sort_values(result.columns[:2], ignore_index=True)
 
 
-def changed_copy(source: str, target: Path, *updates: str) -> str:
-    """The tables after some SQL `updates`, with their rows in another order."""
-    with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
-            connection.execute(f"CREATE TABLE {name} AS FROM '{source}/{name}.parquet'")
-        for update in updates:
-            connection.execute(update)
-        for name in TABLE_NAMES:
-            connection.execute(f"COPY (FROM {name} ORDER BY ALL DESC) TO '{target}/{name}.parquet'")
-    return str(target)
-
-
 def postponed_from(cutoff: str) -> str:
     return f"""
         UPDATE shop_orders SET order_purchase_timestamp = order_purchase_timestamp + INTERVAL 20 DAY
