@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics.facts import categorized_items
 from marketloom.operators.graphs import TieGraph, connected_components
-from marketloom.operators.joins import lookup
+from marketloom.operators.joins import lookup, measured
 from marketloom.operators.overlaps import Groups
 from marketloom.session import shuffle_partitions
 from marketloom.sources.marketplace import Marketplace
@@ -23,9 +23,9 @@ def baskets_of(items: DataFrame) -> Groups:
 
 def companions(baskets: Groups) -> DataFrame:
     """Products `a` and `b` that have `shared` two or more baskets, with each one's basket count."""
-    pairs, popularity = baskets.repeated_pairs(), baskets.group_counts()
+    pairs, popularity = baskets.repeated_pairs(), measured(baskets.group_counts())
     for side in ("a", "b"):
-        pairs = lookup(pairs, popularity.toDF(side, f"baskets_{side}"), [side])
+        pairs = pairs.join(popularity.toDF(side, f"baskets_{side}"), side)
     return pairs
 
 

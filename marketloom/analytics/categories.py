@@ -11,6 +11,7 @@ from marketloom.analytics.facts import (
     PURCHASED_AT,
     UNKNOWN,
     categorized_items,
+    in_sold_orders,
     is_sold,
     sold_items,
 )
@@ -173,8 +174,10 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly series of the ten top categories, ready for a line chart."""
-    leaders = leading_categories(categorized_items(Marketplace.open(spark, data_dir)))
-    return leader_trend(category_weekly_gmv(spark, data_dir), leaders)
+    shop = Marketplace.open(spark, data_dir)
+    items = categorized_items(shop)
+    growth = weekly_growth(weekly_totals(in_sold_orders(items, shop.orders)))
+    return with_doubles(leader_trend(growth, leading_categories(items)))
 
 
 def category_weekly_gmv_filled(spark: SparkSession, data_dir: str) -> DataFrame:

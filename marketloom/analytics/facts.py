@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_dimension
 from marketloom.sources.marketplace import Marketplace
 
 BUYER = "customer_unique_id"
+ITEM = ["order_id", "order_item_id"]
 PURCHASED_AT = "order_purchase_timestamp"
 APPROVED_AT = "order_approved_at"
 SHIPPED_AT = "order_delivered_carrier_date"
@@ -89,8 +91,14 @@ def categorized_items(shop: Marketplace) -> DataFrame:
     """
     named = shop.products.join(shop.category_translation, "product_category_name", "left")
     category = F.coalesce("product_category_name_english", "product_category_name", F.lit(UNKNOWN))
+    products = named.select("product_id", category.alias("category"))
     items = shop.items.withColumn("revenue", revenue())
-    return items.join(named.select("product_id", category.alias("category")), "product_id")
+    return join_dimension(items, products, "product_id", shop.products.count(), spread_by=ITEM)
+
+
+def with_sellers(shop: Marketplace, details: DataFrame) -> DataFrame:
+    """All items, with the `details` of their seller where it has a row there."""
+    return join_dimension(shop.items, details, "seller_id", shop.sellers.count(), ITEM, "left")
 
 
 def in_sold_orders(

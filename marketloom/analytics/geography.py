@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.analytics.facts import with_sellers
 from marketloom.functions.geo import great_circle_km, is_position
 from marketloom.functions.numbers import exact_mean, or_zero, with_doubles
+from marketloom.operators.joins import measured
 from marketloom.operators.quantiles import MEDIAN, exact_quantiles
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.workspace import checkpoint, stage
+from marketloom.sources.workspace import checkpoint
 
 PREFIX = "zip_code_prefix"
 AXES = ["lat", "lng"]
@@ -27,7 +29,7 @@ def prefix_positions(geolocation: DataFrame) -> DataFrame:
     points = checkpoint(plausible.select(PREFIX, *AXES).distinct())
     coordinates = points.unpivot(PREFIX, AXES, "axis", "degrees")
     medians = exact_quantiles(
-        coordinates, [PREFIX, "axis"], "degrees", {"median": MEDIAN}, band_width=0.05
+        coordinates, [PREFIX, "axis"], "degrees", {"median": MEDIAN}, band_width=0.005
     )
     return medians.groupBy(PREFIX).agg(
         F.max("value_count").alias("points"),
@@ -49,14 +51,14 @@ def prefix_directory(geolocation: DataFrame) -> DataFrame:
 
 def freight_bands(shop: Marketplace, band_km: int = 100) -> DataFrame:
     """Items and freight per band of seller-to-buyer distance; null where either is not located."""
-    positions = stage(prefix_positions(shop.geolocation).select(PREFIX, *AXES))
+    positions = measured(prefix_positions(shop.geolocation).select(PREFIX, *AXES))
 
     def located(parties: DataFrame, role: str) -> DataFrame:
         addressed = parties.withColumnRenamed(f"{role}_{PREFIX}", PREFIX).join(positions, PREFIX)
         return addressed.select(f"{role}_id", F.struct(*AXES).alias(role))
 
     destinations = shop.orders.join(located(shop.customers, "customer"), "customer_id")
-    with_origin = shop.items.join(located(shop.sellers, "seller"), "seller_id", "left")
+    with_origin = with_sellers(shop, located(shop.sellers, "seller"))
     routed = with_origin.join(destinations, "order_id", "left")
     distance = great_circle_km(F.col("seller"), F.col("customer"))
     return routed.groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("band_km")).agg(

@@ -13,7 +13,7 @@ from marketloom.functions.csv_fields import SPELLINGS, is_spelled, typed
 from marketloom.ingest.records import per_table, with_texts
 from marketloom.sources.schema import TABLES, TEXT, Field, Table
 
-# A key belongs to the table named `owner`. `detail` is its second part, if it has one.
+# A key belongs to the table named `owner`. `detail` is its second part, or empty text.
 KEY = ["delivery", "owner", "id", "detail"]
 
 KEYED_TABLES = [table for table in TABLES if table.primary_key]
@@ -49,7 +49,7 @@ def _uses_of(table: Table, texts: Sequence[Column]) -> Column:
     text_of = dict(zip(table.fields, texts))
     key = [field for field in table.fields if field.name in table.primary_key]
     parts = [_key_part(text_of[field], field) for field in key]
-    detail = parts[1] if len(parts) > 1 else None
+    detail = parts[1] if len(parts) > 1 else ""
     own = _use(table.name, text_of[key[0]], detail, usable=F.concat(*parts).isNotNull())
     links = [
         _use(field.parent, text_of[field], link=LINKS.index((table, field)))
@@ -68,7 +68,7 @@ def _key_part(text: Column, field: Field) -> Column:
 def _use(
     owner: str,
     first_part: Column,
-    detail: Column | None = None,
+    detail: Column | str = "",
     link: int | None = None,
     usable: Column | bool = True,
 ) -> Column:

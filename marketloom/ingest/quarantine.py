@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.ingest.keys import KEY, is_holder, key_uses
 from marketloom.ingest.records import own_fault, typed_rows, with_fields
-from marketloom.operators.joins import lookup, union_all
+from marketloom.operators.joins import measured
 from marketloom.session import run_together
 from marketloom.sources.files import VersionedFolder, store
 from marketloom.sources.marketplace import Marketplace, table_path
@@ -26,16 +26,17 @@ def key_rejections(uses: DataFrame) -> DataFrame:
     """The `record_id` and `reason` of records that repeat an earlier key or lack a parent."""
     holder = F.when(is_holder(), F.col("record_id"))
     keys = uses.groupBy(KEY).agg(F.count(holder).alias("holders"), F.min(holder).alias("first"))
+    troubled = measured(keys.where(F.col("holders") != 1))
     direct = checkpoint(
-        lookup(uses, keys.where(F.col("holders") != 1), KEY)
+        uses.join(troubled, KEY)
         .where((holder > F.col("first")) | (F.col("holders") == 0))
         .select("record_id", is_holder().alias("repeated"))
     )
     # Only orders are both children and parents, so only they hand a loss on.
     order_uses = uses.where(F.col("owner") == ORDERS.name)
-    orphans = _first_reasons(direct).where(F.col("reason") == ORPHAN)
+    orphans = measured(_first_reasons(direct).where(F.col("reason") == ORPHAN))
     lost = order_uses.where(is_holder()).join(orphans, "record_id", "left_semi").select(KEY)
-    bereft = lookup(order_uses, lost, KEY, "left_semi")
+    bereft = order_uses.join(measured(lost), KEY, "left_semi")
     return _first_reasons(direct.union(bereft.select("record_id", F.lit(False))))
 
 
@@ -50,8 +51,8 @@ def load_sound_records(records: DataFrame, folder: str) -> DataFrame:
     judged = stage(with_fields(records).select(columns), "table_name")
     faulty = judged.where(F.col("reason").isNotNull()).select("record_id", "reason")
     sound = judged.where(F.col("reason").isNull())
-    misfits = stage(key_rejections(checkpoint(key_uses(sound))))
-    accepted = sound.join(misfits, "record_id", "left_anti")
+    rejected = measured(faulty.union(key_rejections(checkpoint(key_uses(sound)))))
+    accepted = sound.join(rejected, "record_id", "left_anti")
 
     with VersionedFolder(spark, folder).replacing() as path:
 
@@ -60,8 +61,7 @@ def load_sound_records(records: DataFrame, folder: str) -> DataFrame:
             rows.write.partitionBy("delivery").parquet(table_path(path, table))
 
         run_together(spark, write, TABLES)
-        set_aside = records.join(union_all([faulty, misfits]), "record_id")
-        return store(set_aside, f"{path}/quarantine.parquet")
+        return store(records.join(rejected, "record_id"), f"{path}/quarantine.parquet")
 
 
 def load_with_quarantine(

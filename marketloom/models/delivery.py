@@ -6,13 +6,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.analytics.facts import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, dated
+from marketloom.analytics.facts import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, dated, with_sellers
 from marketloom.functions.dates import DAY, micros_between, wall_clock
 from marketloom.functions.numbers import or_zero
 from marketloom.models.training import PLACES, with_features, z_scores
-from marketloom.operators.joins import lookup
+from marketloom.operators.joins import lookup, measured
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.workspace import stage
+from marketloom.sources.workspace import checkpoint
 
 # What delivery times are remembered by.
 TRACK_RECORDS = {
@@ -35,8 +35,8 @@ def _shipments(shop: Marketplace, cutoff: date) -> DataFrame:
     known = (F.col(DELIVERED_AT) < wall_clock(cutoff)) & (days >= 0)
     upcoming = F.col(PURCHASED_AT) >= wall_clock(cutoff)
     orders = dated(shop.orders).where(known | upcoming).join(shop.customers, "customer_id", "left")
-    senders = shop.items.select("order_id", "seller_id").distinct()
-    return orders.join(senders.join(shop.sellers, "seller_id", "left"), "order_id", "left").select(
+    senders = with_sellers(shop, shop.sellers).select("order_id", "seller_id", "seller_state")
+    return orders.join(senders.distinct(), "order_id", "left").select(
         "order_id",
         *[key for keys in TRACK_RECORDS.values() for key in keys],
         F.log1p(_days_until(PROMISED_AT)).alias("promise"),
@@ -53,7 +53,8 @@ def _with_track_records(shipments: DataFrame, usual: float) -> DataFrame:
         totals = shipments.groupBy(keys).agg(F.sum(excess).alias("sum"), F.count(excess).alias("n"))
         others = F.col("n") - excess.isNotNull().cast("int")
         record = (or_zero("sum") - or_zero(excess)) / (others + PRIOR_DELIVERIES)
-        recorded = lookup(recorded, totals, keys).withColumn(name, record).drop("sum", "n")
+        recorded = lookup(recorded, measured(totals), keys).withColumn(name, record)
+        recorded = recorded.drop("sum", "n")
     return recorded
 
 
@@ -63,10 +64,10 @@ def delivery_forecast(shop: Marketplace, cutoff: date) -> DataFrame:
     A linear model weighs the promised time against the track records, taking the worst of an
     order's sellers. It works on log days, so it aims at the typical time, not at the mean.
     """
-    shipments = stage(_shipments(shop, cutoff))
+    shipments = checkpoint(_shipments(shop, cutoff))
     usual, longest = shipments.agg(F.round(F.avg("label"), PLACES), F.max("label")).first()
     inputs = ["promise", *TRACK_RECORDS]
-    orders = stage(
+    orders = checkpoint(
         _with_track_records(shipments, usual or 0.0)
         .groupBy("order_id")
         .agg(*[F.max(name).alias(name) for name in (*inputs, "actual_days", "label")])

@@ -6,15 +6,52 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.session import shuffle_partitions
+from marketloom.sources.workspace import checkpoint
+
 # The most rows of ids and numbers that are sent whole to every executor: about 100 MB.
 BROADCAST_ROWS = 1_000_000
 
+# A key with this share of the rows is salted. Adaptive execution deals with milder skew.
+HOT_SHARE = 0.01
+
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow `rows` for broadcast if their measured `count` allows; else joins shuffle."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute narrow `rows` now and `broadcast_if_few`.
+
+    Left to itself, Spark learns their size only after it has shuffled the other side of a join.
+    """
+    rows = checkpoint(rows)
+    return broadcast_if_few(rows, rows.count())
+
+
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    size: int,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Inner or left join `rows` to a narrow `dimension` of at most `size` rows, one per `key`.
+
+    A small dimension is broadcast. With a large one, the rows of each hot key are dealt over all
+    tasks by a hash of `spread_by`, and only those few keys are copied in the dimension.
+    """
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), key, how)
+    [hot_keys] = rows.freqItems([key], HOT_SHARE).first()
+    pieces = F.when(F.col(key).isin(hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.functions.numbers import or_zero, quotient
-from marketloom.operators.joins import broadcast_if_few, union_all
+from marketloom.operators.joins import broadcast_if_few, measured, union_all
 from marketloom.sources.files import escape_glob
 from marketloom.sources.workspace import checkpoint, stage
 
@@ -101,7 +101,7 @@ def _split_starts(lines: DataFrame) -> DataFrame:
 
 def _rejoined(lines: DataFrame) -> DataFrame:
     """Numbered lines as records, with those of one record put together again."""
-    parts = stage(_multi_line_parts(lines))
+    parts = measured(_multi_line_parts(lines))
     in_order = F.sort_array(F.collect_list(F.struct("record_id", "record_text")))
     joined = (
         lines.join(parts, "record_id")

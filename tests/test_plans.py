@@ -6,6 +6,7 @@ import pytest
 
 from marketloom.analytics import categories, cohorts, concentration, funnel, repeat, rfm
 from marketloom.ingest.checks import check_column_types
+from marketloom.operators import joins
 from tests.support import assert_matches_sql, configured
 
 
@@ -52,7 +53,8 @@ def test_top_lists_are_cut_before_they_are_gathered(plan_of):
         rfm.rfm_metrics,
     ],
 )
-def test_no_python_no_cross_join_and_no_forced_broadcast(spark, plan_of, query):
+def test_no_python_no_cross_join_and_no_unchecked_broadcast(spark, plan_of, monkeypatch, query):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|Broadcast", plan_of(query))
 

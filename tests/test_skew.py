@@ -108,7 +108,7 @@ def largest_task(spark, event_folder):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_task_receives_a_hot_key_whole(spark, skewed, largest_task, monkeypatch, name):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1000)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 500)
     monkeypatch.setattr(windows, "TASK_ROWS", 1000)
     result = named_queries()[name](spark, skewed)
     if name in defined_names():
