@@ -86,6 +86,31 @@ def calendar_growth(series: DataFrame) -> DataFrame:
     )
 
 
+def monthly_bridge(items: DataFrame) -> DataFrame:
+    """Split a category's change over the calendar month before, if both have priced `sold_items`.
+
+    The volume effect is the change in their number at the earlier mean value. The price effect is
+    the rest, so it includes shifts between cheap and dear products.
+    """
+    months = (
+        items.where(F.col("revenue").isNotNull())
+        .groupBy(month_of(PURCHASED_AT).alias("month"), "category")
+        .agg(F.sum("revenue").alias("gmv"), F.count("*").alias("items"))
+    )
+    in_order = Window.partitionBy("category").orderBy("month")
+    compared = months.withColumn("earlier", F.lag(F.struct("month", "gmv", "items")).over(in_order))
+    before, items_before = F.col("earlier.gmv"), F.col("earlier.items")
+    volume = ratio((F.col("items") - items_before) * before, items_before)
+    return compared.where(F.add_months("earlier.month", 1) == F.col("month")).select(
+        "month",
+        "category",
+        "gmv",
+        before.alias("prev_month_gmv"),
+        volume.alias("volume_effect"),
+        (F.col("gmv") - before - volume).alias("price_effect"),
+    )
+
+
 def monthly_best_products(items: DataFrame, size: int = 5) -> DataFrame:
     """The products of greatest value in each month and category, among `sold_items`.
 
@@ -186,6 +211,11 @@ def category_weekly_gmv_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(calendar_growth(filled_series(totals)))
 
 
+def category_gmv_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's monthly growth comes from volume and how much from price."""
+    return with_doubles(monthly_bridge(sold_items(Marketplace.open(spark, data_dir))))
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each category in each month."""
     return with_doubles(monthly_best_products(sold_items(Marketplace.open(spark, data_dir))))

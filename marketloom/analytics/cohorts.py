@@ -89,6 +89,31 @@ def revenue_by_cohort(orders: DataFrame) -> DataFrame:
     ).withColumn("revenue_per_user", ratio(F.col("cumulative_revenue"), F.col("cohort_users")))
 
 
+def monthly_flows(buyer_months: DataFrame) -> DataFrame:
+    """Split each month's `active_months` buyers by their past, and count those who stayed away.
+
+    Retained and lapsed buyers were active the month before, and returned ones earlier than that.
+    """
+    month, own = F.col("order_month"), Window.partitionBy(BUYER).orderBy("order_month")
+    before, following = F.lag(month).over(own), F.add_months(month, 1)
+    flow = F.when(before.isNull(), "new").when(F.add_months(before, 1) == month, "retained")
+    lapses = ~following.eqNullSafe(F.lead(month).over(own))
+    marked = buyer_months.withColumns(
+        {"flow": flow.otherwise("returned"), "lapse_month": F.when(lapses, following)}
+    )
+    both = F.stack(F.lit(2), month, "flow", "lapse_month", F.lit("lapsed"))
+    events = marked.select(both.alias("month", "flow")).dropna()
+
+    flows = ("new", "retained", "returned", "lapsed")
+    months = events.groupBy("month").agg(
+        F.count_if(F.col("flow") != "lapsed").alias("active_buyers"),
+        *[F.count_if(F.col("flow") == name).alias(f"{name}_buyers") for name in flows],
+    )
+    # The last of these few rows is the month after the data ends, in which everyone seems to lapse.
+    is_known = F.lead("month").over(Window.orderBy("month")).isNotNull()
+    return months.withColumn("is_known", is_known).where("is_known").drop("is_known")
+
+
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated order tagged with its buyer's first purchase month and the months since."""
     return activity(buyer_orders(Marketplace.open(spark, data_dir)))
@@ -110,3 +135,8 @@ def cohort_matrix(
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's payments month by month, and cumulatively per buyer."""
     return with_doubles(revenue_by_cohort(buyer_payments(Marketplace.open(spark, data_dir))))
+
+
+def buyer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returned and lapsed buyers, which explain each month's active ones."""
+    return monthly_flows(active_months(buyer_orders(Marketplace.open(spark, data_dir))))

@@ -1,4 +1,4 @@
-"""Concentration: how much of the merchandise value comes from the top buyers and products.
+"""Concentration: how much of the merchandise value comes from a few buyers, products or sellers.
 
 Equal amounts share a rank. A buyer whose payments all lack a value has a null spend, which ranks
 above every amount.
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.analytics.facts import BUYER, buyers, revenue
+from marketloom.analytics.facts import BUYER, buyers, revenue, sold_items
 from marketloom.functions.numbers import TOTAL, percent, quotient, with_doubles
 from marketloom.operators.joins import lookup
 from marketloom.operators.windows import amount_levels
@@ -125,6 +125,26 @@ def abc_classes(items: DataFrame) -> DataFrame:
     return lookup(products, levels, ["gmv"])
 
 
+def seller_shares(items: DataFrame) -> DataFrame:
+    """How evenly each category's `sold_items` are spread over its sellers of positive value.
+
+    The Herfindahl index is the sum of their squared shares: 1 for one seller, 1 / n for n equals.
+    """
+    gmv = F.col("gmv")
+    sellers = items.groupBy("category", "seller_id").agg(F.sum("revenue").alias("gmv"))
+    return (
+        sellers.where(gmv > 0)
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("sellers"),
+            F.sum(gmv).alias("gmv"),
+            F.min(F.struct(-gmv, "seller_id"))["seller_id"].alias("top_seller_id"),
+            percent(F.max(gmv), F.sum(gmv)).alias("top_seller_share_pct"),
+            (F.sum(gmv**2) / F.sum(gmv) ** 2).alias("herfindahl_index"),
+        )
+    )
+
+
 def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying buyer's total spend and percent rank, with the grand total."""
     return with_doubles(spend_ranks(buyers(Marketplace.open(spark, data_dir))))
@@ -153,3 +173,8 @@ def spend_lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their place in cumulative merchandise value."""
     return with_doubles(abc_classes(Marketplace.open(spark, data_dir).items))
+
+
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category depends on its largest sellers."""
+    return with_doubles(seller_shares(sold_items(Marketplace.open(spark, data_dir))))

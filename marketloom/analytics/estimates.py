@@ -156,7 +156,8 @@ def approx_repeat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store estimated quintile cut points for reuse, and score every buyer by them."""
-    metrics = checkpoint(rfm.shop_metrics(Marketplace.open(spark, data_dir)).drop("last_order_date"))
+    shop = Marketplace.open(spark, data_dir)
+    metrics = checkpoint(rfm.shop_metrics(shop).drop("last_order_date"))
     folder = folder or new_folder(spark, "rfm-cut-points")
     cut_points = replace_table(score_cut_points(metrics), folder, "cut_points")
     return with_doubles(scored_by_cut_points(metrics, cut_points))

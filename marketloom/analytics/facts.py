@@ -22,6 +22,7 @@ DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
 
 # Order statuses, matched exactly, and the label for a missing category or state.
+STATUSES = ("created", "approved", "processing", "shipped", "delivered", "canceled", "unavailable")
 CANCELED = "canceled"
 UNSOLD_STATUSES = ("canceled", "unavailable")
 UNKNOWN = "unknown"

@@ -1,12 +1,27 @@
-"""Quality of service: how sellers perform, and what late delivery does to review scores."""
+"""Quality of service: how sellers and routes perform, and what lateness does to review scores."""
+
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.analytics.facts import CANCELED, DELIVERED_AT, PROMISED_AT, SHIPPED_AT, revenue
+from marketloom.analytics.facts import (
+    CANCELED,
+    DELIVERED_AT,
+    PROMISED_AT,
+    PURCHASED_AT,
+    SHIPPED_AT,
+    revenue,
+    with_sellers,
+)
+from marketloom.functions.dates import DAY, HOUR, micros_between
 from marketloom.functions.numbers import or_zero, percent, ratio, with_doubles
 from marketloom.operators.joins import lookup
+from marketloom.operators.quantiles import MEDIAN, exact_quantiles
 from marketloom.sources.marketplace import Marketplace
+from marketloom.sources.workspace import checkpoint
+
+LANE = ["seller_state", "customer_state"]
 
 
 def order_ratings(reviews: DataFrame) -> DataFrame:
@@ -73,6 +88,26 @@ def scores_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def lane_times(shop: Marketplace) -> DataFrame:
+    """Delivered orders, their days from purchase, and promises kept, per pair of states.
+
+    An order counts once for each state it ships from, unless it seems to arrive before purchase.
+    """
+    took = micros_between(F.col(PURCHASED_AT), F.col(DELIVERED_AT))
+    on_time = F.datediff(DELIVERED_AT, PROMISED_AT) <= 0
+    delivered = shop.orders.where(took >= 0).join(shop.customers, "customer_id", "left")
+    origins = with_sellers(shop, shop.sellers).select("order_id", "seller_state").distinct()
+    routed = origins.join(delivered, "order_id")
+    trips = checkpoint(routed.select(*LANE, took.alias("took"), on_time.alias("on_time")))
+
+    kept = percent(F.count_if("on_time"), F.count("on_time")).alias("on_time_pct")
+    lanes = trips.groupBy(LANE).agg(F.count("*").alias("orders"), kept)
+    quantiles = {"median_days": MEDIAN, "p90_days": Fraction(9, 10)}
+    times = exact_quantiles(trips, LANE, "took", quantiles, band_width=HOUR)
+    in_days = [(F.col(name) / DAY).alias(name) for name in quantiles]
+    return lookup(lanes, times.select(*LANE, *in_days), LANE)
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's sales, cancellations, late handovers and mean review score."""
     return with_doubles(scorecard(Marketplace.open(spark, data_dir)))
@@ -82,3 +117,8 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall when delivery misses the promised day."""
     shop = Marketplace.open(spark, data_dir)
     return with_doubles(scores_by_delay(shop.reviews, shop.orders))
+
+
+def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast and how punctually orders travel from each seller state to each buyer state."""
+    return with_doubles(lane_times(Marketplace.open(spark, data_dir)))

@@ -1,7 +1,7 @@
 -- uses: spenders
 SELECT *,
-       round((100 * COLUMNS('top_(\d+)_pct_gmv') / nullif(total_gmv, 0))::DECIMAL(38, 10), 2)::DOUBLE
-           AS "top_\1_pct_share"
+       round((100 * COLUMNS('top_(\d+)_pct_gmv') / nullif(total_gmv, 0))::DECIMAL(38, 10), 2)
+           ::DOUBLE AS "top_\1_pct_share"
 FROM (
     SELECT sum(CASE WHEN 20 * ahead <= rivals THEN spend END)::DOUBLE AS top_5_pct_gmv,
            sum(CASE WHEN 10 * ahead <= rivals THEN spend END)::DOUBLE AS top_10_pct_gmv,

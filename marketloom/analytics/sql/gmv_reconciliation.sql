@@ -9,7 +9,8 @@ received AS (
     FROM payments
     GROUP BY order_id
 )
-SELECT order_id, due::DOUBLE AS item_gmv, taken::DOUBLE AS paid, (taken - due)::DOUBLE AS difference,
+SELECT order_id, due::DOUBLE AS item_gmv, taken::DOUBLE AS paid,
+       (taken - due)::DOUBLE AS difference,
        CASE
            WHEN billed.blank IS NULL THEN 'no_items'
            WHEN received.blank IS NULL THEN 'no_payments'

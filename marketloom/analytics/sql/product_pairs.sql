@@ -5,7 +5,8 @@ WITH contents AS (
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders,
        count(*) / a.baskets AS confidence_ab,
        count(*) / b.baskets AS confidence_ba,
-       count(*) * (SELECT count(DISTINCT order_id) FROM order_items) / (a.baskets * b.baskets) AS lift
+       count(*) * (SELECT count(DISTINCT order_id) FROM order_items) / (a.baskets * b.baskets)
+           AS lift
 FROM contents AS a
 JOIN contents AS b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.baskets, b.baskets

@@ -1,5 +1,6 @@
 WITH rated AS (
-    SELECT *, date_diff('day', order_estimated_delivery_date, order_delivered_customer_date) AS delay
+    SELECT *,
+           date_diff('day', order_estimated_delivery_date, order_delivered_customer_date) AS delay
     FROM reviews
     JOIN shop_orders USING (order_id)
     WHERE review_score BETWEEN 1 AND 5

@@ -22,6 +22,6 @@ moves AS (
     GROUP BY ALL
 )
 SELECT *,
-       round((100 * users / sum(users) OVER (PARTITION BY from_segment))::DECIMAL(38, 10), 2)::DOUBLE
-           AS share_pct
+       round((100 * users / sum(users) OVER (PARTITION BY from_segment))::DECIMAL(38, 10), 2)
+           ::DOUBLE AS share_pct
 FROM moves

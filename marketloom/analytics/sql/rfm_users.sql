@@ -2,7 +2,8 @@
 SELECT *,
        CASE
            WHEN r_score > 3 THEN
-               if(f_score < 3, 'New Customers', if(least(f_score, m_score) > 3, 'Champions', 'Loyal'))
+               if(f_score < 3, 'New Customers',
+                  if(least(f_score, m_score) > 3, 'Champions', 'Loyal'))
            WHEN r_score = 3 THEN if(f_score < 3, 'Lost', 'Potential Loyalist')
            ELSE if(f_score = 1, 'Lost', if(f_score < 4, 'Hibernating', 'At Risk'))
        END AS segment

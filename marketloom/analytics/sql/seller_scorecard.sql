@@ -10,8 +10,8 @@ SELECT seller_id,
        count(DISTINCT order_id) AS orders,
        count(order_id) AS items_sold,
        coalesce(sum(price + freight_value), 0)::DOUBLE AS gmv,
-       count(DISTINCT CASE WHEN order_status = 'canceled' THEN order_id END) AS canceled_orders,
-       count(DISTINCT CASE WHEN order_delivered_carrier_date > shipping_limit_date THEN order_id END)
+       count(DISTINCT order_id) FILTER (order_status = 'canceled') AS canceled_orders,
+       count(DISTINCT order_id) FILTER (order_delivered_carrier_date > shipping_limit_date)
            AS late_orders,
        round(max(stars)::DECIMAL(38, 10), 2)::DOUBLE AS avg_review_score
 FROM sellers

@@ -6,7 +6,8 @@ WITH valued AS (
     GROUP BY ALL
 )
 SELECT month, category,
-       (row_number() OVER (PARTITION BY month, category ORDER BY gmv DESC, product_id))::INT AS place,
+       (row_number() OVER (PARTITION BY month, category ORDER BY gmv DESC, product_id))::INT
+           AS place,
        product_id, items_sold, gmv
 FROM valued
 QUALIFY place <= 5

@@ -17,6 +17,14 @@ from marketloom.session import build_session
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.files import VersionedFolder
 
+# How `--set` reads a query's parameter of each type.
+OPTION_READERS = {
+    int: int,
+    str | None: str,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -114,22 +122,21 @@ def _query(arguments: argparse.Namespace) -> int:
     return 0
 
 
-def _settable(query: Callable) -> dict[str, object]:
-    """The parameters that can be given as text, with their defaults."""
-    defaults = {name: p.default for name, p in inspect.signature(query).parameters.items()}
-    return {name: d for name, d in defaults.items() if d is None or isinstance(d, int | date)}
+def _settable(query: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(query).parameters
+    return {name: p for name, p in parameters.items() if p.annotation in OPTION_READERS}
 
 
 def _option(query: Callable, name: str, text: str) -> object:
-    if name not in _settable(query):
+    parameter = _settable(query).get(name)
+    if parameter is None:
         raise ValueError(f"{query.__name__} has no parameter {name}")
-    readers = {int: int, date: date.fromisoformat}
-    return readers.get(type(_settable(query)[name]), str)(text)
+    return OPTION_READERS[parameter.annotation](text)
 
 
 def _list(arguments: argparse.Namespace) -> int:
     """Show the queries, their parameters and what they are for."""
     for name, query in named_queries().items():
-        print(name, *[f"{option}={default}" for option, default in _settable(query).items()])
+        print(name, *[f"{option}={p.default}" for option, p in _settable(query).items()])
         print(f"    {query.__doc__.splitlines()[0]}")
     return 0

@@ -8,7 +8,8 @@ WITH rebuilt AS (
     GROUP BY ALL
 )
 SELECT week, category,
-       weekly_sales.worth::DOUBLE AS old_gmv, coalesce(weekly_sales.items_sold, 0) AS old_items_sold,
+       weekly_sales.worth::DOUBLE AS old_gmv,
+       coalesce(weekly_sales.items_sold, 0) AS old_items_sold,
        rebuilt.worth::DOUBLE AS gmv, coalesce(rebuilt.items_sold, 0) AS items_sold
 FROM weekly_sales
 FULL JOIN rebuilt USING (week, category)

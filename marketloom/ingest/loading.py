@@ -7,11 +7,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.ingest.checks import broken_fields
 from marketloom.ingest.deliveries import Delivery, deliveries_in
 from marketloom.ingest.records import typed_rows, with_fields
 from marketloom.operators.joins import union_all
 from marketloom.session import run_together, small_frame
-from marketloom.sources.files import VersionedFolder
+from marketloom.sources.csv_files import read_records
+from marketloom.sources.files import VersionedFolder, matching_files
 from marketloom.sources.marketplace import Marketplace, table_path
 from marketloom.sources.schema import ORDERS, TABLE_NAMES, TABLES, Table
 from marketloom.sources.workspace import new_folder
@@ -45,6 +47,20 @@ class Rejected(LoadError):
         self.violations = violations
 
 
+def read_csv_table(spark: SparkSession, table: Table, pattern: str) -> DataFrame:
+    """One table's CSV files, named by a path or glob, in their declared types.
+
+    A record that is unsound by itself raises `Rejected`. Keys are not compared.
+    """
+    files = matching_files(spark, pattern)
+    if not files:
+        raise MissingFiles([table.name])
+    records = read_records(spark, {table.name: files}).withColumn("delivery", F.lit(pattern))
+    if violations := broken_fields(records).collect():
+        raise Rejected(sorted(violations))
+    return typed_rows(with_fields(records), table)
+
+
 def row_counts(shop: Marketplace) -> DataFrame:
     """The number of rows in each of the nine tables."""
     return union_all(

@@ -36,7 +36,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol=CATEGORY, outputCol="label").fit(examples)
     learner = LogisticRegression(family="multinomial", regParam=0.001, maxIter=30, tol=1e-4)
     model = learner.fit(indexer.transform(with_features(examples, features)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+    )
     return names.transform(model.transform(with_features(products, features)))
 
 

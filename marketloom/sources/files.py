@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
+FULL = "full"
 
 
 def locate(spark: SparkSession, path: str):
@@ -73,7 +74,7 @@ class VersionedFolder:
         return versions[-1].path if versions else None
 
     @contextmanager
-    def replacing(self, number: int | None = None, label: str = "full") -> Iterator[str]:
+    def replacing(self, number: int | None = None, label: str = FULL) -> Iterator[str]:
         """Give a path to write to, which becomes current if the block ends without an error."""
         if number is None:
             number = self.last_number() + 1

@@ -30,7 +30,8 @@ class DailyFunnel(StreamJob):
         self.orders.apply(batch, batch_id)
         now = self.orders.table.upserted_by(batch_id)
         before = self.orders.table.matching(now.select("order_id"), before=batch_id)
-        parts = [self.funnel.read(before=batch_id), self._counted(now, 1), self._counted(before, -1)]
+        stored = self.funnel.read(before=batch_id)
+        parts = [stored, self._counted(now, 1), self._counted(before, -1)]
         sums = [F.sum(stage).alias(stage) for stage in stage_tests()]
         days = union_all(parts).groupBy("day").agg(*sums)
         self.funnel.replace(batch_id, days.where(F.col("purchased") > 0))
@@ -51,7 +52,9 @@ class StatusCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        schema = "hour_start timestamp_ntz, order_status string, updates bigint, late_updates bigint"
+        schema = (
+            "hour_start timestamp_ntz, order_status string, updates bigint, late_updates bigint"
+        )
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["hour_start", "order_status"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

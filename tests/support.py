@@ -189,8 +189,8 @@ def stopping_at(folder_name: str, number: int | None = None) -> Iterator[None]:
     replacing = VersionedFolder.replacing
 
     @contextmanager
-    def interrupted(folder: VersionedFolder, *args) -> Iterator[str]:
-        with replacing(folder, *args) as path:
+    def interrupted(folder: VersionedFolder, *args, **named) -> Iterator[str]:
+        with replacing(folder, *args, **named) as path:
             yield path
             written = int(Path(path).name.split("-")[0])
             if Path(folder.root).name == folder_name and number in (None, written):

@@ -13,7 +13,7 @@ from marketloom.plans.publishing import export_reports
 from marketloom.registry import named_queries
 from marketloom.sources.files import VersionedFolder
 from tests import small_shop
-from tests.support import Stopped, sql_rows, stopping_at, write_csv_files
+from tests.support import Stopped, sql_rows, stopping_at, write_csv_files, write_tables
 
 
 def current(spark, folder: Path) -> str | None:
@@ -100,8 +100,13 @@ def test_reports_replace_earlier_ones_and_keep_their_order(spark, small, sample,
         assert written == [row[column] for row in sql_rows(definition, sample)]
 
 
-def test_a_month_of_order_facts_can_be_read_alone(spark, small, tmp_path):
-    months = [row.month for row in order_facts(spark, small, str(tmp_path)).collect()]
-    january = spark.read.parquet(f"{current(spark, tmp_path)}/order_facts/month=2018-01-01")
-    assert january.count() == months.count(date(2018, 1, 1)) == 5
-    assert months.count(None) == 1
+def test_a_month_of_order_facts_can_be_read_or_replaced_alone(spark, small, tmp_path):
+    folder = tmp_path / "facts"
+    order_facts(spark, small, str(folder))
+    assert spark.read.parquet(f"{current(spark, folder)}/order_facts/month=2018-01-01").count() == 5
+
+    orders = [("new", "c", None, "2018-01-09"), ("in another month", "c", None, "2018-02-09")]
+    corrected = write_tables(tmp_path / "corrected", {"shop_orders": orders})
+    order_facts(spark, corrected, str(folder), month=date(2018, 1, 1))
+    stored = order_facts(spark, corrected, str(folder), month=date(2018, 3, 1)).collect()
+    assert sorted(row.order_id for row in stored) == ["new", "o01", "o08", "o09", "o10"]

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from marketloom.ingest.checks import full_report
 from marketloom.ingest.deliveries import Delivery
-from marketloom.ingest.loading import LOADED, SKIPPED, MissingFiles, Rejected, Warehouse
+from marketloom.ingest.loading import (
+    LOADED,
+    SKIPPED,
+    MissingFiles,
+    Rejected,
+    Warehouse,
+    read_csv_table,
+)
 from marketloom.ingest.quarantine import load_with_quarantine
 from marketloom.sources.files import VersionedFolder
-from marketloom.sources.schema import TABLES
+from marketloom.sources.schema import SELLERS, TABLES
 from tests import small_shop
 from tests.support import (
     Stopped,
@@ -84,11 +91,15 @@ def test_the_full_report_has_all_four_checks(deliver):
     assert {row[1:] for row in report if row.violations} == BROKEN_FIELD_RULES | BROKEN_KEY_RULES
 
 
-def test_text_in_another_encoding_is_rejected(spark, warehouse, tmp_path):
-    folder = write_csv_files(tmp_path / "csv", {})
-    Path(folder, "sellers.csv").write_bytes("header\ns1,,são paulo,\n".encode("latin-1"))
+def test_a_single_table_is_read_only_if_it_is_sound_utf8(spark, tmp_path):
+    path, text = tmp_path / "sellers.csv", "header\ns1,007,são paulo,\n"
+    with pytest.raises(MissingFiles):
+        read_csv_table(spark, SELLERS, str(path))
+    path.write_text(text, "latin-1")
     with pytest.raises(Rejected, match="sellers.record_shape"):
-        warehouse.load(Delivery.from_folder(spark, folder))
+        read_csv_table(spark, SELLERS, str(path))
+    path.write_text(text, "utf-8")
+    assert read_csv_table(spark, SELLERS, str(path)).collect() == [("s1", "007", "são paulo", None)]
 
 
 def test_only_a_warehouse_with_orders_counts_as_loaded(spark, warehouse, deliver, tmp_path):
