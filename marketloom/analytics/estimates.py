@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,23 +88,20 @@ def spend_cutoffs(totals: DataFrame, top_pcts: Sequence[int] = TOP_PCTS) -> Data
     spend = F.col("total_spend")
     spends = checkpoint(totals.where(spend.isNotNull()).select(spend))
     shares = [1 - pct / 100 for pct in top_pcts]
-    estimates = spends.agg(F.percentile_approx(to_cents(spend), shares, QUANTILE_ACCURACY)).scalar()
-
-    groups = []
-    for n, pct in enumerate(top_pcts):
-        cutoff = F.col("cutoffs")[n]
-        reaches = to_cents(spend) >= cutoff
-        groups.append(
-            F.struct(
-                F.lit(pct).alias("top_pct"),
-                from_cents(F.max(cutoff)).alias("spend_cutoff"),
-                F.count_if(reaches).alias("users"),
-                F.sum(F.when(reaches, spend)).alias("gmv"),
-                F.sum(spend).alias("total_gmv"),
-            )
+    [cutoffs] = spends.agg(F.percentile_approx(to_cents(spend), shares, QUANTILE_ACCURACY)).first()
+
+    def group(pct: int, cents: int) -> Column:
+        cutoff = from_cents(F.lit(cents).cast("bigint"))
+        return F.struct(
+            F.lit(pct).alias("top_pct"),
+            cutoff.alias("spend_cutoff"),
+            F.count_if(spend >= cutoff).alias("users"),
+            F.sum(F.when(spend >= cutoff, spend)).alias("gmv"),
+            F.sum(spend).alias("total_gmv"),
         )
-    summary = spends.withColumn("cutoffs", estimates).agg(F.array(*groups).alias("groups"))
-    rows = summary.select(F.inline("groups")).where(F.col("users") > 0)
+
+    groups = F.array(*map(group, top_pcts, cutoffs or repeat(0)))
+    rows = spends.agg(groups.alias("groups")).select(F.inline("groups")).where(F.col("users") > 0)
     return rows.withColumn("share_pct", percent(F.col("gmv"), F.col("total_gmv")))
 
 

@@ -65,8 +65,9 @@ def order_payments(payments: DataFrame) -> DataFrame:
 
 def buyer_payments(shop: Marketplace) -> DataFrame:
     """One row per order with its buyer and what was paid, null if it has no payment."""
-    paid = buyer_orders(shop).join(order_payments(shop.payments), "order_id", "left")
-    return paid.select(BUYER, "order_id", PURCHASED_AT, "payment_count", "paid")
+    paid = shop.orders.join(order_payments(shop.payments), "order_id", "left")
+    owned = paid.join(shop.customers, "customer_id")
+    return owned.select(BUYER, "order_id", PURCHASED_AT, "payment_count", "paid")
 
 
 def buyer_totals(orders: DataFrame) -> DataFrame:

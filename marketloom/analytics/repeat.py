@@ -13,7 +13,7 @@ from marketloom.analytics.facts import (
     dated,
     latest_purchase_date,
 )
-from marketloom.functions.dates import DAY, HOUR, micros_between
+from marketloom.functions.dates import DAY, micros_between
 from marketloom.functions.numbers import TOTAL, percent, ratio, with_doubles
 from marketloom.operators.quantiles import MEDIAN, exact_quantiles
 from marketloom.operators.spans import open_spans_per_day
@@ -37,7 +37,7 @@ def gap_statistics(order_gaps: DataFrame) -> DataFrame:
         return ratio(micros, DAY, places=1)
 
     order_gaps = checkpoint(order_gaps.select(BUYER, "gap"))
-    middle = exact_quantiles(order_gaps, [], "gap", {"median": MEDIAN}, band_width=HOUR)
+    middle = exact_quantiles(order_gaps, [], "gap", {"median": MEDIAN}, band_width=DAY)
     total, count = F.sum(F.col("gap").cast(TOTAL)), F.count("*").cast("decimal(19,0)")
     return order_gaps.agg(
         F.count("*").alias("repeat_orders"),

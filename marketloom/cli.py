@@ -6,12 +6,13 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketloom.ingest.checks import full_report
 from marketloom.ingest.deliveries import Delivery
 from marketloom.ingest.loading import LoadError, MissingFiles
-from marketloom.plans.job import STAGE_FOLDERS, STAGES, run_job
+from marketloom.plans.job import STAGES, run_job, stage_folder
 from marketloom.registry import named_queries
 from marketloom.session import build_session
 from marketloom.sources.csv_files import write_csv
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments)
-    except (LoadError, FileNotFoundError, ValueError) as error:
+    except (LoadError, AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"marketloom: {error}", file=sys.stderr)
         return 1
 
@@ -87,7 +88,7 @@ def _run(arguments: argparse.Namespace) -> int:
     for output in outputs:
         print(f"{output.stage:10} {output.name:22} {output.outcome:8} {output.row_count:15,}")
     for stage in stages:
-        folder = VersionedFolder(spark, f"{arguments.output}/{STAGE_FOLDERS[stage]}")
+        folder = VersionedFolder(spark, stage_folder(arguments.output, stage))
         print(f"{stage}: {folder.current()}")
     return 0
 

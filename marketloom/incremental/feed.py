@@ -9,16 +9,27 @@ from marketloom.functions.dates import wall_clock
 VERSION = ["updated_at", "update_id"]
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each order's row with the greatest `VERSION`; a null one is the least."""
-    rest = updates.drop("order_id", *VERSION).columns
-    latest = F.max(F.struct(*VERSION, *rest)).alias("latest")
-    return updates.groupBy("order_id").agg(latest).select("order_id", "latest.*")
-
-
-def is_newer_than(known: str) -> Column:
-    """Whether a row's `VERSION` is greater than the struct `known`, or there is no such one."""
-    return F.col(known).isNull() | (F.struct(VERSION) > F.col(known))
+def newer_updates(updates: DataFrame, known: DataFrame) -> DataFrame:
+    """Each order's latest update, unless a row that is already `known` is at least as new.
+
+    `earlier` holds the latest known row, if there is any. A null `VERSION` is the oldest.
+    """
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        rest = rows.drop("order_id", *VERSION).columns
+        return rows.select("order_id", F.struct(*VERSION, *rest).alias(name))
+
+    def version(name: str) -> Column:
+        return F.struct(*[f"{name}.{column}" for column in VERSION])
+
+    return (
+        packed(updates, "latest")
+        .unionByName(packed(known, "earlier"), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.max("latest").alias("latest"), F.max("earlier").alias("earlier"))
+        .where(version("latest") > version("earlier"))
+        .select("order_id", "latest.*", "earlier")
+    )
 
 
 def arrival_batches(updates: DataFrame, batches: int) -> list[DataFrame]:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.incremental.feed import VERSION, arrival_batches, is_newer_than, latest_updates
+from marketloom.incremental.feed import VERSION, arrival_batches, newer_updates
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.schema import ORDERS
-from marketloom.sources.workspace import cached, new_folder
+from marketloom.sources.workspace import new_folder
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
@@ -26,12 +26,11 @@ class CurrentOrders:
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Upsert the updates that are newer than what is stored; others change nothing."""
-        with cached(latest_updates(updates.select(*VERSION, *ORDERS.columns))) as latest:
-            stored = self.table.matching(latest.select("order_id"), before=batch_id)
-            known = stored.select("order_id", F.struct(VERSION).alias("known"), "action")
-            newer = latest.join(known, "order_id", "left").where(is_newer_than("known"))
-            action = F.when(F.col("action") != INSERTED, UPDATED).otherwise(INSERTED)
-            self.table.merge(batch_id, newer.withColumn("action", action))
+        stored = self.table.matching(updates.select("order_id").distinct(), before=batch_id)
+        known = stored.select("order_id", *VERSION, "action")
+        newer = newer_updates(updates.select(*VERSION, *ORDERS.columns), known)
+        action = F.when(F.col("earlier.action") != INSERTED, UPDATED).otherwise(INSERTED)
+        self.table.merge(batch_id, newer.withColumn("action", action))
 
     def read(self) -> DataFrame:
         """The orders, each with the id of its last update and what the updates did to it."""

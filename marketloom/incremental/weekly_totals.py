@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.analytics.facts import PURCHASED_AT, categorized_items, is_sold
 from marketloom.functions.dates import week_of
 from marketloom.functions.numbers import TOTAL, with_doubles
-from marketloom.incremental.feed import VERSION, is_newer_than, latest_updates
-from marketloom.operators.joins import lookup
+from marketloom.incremental.feed import VERSION, newer_updates
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.schema import ORDER_ITEMS
@@ -62,17 +61,12 @@ class WeeklyTotals:
         return self.totals.read().select(*CELL, gmv, "items_sold")
 
     def _record_moves(self, updates: DataFrame, batch_id: int) -> None:
-        with cached(latest_updates(updates.select("order_id", *VERSION, _sale_week()))) as latest:
-            ids = latest.select("order_id")
-            loaded = lookup(self.shop.orders, ids, ["order_id"], "left_semi")
-            known = self.moves.matching(ids, before=batch_id).unionByName(
-                loaded.select("order_id", _sale_week()), allowMissingColumns=True
-            )
-            earlier = latest_updates(known).select(
-                "order_id", F.struct(VERSION).alias("known"), F.col("week").alias("earlier_week")
-            )
-            news = latest.join(earlier, "order_id", "left").where(is_newer_than("known"))
-            self.moves.merge(batch_id, news)
+        ids = updates.select("order_id").distinct()
+        loaded = self.shop.orders.join(ids, "order_id", "left_semi")
+        moved = self.moves.matching(ids, before=batch_id).drop("earlier_week")
+        known = moved.unionByName(loaded.select("order_id", _sale_week()), allowMissingColumns=True)
+        newer = newer_updates(updates.select("order_id", *VERSION, _sale_week()), known)
+        self.moves.merge(batch_id, newer.withColumn("earlier_week", F.col("earlier.week")))
 
     def _follow_moves(self) -> None:
         """Bring the totals level with the last recorded moves, unless they are already."""

@@ -1,4 +1,8 @@
-"""Exact quantiles and equal-count tiles, without gathering the values in one task."""
+"""Exact quantiles and equal-count tiles, without sorting all the values.
+
+Both need the rows at a few positions of an order. A first pass counts the rows in bands of that
+order, which tells the bands that hold those positions. A second pass sorts only those bands.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
@@ -8,11 +12,14 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import or_zero, quotient
 from marketloom.operators.joins import broadcast_if_few, lookup
-from marketloom.operators.windows import PlainWindow, window_for, with_positions
+from marketloom.operators.windows import PlainWindow, window_for
 from marketloom.sources.workspace import checkpoint
 
 MEDIAN = Fraction(1, 2)
 
+# Whole numbers are banded by their logarithm, so finely that those below this have a band each.
+OWN_BAND_BELOW = 100
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -23,18 +30,15 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group: its `row_count`, its non-null `value_count` and the named quantiles.
 
-    Quantile q lies at position q * (n - 1) of the n sorted values, interpolated linearly. A first
-    pass over `rows` counts the values in bands, and a second sorts only the bands that hold a
-    quantile. `band_width` should cut the values' range into some thousands; it affects speed only.
+    Quantile q lies at position q * (n - 1) of the n sorted values, interpolated linearly. `rows`
+    are read twice. `band_width` affects speed only; it should cut their range into some thousands.
     """
-    band = [*group, "band"]
     banded = rows.select(*group, value, F.floor(F.col(value) / band_width).alias("band"))
-    wanted = checkpoint(_bands_holding(banded, group, value, quantiles.values()))
-    count, largest = wanted.agg(F.count("*"), or_zero(F.max("size"))).first()
+    positions = [_position_below(share) + step for share in quantiles.values() for step in (0, 1)]
+    near, largest = _in_bands_at(banded, group, value, positions)
 
-    near = lookup(banded, broadcast_if_few(wanted, count), band)
     histogram = near.groupBy(near.columns).agg(F.count(value).alias("ties"))
-    ranked = window_for(histogram, band, [value], largest).running_totals("ties")
+    ranked = window_for(histogram, [*group, "band"], [value], largest).running_totals("ties")
     return ranked.groupBy(*group).agg(
         F.max("rows_total").alias("row_count"),
         F.max("size_total").alias("value_count"),
@@ -42,20 +46,6 @@ def exact_quantiles(
     )
 
 
-def _bands_holding(
-    banded: DataFrame, group: Sequence[str], value: str, shares: Iterable[Fraction]
-) -> DataFrame:
-    """The bands with a value next to a quantile, and the one band of a group without values."""
-    counts = banded.groupBy(*group, "band").agg(
-        F.count("*").alias("rows"), F.count(value).alias("size")
-    )
-    first, last = F.col("size_before"), F.col("size_before") + F.col("size") - 1
-    needed = F.col("size_total") == 0
-    for share in shares:
-        needed |= _position_below(share).between(first - 1, last)
-    return PlainWindow(counts, group, ["band"]).running_totals("rows", "size").where(needed)
-
-
 def _position_below(share: Fraction) -> Column:
     return quotient((F.col("size_total") - 1) * share.numerator, share.denominator)
 
@@ -76,23 +66,52 @@ def with_tiles(
 ) -> DataFrame:
     """Add, for each whole-number measure, `ntile(tiles)` in ascending order, nulls first.
 
-    One range sort over all the measures finds the row that opens each tile. Only those few rows
-    are fetched, and every row is then scored by comparing it with them.
+    Ties are cut by the unique text in `tie_break`. Only the row that opens each tile is fetched,
+    and every row is then scored by comparing it with those few.
     """
     rows = checkpoint(rows)
-    keys = [F.struct(m.cast("bigint").alias("value"), F.col(tie_break)) for m in measures.values()]
+    keys = [F.struct(m.cast("bigint").alias("value"), tie_break) for m in measures.values()]
     stacked = rows.select(F.posexplode(F.array(*keys)).alias("measure", "key"))
-    placed = with_positions(stacked.select("measure", "key.*"), ["measure", "value", tie_break])
+    banded = stacked.select("measure", "key.*").withColumn("band", _number_band("value", tie_break))
 
-    size = quotient(F.col("positions"), len(measures))
+    size = F.col("size_total")
     starts = [quotient(size, tiles) * t + F.least(size % tiles, F.lit(t)) for t in range(1, tiles)]
-    openers = placed.where((F.col("position") % size).isin(starts)).collect()
+    near, largest = _in_bands_at(banded, ["measure"], tie_break, starts)
+    counted = near.withColumn("ties", F.lit(1))
+    in_order = window_for(counted, ["measure", "band"], ["value", tie_break], largest)
+    position = F.col("size_before") + F.col("ties_before")
+    openers = in_order.running_totals("ties").where(position.isin(starts))
 
     scores = [F.lit(1)] * len(measures)
-    for opener in openers:
-        bound = F.struct(
-            F.lit(opener["value"]).cast("bigint").alias("value"),
-            F.lit(opener[tie_break]).alias(tie_break),
-        )
-        scores[opener["measure"]] += (keys[opener["measure"]] >= bound).cast("int")
+    for measure, value, name in openers.select("measure", "value", tie_break).collect():
+        opener = F.struct(F.lit(value).cast("bigint").alias("value"), F.lit(name).alias(tie_break))
+        scores[measure] += (keys[measure] >= opener).cast("int")
     return rows.withColumns(dict(zip(measures, scores)))
+
+
+def _number_band(value: str, tie_break: str) -> Column:
+    """A band of whole numbers. Small ones, which many rows share, are split by the tie-break."""
+    level = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 2 * OWN_BAND_BELOW)
+    initial = F.substring(F.col(tie_break).cast("binary"), 1, 1)
+    return F.struct(level, F.when(or_zero(F.abs(value)) < OWN_BAND_BELOW, initial))
+
+
+def _in_bands_at(
+    banded: DataFrame, group: Sequence[str], counted: str, positions: Iterable[Column]
+) -> tuple[DataFrame, int]:
+    """The rows whose `band` holds one of the `positions`, and the size of the largest such band.
+
+    Only rows with a value in `counted` have a position. The rows gain their band's `size_before`
+    and their group's `size_total` and `rows_total`. A group without positions keeps its rows.
+    """
+    band = [*group, "band"]
+    counts = banded.groupBy(band).agg(F.count("*").alias("rows"), F.count(counted).alias("size"))
+    first, last = F.col("size_before"), F.col("size_before") + F.col("size") - 1
+    needed = F.col("size_total") == 0
+    for position in positions:
+        needed |= position.between(first, last)
+
+    placed = PlainWindow(counts, group, ["band"]).running_totals("rows", "size")
+    wanted = checkpoint(placed.where(needed))
+    count, largest = wanted.agg(F.count("*"), or_zero(F.max("size"))).first()
+    return lookup(banded, broadcast_if_few(wanted, count), band), largest

@@ -1,5 +1,6 @@
 """The whole job: load a folder of CSV files, export the reports, publish the dashboard."""
 
+import posixpath
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
@@ -10,7 +11,6 @@ from marketloom.ingest.loading import LOADED, Warehouse
 from marketloom.plans import publishing
 
 LOAD, REPORTS, DASHBOARD = STAGES = ("load", "reports", "dashboard")
-STAGE_FOLDERS = {LOAD: "tables", REPORTS: "reports", DASHBOARD: "dashboard"}
 WRITTEN = "written"
 
 PUBLISHERS = {
@@ -28,6 +28,11 @@ class StageOutput(NamedTuple):
     row_count: int
 
 
+def stage_folder(output_dir: str, stage: str) -> str:
+    """Where a stage keeps its output: in `tables`, `reports` or `dashboard`."""
+    return posixpath.join(output_dir, "tables" if stage == LOAD else stage)
+
+
 def run_job(
     spark: SparkSession,
     input_dir: str | None,
@@ -37,7 +42,7 @@ def run_job(
     reload: bool = False,
     database: str | None = None,
 ) -> list[StageOutput]:
-    """Run the chosen stages in order, each into its one of the `STAGE_FOLDERS` in `output_dir`.
+    """Run the chosen stages in order, each into its `stage_folder`.
 
     The load is skipped if orders are already there, unless `reload` is set. A stage that fails
     raises, which stops the later ones and leaves its own earlier output in force. Running again
@@ -49,7 +54,7 @@ def run_job(
     if LOAD in stages and input_dir is None:
         raise ValueError("The load stage needs an input folder")
 
-    folders = {stage: f"{output_dir}/{name}" for stage, name in STAGE_FOLDERS.items()}
+    folders = {stage: stage_folder(output_dir, stage) for stage in STAGES}
     warehouse = Warehouse(spark, folders[LOAD])
     outputs = []
     if LOAD in stages:

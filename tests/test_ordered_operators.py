@@ -55,10 +55,16 @@ def test_positions_follow_the_order(spark):
     assert_same_rows(placed.select("id", "position", "positions").collect(), expected)
 
 
-@pytest.mark.parametrize("count", [0, 1, 4, 5, 7, 503])
-def test_tiles_equal_ntile(spark, count):
-    rows = small_frame(spark, tied_rows(count), SCHEMA)
-    measures = {"up": F.col("value"), "down": -F.col("value"), "flat": F.col("id") * 0}
+@pytest.mark.parametrize(
+    ("count", "task_rows"), [(0, 99), (1, 99), (4, 99), (5, 99), (7, 99), (503, 10**6), (503, 1)]
+)
+def test_tiles_equal_ntile(spark, monkeypatch, count, task_rows):
+    monkeypatch.setattr(windows, "TASK_ROWS", task_rows)
+    initial = F.lit(["", "a", "é", "～", "\U0001f600"])[F.col("id") % 5]
+    rows = small_frame(spark, tied_rows(count), SCHEMA).withColumn("id", F.concat(initial, "id"))
+    value = F.col("value")
+    measures = {"up": value, "down": -value, "flat": F.length("id") * 0}
+    measures |= {"astride": value + 95, "close": value - 10**15}
     expected = {name: F.ntile(5).over(Window.orderBy(m, "id")) for name, m in measures.items()}
     tiled = with_tiles(rows, measures, tie_break="id", tiles=5)
     assert_same_rows(tiled.collect(), rows.withColumns(expected).collect())
