@@ -192,9 +192,10 @@ def category_weekly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(weekly_growth(weekly_totals(sold_items(Marketplace.open(spark, data_dir)))))
 
 
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten categories of greatest value of all time, whatever became of the orders."""
-    return with_doubles(leading_categories(categorized_items(Marketplace.open(spark, data_dir))))
+def top_categories(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The categories of greatest value of all time, whatever became of the orders."""
+    items = categorized_items(Marketplace.open(spark, data_dir))
+    return with_doubles(leading_categories(items, size))
 
 
 def top_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,9 +160,9 @@ def pareto_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_rows(gmv_concentration(spark, data_dir))
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 buyers who spent most, with their rank and number of paid orders."""
-    return with_doubles(leaderboard(buyers(Marketplace.open(spark, data_dir))))
+def top_customers(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+    """The buyers who spent most, with their rank and number of paid orders."""
+    return with_doubles(leaderboard(buyers(Marketplace.open(spark, data_dir)), size))
 
 
 def spend_lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:

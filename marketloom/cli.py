@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.ingest.bucketing import store_bucketed
 from marketloom.ingest.checks import full_report
 from marketloom.ingest.deliveries import Delivery
 from marketloom.ingest.loading import LoadError, MissingFiles
@@ -17,6 +19,7 @@ from marketloom.registry import named_queries
 from marketloom.session import build_session
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.files import VersionedFolder
+from marketloom.sources.marketplace import CATALOG_PREFIX, Marketplace
 
 # How `--set` reads a query's parameter of each type.
 OPTION_READERS = {
@@ -47,19 +50,25 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     pairs = {"action": "append", "type": _pair, "default": []}
-    run, check, query = add("run", _run), add("check", _check), add("query", _query)
+    run, check = add("run", _run), add("check", _check)
+    bucket, query = add("bucket", _bucket), add("query", _query)
     add("list", _list)
     for reader in (run, check):
         reader.add_argument("--input", required=reader is check, help="folder of CSV files")
         reader.add_argument("--file", metavar="TABLE=GLOB", help="a table's file names", **pairs)
+    for reader in (bucket, query):
+        where = "folder of Parquet tables, a load's target, or catalog:DATABASE"
+        reader.add_argument("--data", required=True, help=where)
 
     run.add_argument("--output", required=True, help="folder for tables, reports and dashboard")
     run.add_argument("--stage", action="append", choices=STAGES, help="default: all three")
     run.add_argument("--reload", action="store_true", help="load even if orders are there")
     run.add_argument("--database", help="catalog database for views of the dashboard's tables")
 
+    bucket.add_argument("--database", required=True, help="catalog database for the copies")
+    bucket.add_argument("--buckets", required=True, type=int, help="aim at 1 GB of items in each")
+
     query.add_argument("name", help="one of the names that `list` shows")
-    query.add_argument("--data", required=True, help="folder of Parquet tables, or a load's target")
     query.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the query", **pairs)
     query.add_argument("--output", help="new folder for all rows; without it, 20 are shown")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -105,6 +114,21 @@ def _check(arguments: argparse.Namespace) -> int:
     return 1 if broken else 0
 
 
+def _data_dir(spark: SparkSession, given: str) -> str:
+    """What `--data` names; for a load's target, that is its current version."""
+    if given.startswith(CATALOG_PREFIX):
+        return given
+    return VersionedFolder(spark, given).current() or given
+
+
+def _bucket(arguments: argparse.Namespace) -> int:
+    """Copy loaded tables into a catalog database, laid out for joins without shuffles."""
+    spark = build_session()
+    shop = Marketplace.open(spark, _data_dir(spark, arguments.data))
+    store_bucketed(spark, shop, arguments.database, arguments.buckets)
+    return 0
+
+
 def _query(arguments: argparse.Namespace) -> int:
     """Run one query by name."""
     query = named_queries().get(arguments.name)
@@ -112,8 +136,7 @@ def _query(arguments: argparse.Namespace) -> int:
         raise ValueError(f"No such query: {arguments.name}")
     options = {name: _option(query, name, text) for name, text in arguments.set}
     spark = build_session()
-    data_dir = VersionedFolder(spark, arguments.data).current() or arguments.data
-    rows = query(spark, data_dir, **options)
+    rows = query(spark, _data_dir(spark, arguments.data), **options)
     if arguments.output is None:
         rows.show(truncate=40)
     elif arguments.format == "csv":

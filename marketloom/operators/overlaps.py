@@ -51,11 +51,8 @@ class Groups:
         members = F.sort_array(F.collect_set("member")).alias("members")
         small = rows.join(large, "group", "left_anti").groupBy("group").agg(members)
 
-        settle = checkpoint if count else lambda crowds: crowds
-        crowds = settle(rows.join(large, "group", "left_semi").distinct())
-        sized = lookup(crowds, crowds.groupBy("group").agg(F.count("*").alias("size")), ["group"])
-        largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
-        described = settle(lookup(sized, largest, ["member"]))
+        crowds = rows.join(large, "group", "left_semi").distinct()
+        described = checkpoint(_with_sizes(checkpoint(crowds))) if count else _with_sizes(crowds)
         return cls(checkpoint(small.select("members")), described, count)
 
     def count(self) -> int:
@@ -125,6 +122,12 @@ class Groups:
         return self.crowds.where(F.col("group") != F.col("largest.group"))
 
 
+def _with_sizes(crowds: DataFrame) -> DataFrame:
+    sized = lookup(crowds, crowds.groupBy("group").agg(F.count("*").alias("size")), ["group"])
+    largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
+    return lookup(sized, largest, ["member"])
+
+
 def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
     """Match members of `left` (as `a`) with members of `right` (as `b`) in the same crowd."""
 

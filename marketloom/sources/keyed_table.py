@@ -1,6 +1,6 @@
 """A stored Parquet table that numbered batches change by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from marketloom.sources.workspace import cached
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
+Filter = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """One row per `key`, changed by batches with rising ids.
@@ -48,8 +50,12 @@ class KeyedTable:
         return self._overlay(self._chain(before))
 
     def matching(self, values: DataFrame, before: int) -> DataFrame:
-        """The rows that agree with one of `values`. If those are few, nothing is shuffled."""
-        return lookup(self.read(before), values, values.columns, "left_semi")
+        """The rows whose key, or part of it, is among `values`. Few values take no shuffle."""
+
+        def agreeing(rows: DataFrame) -> DataFrame:
+            return lookup(rows, values, values.columns, "left_semi")
+
+        return self._overlay(self._chain(before), agreeing)
 
     def upserted_by(self, batch_id: int) -> DataFrame:
         """The rows that a recent `merge` wrote."""
@@ -107,7 +113,8 @@ class KeyedTable:
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_removed")).select(self.schema.names)
 
-    def _overlay(self, chain: Sequence[Version]) -> DataFrame:
+    def _overlay(self, chain: Sequence[Version], narrow: Filter = lambda rows: rows) -> DataFrame:
+        """The table that a chain of versions adds up to, for the keys that `narrow` keeps."""
         if not chain:
             return self.spark.createDataFrame([], self.schema).limit(0)
         first, *later = chain
@@ -116,12 +123,13 @@ class KeyedTable:
         else:
             base = self._live(self._changes(first))
         if not later:
-            return base
+            return narrow(base)
 
-        changes = union_all(self._changes(v).withColumn("_batch", F.lit(v.number)) for v in later)
+        batches = [self._changes(v).withColumn("_batch", F.lit(v.number)) for v in later]
+        changes = narrow(union_all(batches))
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("_batch"), "_removed")
         newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
+        untouched = lookup(narrow(base), changes.select(self.key), self.key, "left_anti")
         return untouched.unionByName(self._live(newest))
 
     def _discard_superseded(self) -> None:

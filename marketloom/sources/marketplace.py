@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.sources import schema
 from marketloom.sources.schema import Table
 
+CATALOG_PREFIX = "catalog:"
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -21,18 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 class Marketplace:
-    """Hands out tables on demand, so a job touches only the ones it uses.
-
-    `read` decides where they come from; for a catalog, pass
-    `lambda table: spark.table(table.name)`.
-    """
+    """Hands out tables from `read` on demand, so a job touches only the ones it uses."""
 
     def __init__(self, read: Callable[[Table], DataFrame]):
         self.read = read
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Marketplace:
-        """The Parquet tables in `data_dir`."""
+        """The Parquet tables in `data_dir`, or for "catalog:name" the tables of that database."""
+        if str(data_dir).startswith(CATALOG_PREFIX):
+            database = data_dir.removeprefix(CATALOG_PREFIX)
+            return cls(lambda table: spark.table(f"{database}.{table.name}").select(table.columns))
         return cls(lambda table: read_table(spark, data_dir, table))
 
     def with_table(self, table: Table, rows: DataFrame) -> Marketplace:

@@ -88,6 +88,11 @@ def test_list_describes_every_query(capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2 * len(named_queries())
 
 
+def test_the_readme_states_the_purpose_of_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` | " not in readme] == []
+
+
 def test_reports_replace_earlier_ones_and_keep_their_order(spark, small, sample, tmp_path):
     export_reports(spark, small, str(tmp_path))
     export_reports(spark, sample, str(tmp_path))
