@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from marketloom.analytics.facts import BUYER, PURCHASED_AT, buyer_orders, buyer_payments, dated
 from marketloom.functions.dates import month_of, months_apart
 from marketloom.functions.numbers import or_zero, percent, ratio, with_doubles
-from marketloom.operators.joins import lookup
+from marketloom.operators.expansion import repeat_rows
 from marketloom.sources.marketplace import Marketplace
 
+BUYER_MONTH = [BUYER, "order_month"]
 CELL = ["cohort_month", "month_number"]
 TWO_YEARS = range(24)
 
@@ -21,16 +22,18 @@ def order_months(orders: DataFrame) -> DataFrame:
 
 
 def activity(orders: DataFrame) -> DataFrame:
-    """Every dated order with its buyer's cohort and the calendar months since."""
-    months = order_months(orders)
-    cohorts = months.groupBy(BUYER).agg(F.min("order_month").alias("cohort_month"))
-    offset = months_apart("cohort_month", "order_month").alias("month_number")
-    return lookup(months, cohorts, [BUYER]).select("cohort_month", "order_month", BUYER, offset)
+    """Every dated order with its buyer's cohort and the calendar months since.
+
+    A buyer's orders of one month give equal rows, so they travel as a count until the end.
+    """
+    counted = with_cells(order_months(orders).groupBy(BUYER_MONTH).count())
+    each_order = repeat_rows(counted, BUYER_MONTH, F.col("count"), "copy")
+    return each_order.select("cohort_month", "order_month", BUYER, "month_number")
 
 
 def active_months(orders: DataFrame) -> DataFrame:
     """One row per buyer and month with an order."""
-    return order_months(orders).select(BUYER, "order_month").distinct()
+    return order_months(orders).select(BUYER_MONTH).distinct()
 
 
 def with_cells(buyer_months: DataFrame) -> DataFrame:
@@ -74,9 +77,9 @@ def matrix(rates: DataFrame, offsets: Sequence[int] | None = None) -> DataFrame:
 
 def revenue_by_cohort(orders: DataFrame) -> DataFrame:
     """What each cohort paid per month, in all so far, and so far per member."""
-    buyer_months = order_months(orders).groupBy(BUYER, "order_month")
+    buyer_months = order_months(orders).groupBy(BUYER_MONTH).agg(F.sum("paid").alias("paid"))
     cells = (
-        with_cells(buyer_months.agg(F.sum("paid").alias("paid")))
+        with_cells(buyer_months)
         .groupBy(CELL)
         .agg(F.count("*").alias("users"), or_zero(F.sum("paid")).alias("revenue"))
     )

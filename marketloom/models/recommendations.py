@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics.facts import BUYER, PURCHASED_AT, buyer_orders
 from marketloom.functions.dates import wall_clock
-from marketloom.operators.joins import lookup
+from marketloom.operators.expansion import repeat_rows
+from marketloom.operators.joins import hot_keys, lookup, salted_join
 from marketloom.operators.windows import with_positions
-from marketloom.session import shuffle_partitions
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
@@ -24,9 +24,6 @@ PRIOR_PEERS = 20
 # A group's shortlist has this many spare entries, for the products that a buyer owns already.
 SPARE_ENTRIES = 30
 
-# A long stretch of the market's ranking is read in pages, which spread over the tasks.
-PAGE = 4096
-
 
 def _shortlists(held: DataFrame, people: DataFrame, market: DataFrame, length: int) -> DataFrame:
     """For each group of `peers`, its best-scoring `products` in order."""
@@ -51,11 +48,14 @@ def _shortlists(held: DataFrame, people: DataFrame, market: DataFrame, length: i
     )
 
 
-def _from_shortlist(held: DataFrame, shortlists: DataFrame, size: int) -> DataFrame:
+def _from_shortlist(
+    held: DataFrame, people: DataFrame, shortlists: DataFrame, size: int
+) -> DataFrame:
     """The lists of buyers who own so little that their shortlist cannot run out."""
     buyers = held.groupBy(BUYER, "peers").agg(F.collect_list("product_id").alias("own"))
     fresh = F.slice(F.array_except("products", "own"), 1, size)
-    listed = lookup(buyers, shortlists, ["peers"]).select(BUYER, F.posexplode(fresh))
+    offered = salted_join(buyers, shortlists, "peers", hot_keys(people, "peers"), [BUYER])
+    listed = offered.select(BUYER, F.posexplode(fresh))
     return listed.select(BUYER, (F.col("pos") + 1).alias("place"), F.col("col").alias("product_id"))
 
 
@@ -63,13 +63,9 @@ def _beyond_shortlist(
     held: DataFrame, people: DataFrame, shortlists: DataFrame, market: DataFrame, size: int
 ) -> DataFrame:
     """The lists of the others: their shortlist, then as much of the market as they may need."""
-    last = F.col("owned") + size - 1
-    pages = people.withColumn("page", F.explode(F.sequence(F.lit(0), last, F.lit(PAGE))))
-    on_page = F.sequence("page", F.least(last, F.col("page") + PAGE - 1))
     ranking = with_positions(market, [F.desc("score"), "product_id"])
     from_market = (
-        pages.repartition(shuffle_partitions(people.sparkSession), BUYER, "page")
-        .select(BUYER, F.explode(on_page).alias("position"))
+        repeat_rows(people, [BUYER], F.col("owned") + size, "position")
         .join(ranking, "position")
         .select(BUYER, (F.col("position") + size + SPARE_ENTRIES).alias("order"), "product_id")
     )
@@ -95,10 +91,11 @@ def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
     share = (F.count("*") / people.count()).alias("score")
     market = checkpoint(owned.groupBy("product_id").agg(share))
 
-    held = checkpoint(lookup(owned.drop("at"), people, [BUYER]))
+    heavy = hot_keys(owned, BUYER)
+    held = checkpoint(salted_join(owned.drop("at"), people, BUYER, heavy, ["product_id"]))
     shortlists = checkpoint(_shortlists(held, people, market, size + SPARE_ENTRIES))
     few = F.col("owned") <= SPARE_ENTRIES
-    return _from_shortlist(held.where(few), shortlists, size).union(
+    return _from_shortlist(held.where(few), people, shortlists, size).union(
         _beyond_shortlist(held.where(~few), people.where(~few), shortlists, market, size)
     )
 

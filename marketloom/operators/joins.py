@@ -30,28 +30,44 @@ def measured(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(rows, rows.count())
 
 
-def join_dimension(
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """At most 1 / `HOT_SHARE` values of `key`, among them all hot ones. This takes no shuffle."""
+    return rows.freqItems([key], HOT_SHARE).first()[0]
+
+
+def salted_join(
     rows: DataFrame,
     dimension: DataFrame,
     key: str,
-    size: int,
+    hot: Sequence,
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Inner or left join `rows` to a narrow `dimension` of at most `size` rows, one per `key`.
+    """Inner or left join `rows` to a `dimension` with one row per `key`.
 
-    A small dimension is broadcast. With a large one, the rows of each hot key are dealt over all
-    tasks by a hash of `spread_by`, and only those few keys are copied in the dimension.
+    The rows of each `hot` key are dealt over all tasks by a hash of `spread_by`, and only those
+    few keys are copied in the dimension.
     """
-    if size <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(dimension), key, how)
-    [hot_keys] = rows.freqItems([key], HOT_SHARE).first()
-    pieces = F.when(F.col(key).isin(hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    pieces = F.when(F.col(key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    size: int,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Broadcast a narrow `dimension` of at most `size` rows if it may be; else `salted_join` it."""
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), key, how)
+    return salted_join(rows, dimension, key, hot_keys(rows, key), spread_by, how)
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

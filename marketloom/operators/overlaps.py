@@ -18,7 +18,7 @@ from marketloom.session import shuffle_partitions
 from marketloom.sources.workspace import checkpoint
 
 # A group with more rows than this is a crowd.
-SMALL_GROUP_ROWS = 128
+SMALL_GROUP_ROWS = 256
 
 # Members of crowds meet in tiles of about this many on each side, which spread over the tasks.
 TILE_SIDE = 512

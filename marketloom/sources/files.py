@@ -20,7 +20,7 @@ def locate(spark: SparkSession, path: str):
 
 def escape_glob(path: str) -> str:
     """`path` as a glob pattern that matches only itself."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
 def matching_files(spark: SparkSession, pattern: str) -> list[str]:

@@ -17,8 +17,17 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def catalog_name(data_dir: str, table: Table) -> str | None:
+    """The table's full name if `data_dir` is "catalog:" and a database, rather than a folder."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table.name}"
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read one table with its declared schema; nothing is inferred."""
+    """Read one table with its declared columns; nothing is inferred."""
+    if name := catalog_name(data_dir, table):
+        return spark.table(name).select(table.columns)
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
@@ -31,9 +40,6 @@ class Marketplace:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Marketplace:
         """The Parquet tables in `data_dir`, or for "catalog:name" the tables of that database."""
-        if str(data_dir).startswith(CATALOG_PREFIX):
-            database = data_dir.removeprefix(CATALOG_PREFIX)
-            return cls(lambda table: spark.table(f"{database}.{table.name}").select(table.columns))
         return cls(lambda table: read_table(spark, data_dir, table))
 
     def with_table(self, table: Table, rows: DataFrame) -> Marketplace:

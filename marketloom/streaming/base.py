@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.sources.files import escape_glob
+from marketloom.sources.marketplace import catalog_name
 from marketloom.sources.schema import Table
 
 
@@ -18,9 +19,11 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000
 ) -> DataFrame:
     """A table of a data folder as a stream, which also picks up files that are added later."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if name := catalog_name(data_dir, table):
+        return reader.table(name).select(table.columns)
     # Given as a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{escape_glob(data_dir)}/{{{table.name}.parquet}}")
+    return reader.schema(table.ddl).parquet(f"{escape_glob(data_dir)}/{{{table.name}.parquet}}")
 
 
 class StreamJob(ABC):

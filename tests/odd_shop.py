@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+from marketloom.operators.overlaps import SMALL_GROUP_ROWS
 from marketloom.sources.schema import TABLES
 from tests import small_shop
 from tests.support import csv_records_of
@@ -78,7 +79,7 @@ def tables(seed: int = 1) -> dict[str, list]:
         "order_items": [
             item(n, place)
             for n in range(220)
-            for place in range(140 if n < 3 else pick([0, 1, 1, 2, 5]))
+            for place in range(SMALL_GROUP_ROWS + 1 if n < 3 else pick([0, 1, 1, 2, 5]))
         ],
         "payments": [
             (f"o{n}", place, pick([None, "voucher", "VOUCHER"]), pick([None, 0, 3]), pick(AMOUNTS))

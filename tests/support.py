@@ -32,6 +32,7 @@ _ARROW_TYPES = {
     schema.MONEY: pa.decimal128(12, 2),
     schema.TIMESTAMP: pa.timestamp("us"),
 }
+_SQL_TYPES = {"varchar": schema.TEXT, "integer": schema.INT, "timestamp": schema.TIMESTAMP}
 _CONVERSIONS = {
     schema.MONEY: lambda value: Decimal(str(value)),
     schema.TIMESTAMP: lambda value: datetime.fromisoformat(str(value)),
@@ -115,8 +116,8 @@ def read_rows(data_dir: str, table: Table) -> list[tuple]:
     return [tuple(record.values()) for record in records]
 
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over a data folder."""
+def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their Spark types, and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             path = Path(data_dir, f"{table.name}.parquet")
@@ -124,7 +125,8 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
-        return list(result.columns), result.fetchall()
+        types = [_SQL_TYPES.get(name, name) for name in (str(t).lower() for t in result.types)]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def sql_rows(name: str, data_dir: str) -> list[dict]:
@@ -159,7 +161,7 @@ def assert_same_rows(actual: Iterable, expected: Iterable, ordered: bool = False
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str, ordered: bool = False) -> None:
     columns, rows = run_sql(definition(name), data_dir)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_same_rows(result.collect(), rows, ordered)
 
 

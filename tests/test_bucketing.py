@@ -7,6 +7,7 @@ from marketloom.analytics.categories import item_revenue
 from marketloom.analytics.orders import gmv_reconciliation
 from marketloom.cli import main
 from marketloom.ingest import bucketing
+from marketloom.streaming.sales import stream_customer_spend
 from tests.support import assert_matches_sql, configured
 
 
@@ -25,6 +26,11 @@ def test_joins_by_order_need_no_shuffle(spark, sample, bucketed, capsys, query):
         assert_matches_sql(result, query.__name__, sample)
 
 
+def test_a_catalog_table_can_be_streamed(spark, sample, bucketed, tmp_path):
+    spend = stream_customer_spend(spark, bucketed, str(tmp_path))
+    assert_matches_sql(spend, "stream_customer_spend", sample)
+
+
 def test_existing_tables_are_left_alone(spark, small, bucketed):
     before = spark.table("by_order.shop_orders").count()
     assert main(["bucket", "--data", small, "--database", "by_order", "--buckets", "4"]) == 1

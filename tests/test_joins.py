@@ -1,8 +1,9 @@
-"""The skew-proof joins give the rows of a plain join."""
+"""Skew-proof joins and expansions give the plain result, spread over the tasks."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.operators.expansion import PAGE, repeat_rows
 from marketloom.operators.joins import BROADCAST_ROWS, join_dimension, lookup
 from marketloom.session import small_frame
 from tests.support import assert_same_rows, configured
@@ -38,3 +39,12 @@ def test_salting_spreads_a_hot_key_even_without_adaptive_execution(spark, rows,
 def test_a_lookup_matches_null_keys(rows, dimension):
     matched = lookup(rows, dimension, ["key"]).where("key IS NULL")
     assert matched.groupBy("value").count().collect() == [(2, rows.where("key IS NULL").count())]
+
+
+def test_repeated_rows_are_numbered_without_gaps_in_many_tasks(spark):
+    counts = [1, PAGE, PAGE + 1, 30 * PAGE]
+    table = small_frame(spark, [(count,) for count in counts], "times bigint")
+    copies = repeat_rows(table, ["times"], F.col("times"), "n")
+    summary = copies.groupBy("times").agg(F.count("*"), F.count_distinct("n"), F.max("n") + 1)
+    assert sorted(summary.collect()) == [(count,) * 4 for count in counts]
+    assert copies.select(F.spark_partition_id()).distinct().count() > len(counts)

@@ -15,6 +15,7 @@ from marketloom.models.delivery import delivery_days_model
 from marketloom.models.demand import category_gmv_forecast
 from marketloom.models.recommendations import product_recommendations
 from marketloom.models.reviews import review_sentiment_model, review_topics
+from marketloom.operators import expansion
 from tests.support import assert_same_rows, changed_copy, select, write_tables
 
 
@@ -206,7 +207,7 @@ def test_recommendations_hit_and_vary(spark, sample, tmp_path):
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
 def test_recommendations_reach_past_what_a_buyer_owns(request, spark, monkeypatch, tables):
     monkeypatch.setattr(recommendations, "SPARE_ENTRIES", 2)
-    monkeypatch.setattr(recommendations, "PAGE", 7)
+    monkeypatch.setattr(expansion, "PAGE", 7)
     checked_lists(spark, request.getfixturevalue(tables))
 
 
