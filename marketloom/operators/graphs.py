@@ -73,7 +73,8 @@ class TieGraph:
         self.edges = checkpoint(edges.union(loops).hint("rebalance", "target"))
 
         links = crowds.join(members, "member").select("group", "node", (1 / weight).alias("share"))
-        self.links = checkpoint(links) if groups.crowd_count else None
+        self.crowd_count = groups.crowd_count
+        self.links = checkpoint(links) if self.crowd_count else links
 
     def pagerank(self, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
         """Each `member` with its weighted PageRank `score`, off by a share `tolerance` at most.
@@ -82,7 +83,7 @@ class TieGraph:
         steps of the plain iteration. Scores are kept at a mean of 1 until the end.
         """
         # With crowds a step reads its state twice, so the plan of a chain would double each step.
-        steps = STEPS_PER_CHECKPOINT if self.links is None else 1
+        steps = 1 if self.crowd_count else STEPS_PER_CHECKPOINT
         state = self.members.withColumns(dict.fromkeys(["plain", "score", "earlier"], F.lit(1.0)))
         boosts = _chebyshev_boosts(damping)
         while True:
@@ -103,11 +104,11 @@ class TieGraph:
             "if(node = target, score, NULL) AS score",
             "if(node = target, earlier, NULL) AS earlier",
         )
-        if self.links is not None:
+        if self.crowd_count:
             paid_in = self.links.join(state, "node").groupBy("group")
             pools = paid_in.agg(F.expr("sum(share * score) AS inflow"))
-            paid_out = lookup(self.links, pools, ["group"]).select("node", "inflow")
-            sent = sent.unionByName(paid_out, allowMissingColumns=True)
+            paid_out = lookup(self.links, broadcast_if_few(pools, self.crowd_count), ["group"])
+            sent = sent.unionByName(paid_out.select("node", "inflow"), allowMissingColumns=True)
         return sent.groupBy("node").agg(
             (1 - damping + damping * F.sum("inflow")).alias("plain"),
             F.max("score").alias("score"),

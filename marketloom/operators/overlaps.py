@@ -45,15 +45,17 @@ class Groups:
         large = rows.groupBy("group").count().where(F.col("count") > small_rows)
         large = checkpoint(large.select("group"))
         count = large.count()
-        # Given `limit(0)`, Spark drops everything about crowds from the later plans.
-        large = broadcast_if_few(large, count) if count else large.limit(0)
+        large = broadcast_if_few(large, count)
+        if count:
+            crowded = checkpoint(rows.join(large, "group", "left_semi").distinct())
+            crowds = checkpoint(_with_sizes(crowded, count))
+            rows = rows.join(large, "group", "left_anti")
+        else:
+            # Given `limit(0)`, Spark drops everything about crowds from the later plans.
+            crowds = _with_sizes(rows.limit(0), count)
 
         members = F.sort_array(F.collect_set("member")).alias("members")
-        small = rows.join(large, "group", "left_anti").groupBy("group").agg(members)
-
-        crowds = rows.join(large, "group", "left_semi").distinct()
-        described = checkpoint(_with_sizes(checkpoint(crowds))) if count else _with_sizes(crowds)
-        return cls(checkpoint(small.select("members")), described, count)
+        return cls(checkpoint(rows.groupBy("group").agg(members).select("members")), crowds, count)
 
     def count(self) -> int:
         return self.small.count() + self.crowd_count
@@ -85,7 +87,7 @@ class Groups:
         Of two shared crowds, the smaller is the largest of neither member, so the pair is found
         there. The only shared group it can have missed is the smaller of their two largest.
         """
-        met = _meet(self._lesser_crowds(), self._lesser_crowds()).where("a < b")
+        met = self._meet(self._lesser_crowds(), self._lesser_crowds()).where("a < b")
         found = self.small_pairs().union(met).groupBy("a", "b").count()
         for side in ("a", "b"):
             homes = self._largest_crowds().select("member", "largest").toDF(side, f"largest_{side}")
@@ -103,7 +105,7 @@ class Groups:
 
     def partner_counts(self, small_ties: DataFrame) -> DataFrame:
         """For each `member` with any, the number of different `partners` it shares a group with."""
-        met = _meet(self._lesser_crowds(), self.crowds).where("a != b")
+        met = self._meet(self._lesser_crowds(), self.crowds).where("a != b")
         known = small_ties.select("member", "partner").union(met)
         homes = self._largest_crowds()
         placed = lookup(known, homes.select("member", "group"), ["member"], "left")
@@ -121,25 +123,29 @@ class Groups:
     def _lesser_crowds(self) -> DataFrame:
         return self.crowds.where(F.col("group") != F.col("largest.group"))
 
+    def _meet(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Match members of `left` (as `a`) with members of `right` (as `b`) in the same crowd."""
 
-def _with_sizes(crowds: DataFrame) -> DataFrame:
-    sized = lookup(crowds, crowds.groupBy("group").agg(F.count("*").alias("size")), ["group"])
-    largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
-    return lookup(sized, largest, ["member"])
+        def tile_counts(rows: DataFrame, side: str) -> DataFrame:
+            return rows.groupBy("group").agg(F.ceil(F.count("*") / TILE_SIDE).alias(side))
 
+        grids = tile_counts(left, "tiles_a").join(tile_counts(right, "tiles_b"), "group")
 
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Match members of `left` (as `a`) with members of `right` (as `b`) in the same crowd."""
+        def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+            return lookup(rows, broadcast_if_few(grids, self.crowd_count), ["group"]).select(
+                "group",
+                F.col("member").alias(side),
+                F.pmod(F.xxhash64("member"), f"tiles_{side}").alias(f"tile_{side}"),
+                F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)).alias(f"tile_{other}"),
+            )
 
-    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        tiles = F.ceil(F.col("size") / TILE_SIDE)
-        return rows.select(
-            "group",
-            F.col("member").alias(side),
-            F.pmod(F.xxhash64("member"), tiles).alias(f"tile_{side}"),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile_{other}"),
-        )
+        tile = ["group", "tile_a", "tile_b"]
+        spread = tiled(left, "a", "b").repartition(shuffle_partitions(left.sparkSession), *tile)
+        return spread.join(tiled(right, "b", "a").hint("merge"), tile).select("a", "b")
 
-    tile = ["group", "tile_a", "tile_b"]
-    spread = tiled(left, "a", "b").repartition(shuffle_partitions(left.sparkSession), *tile)
-    return spread.join(tiled(right, "b", "a"), tile).select("a", "b")
+
+def _with_sizes(crowds: DataFrame, crowd_count: int) -> DataFrame:
+    sizes = crowds.groupBy("group").agg(F.count("*").alias("size"))
+    sized = lookup(crowds, broadcast_if_few(sizes, crowd_count), ["group"])
+    largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
+    return lookup(sized, largest, ["member"])

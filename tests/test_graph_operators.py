@@ -40,8 +40,9 @@ def test_pairs_and_partners_are_exact(spark, monkeypatch, small_rows):
     assert groups.count() == len({group for group, _ in rows})
 
 
-def test_a_huge_group_is_never_paired(spark):
-    """Listing this group's pairs would take twenty billion rows."""
+def test_a_huge_group_is_neither_paired_nor_tiled(spark, monkeypatch):
+    """Either would take tens of billions of rows."""
+    monkeypatch.setattr(overlaps, "TILE_SIDE", 1)
     huge = spark.range(200_000).selectExpr("0 AS g", "id AS m")
     groups = Groups.of(huge.union(small_frame(spark, [(1, 5), (1, 9)], "g int, m long")), "g", "m")
 
