@@ -11,12 +11,11 @@ from marketloom.analytics.facts import (
     PURCHASED_AT,
     UNKNOWN,
     categorized_items,
-    in_sold_orders,
     is_sold,
     sold_items,
 )
 from marketloom.functions.dates import month_of, week_of
-from marketloom.functions.numbers import growth_percent, or_zero, ratio, with_doubles
+from marketloom.functions.numbers import growth_percent, or_zero, ratio, sums, with_doubles
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
@@ -45,11 +44,35 @@ def weekly_growth(totals: DataFrame) -> DataFrame:
     )
 
 
-def leading_categories(items: DataFrame, size: int = 10) -> DataFrame:
-    """The categories of greatest value among `categorized_items`; a tie at the end is cut."""
-    totals = items.groupBy("category").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("gmv")
+def category_baskets(items: DataFrame) -> DataFrame:
+    """`categorized_items` reduced to one row per order and category."""
+    baskets = items.groupBy("order_id", "category")
+    return baskets.agg(F.sum("revenue").alias("gmv"), F.count("*").alias("items_sold")).withColumn(
+        "orders", F.lit(1)
     )
+
+
+def category_weeks(shop: Marketplace) -> DataFrame:
+    """The `category_baskets` added up by week, which is null for orders that are no sale.
+
+    One pass over the items thus serves both the weekly series and the all-time ranking.
+    """
+    sales = shop.orders.where(is_sold()).select("order_id", week_of(PURCHASED_AT).alias("week"))
+    baskets = category_baskets(categorized_items(shop)).join(sales, "order_id", "left")
+    return baskets.groupBy("week", "category").agg(*sums("gmv", "items_sold", "orders"))
+
+
+def sold_weeks(weeks: DataFrame) -> DataFrame:
+    """The `weekly_totals` among `category_weeks`."""
+    return weeks.where(F.col("week").isNotNull()).drop("orders")
+
+
+def leading_categories(parts: DataFrame, size: int = 10) -> DataFrame:
+    """The categories of greatest value in `category_baskets` or `category_weeks`.
+
+    A tie at the end is cut by name.
+    """
+    totals = parts.groupBy("category").agg(*sums("orders", "gmv"))
     return totals.orderBy(F.desc_nulls_first("gmv"), "category").limit(size)
 
 
@@ -150,15 +173,11 @@ def sales_cube(shop: Marketplace) -> DataFrame:
         baskets.join(orders, "order_id")
         .withColumn("orders", F.lit(1))
         .groupBy(BUYER, *CUBE)
-        .agg(*_sums("items_sold", "orders", "gmv"))
+        .agg(*sums("items_sold", "orders", "gmv"))
     )
     return _with_subtotals(per_buyer)
 
 
-def _sums(*columns: str) -> list[Column]:
-    return [F.sum(column).alias(column) for column in columns]
-
-
 def _with_subtotals(per_buyer: DataFrame) -> DataFrame:
     """Total one row per buyer and cell by month and state, by either, and by neither."""
     own_cells = Window.partitionBy(BUYER, "category")
@@ -174,12 +193,12 @@ def _with_subtotals(per_buyer: DataFrame) -> DataFrame:
     }
     flagged = per_buyer.withColumns({name: first for name, (_, _, first) in levels.items()})
     buyers = [F.count(F.when(F.col(name), F.col(BUYER))).alias(name) for name in levels]
-    cells = flagged.groupBy(CUBE).agg(*_sums("items_sold", "orders", "gmv"), *buyers)
+    cells = flagged.groupBy(CUBE).agg(*sums("items_sold", "orders", "gmv"), *buyers)
 
     values = [F.lit(v) for name, (*place, _) in levels.items() for v in (*place, F.col(name))]
     each_level = F.stack(F.lit(len(levels)), *values).alias("month", "customer_state", "buyers")
     spread = cells.select(each_level, "category", "items_sold", "orders", "gmv")
-    return spread.groupBy(CUBE).agg(*_sums("items_sold", "orders", "buyers", "gmv"))
+    return spread.groupBy(CUBE).agg(*sums("items_sold", "orders", "buyers", "gmv"))
 
 
 def item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,15 +214,13 @@ def category_weekly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The categories of greatest value of all time, whatever became of the orders."""
     items = categorized_items(Marketplace.open(spark, data_dir))
-    return with_doubles(leading_categories(items, size))
+    return with_doubles(leading_categories(category_baskets(items), size))
 
 
 def top_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly series of the ten top categories, ready for a line chart."""
-    shop = Marketplace.open(spark, data_dir)
-    items = categorized_items(shop)
-    growth = weekly_growth(weekly_totals(in_sold_orders(items, shop.orders)))
-    return with_doubles(leader_trend(growth, leading_categories(items)))
+    weeks = checkpoint(category_weeks(Marketplace.open(spark, data_dir)))
+    return with_doubles(leader_trend(weekly_growth(sold_weeks(weeks)), leading_categories(weeks)))
 
 
 def category_weekly_gmv_filled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from marketloom.analytics import rfm
 from marketloom.analytics.cohorts import CELL, cohort_size, order_months
 from marketloom.analytics.concentration import TOP_PCTS
 from marketloom.analytics.facts import BUYER, PURCHASED_AT, buyer_orders, buyers, sold_items
-from marketloom.analytics.repeat import gaps
+from marketloom.analytics.repeat import shop_gaps
 from marketloom.functions.dates import DAY, month_of, months_apart
 from marketloom.functions.numbers import from_cents, percent, to_cents, with_doubles
 from marketloom.sources.files import replace_table
@@ -149,7 +149,7 @@ def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_repeat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the days between orders, per month and overall."""
-    return gap_quantiles(gaps(buyer_orders(Marketplace.open(spark, data_dir))))
+    return gap_quantiles(shop_gaps(Marketplace.open(spark, data_dir), ties_by_id=False))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

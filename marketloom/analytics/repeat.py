@@ -13,23 +13,42 @@ from marketloom.analytics.facts import (
     dated,
     latest_purchase_date,
 )
-from marketloom.functions.dates import DAY, micros_between
+from marketloom.functions.dates import DAY, HOUR, micros_between, time_slot
 from marketloom.functions.numbers import TOTAL, percent, ratio, with_doubles
 from marketloom.operators.quantiles import MEDIAN, exact_quantiles
 from marketloom.operators.spans import open_spans_per_day
-from marketloom.operators.windows import ChunkedWindow
+from marketloom.operators.windows import ChunkedWindow, has_hot_group
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
 
-def gaps(orders: DataFrame) -> DataFrame:
-    """Every dated order but a buyer's first, with the microseconds since the one before it."""
+def has_burst(orders: DataFrame) -> bool:
+    """Whether a single hour holds much of the orders, as when one checkout is replayed."""
+    return has_hot_group(dated(orders), time_slot(F.col(PURCHASED_AT), HOUR))
+
+
+def gaps(orders: DataFrame, burst: bool = True, ties_by_id: bool = True) -> DataFrame:
+    """Every dated order but a buyer's first, with the microseconds since the one before it.
+
+    A buyer's history is cut into sampled ranges, or more cheaply into hours if there is known to
+    be no `burst`. Without `ties_by_id`, simultaneous orders share out their gaps in any order;
+    statistics do not mind, and then need not shuffle the ids.
+    """
     timed = dated(orders).select(BUYER, "order_id", PURCHASED_AT)
-    history = ChunkedWindow.over_time(timed, [BUYER], PURCHASED_AT, tie_break="order_id")
+    if burst:
+        history = ChunkedWindow.over_ranges(timed, [BUYER], [PURCHASED_AT, "order_id"])
+    else:
+        tie_breaks = ["order_id"] if ties_by_id else []
+        history = ChunkedWindow.over_hours(timed, [BUYER], PURCHASED_AT, *tie_breaks)
     repeats = history.lag(PURCHASED_AT, "prev_order_ts").where(F.col("prev_order_ts").isNotNull())
     return repeats.withColumn("gap", micros_between(F.col("prev_order_ts"), F.col(PURCHASED_AT)))
 
 
+def shop_gaps(shop: Marketplace, ties_by_id: bool) -> DataFrame:
+    """The `gaps` of a whole marketplace. Looking for a burst reads one column and joins nothing."""
+    return gaps(buyer_orders(shop), has_burst(shop.orders), ties_by_id)
+
+
 def gap_statistics(order_gaps: DataFrame) -> DataFrame:
     """One row of statistics over all `gaps`, not over people, in days to one place."""
 
@@ -123,13 +142,14 @@ def active_buyers(orders: DataFrame, lookbacks: Sequence[int] = (1, 7, 30)) -> D
 
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from each order back to the same buyer's previous one."""
-    order_gaps = gaps(buyer_orders(Marketplace.open(spark, data_dir)))
+    order_gaps = shop_gaps(Marketplace.open(spark, data_dir), ties_by_id=True)
     return order_gaps.withColumn("days_since_prev", F.col("gap") / DAY).drop("gap")
 
 
 def repeat_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, exact median, least and greatest of the days between orders."""
-    return with_doubles(gap_statistics(gaps(buyer_orders(Marketplace.open(spark, data_dir)))))
+    order_gaps = shop_gaps(Marketplace.open(spark, data_dir), ties_by_id=False)
+    return with_doubles(gap_statistics(order_gaps))
 
 
 def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def exact_mean(values: Column | str, places: int = 2) -> Column:
     return ratio(F.sum(values), F.count(values), places)
 
 
+def sums(*columns: str) -> list[Column]:
+    """Aggregates: the sum of each column, under the column's own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics.facts import PURCHASED_AT, categorized_items, is_sold
 from marketloom.functions.dates import week_of
-from marketloom.functions.numbers import TOTAL, with_doubles
+from marketloom.functions.numbers import TOTAL, sums, with_doubles
 from marketloom.incremental.feed import VERSION, newer_updates
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
@@ -26,8 +26,7 @@ def _sale_week() -> Column:
 
 def _added_up(parts: DataFrame) -> DataFrame:
     """Sum parts of cells. Counting the priced items tells a value of 0 from having none."""
-    sums = [F.sum(column).alias(column) for column in ("gmv", "items_sold", "items_priced")]
-    return parts.groupBy(CELL).agg(*sums)
+    return parts.groupBy(CELL).agg(*sums("gmv", "items_sold", "items_priced"))
 
 
 class WeeklyTotals:

@@ -2,10 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from marketloom.operators.windows import TASK_ROWS
+from marketloom.operators.windows import has_hot_group
 from marketloom.session import run_together
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.schema import TABLES, Table
@@ -26,7 +25,7 @@ def store_bucketed(spark: SparkSession, shop: Marketplace, database: str, bucket
         rows = shop.read(table)
         writer = rows.write
         if key := next((key for key in JOIN_KEYS if key in table.columns), None):
-            if _outgrows_a_bucket(rows, key, buckets):
+            if has_hot_group(rows, key, share=1 / buckets):
                 log.warning("%s is not bucketed, because one %s is too frequent", table.name, key)
             else:
                 writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
@@ -34,8 +33,3 @@ def store_bucketed(spark: SparkSession, shop: Marketplace, database: str, bucket
 
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
     run_together(spark, store, TABLES)
-
-
-def _outgrows_a_bucket(rows: DataFrame, key: str, buckets: int) -> bool:
-    allowed = F.greatest(F.sum("count") / buckets, F.lit(TASK_ROWS))
-    return bool(rows.groupBy(key).count().agg(F.max("count") > allowed).first()[0])

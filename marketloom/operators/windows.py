@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import HOUR, time_slot
 from marketloom.functions.numbers import or_zero
+from marketloom.operators.joins import HOT_SHARE
 from marketloom.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -29,6 +30,12 @@ def window_for(
     return ChunkedWindow.over_ranges(rows, group, order)
 
 
+def has_hot_group(rows: DataFrame, key: Column | str, share: float = HOT_SHARE) -> bool:
+    """Whether one value of `key` holds more than `share` of the rows and too many for a task."""
+    allowed = F.greatest(F.sum("count") * share, F.lit(TASK_ROWS))
+    return bool(rows.groupBy(key).count().agg(F.max("count") > allowed).first()[0])
+
+
 class PlainWindow:
     """What `ChunkedWindow` computes, in a single shuffle, for groups known to be small."""
 
@@ -74,11 +81,11 @@ class ChunkedWindow:
         return cls(fixed, group, order, F.col("_chunk"))
 
     @classmethod
-    def over_time(
-        cls, rows: DataFrame, group: Sequence[str], moment: str, tie_break: str
+    def over_hours(
+        cls, rows: DataFrame, group: Sequence[str], moment: str, *tie_breaks: str
     ) -> ChunkedWindow:
-        """Events from earliest to latest, in chunks of one hour."""
-        return cls(rows, group, [moment, tie_break], time_slot(F.col(moment), HOUR))
+        """Events from earliest to latest, in chunks of one hour. No hour may be hot."""
+        return cls(rows, group, [moment, *tie_breaks], time_slot(F.col(moment), HOUR))
 
     @classmethod
     def over_amounts(cls, rows: DataFrame, amount: str) -> ChunkedWindow:

@@ -67,9 +67,9 @@ def run_job(
     publishers = {stage: PUBLISHERS[stage] for stage in PUBLISHERS if stage in stages}
     results = publishing.headline_results(spark, warehouse.tables()) if publishers else {}
     for stage, (write, controls) in publishers.items():
-        written = publishing.inventory(write(spark, results, folders[stage]), controls)
-        counts = written.select("name", "row_count").collect()
-        outputs += [StageOutput(stage, name, WRITTEN, rows) for name, rows in counts]
+        written = publishing.inventory(spark, write(spark, results, folders[stage]), controls)
+        counts = dict(written.select("name", "row_count").collect())
+        outputs += [StageOutput(stage, name, WRITTEN, counts[name]) for name in controls]
     if database and DASHBOARD in stages:
         publishing.register_dashboard(spark, folders[DASHBOARD], database)
     return outputs

@@ -1,14 +1,16 @@
 """The eleven headline results, written as CSV reports and as typed dashboard tables."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.analytics import categories, cohorts, concentration, facts, funnel, repeat, rfm
+from marketloom.functions.numbers import TOTAL
 from marketloom.operators.joins import union_all
-from marketloom.session import run_together
+from marketloom.session import run_together, side_by_side, small_frame
 from marketloom.sources.csv_files import read_written_csv, write_csv
 from marketloom.sources.files import VersionedFolder, locate, store
 from marketloom.sources.marketplace import Marketplace
@@ -46,23 +48,29 @@ SHEET_CONTROLS["cohort_retention"] = "month_1"
 def headline_results(spark: SparkSession, shop: Marketplace) -> Results:
     """Compute the eleven results once, under their report names.
 
-    Seven of them start from the join of orders, buyers and payments, and two from that of items
-    and products. Each join runs only once.
+    Seven of them start from the join of orders, buyers and payments, and two from that of items,
+    products and orders. Each join runs only once.
     """
-    item_values = facts.categorized_items(shop).select("order_id", "category", "revenue")
-    orders, items = run_together(spark, checkpoint, [facts.buyer_payments(shop), item_values])
+    # After the join an order's id only spreads ties over tasks, which a short hash does as well.
+    history = facts.buyer_payments(shop).withColumn("order_id", F.hash("order_id"))
+    orders, weeks, burst = side_by_side(
+        spark,
+        lambda: checkpoint(history),
+        lambda: checkpoint(categories.category_weeks(shop)),
+        lambda: repeat.has_burst(shop.orders),
+    )
     buyers = checkpoint(facts.buyer_totals(orders))
     today = facts.latest_purchase_date(shop.orders)
-    weekly = categories.weekly_totals(facts.in_sold_orders(items, shop.orders))
+    gaps = partial(repeat.gaps, orders, burst, ties_by_id=False)
     analyses: dict[str, Callable[[], DataFrame]] = {
         "rfm_users": lambda: rfm.scored(rfm.metrics(buyers, today)),
-        "repeat_intervals": lambda: repeat.gap_statistics(repeat.gaps(orders)),
-        "category_weekly_gmv": lambda: categories.weekly_growth(weekly),
-        "category_top10": lambda: categories.leading_categories(items),
+        "repeat_intervals": lambda: repeat.gap_statistics(gaps()),
         "cohort_retention": lambda: cohorts.retention(orders),
         "gmv_concentration": lambda: concentration.top_shares(buyers),
         "gmv_top20": lambda: concentration.leaderboard(buyers),
         "repeat_rate": lambda: repeat.repeat_share(buyers),
+        "category_weekly_gmv": lambda: categories.weekly_growth(categories.sold_weeks(weeks)),
+        "category_top10": lambda: categories.leading_categories(weeks),
         "funnel": lambda: funnel.conversion(shop.orders),
         "funnel_monthly": lambda: funnel.monthly_delivery(shop.orders),
     }
@@ -112,31 +120,36 @@ def register_dashboard(spark: SparkSession, folder: str, database: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{table}")
 
 
-def inventory(written: Results, control_columns: Mapping[str, str]) -> DataFrame:
-    """The size of each written output and the exact total of its control column."""
+def inventory(spark: SparkSession, written: Results, controls: Mapping[str, str]) -> DataFrame:
+    """The size of each written output and the exact total of its column among the `controls`."""
 
-    def measure(name: str, rows: DataFrame) -> DataFrame:
-        control = control_columns[name]
-        total = F.sum(control) if control in rows.columns else F.lit(None)
-        return rows.agg(
-            F.lit(name).alias("name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            total.cast("double").alias("total"),
-        )
+    def values(name: str, rows: DataFrame) -> DataFrame:
+        value = F.col(controls[name]) if controls[name] in rows.columns else F.lit(None)
+        return rows.select(F.lit(name).alias("name"), value.cast(TOTAL).alias("value"))
 
-    return union_all(measure(name, rows) for name, rows in written.items())
+    # One extra row per output carries its width, and lists it even if it is empty.
+    widths = [(name, len(rows.columns)) for name, rows in written.items()]
+    return (
+        union_all(values(name, rows) for name, rows in written.items())
+        .unionByName(small_frame(spark, widths, "name string, width int"), allowMissingColumns=True)
+        .groupBy("name")
+        .agg(
+            F.count_if(F.col("width").isNull()).alias("row_count"),
+            F.max("width").alias("column_count"),
+            F.sum("value").cast("double").alias("total"),
+        )
+    )
 
 
 def export_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the eleven analyses as CSV reports, and list what the files hold."""
     results = headline_results(spark, Marketplace.open(spark, data_dir))
     reports = write_reports(spark, results, folder or new_folder(spark, "reports"))
-    return inventory(reports, REPORT_CONTROLS).drop("column_count")
+    return inventory(spark, reports, REPORT_CONTROLS).drop("column_count")
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the dashboard's eleven sheets as typed tables, and list what they hold."""
     results = headline_results(spark, Marketplace.open(spark, data_dir))
     tables = write_dashboard(spark, results, folder or new_folder(spark, "dashboard"))
-    return inventory(tables, SHEET_CONTROLS)
+    return inventory(spark, tables, SHEET_CONTROLS)

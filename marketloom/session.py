@@ -61,6 +61,11 @@ def run_together(
     return [call.result() for call in calls]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """`run_together` for steps that have nothing in common."""
+    return run_together(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as a job's outcomes, as a DataFrame that starts no Python workers."""
     struct = StructType.fromDDL(schema)

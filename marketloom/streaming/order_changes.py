@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.analytics.facts import APPROVED_AT, PURCHASED_AT, UNSOLD_STATUSES
 from marketloom.analytics.funnel import stage_tests
 from marketloom.functions.dates import HOUR, hour_of, micros_between
+from marketloom.functions.numbers import sums
 from marketloom.incremental.orders import CurrentOrders
 from marketloom.operators.joins import union_all
 from marketloom.sources.keyed_table import KeyedTable
@@ -32,8 +33,7 @@ class DailyFunnel(StreamJob):
         before = self.orders.table.matching(now.select("order_id"), before=batch_id)
         stored = self.funnel.read(before=batch_id)
         parts = [stored, self._counted(now, 1), self._counted(before, -1)]
-        sums = [F.sum(stage).alias(stage) for stage in stage_tests()]
-        days = union_all(parts).groupBy("day").agg(*sums)
+        days = union_all(parts).groupBy("day").agg(*sums(*stage_tests()))
         self.funnel.replace(batch_id, days.where(F.col("purchased") > 0))
 
     @staticmethod
@@ -46,7 +46,11 @@ class DailyFunnel(StreamJob):
 
 
 class StatusCounts(StreamJob):
-    """Updates per hour and status. Spark's state store remembers every id, to drop copies."""
+    """Updates per hour and status, each counted in the batch that first brings it.
+
+    Spark's state store remembers when every update was first and last seen. Unlike
+    `dropDuplicates`, such an aggregate merges a flood of copies before it is shuffled.
+    """
 
     output_mode = "update"
 
@@ -60,17 +64,18 @@ class StatusCounts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         late = micros_between(F.col("updated_at"), F.col("received_at")) > HOUR
         hour = hour_of("updated_at").alias("hour_start")
-        return (
-            stream.select("update_id", hour, "order_status", late.alias("late"))
-            .dropDuplicates(["update_id"])
-            .groupBy(self.counts.key)
-            .agg(F.count("*").alias("updates"), F.count_if("late").alias("late_updates"))
+        # In a stream this is the batch's own time, which Spark logs and uses again in a replay.
+        stamped = stream.withColumn("seen", F.current_timestamp())
+        return stamped.groupBy("update_id", hour, "order_status", late.alias("late")).agg(
+            (F.min("seen") == F.max("seen")).alias("is_new")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        cells = batch.where("is_new").groupBy(self.counts.key)
+        counted = cells.agg(F.count("*").alias("updates"), F.count_if("late").alias("late_updates"))
         # Spark saves its state as the batch is computed, so even a replayed one must be.
-        with cached(batch) as changed:
-            self.counts.merge(batch_id, changed)
+        with cached(counted) as added:
+            self.counts.accumulate(batch_id, added, *sums("updates", "late_updates"))
 
     def result(self) -> DataFrame:
         return self.counts.read()

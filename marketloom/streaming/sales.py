@@ -18,7 +18,7 @@ from marketloom.analytics.facts import (
     sold_items,
 )
 from marketloom.functions.dates import MINUTE
-from marketloom.functions.numbers import TOTAL, with_doubles
+from marketloom.functions.numbers import TOTAL, sums, with_doubles
 from marketloom.operators.joins import union_all
 from marketloom.operators.spans import merge_close_spans
 from marketloom.sources.keyed_table import KeyedTable
@@ -39,8 +39,7 @@ class WeeklySales(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = weekly_totals(sold_items(self.shop.with_table(ORDER_ITEMS, batch)))
-        sums = [F.sum(column).alias(column) for column in ("gmv", "items_sold")]
-        self.totals.accumulate(batch_id, added, *sums)
+        self.totals.accumulate(batch_id, added, *sums("gmv", "items_sold"))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -72,13 +71,8 @@ class BuyerSpend(StreamJob):
                 )
             )
             self.counted.merge(batch_id, marked.where(first_time))
-            self.spend.accumulate(
-                batch_id,
-                added,
-                F.sum("orders").alias("orders"),
-                F.sum("total_spend").alias("total_spend"),
-                F.max("last_order_date").alias("last_order_date"),
-            )
+            latest = F.max("last_order_date").alias("last_order_date")
+            self.spend.accumulate(batch_id, added, *sums("orders", "total_spend"), latest)
 
     def result(self) -> DataFrame:
         return self.spend.read()

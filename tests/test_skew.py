@@ -37,6 +37,14 @@ HOT_KEYS = [
        WHERE rowid % 8 < 3 AND record_no > 0""",
 ]
 
+# A third of the orders are one checkout, and a third of the changes one message, over and over.
+COPIES = [
+    """UPDATE shop_orders SET customer_id = (SELECT min(customer_id) FROM customers),
+           order_purchase_timestamp = TIMESTAMP '2023-05-01 10:00:00'
+       WHERE rowid % 3 = 0""",
+    "INSERT INTO order_updates SELECT u.* FROM (FROM order_updates LIMIT 1) u, range(10000)",
+]
+
 SCALED_DOWN = {
     "spark.shuffle.compress": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
@@ -89,6 +97,17 @@ def skewed(large_sample, tmp_path_factory) -> str:
     return changed_copy(large_sample, tmp_path_factory.mktemp("skewed"), *HOT_KEYS)
 
 
+@pytest.fixture(scope="module")
+def flooded(large_sample, tmp_path_factory) -> str:
+    return changed_copy(large_sample, tmp_path_factory.mktemp("flooded"), *COPIES)
+
+
+@pytest.fixture(autouse=True)
+def small_limits(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 500)
+    monkeypatch.setattr(windows, "TASK_ROWS", 1000)
+
+
 @pytest.fixture
 def largest_task(spark, event_folder):
     """Tells the most shuffled rows that any task has read since the test began."""
@@ -107,9 +126,7 @@ def largest_task(spark, event_folder):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_task_receives_a_hot_key_whole(spark, skewed, largest_task, monkeypatch, name):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 500)
-    monkeypatch.setattr(windows, "TASK_ROWS", 1000)
+def test_no_task_receives_a_hot_key_whole(spark, skewed, largest_task, name):
     result = named_queries()[name](spark, skewed)
     if name in defined_names():
         assert_matches_sql(result, name, skewed)
@@ -118,6 +135,12 @@ def test_no_task_receives_a_hot_key_whole(spark, skewed, largest_task, monkeypat
     assert largest_task() <= MOST_ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("name", ["purchase_intervals", "export_reports", "stream_status_counts"])
+def test_no_task_receives_a_flood_of_copies_whole(spark, flooded, largest_task, name):
+    assert_matches_sql(named_queries()[name](spark, flooded), name, flooded)
+    assert largest_task() <= MOST_ROWS_PER_TASK
+
+
 def test_a_plain_window_does_receive_it_whole(spark, skewed, largest_task):
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_id"))
     Marketplace.open(spark, skewed).orders.select(place).collect()
