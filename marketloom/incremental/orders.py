@@ -26,7 +26,7 @@ class CurrentOrders:
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Upsert the updates that are newer than what is stored; others change nothing."""
-        stored = self.table.matching(updates.select("order_id").distinct(), before=batch_id)
+        stored = self.table.matching(updates.select("order_id"), before=batch_id)
         known = stored.select("order_id", *VERSION, "action")
         newer = newer_updates(updates.select(*VERSION, *ORDERS.columns), known)
         action = F.when(F.col("earlier.action") != INSERTED, UPDATED).otherwise(INSERTED)

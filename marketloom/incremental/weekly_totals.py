@@ -7,6 +7,7 @@ from marketloom.analytics.facts import PURCHASED_AT, categorized_items, is_sold
 from marketloom.functions.dates import week_of
 from marketloom.functions.numbers import TOTAL, sums, with_doubles
 from marketloom.incremental.feed import VERSION, newer_updates
+from marketloom.operators.joins import among
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.schema import ORDER_ITEMS
@@ -29,6 +30,17 @@ def _added_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy(CELL).agg(*sums("gmv", "items_sold", "items_priced"))
 
 
+def _contributions(shop: Marketplace, orders: DataFrame) -> DataFrame:
+    """What orders add to the cells, given as rows of order id, week, and 1 or -1."""
+    orders = orders.toDF("order_id", "week", "items_sold").where(F.col("week").isNotNull())
+    sign, revenue = F.col("items_sold"), F.col("revenue")
+    signed = {
+        "gmv": F.when(sign > 0, revenue).otherwise(-revenue),
+        "items_priced": F.when(revenue.isNotNull(), sign).otherwise(0),
+    }
+    return _added_up(categorized_items(shop).join(orders, "order_id").withColumns(signed))
+
+
 class WeeklyTotals:
     """Merchandise value and items sold per week and category, for `shop` and later updates.
 
@@ -44,7 +56,7 @@ class WeeklyTotals:
     def seed(self) -> None:
         """Store the totals of the orders as they were loaded. This is batch 0."""
         sales = self.shop.orders.where(is_sold()).select("order_id", _sale_week(), F.lit(1))
-        self.totals.replace(0, self._contributions(sales))
+        self.totals.replace(0, _contributions(self.shop, sales))
 
     def refresh(self, updates: DataFrame) -> None:
         """Follow a batch of updates. Those that are old, or were seen before, change nothing."""
@@ -60,8 +72,8 @@ class WeeklyTotals:
         return self.totals.read().select(*CELL, gmv, "items_sold")
 
     def _record_moves(self, updates: DataFrame, batch_id: int) -> None:
-        ids = updates.select("order_id").distinct()
-        loaded = self.shop.orders.join(ids, "order_id", "left_semi")
+        ids = updates.select("order_id")
+        loaded = self.shop.orders.transform(among(ids))
         moved = self.moves.matching(ids, before=batch_id).drop("earlier_week")
         known = moved.unionByName(loaded.select("order_id", _sale_week()), allowMissingColumns=True)
         newer = newer_updates(updates.select("order_id", *VERSION, _sale_week()), known)
@@ -74,23 +86,12 @@ class WeeklyTotals:
             return
         moved = self.moves.upserted_by(batch_id).where("week IS DISTINCT FROM earlier_week")
         in_and_out = F.stack(F.lit(2), "week", F.lit(1), "earlier_week", F.lit(-1))
-        with cached(self._contributions(moved.select("order_id", in_and_out))) as changes:
-            stored = self.totals.matching(changes.select(CELL), before=batch_id)
-            cells = _added_up(stored.unionByName(changes))
-            self.totals.merge(batch_id, cells.where(F.col("items_sold") > 0), removed=changes)
-
-    def _contributions(self, orders: DataFrame) -> DataFrame:
-        """What orders add to the cells, given as rows of order id, week, and 1 or -1."""
-        orders = orders.toDF("order_id", "week", "items_sold").where(F.col("week").isNotNull())
-        items = self.shop.items.join(orders, "order_id")
-        sign, revenue = F.col("items_sold"), F.col("revenue")
-        parts = categorized_items(self.shop.with_table(ORDER_ITEMS, items)).withColumns(
-            {
-                "gmv": F.when(sign > 0, revenue).otherwise(-revenue),
-                "items_priced": F.when(revenue.isNotNull(), sign).otherwise(0),
-            }
-        )
-        return _added_up(parts)
+        with cached(self.shop.items.transform(among(moved.select("order_id")))) as items:
+            shop = self.shop.around(ORDER_ITEMS, items)
+            with cached(_contributions(shop, moved.select("order_id", in_and_out))) as changes:
+                stored = self.totals.matching(changes.select(CELL), before=batch_id)
+                cells = _added_up(stored.unionByName(changes))
+                self.totals.merge(batch_id, cells.where(F.col("items_sold") > 0), removed=changes)
 
 
 def refresh_category_weekly_gmv(

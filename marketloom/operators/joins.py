@@ -1,6 +1,6 @@
 """Joins and unions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from marketloom.session import shuffle_partitions
 from marketloom.sources.workspace import checkpoint
 
+Filter = Callable[[DataFrame], DataFrame]
+
 # The most rows of ids and numbers that are sent whole to every executor: about 100 MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -16,9 +18,13 @@ BROADCAST_ROWS = 1_000_000
 HOT_SHARE = 0.01
 
 
+def may_broadcast(count: int) -> bool:
+    return count <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow `rows` for broadcast if their measured `count` allows; else joins shuffle."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if may_broadcast(count) else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def join_dimension(
     how: str = "inner",
 ) -> DataFrame:
     """Broadcast a narrow `dimension` of at most `size` rows if it may be; else `salted_join` it."""
-    if size <= BROADCAST_ROWS:
+    if may_broadcast(size):
         return rows.join(F.broadcast(dimension), key, how)
     return salted_join(rows, dimension, key, hot_keys(rows, key), spread_by, how)
 
@@ -82,5 +88,14 @@ def lookup(
     return rows.join(summary.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def among(keys: DataFrame) -> Filter:
+    """A filter for the rows that match one of `keys`, which may be repeated and are counted now.
+
+    Few keys are broadcast, so a large table is cut down as it is scanned and never shuffled.
+    """
+    different = broadcast_if_few(keys.distinct(), keys.count())
+    return lambda rows: lookup(rows, different, keys.columns, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -18,6 +18,11 @@ def locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = locate(spark, path)
+    return file_system.exists(located)
+
+
 def escape_glob(path: str) -> str:
     """`path` as a glob pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

@@ -1,20 +1,18 @@
 """A stored Parquet table that numbered batches change by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from marketloom.operators.joins import lookup, union_all
+from marketloom.operators.joins import Filter, among, lookup, union_all
 from marketloom.sources.files import Version, VersionedFolder
 from marketloom.sources.workspace import cached
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
-Filter = Callable[[DataFrame], DataFrame]
-
 
 class KeyedTable:
     """One row per `key`, changed by batches with rising ids.
@@ -51,11 +49,8 @@ class KeyedTable:
 
     def matching(self, values: DataFrame, before: int) -> DataFrame:
         """The rows whose key, or part of it, is among `values`. Few values take no shuffle."""
-
-        def agreeing(rows: DataFrame) -> DataFrame:
-            return lookup(rows, values, values.columns, "left_semi")
-
-        return self._overlay(self._chain(before), agreeing)
+        chain = self._chain(before)
+        return self._overlay(chain, among(values)) if chain else self._overlay(chain)
 
     def upserted_by(self, batch_id: int) -> DataFrame:
         """The rows that a recent `merge` wrote."""

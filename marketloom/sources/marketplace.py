@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketloom.operators.joins import may_broadcast
 from marketloom.sources import schema
 from marketloom.sources.schema import Table
 
@@ -28,7 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read one table with its declared columns; nothing is inferred."""
     if name := catalog_name(data_dir, table):
         return spark.table(name).select(table.columns)
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    # Spark would add the columns of partition folders.
+    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table)).select(table.columns)
 
 
 class Marketplace:
@@ -42,10 +45,33 @@ class Marketplace:
         """The Parquet tables in `data_dir`, or for "catalog:name" the tables of that database."""
         return cls(lambda table: read_table(spark, data_dir, table))
 
+    def create_views(self) -> None:
+        """Offer the nine tables to `spark.sql` under their own names."""
+        for table in schema.TABLES:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def with_table(self, table: Table, rows: DataFrame) -> Marketplace:
         """The same marketplace with `rows` standing in for one table."""
         return Marketplace(lambda wanted: rows if wanted == table else self.read(wanted))
 
+    def around(self, table: Table, batch: DataFrame) -> Marketplace:
+        """Like `with_table`, for joining one `batch` to the tables that its foreign keys lead to.
+
+        If the batch is counted to be small, those are cut to the rows it needs as they are
+        scanned. Its joins then shuffle no more rows than it has, however large the tables are.
+        """
+        if may_broadcast(batch.count()):
+            return self._cut_to(table, batch)
+        return self.with_table(table, batch)
+
+    def _cut_to(self, table: Table, rows: DataFrame) -> Marketplace:
+        """As a row has one parent per key, no table on the way has more rows left than `rows`."""
+        shop = self.with_table(table, rows)
+        for link in (field for field in table.foreign_keys if field.name in rows.columns):
+            parent, ids = schema.TABLES_BY_NAME[link.parent], F.broadcast(rows.select(link.name))
+            shop = shop._cut_to(parent, shop.read(parent).join(ids, link.name, "left_semi"))
+        return shop
+
     @property
     def customers(self) -> DataFrame:
         return self.read(schema.CUSTOMERS)

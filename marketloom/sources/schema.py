@@ -175,6 +175,7 @@ TABLES = (
     REVIEWS,
 )
 TABLE_NAMES = [table.name for table in TABLES]
+TABLES_BY_NAME = dict(zip(TABLE_NAMES, TABLES))
 
 # The change feed: one whole order row per change.
 ORDER_UPDATES = Table(

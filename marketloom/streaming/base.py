@@ -34,9 +34,12 @@ class StreamJob(ABC):
     def __init__(self, folder: str):
         self.folder = folder
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, including any state that Spark is to keep."""
-        return stream
+        """The streaming part of the job, including any state that Spark is to keep.
+
+        Only what is selected or filtered here reaches the scan; a batch is read whole.
+        """
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

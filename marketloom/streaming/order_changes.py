@@ -26,6 +26,9 @@ class DailyFunnel(StreamJob):
         counts = ", ".join(f"{stage} bigint" for stage in stage_tests())
         self.funnel = KeyedTable(spark, f"{folder}/funnel", f"day date, {counts}", key=["day"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("received_at")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the changed orders as they are now, and take back what they were before."""
         self.orders.apply(batch, batch_id)

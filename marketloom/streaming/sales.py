@@ -11,6 +11,7 @@ from marketloom.analytics import cohorts
 from marketloom.analytics.categories import weekly_totals
 from marketloom.analytics.facts import (
     BUYER,
+    ITEM,
     PURCHASED_AT,
     buyer_orders,
     dated,
@@ -37,8 +38,11 @@ class WeeklySales(StreamJob):
         schema = f"week date, category string, gmv {TOTAL}, items_sold bigint"
         self.totals = KeyedTable(spark, f"{folder}/totals", schema, key=["week", "category"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*ITEM, "product_id", "price", "freight_value")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = weekly_totals(sold_items(self.shop.with_table(ORDER_ITEMS, batch)))
+        added = weekly_totals(sold_items(self.shop.around(ORDER_ITEMS, batch)))
         self.totals.accumulate(batch_id, added, *sums("gmv", "items_sold"))
 
     def result(self) -> DataFrame:
@@ -55,14 +59,18 @@ class BuyerSpend(StreamJob):
         self.spend = KeyedTable(spark, f"{folder}/spend", schema, key=[BUYER])
         self.counted = KeyedTable(spark, f"{folder}/counted", "order_id string", key=["order_id"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("order_id", "payment_value")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        shop = self.shop.around(PAYMENTS, batch)
         with cached(order_payments(batch).select("order_id", "paid")) as paid:
             known = self.counted.matching(paid.select("order_id"), before=batch_id)
             marked = paid.join(known.withColumn("known", F.lit(True)), "order_id", "left")
             first_time = F.col("known").isNull()
             added = (
-                marked.join(self.shop.orders, "order_id")
-                .join(self.shop.customers, "customer_id")
+                marked.join(shop.orders, "order_id")
+                .join(shop.customers, "customer_id")
                 .groupBy(BUYER)
                 .agg(
                     F.count_if(first_time).alias("orders"),
@@ -97,8 +105,11 @@ class LiveRetention(StreamJob):
         )
         self.retention = KeyedTable(spark, f"{folder}/retention", schema, key=cohorts.CELL)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return dated(stream).select("customer_id", PURCHASED_AT)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders = buyer_orders(self.shop.with_table(ORDERS, batch))
+        orders = buyer_orders(self.shop.around(ORDERS, batch))
         self.months.merge(batch_id, cohorts.active_months(orders))
         arrived = self.months.upserted_by(batch_id)
         with cached(self.months.matching(arrived.select(BUYER), before=batch_id)) as known:
@@ -132,11 +143,14 @@ class PurchaseSessions(StreamJob):
         )
         self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, [BUYER, "session_start"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return dated(stream).select("customer_id", PURCHASED_AT)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders = dated(buyer_orders(self.shop.with_table(ORDERS, batch)))
+        orders = buyer_orders(self.shop.around(ORDERS, batch))
         instants = orders.select(BUYER, PURCHASED_AT, PURCHASED_AT, F.lit(1))
         with cached(instants.toDF(*self.sessions.schema.names)) as arrived:
-            known = self.sessions.matching(arrived.select(BUYER).distinct(), before=batch_id)
+            known = self.sessions.matching(arrived.select(BUYER), before=batch_id)
             spans = known.unionByName(arrived)
             merged = merge_close_spans(spans, *self.sessions.schema.names, max_gap=self.max_gap)
             self.sessions.merge(batch_id, merged, removed=known)

@@ -11,6 +11,7 @@ from tests.support import sample_dir, write_tables
 def settings(tmp_path_factory) -> dict[str, str]:
     """The session's zone has daylight saving, which no result may depend on."""
     return {
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "Europe/Berlin",

@@ -132,7 +132,8 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
 def sql_rows(name: str, data_dir: str) -> list[dict]:
     """The rows of one of the library's SQL definitions."""
     columns, rows = run_sql(definition(name), data_dir)
-    return [dict(zip(columns, row)) for row in rows]
+    names = [name for name, _ in columns]
+    return [dict(zip(names, row)) for row in rows]
 
 
 def select(statement: str, data_dir: str) -> list[tuple]:

@@ -7,6 +7,7 @@ from marketloom.analytics.categories import item_revenue
 from marketloom.analytics.orders import gmv_reconciliation
 from marketloom.cli import main
 from marketloom.ingest import bucketing
+from marketloom.operators import windows
 from marketloom.streaming.sales import stream_customer_spend
 from tests.support import assert_matches_sql, configured
 
@@ -38,7 +39,7 @@ def test_existing_tables_are_left_alone(spark, small, bucketed):
 
 
 def test_a_table_with_a_hot_key_gets_no_buckets(spark, odd, monkeypatch):
-    monkeypatch.setattr(bucketing, "TASK_ROWS", 10)
+    monkeypatch.setattr(windows, "TASK_ROWS", 10)
     bucketing.store_bucketed(spark, Marketplace.open(spark, odd), "with_hot_orders", buckets=16)
 
     def bucketed_by(table: str) -> list[str]:

@@ -4,12 +4,15 @@ Spark's size thresholds are scaled down to the test tables, so that it plans as
 """
 
 import json
+import os
 
 import pytest
 from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom import Marketplace
+from marketloom.incremental.orders import CurrentOrders
+from marketloom.incremental.weekly_totals import WeeklyTotals
 from marketloom.operators import joins, windows
 from marketloom.registry import named_queries
 from marketloom.sql_definitions import defined_names
@@ -18,6 +21,9 @@ from tests.support import assert_matches_sql, changed_copy
 # The smallest hot key has about 10,000 rows.
 MOST_ROWS_PER_TASK = 9_000
 
+# The smallest table that a batch looks rows up in has 6,000.
+MOST_ROWS_PER_SMALL_BATCH = 3_000
+
 HOT_ORDER = "(SELECT min(order_id) FROM shop_orders WHERE order_status = 'delivered')"
 HOT_KEYS = [
     """UPDATE shop_orders SET customer_id = (SELECT min(customer_id) FROM customers),
@@ -109,39 +115,65 @@ def small_limits(monkeypatch):
 
 
 @pytest.fixture
-def largest_task(spark, event_folder):
-    """Tells the most shuffled rows that any task has read since the test began."""
+def shuffle_reads(spark, event_folder):
+    """Tells the shuffled rows that each task has read since the test began or last asked."""
     [path] = event_folder.glob("local-*")
-    start = path.stat().st_size
+    with path.open("rb") as log:
+        log.seek(0, os.SEEK_END)
 
-    def measure() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        with path.open("rb") as log:
-            log.seek(start)
-            tasks = [json.loads(line) for line in log if b"SparkListenerTaskEnd" in line[:40]]
-        reads = [t["Task Metrics"]["Shuffle Read Metrics"] for t in tasks if "Task Metrics" in t]
-        return max(read["Total Records Read"] for read in reads)
+        def measure() -> list[int]:
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            events = [json.loads(line) for line in log if b"SparkListenerTaskEnd" in line[:40]]
+            tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+            return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
 
-    return measure
+        yield measure
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_task_receives_a_hot_key_whole(spark, skewed, largest_task, name):
+def test_no_task_receives_a_hot_key_whole(spark, skewed, shuffle_reads, name):
     result = named_queries()[name](spark, skewed)
     if name in defined_names():
         assert_matches_sql(result, name, skewed)
     else:
         assert result.collect()
-    assert largest_task() <= MOST_ROWS_PER_TASK
+    assert max(shuffle_reads()) <= MOST_ROWS_PER_TASK
 
 
 @pytest.mark.parametrize("name", ["purchase_intervals", "export_reports", "stream_status_counts"])
-def test_no_task_receives_a_flood_of_copies_whole(spark, flooded, largest_task, name):
+def test_no_task_receives_a_flood_of_copies_whole(spark, flooded, shuffle_reads, name):
     assert_matches_sql(named_queries()[name](spark, flooded), name, flooded)
-    assert largest_task() <= MOST_ROWS_PER_TASK
+    assert max(shuffle_reads()) <= MOST_ROWS_PER_TASK
 
 
-def test_a_plain_window_does_receive_it_whole(spark, skewed, largest_task):
+def test_a_plain_window_does_receive_it_whole(spark, skewed, shuffle_reads):
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_id"))
     Marketplace.open(spark, skewed).orders.select(place).collect()
-    assert largest_task() > MOST_ROWS_PER_TASK
+    assert max(shuffle_reads()) > MOST_ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    ("name", "streamed"),
+    [("stream_category_weekly_gmv", "order_items"), ("stream_customer_spend", "payments")],
+)
+def test_a_small_batch_of_a_stream_shuffles_no_large_table(
+    spark, large_sample, tmp_path, shuffle_reads, name, streamed
+):
+    tables = changed_copy(large_sample, tmp_path, f"DELETE FROM {streamed} WHERE rowid >= 200")
+    assert_matches_sql(named_queries()[name](spark, tables), name, tables)
+    assert sum(shuffle_reads()) <= MOST_ROWS_PER_SMALL_BATCH
+
+
+def test_a_few_order_changes_shuffle_no_large_table(spark, large_sample, tmp_path, shuffle_reads):
+    shop = Marketplace.open(spark, large_sample)
+    orders = CurrentOrders(spark, f"{tmp_path}/orders")
+    weekly = WeeklyTotals(spark, f"{tmp_path}/weekly", shop)
+    orders.seed(shop.orders)
+    weekly.seed()
+    shuffle_reads()
+
+    updates = shop.order_updates.where("order_status = 'canceled' AND day(received_at) < 4")
+    orders.apply(updates, 1)
+    weekly.refresh(updates)
+    assert sum(shuffle_reads()) <= MOST_ROWS_PER_SMALL_BATCH
+    assert not weekly.totals.upserted_by(1).isEmpty()
