@@ -15,13 +15,24 @@ from marketloom.analytics.facts import (
     sold_items,
 )
 from marketloom.functions.dates import month_of, week_of
-from marketloom.functions.numbers import growth_percent, or_zero, ratio, sums, with_doubles
+from marketloom.functions.numbers import (
+    growth_percent,
+    or_zero,
+    ratio,
+    sums,
+    to_cents,
+    with_doubles,
+)
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
 WEEKS_PER_YEAR = 52
 CUBE = ["month", "category", "customer_state"]
 
+# The modified z-score of Iglewicz and Hoaglin (1993): its scale, and where outliers begin.
+DEVIATION_SCALE = 0.6745
+OUTLIER_SCORE = 3.5
+
 
 def weekly_items(items: DataFrame) -> DataFrame:
     """The purchase week, category and revenue of each of the `sold_items`."""
@@ -46,9 +57,8 @@ def weekly_growth(totals: DataFrame) -> DataFrame:
 
 def category_baskets(items: DataFrame) -> DataFrame:
     """`categorized_items` reduced to one row per order and category."""
-    baskets = items.groupBy("order_id", "category")
-    return baskets.agg(F.sum("revenue").alias("gmv"), F.count("*").alias("items_sold")).withColumn(
-        "orders", F.lit(1)
+    return items.groupBy("order_id", "category").agg(
+        F.sum("revenue").alias("gmv"), F.count("*").alias("items_sold"), F.lit(1).alias("orders")
     )
 
 
@@ -109,6 +119,30 @@ def calendar_growth(series: DataFrame) -> DataFrame:
     )
 
 
+def unusual_weeks(series: DataFrame, weeks: int) -> DataFrame:
+    """The rows of a `filled_series` that lie far from the median of the `weeks` before them.
+
+    Distance is counted in median deviations, so an earlier sale week hides nothing. A week is not
+    judged if its history is too short, or mostly one value.
+    """
+
+    def median(values: Column | str) -> Column:
+        in_order = F.sort_array(values)
+        return (in_order[(weeks - 1) // 2] + in_order[weeks // 2]) / 2
+
+    cents, usual = to_cents(F.col("gmv")), F.col("usual")
+    before = Window.partitionBy("category").orderBy("week").rowsBetween(-weeks, -1)
+    deviation = median(F.transform("history", lambda value: F.abs(value - usual)))
+    return (
+        series.withColumn("history", F.collect_list(cents).over(before))
+        .withColumn("history", F.when(F.size("history") == weeks, F.col("history")))
+        .withColumn("usual", median("history"))
+        .withColumn("score", F.try_divide(DEVIATION_SCALE * (cents - usual), deviation))
+        .where(F.abs("score") > OUTLIER_SCORE)
+        .select("category", "week", "gmv", (usual / 100).alias("usual_gmv"), "score")
+    )
+
+
 def monthly_bridge(items: DataFrame) -> DataFrame:
     """Split a category's change over the calendar month before, if both have priced `sold_items`.
 
@@ -229,6 +263,12 @@ def category_weekly_gmv_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(calendar_growth(filled_series(totals)))
 
 
+def category_gmv_anomalies(spark: SparkSession, data_dir: str, weeks: int = 13) -> DataFrame:
+    """The weeks in which a category sold far more or less than in the weeks before."""
+    totals = weekly_totals(sold_items(Marketplace.open(spark, data_dir)))
+    return with_doubles(unusual_weeks(filled_series(totals), weeks))
+
+
 def category_gmv_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category's monthly growth comes from volume and how much from price."""
     return with_doubles(monthly_bridge(sold_items(Marketplace.open(spark, data_dir))))

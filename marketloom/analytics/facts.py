@@ -49,6 +49,20 @@ def revenue() -> Column:
     return F.col("price") + F.col("freight_value")
 
 
+def delay_band() -> Column:
+    """How many calendar days after the promised one an order arrived, as a named band."""
+    delay = F.datediff(DELIVERED_AT, PROMISED_AT)
+    return (
+        F.when(F.col(DELIVERED_AT).isNull(), "not_delivered")
+        .when(F.col(PROMISED_AT).isNull(), "no_estimate")
+        .when(delay <= 0, "on_time")
+        .when(delay <= 3, "late_1_3")
+        .when(delay <= 7, "late_4_7")
+        .otherwise("late_8_plus")
+        .alias("band")
+    )
+
+
 def buyer_orders(shop: Marketplace) -> DataFrame:
     """Orders with their buyer. An order without a customer record is left out."""
     return shop.orders.join(shop.customers, "customer_id")
@@ -103,13 +117,6 @@ def with_sellers(shop: Marketplace, details: DataFrame) -> DataFrame:
     return join_dimension(shop.items, details, "seller_id", shop.sellers.count(), ITEM, "left")
 
 
-def in_sold_orders(
-    items: DataFrame, orders: DataFrame, excluded: Sequence[str] = UNSOLD_STATUSES
-) -> DataFrame:
-    """The `items` of orders that count as sales, with the order's columns."""
-    return items.join(orders.where(is_sold(excluded)), "order_id")
-
-
 def sold_items(shop: Marketplace, excluded: Sequence[str] = UNSOLD_STATUSES) -> DataFrame:
-    """The `categorized_items` that are `in_sold_orders`."""
-    return in_sold_orders(categorized_items(shop), shop.orders, excluded)
+    """The `categorized_items` of orders that count as sales, with the order's columns."""
+    return categorized_items(shop).join(shop.orders.where(is_sold(excluded)), "order_id")

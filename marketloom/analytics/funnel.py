@@ -4,7 +4,6 @@ Each stage counts its own timestamp, whatever the status and the other stages sa
 can therefore exceed an earlier one, and canceled orders overlap all of them.
 """
 
-from fractions import Fraction
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,7 @@ from marketloom.analytics.facts import (
 )
 from marketloom.functions.dates import HOUR, micros_between, month_of
 from marketloom.functions.numbers import percent, with_doubles
-from marketloom.operators.quantiles import MEDIAN, exact_quantiles
+from marketloom.operators.quantiles import MEDIAN, P90, exact_quantiles
 from marketloom.operators.spans import open_spans_per_day
 from marketloom.sources.marketplace import Marketplace
 
@@ -102,7 +101,7 @@ def step_durations(orders: DataFrame) -> DataFrame:
         .where(F.col("micros").isNotNull())
         .withColumn("micros", F.when(F.col("micros") >= 0, F.col("micros")))
     )
-    quantiles = {"median_hours": MEDIAN, "p90_hours": Fraction(9, 10)}
+    quantiles = {"median_hours": MEDIAN, "p90_hours": P90}
     return exact_quantiles(timed, ["month", "step"], "micros", quantiles, band_width=HOUR).select(
         "month",
         "step",

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics.facts import DELIVERED_AT, PURCHASED_AT, STATUSES
 from marketloom.analytics.funnel import STAGE_TIMES
-from marketloom.operators.joins import union_all
+from marketloom.operators.joins import lookup, union_all
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.schema import TABLES, TEXT, TIMESTAMP, Field, Table
+from marketloom.sources.workspace import checkpoint
 
 PROFILE = (
     "struct<column_name string, row_count bigint, nulls bigint, blanks bigint, padded bigint,"
@@ -56,6 +57,20 @@ def contradictions(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", status, found.alias("issue")).dropna(subset="issue")
 
 
+def standard_spellings(addresses: DataFrame) -> DataFrame:
+    """Each way that a `state` and `city` are written, with the commonest way for that place.
+
+    Spellings name one place if they differ only in case, accents or surrounding spaces.
+    """
+    named = addresses.where(F.trim("city") != "")
+    counted = checkpoint(named.groupBy("state", "city").agg(F.count("*").alias("addresses")))
+    place = {"standard_state": F.upper("state"), "name": F.collate(F.trim("city"), "UNICODE_CI_AI")}
+    spellings = counted.withColumns(place)
+    commonest = F.min(F.struct(-F.col("addresses"), "city"))["city"]
+    standards = spellings.groupBy(*place).agg(F.trim(commonest).alias("standard_city"))
+    return lookup(spellings, standards, list(place)).drop("name")
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blank and padded text, and the range of numbers and times in every loaded column."""
     shop = Marketplace.open(spark, data_dir)
@@ -65,3 +80,15 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_inconsistencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose status and stage times contradict each other, and so distort the funnel."""
     return contradictions(Marketplace.open(spark, data_dir).orders)
+
+
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table that maps every spelling of a city to one, so that regional reports add up."""
+    shop = Marketplace.open(spark, data_dir)
+    tables = {"customer": shop.customers, "seller": shop.sellers, "geolocation": shop.geolocation}
+    return standard_spellings(
+        union_all(
+            rows.select(f"{role}_state", f"{role}_city").toDF("state", "city")
+            for role, rows in tables.items()
+        )
+    )

@@ -11,6 +11,7 @@ from marketloom.analytics.facts import (
     buyer_orders,
     categorized_items,
     dated,
+    delay_band,
     latest_purchase_date,
 )
 from marketloom.functions.dates import DAY, HOUR, micros_between, time_slot
@@ -27,19 +28,21 @@ def has_burst(orders: DataFrame) -> bool:
     return has_hot_group(dated(orders), time_slot(F.col(PURCHASED_AT), HOUR))
 
 
+def _histories(orders: DataFrame, burst: bool, ties_by_id: bool = True) -> ChunkedWindow:
+    """Each buyer's dated orders in turn, cut into hours or, if there is a `burst`, into ranges."""
+    if burst:
+        return ChunkedWindow.over_ranges(orders, [BUYER], [PURCHASED_AT, "order_id"])
+    tie_breaks = ["order_id"] if ties_by_id else []
+    return ChunkedWindow.over_hours(orders, [BUYER], PURCHASED_AT, *tie_breaks)
+
+
 def gaps(orders: DataFrame, burst: bool = True, ties_by_id: bool = True) -> DataFrame:
     """Every dated order but a buyer's first, with the microseconds since the one before it.
 
-    A buyer's history is cut into sampled ranges, or more cheaply into hours if there is known to
-    be no `burst`. Without `ties_by_id`, simultaneous orders share out their gaps in any order;
-    statistics do not mind, and then need not shuffle the ids.
+    Knowing that there is no `burst` saves a shuffle. Without `ties_by_id`, simultaneous orders
+    share out their gaps in any order; statistics do not mind, and then need not read the ids.
     """
-    timed = dated(orders).select(BUYER, "order_id", PURCHASED_AT)
-    if burst:
-        history = ChunkedWindow.over_ranges(timed, [BUYER], [PURCHASED_AT, "order_id"])
-    else:
-        tie_breaks = ["order_id"] if ties_by_id else []
-        history = ChunkedWindow.over_hours(timed, [BUYER], PURCHASED_AT, *tie_breaks)
+    history = _histories(dated(orders).select(BUYER, "order_id", PURCHASED_AT), burst, ties_by_id)
     repeats = history.lag(PURCHASED_AT, "prev_order_ts").where(F.col("prev_order_ts").isNotNull())
     return repeats.withColumn("gap", micros_between(F.col("prev_order_ts"), F.col(PURCHASED_AT)))
 
@@ -78,23 +81,59 @@ def repeat_share(order_counts: DataFrame) -> DataFrame:
     )
 
 
+def _first_orders(orders: DataFrame, *details: Column) -> DataFrame:
+    """Each buyer's first dated order with its `details`, and whether they `came_back` later."""
+    people = dated(orders).groupBy(BUYER)
+    return people.agg(
+        F.min(F.struct(PURCHASED_AT, "order_id", *details)).alias("first"),
+        (F.max(PURCHASED_AT) > F.min(PURCHASED_AT)).alias("came_back"),
+    ).select("first.*", "came_back")
+
+
+def _return_rates(first_orders: DataFrame, by: str) -> DataFrame:
+    people, repeaters = F.count("*"), F.count_if("came_back")
+    return first_orders.groupBy(by).agg(
+        people.alias("users"),
+        repeaters.alias("repeat_users"),
+        percent(repeaters, people).alias("repeat_rate_pct"),
+    )
+
+
+def opening_categories(items: DataFrame) -> DataFrame:
+    """The `category` of each order's first item among the `categorized_items`."""
+    return items.groupBy("order_id").agg(F.min_by("category", "order_item_id").alias("category"))
+
+
 def repeat_share_by_first_category(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Buyers, and those who ordered again later, by the first item of their first order."""
-    people = (
-        dated(orders)
-        .groupBy(BUYER)
-        .agg(
-            F.min(F.struct(PURCHASED_AT, "order_id"))["order_id"].alias("order_id"),
-            (F.max(PURCHASED_AT) > F.min(PURCHASED_AT)).alias("came_back"),
-        )
-    )
-    openers = items.groupBy("order_id").agg(F.min_by("category", "order_item_id").alias("category"))
-    counts = (
-        people.join(openers, "order_id", "left")
-        .groupBy("category")
-        .agg(F.count("*").alias("users"), F.count_if("came_back").alias("repeat_users"))
+    opened = _first_orders(orders).join(opening_categories(items), "order_id", "left")
+    return _return_rates(opened, "category")
+
+
+def repeat_share_by_first_delivery(orders: DataFrame, today: Column, settle_days: int) -> DataFrame:
+    """Buyers, and those who ordered again later, by how punctually their first order arrived.
+
+    Those who began within `settle_days` of `today` are left out: they have had little time to
+    receive anything or to return, and would make non-delivery look worse than it is.
+    """
+    firsts = _first_orders(orders, delay_band())
+    return _return_rates(firsts.where(F.datediff(today, PURCHASED_AT) >= settle_days), "band")
+
+
+def category_steps(shop: Marketplace) -> DataFrame:
+    """Which `opening_categories` follow which in a buyer's history, passing over empty orders."""
+    opened = dated(shop.orders).join(opening_categories(categorized_items(shop)), "order_id")
+    owned = opened.join(shop.customers, "customer_id")
+    timed = owned.select(BUYER, "order_id", PURCHASED_AT, F.col("category").alias("to_category"))
+    steps = (
+        _histories(timed, has_burst(shop.orders))
+        .lag("to_category", "from_category")
+        .where(F.col("from_category").isNotNull())
+        .groupBy("from_category", "to_category")
+        .agg(F.count("*").alias("orders"))
     )
-    return counts.withColumn("repeat_rate_pct", percent(F.col("repeat_users"), F.col("users")))
+    left_from = F.sum("orders").over(Window.partitionBy("from_category"))
+    return steps.withColumn("share_pct", percent(F.col("orders"), left_from))
 
 
 def buyer_days(orders: DataFrame) -> DataFrame:
@@ -164,6 +203,20 @@ def repeat_rate_by_first_category(spark: SparkSession, data_dir: str) -> DataFra
     return with_doubles(repeat_share_by_first_category(buyer_orders(shop), categorized_items(shop)))
 
 
+def repeat_rate_by_first_delivery(
+    spark: SparkSession, data_dir: str, settle_days: int = 90
+) -> DataFrame:
+    """Whether a late or lost first order keeps buyers from ordering again."""
+    shop = Marketplace.open(spark, data_dir)
+    today = latest_purchase_date(shop.orders)
+    return with_doubles(repeat_share_by_first_delivery(buyer_orders(shop), today, settle_days))
+
+
+def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which category buyers turn to next after each category, to aim cross-selling."""
+    return with_doubles(category_steps(Marketplace.open(spark, data_dir)))
+
+
 def time_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long buyers take to order again, allowing for those who have not had time yet."""
     shop = Marketplace.open(spark, data_dir)

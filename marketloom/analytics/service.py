@@ -1,7 +1,5 @@
 """Quality of service: how sellers and routes perform, and what lateness does to review scores."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +9,14 @@ from marketloom.analytics.facts import (
     PROMISED_AT,
     PURCHASED_AT,
     SHIPPED_AT,
+    delay_band,
     revenue,
     with_sellers,
 )
 from marketloom.functions.dates import DAY, HOUR, micros_between
 from marketloom.functions.numbers import or_zero, percent, ratio, with_doubles
 from marketloom.operators.joins import lookup
-from marketloom.operators.quantiles import MEDIAN, exact_quantiles
+from marketloom.operators.quantiles import MEDIAN, P90, exact_quantiles
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
@@ -71,16 +70,7 @@ def scorecard(shop: Marketplace) -> DataFrame:
 
 def scores_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Review scores by how many calendar days after the promised one the order arrived."""
-    delay = F.datediff(DELIVERED_AT, PROMISED_AT)
-    band = (
-        F.when(F.col(DELIVERED_AT).isNull(), "not_delivered")
-        .when(F.col(PROMISED_AT).isNull(), "no_estimate")
-        .when(delay <= 0, "on_time")
-        .when(delay <= 3, "late_1_3")
-        .when(delay <= 7, "late_4_7")
-        .otherwise("late_8_plus")
-    )
-    rated = order_ratings(reviews).join(orders.select("order_id", band.alias("band")), "order_id")
+    rated = order_ratings(reviews).join(orders.select("order_id", delay_band()), "order_id")
     return rated.groupBy("band").agg(
         F.sum("ratings").alias("review_count"),
         ratio(F.sum("stars"), F.sum("ratings")).alias("avg_score"),
@@ -102,7 +92,7 @@ def lane_times(shop: Marketplace) -> DataFrame:
 
     kept = percent(F.count_if("on_time"), F.count("on_time")).alias("on_time_pct")
     lanes = trips.groupBy(LANE).agg(F.count("*").alias("orders"), kept)
-    quantiles = {"median_days": MEDIAN, "p90_days": Fraction(9, 10)}
+    quantiles = {"median_days": MEDIAN, "p90_days": P90}
     times = exact_quantiles(trips, LANE, "took", quantiles, band_width=HOUR)
     in_days = [(F.col(name) / DAY).alias(name) for name in quantiles]
     return lookup(lanes, times.select(*LANE, *in_days), LANE)

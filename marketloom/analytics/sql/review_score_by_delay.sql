@@ -1,20 +1,8 @@
-WITH rated AS (
-    SELECT *,
-           date_diff('day', order_estimated_delivery_date, order_delivered_customer_date) AS delay
-    FROM reviews
-    JOIN shop_orders USING (order_id)
-    WHERE review_score BETWEEN 1 AND 5
-)
-SELECT CASE
-           WHEN delay >= 8 THEN 'late_8_plus'
-           WHEN delay >= 4 THEN 'late_4_7'
-           WHEN delay >= 1 THEN 'late_1_3'
-           WHEN delay IS NOT NULL THEN 'on_time'
-           WHEN order_delivered_customer_date IS NULL THEN 'not_delivered'
-           ELSE 'no_estimate'
-       END AS band,
-       count(*) AS review_count,
+-- uses: delay_bands
+SELECT band, count(*) AS review_count,
        round(avg(review_score)::DECIMAL(38, 10), 2)::DOUBLE AS avg_score,
        round((100 * avg((review_score < 3)::INT))::DECIMAL(38, 10), 2)::DOUBLE AS low_score_pct
-FROM rated
+FROM reviews
+JOIN delay_bands USING (order_id)
+WHERE review_score BETWEEN 1 AND 5
 GROUP BY band

@@ -2,18 +2,20 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.ingest.bucketing import store_bucketed
 from marketloom.ingest.checks import full_report
 from marketloom.ingest.deliveries import Delivery
 from marketloom.ingest.loading import LoadError, MissingFiles
+from marketloom.ingest.quarantine import unsound_records
 from marketloom.plans.job import STAGES, run_job, stage_folder
 from marketloom.registry import named_queries
 from marketloom.session import build_session
@@ -33,6 +35,8 @@ OPTION_READERS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return arguments.command(arguments)
     except (LoadError, AnalysisException, FileNotFoundError, ValueError) as error:
@@ -51,27 +55,33 @@ def _parser() -> argparse.ArgumentParser:
 
     pairs = {"action": "append", "type": _pair, "default": []}
     run, check = add("run", _run), add("check", _check)
-    bucket, query = add("bucket", _bucket), add("query", _query)
+    bucket, query, sql = add("bucket", _bucket), add("query", _query), add("sql", _sql)
     add("list", _list)
     for reader in (run, check):
         reader.add_argument("--input", required=reader is check, help="folder of CSV files")
         reader.add_argument("--file", metavar="TABLE=GLOB", help="a table's file names", **pairs)
-    for reader in (bucket, query):
+    for reader in (bucket, query, sql):
         where = "folder of Parquet tables, a load's target, or catalog:DATABASE"
         reader.add_argument("--data", required=True, help=where)
 
     run.add_argument("--output", required=True, help="folder for tables, reports and dashboard")
     run.add_argument("--stage", action="append", choices=STAGES, help="default: all three")
     run.add_argument("--reload", action="store_true", help="load even if orders are there")
+    run.add_argument("--lenient", action="store_true", help="quarantine bad records and go on")
     run.add_argument("--database", help="catalog database for views of the dashboard's tables")
 
+    check.add_argument("--output", help="new folder for every bad record, with file and line")
+
     bucket.add_argument("--database", required=True, help="catalog database for the copies")
     bucket.add_argument("--buckets", required=True, type=int, help="aim at 1 GB of items in each")
 
     query.add_argument("name", help="one of the names that `list` shows")
     query.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the query", **pairs)
-    query.add_argument("--output", help="new folder for all rows; without it, 20 are shown")
-    query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    sql.add_argument("statement", help="Spark SQL that names the nine tables")
+    for writer in (query, sql):
+        writer.add_argument("--output", help="new folder for all rows; without it, 20 are shown")
+    for writer in (check, query, sql):
+        writer.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     return parser
 
 
@@ -93,6 +103,7 @@ def _run(arguments: argparse.Namespace) -> int:
         file_patterns=dict(arguments.file),
         reload=arguments.reload,
         database=arguments.database,
+        lenient=arguments.lenient,
     )
     for output in outputs:
         print(f"{output.stage:10} {output.name:22} {output.outcome:8} {output.row_count:15,}")
@@ -111,6 +122,8 @@ def _check(arguments: argparse.Namespace) -> int:
     for rule in broken:
         print(f"{rule.table_name}.{rule.rule} ({rule.check}): {rule.violations}")
     print(f"Rules broken: {len(broken)}")
+    if arguments.output:
+        _hand_out(unsound_records(delivery.records), arguments)
     return 1 if broken else 0
 
 
@@ -136,14 +149,25 @@ def _query(arguments: argparse.Namespace) -> int:
         raise ValueError(f"No such query: {arguments.name}")
     options = {name: _option(query, name, text) for name, text in arguments.set}
     spark = build_session()
-    rows = query(spark, _data_dir(spark, arguments.data), **options)
+    _hand_out(query(spark, _data_dir(spark, arguments.data), **options), arguments)
+    return 0
+
+
+def _sql(arguments: argparse.Namespace) -> int:
+    """Run a SQL statement of your own over the loaded tables."""
+    spark = build_session()
+    Marketplace.open(spark, _data_dir(spark, arguments.data)).create_views()
+    _hand_out(spark.sql(arguments.statement), arguments)
+    return 0
+
+
+def _hand_out(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         rows.show(truncate=40)
     elif arguments.format == "csv":
         write_csv(rows, arguments.output)
     else:
         rows.write.parquet(arguments.output)
-    return 0
 
 
 def _settable(query: Callable) -> dict[str, inspect.Parameter]:

@@ -2,18 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import or_zero
+from marketloom.functions.dates import HOUR, micros_between
+from marketloom.functions.numbers import or_zero, percent, with_doubles
 from marketloom.incremental.feed import VERSION, arrival_batches
-from marketloom.operators.joins import lookup
+from marketloom.operators.joins import among
+from marketloom.operators.quantiles import MEDIAN, P90, exact_quantiles
 from marketloom.operators.windows import window_for
 from marketloom.sources.batch_log import BatchLog
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.workspace import cached, new_folder
+from marketloom.sources.workspace import cached, checkpoint, new_folder
 
+LOGGED = ["order_id", *VERSION, "order_status"]
 LOG_SCHEMA = "order_id string, updated_at timestamp_ntz, update_id bigint, order_status string"
 HISTORY_SCHEMA = (
     "order_id string, version int, order_status string,"
@@ -48,6 +51,25 @@ def status_runs(updates: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(runs: DataFrame) -> DataFrame:
+    """From `status_runs`, how often each status gives way to each other, and after how long."""
+    hours = {"median_hours": MEDIAN, "p90_hours": P90}
+    stay = micros_between(F.col("valid_from"), F.col("valid_to")).alias("stay")
+    ended = runs.select("order_id", "version", F.col("order_status").alias("from_status"), stay)
+    following = runs.select(
+        "order_id", (F.col("version") - 1).alias("version"), runs.order_status.alias("to_status")
+    )
+    changes, pair = ended.join(following, ["order_id", "version"]), ["from_status", "to_status"]
+    departures = F.sum("row_count").over(Window.partitionBy("from_status"))
+    stays = checkpoint(changes.select(*pair, "stay"))
+    return exact_quantiles(stays, pair, "stay", hours, band_width=HOUR).select(
+        *pair,
+        F.col("row_count").alias("changes"),
+        percent(F.col("row_count"), departures).alias("share_pct"),
+        *[(F.col(name) / HOUR).alias(name) for name in hours],
+    )
+
+
 class StatusHistory:
     """The stored history, and the log of updates that a late one needs in order to split a run."""
 
@@ -61,9 +83,8 @@ class StatusHistory:
         More updates never leave an order with fewer versions, so no stored row has to go.
         """
         batch_id = self.log.last_batch_id() + 1
-        self.log.append(batch_id, {"updates": updates.select("order_id", *VERSION, "order_status")})
-        touched = updates.select("order_id").distinct()
-        known = lookup(self.log.read("updates"), touched, ["order_id"], "left_semi")
+        self.log.append(batch_id, {"updates": updates.select(LOGGED)})
+        known = self.log.read("updates").transform(among(updates.select("order_id")))
         with cached(known.distinct()) as histories:
             self.runs.merge(batch_id, status_runs(histories))
 
@@ -82,3 +103,9 @@ def order_status_history(
     for updates in arrival_batches(Marketplace.open(spark, data_dir).order_updates, batches):
         history.apply(updates)
     return history.read()
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where orders go from each status and how long they wait there, which shows the drop-offs."""
+    updates = checkpoint(Marketplace.open(spark, data_dir).order_updates.select(LOGGED).distinct())
+    return with_doubles(status_changes(checkpoint(status_runs(updates))))

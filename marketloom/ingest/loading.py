@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from marketloom.ingest.checks import broken_fields
 from marketloom.ingest.deliveries import Delivery, deliveries_in
+from marketloom.ingest.quarantine import QUARANTINE, load_sound_records
 from marketloom.ingest.records import typed_rows, with_fields
 from marketloom.operators.joins import union_all
 from marketloom.session import run_together, small_frame
 from marketloom.sources.csv_files import read_records
-from marketloom.sources.files import VersionedFolder, matching_files
+from marketloom.sources.files import VersionedFolder, exists, matching_files
 from marketloom.sources.marketplace import Marketplace, table_path
 from marketloom.sources.schema import ORDERS, TABLE_NAMES, TABLES, Table
 from marketloom.sources.workspace import new_folder
@@ -92,16 +93,26 @@ class Warehouse:
             return dict.fromkeys(TABLE_NAMES, 0)
         return dict(row_counts(self.tables()).collect())
 
-    def load(self, delivery: Delivery, only_if_absent: bool = False) -> str:
+    def quarantined(self) -> DataFrame | None:
+        """The records that the last complete load set aside, or `None` unless it was lenient."""
+        current = self.folder.current()
+        path = f"{current}/{QUARANTINE}.parquet"
+        return self.spark.read.parquet(path) if current and exists(self.spark, path) else None
+
+    def load(self, delivery: Delivery, only_if_absent: bool = False, lenient: bool = False) -> str:
         """Replace all nine tables at once with a delivery, or raise a `LoadError`.
 
         With `only_if_absent`, a warehouse that has orders is left alone and the files are not
-        read. They must still exist. Returns `LOADED` or `SKIPPED`.
+        read. They must still exist. A `lenient` load sets unsound records aside instead of
+        refusing the delivery. Returns `LOADED` or `SKIPPED`.
         """
         if delivery.missing_tables:
             raise MissingFiles(delivery.missing_tables)
         if only_if_absent and self.has_orders():
             return SKIPPED
+        if lenient:
+            load_sound_records(delivery.records, self.folder.root)
+            return LOADED
         if delivery.violations:
             raise Rejected(delivery.violations)
 

@@ -14,6 +14,7 @@ from marketloom.sources.workspace import checkpoint, new_folder, stage
 
 REPEATED_KEY = "repeated_key"
 ORPHAN = "orphan"
+QUARANTINE = "quarantine"
 
 
 def _first_reasons(findings: DataFrame) -> DataFrame:
@@ -40,19 +41,32 @@ def key_rejections(uses: DataFrame) -> DataFrame:
     return _first_reasons(direct.union(bereft.select("record_id", F.lit(False))))
 
 
+def _judged(records: DataFrame) -> DataFrame:
+    """The `fields` of the data records, with a `reason` if they are unsound by themselves."""
+    columns = ["record_id", "delivery", "table_name", "fields", own_fault().alias("reason")]
+    return stage(with_fields(records).select(columns), "table_name")
+
+
+def _rejections(judged: DataFrame) -> DataFrame:
+    faulty = judged.where(F.col("reason").isNotNull()).select("record_id", "reason")
+    uses = checkpoint(key_uses(judged.where(F.col("reason").isNull())))
+    return measured(faulty.union(key_rejections(uses)))
+
+
+def unsound_records(records: DataFrame) -> DataFrame:
+    """The records that `load_sound_records` would set aside, each with its `reason`."""
+    return records.join(_rejections(_judged(records)), "record_id")
+
+
 def load_sound_records(records: DataFrame, folder: str) -> DataFrame:
     """Replace the nine tables and the quarantine in `folder` together; return the quarantine.
 
     The tables are partitioned by delivery and break no rule. The quarantine keeps each of the
     other records with its file, position, text and the first reason that applies.
     """
-    spark = records.sparkSession
-    columns = ["record_id", "delivery", "table_name", "fields", own_fault().alias("reason")]
-    judged = stage(with_fields(records).select(columns), "table_name")
-    faulty = judged.where(F.col("reason").isNotNull()).select("record_id", "reason")
-    sound = judged.where(F.col("reason").isNull())
-    rejected = measured(faulty.union(key_rejections(checkpoint(key_uses(sound)))))
-    accepted = sound.join(rejected, "record_id", "left_anti")
+    spark, judged = records.sparkSession, _judged(records)
+    rejected = _rejections(judged)
+    accepted = judged.join(rejected, "record_id", "left_anti")
 
     with VersionedFolder(spark, folder).replacing() as path:
 
@@ -61,7 +75,7 @@ def load_sound_records(records: DataFrame, folder: str) -> DataFrame:
             rows.write.partitionBy("delivery").parquet(table_path(path, table))
 
         run_together(spark, write, TABLES)
-        return store(records.join(rejected, "record_id"), f"{path}/quarantine.parquet")
+        return store(records.join(rejected, "record_id"), f"{path}/{QUARANTINE}.parquet")
 
 
 def load_with_quarantine(

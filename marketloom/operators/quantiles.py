@@ -16,6 +16,7 @@ from marketloom.operators.windows import PlainWindow, window_for
 from marketloom.sources.workspace import checkpoint
 
 MEDIAN = Fraction(1, 2)
+P90 = Fraction(9, 10)
 
 # Whole numbers are banded by their logarithm, so finely that those below this have a band each.
 OWN_BAND_BELOW = 100

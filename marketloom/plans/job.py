@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from marketloom.ingest.deliveries import Delivery
 from marketloom.ingest.loading import LOADED, Warehouse
+from marketloom.ingest.quarantine import QUARANTINE
 from marketloom.plans import publishing
+from marketloom.session import step
 
 LOAD, REPORTS, DASHBOARD = STAGES = ("load", "reports", "dashboard")
 WRITTEN = "written"
@@ -41,13 +43,14 @@ def run_job(
     file_patterns: Mapping[str, str] | None = None,
     reload: bool = False,
     database: str | None = None,
+    lenient: bool = False,
 ) -> list[StageOutput]:
     """Run the chosen stages in order, each into its `stage_folder`.
 
     The load is skipped if orders are already there, unless `reload` is set. A stage that fails
     raises, which stops the later ones and leaves its own earlier output in force. Running again
     after a stop at any point therefore ends with the same outputs. Given an existing `database`,
-    the dashboard's tables are also registered there.
+    the dashboard's tables are also registered there. A `lenient` load quarantines bad records.
     """
     if unknown := sorted(set(stages) - set(STAGES)):
         raise ValueError(f"No such stages: {', '.join(unknown)}")
@@ -58,18 +61,28 @@ def run_job(
     warehouse = Warehouse(spark, folders[LOAD])
     outputs = []
     if LOAD in stages:
-        delivery = Delivery.from_folder(spark, input_dir, file_patterns)
-        outcome = warehouse.load(delivery, only_if_absent=not reload)
-        outcome = WRITTEN if outcome == LOADED else outcome
-        counts = warehouse.row_counts()
-        outputs += [StageOutput(LOAD, name, outcome, rows) for name, rows in counts.items()]
+        with step(spark, LOAD):
+            delivery = Delivery.from_folder(spark, input_dir, file_patterns)
+            outcome = warehouse.load(delivery, only_if_absent=not reload, lenient=lenient)
+            outputs += _contents(warehouse, WRITTEN if outcome == LOADED else outcome)
 
     publishers = {stage: PUBLISHERS[stage] for stage in PUBLISHERS if stage in stages}
-    results = publishing.headline_results(spark, warehouse.tables()) if publishers else {}
+    if not publishers:
+        return outputs
+    with step(spark, "analyses"):
+        results = publishing.headline_results(spark, warehouse.tables())
     for stage, (write, controls) in publishers.items():
-        written = publishing.inventory(spark, write(spark, results, folders[stage]), controls)
-        counts = dict(written.select("name", "row_count").collect())
+        with step(spark, stage):
+            written = publishing.inventory(spark, write(spark, results, folders[stage]), controls)
+            counts = dict(written.select("name", "row_count").collect())
         outputs += [StageOutput(stage, name, WRITTEN, counts[name]) for name in controls]
     if database and DASHBOARD in stages:
         publishing.register_dashboard(spark, folders[DASHBOARD], database)
     return outputs
+
+
+def _contents(warehouse: Warehouse, outcome: str) -> list[StageOutput]:
+    counts = warehouse.row_counts()
+    if (set_aside := warehouse.quarantined()) is not None:
+        counts[QUARANTINE] = set_aside.count()
+    return [StageOutput(LOAD, name, outcome, rows) for name, rows in counts.items()]

@@ -1,7 +1,10 @@
 """Starting a Spark session, and sharing one between independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import logging
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow
@@ -9,6 +12,8 @@ from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -49,6 +54,20 @@ def build_session(
     return spark
 
 
+@contextmanager
+def step(spark: SparkSession, name: str) -> Iterator[None]:
+    """Log a block's start and duration, and give its Spark jobs its `name` in the event log."""
+    context, started = spark.sparkContext, time.monotonic()
+    outer_name = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(name)
+    log.info("%s: started", name)
+    try:
+        yield
+    finally:
+        context.setJobDescription(outer_name)
+    log.info("%s: done in %.1f s", name, time.monotonic() - started)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -61,9 +80,9 @@ def run_together(
     return [call.result() for call in calls]
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """`run_together` for steps that have nothing in common."""
-    return run_together(spark, lambda step: step(), steps)
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`run_together` for actions that have nothing in common."""
+    return run_together(spark, lambda action: action(), actions)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

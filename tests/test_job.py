@@ -77,10 +77,30 @@ def test_mistakes_are_explained(spark, tmp_path, capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
-def test_check_lists_broken_rules(spark, tmp_path, capsys):
-    folder = write_csv_files(tmp_path, {"payments": [("o99", 1)]})
-    assert main(["check", "--input", folder]) == 1
+def test_check_lists_broken_rules_and_where_they_are_broken(spark, tmp_path, capsys):
+    folder = write_csv_files(tmp_path / "csv", {"payments": [("o99", 1)]})
+    assert main(["check", "--input", folder, "--output", f"{tmp_path}/bad", "--format", "csv"]) == 1
     assert "payments.order_id (foreign key): 1" in capsys.readouterr().out
+    [found] = csv_rows(tmp_path / "bad")
+    assert found["file_name"].endswith("/csv/payments.csv")
+    assert (found["record_no"], found["record_text"]) == ("1", "o99,1,,,")
+    assert found["reason"] == "orphan"
+
+
+def test_a_lenient_run_sets_bad_records_aside_and_sql_sees_the_rest(spark, tmp_path, capsys):
+    rows = small_shop.tables()
+    # Damaged records, made up for the test: a second key, an orphan and a decimal comma.
+    rows["payments"] += [("o01", 1, None, 1, 999), ("o99", 1, None, 1, 999), 'o02,2,,,"9,99"']
+    run = ["run", "--stage", "load", "--output", str(tmp_path)]
+    run += ["--input", write_csv_files(tmp_path / "csv", rows)]
+    assert main(run) == 1
+    assert main([*run, "--lenient"]) == 0
+    assert "load quarantine written 3" in " ".join(capsys.readouterr().out.split())
+
+    statement = "SELECT count(*) AS n, sum(payment_value) AS paid FROM payments"
+    target = ["--output", str(tmp_path / "sum"), "--format", "csv"]
+    assert main(["sql", statement, "--data", str(tmp_path / "tables"), *target]) == 0
+    assert csv_rows(tmp_path / "sum") == [{"n": "11", "paid": "735.00"}]
 
 
 def test_list_describes_every_query(capsys):
