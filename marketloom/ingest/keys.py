@@ -4,13 +4,13 @@ A record holds one key and points to up to three. Counting both kinds of use per
 fourteen key rules in one shuffle, to which a key used by most records adds one row per task.
 """
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.csv_fields import SPELLINGS, is_spelled, typed
-from marketloom.ingest.records import per_table, with_texts
+from marketloom.ingest.records import per_table, text_at, with_texts
 from marketloom.sources.schema import TABLES, TEXT, Field, Table
 
 # A key belongs to the table named `owner`. `detail` is its second part, or empty text.
@@ -35,9 +35,10 @@ def key_uses(split: DataFrame) -> DataFrame:
     `link` is the foreign key's place in `LINKS`, and null for the record's own key, which is
     `usable` if all its parts are present and valid.
     """
-    split, texts = with_texts(split, _KEY_FIELDS)
-    uses = F.inline(per_table(lambda table: _uses_of(table, texts), KEYED_TABLES))
-    return split.select("record_id", "delivery", uses).where(F.col("id").isNotNull())
+    uses = with_texts(split, _KEY_FIELDS).select(
+        "record_id", "delivery", F.inline(per_table(_uses_of, KEYED_TABLES))
+    )
+    return uses.where(F.col("id").isNotNull())
 
 
 def is_holder() -> Column:
@@ -45,8 +46,9 @@ def is_holder() -> Column:
     return F.col("link").isNull()
 
 
-def _uses_of(table: Table, texts: Sequence[Column]) -> Column:
-    text_of = dict(zip(table.fields, texts))
+@cache
+def _uses_of(table: Table) -> Column:
+    text_of = {field: text_at(n) for n, field in enumerate(table.fields)}
     key = [field for field in table.fields if field.name in table.primary_key]
     parts = [_key_part(text_of[field], field) for field in key]
     detail = parts[1] if len(parts) > 1 else ""

@@ -54,10 +54,13 @@ def _written_fields() -> Column:
     return split_fields(F.col("record_text"))
 
 
-def with_texts(split: DataFrame, count: int) -> tuple[DataFrame, list[Column]]:
-    """Add the first `count` of the `fields`, unquoted; return the rows and the new columns."""
-    texts = {f"text_{n}": _unquoted_field(n) for n in range(count)}
-    return split.withColumns(texts), [F.col(name) for name in texts]
+def with_texts(split: DataFrame, count: int) -> DataFrame:
+    """Add the first `count` of the `fields`, unquoted, for `text_at` to refer to."""
+    return split.withColumns({f"text_{n}": _unquoted_field(n) for n in range(count)})
+
+
+def text_at(position: int) -> Column:
+    return F.col(f"text_{position}")
 
 
 @cache
@@ -118,9 +121,12 @@ def own_fault() -> Column:
 def typed_rows(readable: DataFrame, table: Table, *kept: str) -> DataFrame:
     """One table's rows, after the `kept` columns, out of `fields` without a `reading_fault`."""
     own = readable.where(F.col("table_name") == table.name)
-    own, texts = with_texts(own, len(table.fields))
-    values = [typed(text, field.type).alias(field.name) for text, field in zip(texts, table.fields)]
-    return own.select(*kept, *values)
+    return with_texts(own, len(table.fields)).select(*kept, *_typed_values(table))
+
+
+@cache
+def _typed_values(table: Table) -> list[Column]:
+    return [typed(text_at(n), field.type).alias(field.name) for n, field in enumerate(table.fields)]
 
 
 def read_as(records: DataFrame, table: Table) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -89,9 +89,9 @@ class VersionedFolder:
         file_system.create(marker, False).close()
         self._own.append(Version(number, label, path))
 
-    def discard_own_versions(self, before: int) -> None:
+    def discard_own_versions(self, before: int, but: Collection[Version] = ()) -> None:
         """Remove the versions below `before` that this very object wrote, and no others."""
-        for version in [own for own in self._own if own.number < before]:
+        for version in [own for own in self._own if own.number < before and own not in but]:
             file_system, located = locate(self.spark, version.path)
             file_system.delete(located, True)
             self._own.remove(version)

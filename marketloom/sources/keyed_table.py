@@ -10,8 +10,11 @@ from marketloom.operators.joins import Filter, among, lookup, union_all
 from marketloom.sources.files import Version, VersionedFolder
 from marketloom.sources.workspace import cached
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
+# What a version holds: the whole table, all changes since the last such, or one batch's changes.
+SNAPSHOT, DIGEST, CHANGES = "snapshot", "digest", "changes"
+
+# The whole table is written again once the changes since its snapshot reach this share of it.
+REWRITE_SHARE = 0.2
 
 
 class KeyedTable:
@@ -19,7 +22,8 @@ class KeyedTable:
 
     A batch writes only the rows it changes, and takes effect whole or not at all. A batch whose
     id has been applied before is ignored, which makes replays after a stop harmless. Reading lays
-    the changes over the last snapshot, and every `snapshot_every` batches a new one is written.
+    the changes over the last snapshot. Every `compact_every` batches they are merged: with each
+    other while they are few, and into a new snapshot once that is worth its cost.
     """
 
     def __init__(
@@ -28,13 +32,13 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: Sequence[str],
-        snapshot_every: int = 16,
+        compact_every: int = 16,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, folder)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self.snapshot_every = snapshot_every
+        self.compact_every = compact_every
 
     def last_batch_id(self) -> int:
         """The id of the last batch applied, or -1 before the first."""
@@ -55,7 +59,7 @@ class KeyedTable:
     def upserted_by(self, batch_id: int) -> DataFrame:
         """The rows that a recent `merge` wrote."""
         version = next(v for v in self.folder.versions() if v.number == batch_id)
-        return self._live(self._changes(version))
+        return self._live(self._stored(version._replace(label=CHANGES)))
 
     def merge(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Upsert `rows`, and delete the keys in `removed` that are not among them."""
@@ -67,12 +71,13 @@ class KeyedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
 
         chain = self._chain(batch_id)
-        label = SNAPSHOT if len(chain) >= self.snapshot_every else CHANGES
+        label = CHANGES if len(chain) < self.compact_every else self._compacted_form(chain)
         with self.folder.replacing(batch_id, label) as path:
             changes.write.parquet(f"{path}/{CHANGES}")
-            if label == SNAPSHOT:
-                merged = self._overlay([*chain, Version(batch_id, CHANGES, path)])
-                merged.write.parquet(f"{path}/{SNAPSHOT}")
+            if label != CHANGES:
+                chain.append(Version(batch_id, CHANGES, path))
+                merged = self._overlay(chain) if label == SNAPSHOT else self._newest(chain[1:])
+                merged.write.parquet(f"{path}/{label}")
         self._discard_superseded()
 
     def accumulate(self, batch_id: int, rows: DataFrame, *combined: Column) -> None:
@@ -95,41 +100,50 @@ class KeyedTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
+    def _compacted_form(self, chain: Sequence[Version]) -> str:
+        base, in_all = self._stored(chain[0]).count(), union_all(map(self._stored, chain)).count()
+        return SNAPSHOT if in_all - base >= REWRITE_SHARE * base else DIGEST
+
     def _chain(self, before: int | None) -> list[Version]:
-        """The last snapshot and the changes since; without a snapshot, all changes."""
+        """The last snapshot or else the first batch, the last digest after it, and the rest."""
         versions = [v for v in self.folder.versions() if before is None or v.number < before]
-        start = max((i for i, v in enumerate(versions) if v.label == SNAPSHOT), default=0)
-        return versions[start:]
+        versions = _from_last(SNAPSHOT, versions)
+        return versions[:1] + _from_last(DIGEST, versions[1:])
 
-    def _changes(self, version: Version) -> DataFrame:
+    def _stored(self, version: Version) -> DataFrame:
+        """A version's rows. A snapshot has no `_removed` column, which then reads as null."""
         schema = StructType([*self.schema, StructField("_removed", BooleanType())])
-        return self.spark.read.schema(schema).parquet(f"{version.path}/{CHANGES}")
+        return self.spark.read.schema(schema).parquet(f"{version.path}/{version.label}")
 
-    def _live(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("_removed")).select(self.schema.names)
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_removed IS NOT TRUE").select(self.schema.names)
+
+    def _newest(self, versions: Sequence[Version], narrow: Filter = lambda rows: rows) -> DataFrame:
+        """The last change to each key that `narrow` keeps, be it an upsert or a removal."""
+        changes = union_all(self._stored(v).withColumn("_batch", F.lit(v.number)) for v in versions)
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_batch"), "_removed")
+        ranked = narrow(changes).withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where("_age = 1").drop("_age", "_batch")
 
     def _overlay(self, chain: Sequence[Version], narrow: Filter = lambda rows: rows) -> DataFrame:
         """The table that a chain of versions adds up to, for the keys that `narrow` keeps."""
         if not chain:
             return self.spark.createDataFrame([], self.schema).limit(0)
         first, *later = chain
-        if first.label == SNAPSHOT:
-            base = self.spark.read.schema(self.schema).parquet(f"{first.path}/{SNAPSHOT}")
-        else:
-            base = self._live(self._changes(first))
+        base = narrow(self._live(self._stored(first)))
         if not later:
-            return narrow(base)
-
-        batches = [self._changes(v).withColumn("_batch", F.lit(v.number)) for v in later]
-        changes = narrow(union_all(batches))
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_batch"), "_removed")
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = lookup(narrow(base), changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(self._live(newest))
+            return base
+        changed = narrow(union_all(map(self._stored, later))).select(self.key)
+        untouched = lookup(base, changed, self.key, "left_anti")
+        return untouched.unionByName(self._live(self._newest(later, narrow)))
 
     def _discard_superseded(self) -> None:
-        """Keep the last `snapshot_every` states readable, for readers that are still at work."""
-        oldest_kept = self.folder.versions()[-self.snapshot_every :][0]
-        needed = self._chain(oldest_kept.number)
-        if needed:
-            self.folder.discard_own_versions(before=needed[0].number)
+        """Keep the last `compact_every` states readable, for readers that are still at work."""
+        oldest_kept = self.folder.versions()[-self.compact_every :][0].number
+        self.folder.discard_own_versions(before=oldest_kept, but=self._chain(oldest_kept))
+
+
+def _from_last(label: str, versions: list[Version]) -> list[Version]:
+    """The last version with `label` and those after it; all if there is none."""
+    start = max((n for n, version in enumerate(versions) if version.label == label), default=0)
+    return versions[start:]

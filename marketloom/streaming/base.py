@@ -16,10 +16,15 @@ from marketloom.sources.schema import Table
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table of a data folder as a stream, which also picks up files that are added later."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    """A table of a data folder as a stream, which also picks up files that are added later.
+
+    A batch takes all files that are waiting unless it is limited. Most jobs scan their lookup
+    tables once per batch, so cutting a backlog into many would multiply the work.
+    """
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.options(**limits)
     if name := catalog_name(data_dir, table):
         return reader.table(name).select(table.columns)
     # Given as a glob, the path may be a single file as well as a folder.

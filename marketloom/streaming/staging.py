@@ -76,7 +76,9 @@ def _tally(
     return rows.select(*FILE, F.lit(staged), F.lit(quarantined), nulls).toDF(*FILE, *COUNTS)
 
 
-def stream_load_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_load_csv(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
     """Stage CSV records as they arrive, and count per file what was staged or set aside."""
     job = CsvStaging(spark, folder or new_folder(spark, "csv-staging"))
-    return job.catch_up(stream_table(spark, data_dir, CSV_RECORDS))
+    return job.catch_up(stream_table(spark, data_dir, CSV_RECORDS, files_per_batch))

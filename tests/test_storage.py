@@ -23,7 +23,7 @@ def rows(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], snapshot_every=3)
+    return lambda: KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], compact_every=3)
 
 
 def test_a_stopped_write_leaves_the_earlier_contents_in_force(spark, rows, tmp_path):
@@ -112,3 +112,24 @@ def test_a_failure_among_concurrent_jobs_is_raised(spark):
     assert run_together(spark, lambda n: 6 // n, [1, 2, 3]) == [6, 3, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda n: 6 // n, [1, 0, 3])
+
+
+def test_a_large_table_is_not_written_again_for_a_few_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"], compact_every=2)
+    table.replace(0, spark.range(100).selectExpr("id", "0 AS batch"))
+    expected = dict.fromkeys(range(100), 0)
+
+    def change(batch: int, upserted: range, removed: int) -> list[str]:
+        rows = spark.range(upserted.start, upserted.stop).selectExpr("id", f"{batch} AS batch")
+        table.merge(batch, rows, removed=spark.range(removed, removed + 1))
+        del expected[removed]
+        expected.update(dict.fromkeys(upserted, batch))
+        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert table.upserted_by(batch).count() == len(upserted)
+        return [version.label for version in table.folder.versions()]
+
+    for batch in range(1, 5):
+        labels = change(batch, range(batch - 1, batch), removed=2 * batch)
+    assert labels == ["snapshot", "digest", "digest", "digest"]
+    change(5, range(90, 130), removed=50)
+    assert change(6, range(0, 1), removed=51)[-1] == "snapshot"
