@@ -191,11 +191,6 @@ def sales_cube(shop: Marketplace) -> DataFrame:
     each is counted only in the first of their cells that a subtotal covers. The distinct counts
     are therefore exact, although subtotals are formed from finished cells and not from items.
     """
-    baskets = (
-        categorized_items(shop)
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(F.count("*").alias("items_sold"), F.sum("revenue").alias("gmv"))
-    )
     located = shop.orders.where(is_sold()).join(shop.customers, "customer_id", "left")
     orders = located.select(
         "order_id",
@@ -203,9 +198,14 @@ def sales_cube(shop: Marketplace) -> DataFrame:
         month_of(PURCHASED_AT).alias("month"),
         F.coalesce("customer_state", F.lit(UNKNOWN)).alias("customer_state"),
     )
+    # A basket also counts towards all categories, where only an order's first adds an order.
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    own_and_all = F.stack(F.lit(2), "category", "orders", F.lit(None), "first_of_order")
     per_buyer = (
-        baskets.join(orders, "order_id")
-        .withColumn("orders", F.lit(1))
+        category_baskets(categorized_items(shop))
+        .join(orders, "order_id")
+        .withColumn("first_of_order", is_first.cast("int"))
+        .select(*orders.columns, "items_sold", "gmv", own_and_all.alias("category", "orders"))
         .groupBy(BUYER, *CUBE)
         .agg(*sums("items_sold", "orders", "gmv"))
     )

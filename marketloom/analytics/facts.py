@@ -63,9 +63,16 @@ def delay_band() -> Column:
     )
 
 
-def buyer_orders(shop: Marketplace) -> DataFrame:
-    """Orders with their buyer. An order without a customer record is left out."""
-    return shop.orders.join(shop.customers, "customer_id")
+def buyer_orders(shop: Marketplace, details: DataFrame | None = None) -> DataFrame:
+    """Orders with their buyer and, where they have a row in `details`, with its columns.
+
+    An order without a customer record is left out. The details are joined first, so that the
+    order's id need not travel any further.
+    """
+    orders = shop.orders if shop.prejoined is None else shop.prejoined
+    if details is not None:
+        orders = orders.join(details, "order_id", "left")
+    return orders.join(shop.customers, "customer_id") if shop.prejoined is None else orders
 
 
 def order_payments(payments: DataFrame) -> DataFrame:
@@ -79,9 +86,8 @@ def order_payments(payments: DataFrame) -> DataFrame:
 
 def buyer_payments(shop: Marketplace) -> DataFrame:
     """One row per order with its buyer and what was paid, null if it has no payment."""
-    paid = shop.orders.join(order_payments(shop.payments), "order_id", "left")
-    owned = paid.join(shop.customers, "customer_id")
-    return owned.select(BUYER, "order_id", PURCHASED_AT, "payment_count", "paid")
+    orders = buyer_orders(shop, order_payments(shop.payments))
+    return orders.select(BUYER, "order_id", PURCHASED_AT, "payment_count", "paid")
 
 
 def buyer_totals(orders: DataFrame) -> DataFrame:

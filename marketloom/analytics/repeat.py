@@ -122,18 +122,18 @@ def repeat_share_by_first_delivery(orders: DataFrame, today: Column, settle_days
 
 def category_steps(shop: Marketplace) -> DataFrame:
     """Which `opening_categories` follow which in a buyer's history, passing over empty orders."""
-    opened = dated(shop.orders).join(opening_categories(categorized_items(shop)), "order_id")
-    owned = opened.join(shop.customers, "customer_id")
-    timed = owned.select(BUYER, "order_id", PURCHASED_AT, F.col("category").alias("to_category"))
+    orders = buyer_orders(shop, opening_categories(categorized_items(shop)))
+    timed = orders.select(BUYER, "order_id", PURCHASED_AT, F.col("category").alias("to_category"))
     steps = (
-        _histories(timed, has_burst(shop.orders))
+        _histories(dated(timed).dropna(subset="to_category"), has_burst(shop.orders))
         .lag("to_category", "from_category")
         .where(F.col("from_category").isNotNull())
         .groupBy("from_category", "to_category")
         .agg(F.count("*").alias("orders"))
     )
     left_from = F.sum("orders").over(Window.partitionBy("from_category"))
-    return steps.withColumn("share_pct", percent(F.col("orders"), left_from))
+    shares = steps.withColumn("share_pct", percent(F.col("orders"), left_from))
+    return shares.orderBy("from_category", F.desc("orders"), "to_category")
 
 
 def buyer_days(orders: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import SparkSession
 
+from marketloom.analytics.facts import buyer_orders
 from marketloom.operators.windows import has_hot_group
 from marketloom.session import run_together
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.schema import TABLES, Table
+from marketloom.sources.schema import BUYER_ORDERS, TABLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -18,11 +19,12 @@ JOIN_KEYS = ("order_id", "customer_id")
 def store_bucketed(spark: SparkSession, shop: Marketplace, database: str, buckets: int) -> None:
     """Copy the nine tables into a catalog `database` that does not hold them yet.
 
-    A bucket cannot be split among tasks, so a table with a hot key is stored without buckets.
+    Orders can be bucketed by only one of their two keys, so their join to the customers is stored
+    as well. A bucket cannot be split among tasks, so a table with a hot key gets no buckets.
     """
 
     def store(table: Table) -> None:
-        rows = shop.read(table)
+        rows = buyer_orders(shop) if table == BUYER_ORDERS else shop.read(table)
         writer = rows.write
         if key := next((key for key in JOIN_KEYS if key in table.columns), None):
             if has_hot_group(rows, key, share=1 / buckets):
@@ -33,3 +35,5 @@ def store_bucketed(spark: SparkSession, shop: Marketplace, database: str, bucket
 
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
     run_together(spark, store, TABLES)
+    # Last, so that it never ends up beside tables that were there before.
+    store(BUYER_ORDERS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +36,22 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 class Marketplace:
-    """Hands out tables from `read` on demand, so a job touches only the ones it uses."""
+    """Hands out tables from `read` on demand, so a job touches only the ones it uses.
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    `prejoined` is the stored join of its orders and customers, if there is one.
+    """
+
+    def __init__(self, read: Callable[[Table], DataFrame], prejoined: DataFrame | None = None):
         self.read = read
+        self.prejoined = prejoined
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Marketplace:
         """The Parquet tables in `data_dir`, or for "catalog:name" the tables of that database."""
-        return cls(lambda table: read_table(spark, data_dir, table))
+        read = partial(read_table, spark, data_dir)
+        joined = catalog_name(data_dir, schema.BUYER_ORDERS)
+        is_stored = joined is not None and spark.catalog.tableExists(joined)
+        return cls(read, read(schema.BUYER_ORDERS) if is_stored else None)
 
     def create_views(self) -> None:
         """Offer the nine tables to `spark.sql` under their own names."""
@@ -52,7 +60,8 @@ class Marketplace:
 
     def with_table(self, table: Table, rows: DataFrame) -> Marketplace:
         """The same marketplace with `rows` standing in for one table."""
-        return Marketplace(lambda wanted: rows if wanted == table else self.read(wanted))
+        prejoined = None if table in (schema.ORDERS, schema.CUSTOMERS) else self.prejoined
+        return Marketplace(lambda wanted: rows if wanted == table else self.read(wanted), prejoined)
 
     def around(self, table: Table, batch: DataFrame) -> Marketplace:
         """Like `with_table`, for joining one `batch` to the tables that its foreign keys lead to.

@@ -201,3 +201,6 @@ CSV_RECORDS = Table(
     ),
     primary_key=("record_id",),
 )
+
+# Orders joined to their customer records, which a bucketed copy of the tables stores in addition.
+BUYER_ORDERS = Table("buyer_orders", (*ORDERS.fields, *CUSTOMERS.fields[1:]), ORDERS.primary_key)

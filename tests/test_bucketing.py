@@ -4,10 +4,13 @@ import pytest
 
 from marketloom import Marketplace
 from marketloom.analytics.categories import item_revenue
+from marketloom.analytics.concentration import top_customers
+from marketloom.analytics.facts import buyer_orders
 from marketloom.analytics.orders import gmv_reconciliation
 from marketloom.cli import main
 from marketloom.ingest import bucketing
 from marketloom.operators import windows
+from marketloom.sources.schema import CUSTOMERS
 from marketloom.streaming.sales import stream_customer_spend
 from tests.support import assert_matches_sql, configured
 
@@ -27,6 +30,19 @@ def test_joins_by_order_need_no_shuffle(spark, sample, bucketed, capsys, query):
         assert_matches_sql(result, query.__name__, sample)
 
 
+def test_buyer_totals_need_only_the_shuffle_by_buyer(spark, sample, bucketed, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = top_customers(spark, bucketed)
+        result.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert_matches_sql(result, "top_customers", sample)
+
+
+def test_the_stored_join_is_not_used_for_other_customers(spark, bucketed):
+    shop = Marketplace.open(spark, bucketed)
+    assert buyer_orders(shop.with_table(CUSTOMERS, shop.customers.limit(0))).isEmpty()
+
+
 def test_a_catalog_table_can_be_streamed(spark, sample, bucketed, tmp_path):
     spend = stream_customer_spend(spark, bucketed, str(tmp_path))
     assert_matches_sql(spend, "stream_customer_spend", sample)

@@ -1,11 +1,13 @@
 """The headline analyses against results worked out by hand, which SQL could get wrong as well."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from marketloom import Marketplace
 from marketloom.analytics import categories, cohorts, concentration, facts, funnel, repeat, rfm
+from marketloom.analytics.quality import standard_spellings
+from marketloom.session import small_frame
 from tests import small_shop
 from tests.support import assert_same_rows, write_tables
 
@@ -13,6 +15,11 @@ DECEMBER, JANUARY = date(2017, 12, 1), date(2018, 1, 1)
 FEBRUARY, MARCH = date(2018, 2, 1), date(2018, 3, 1)
 
 EXPECTED = {
+    repeat.category_transitions: [
+        ("beauty", "beauty", 2, 66.67),
+        ("beauty", "unknown", 1, 33.33),
+        ("jogos", "jogos", 1, 100.0),
+    ],
     funnel.funnel: [(11, 9, 7, 6, 1, 81.82, 77.78, 85.71, 54.55, 9.09)],
     funnel.funnel_monthly: [
         (DECEMBER, 1, 1, 100.0),
@@ -123,3 +130,30 @@ def test_sizes_groups_offsets_and_statuses_can_be_chosen(spark, small):
     assert facts.sold_items(shop, excluded=["delivered"]).count() == 3
     reached = cohorts.cohort_matrix(spark, small, offsets=None).columns
     assert reached == ["cohort_month", "month_0", "month_1", "month_3"]
+
+
+def test_a_sale_week_does_not_hide_the_slump_after_it(spark):
+    weeks = [JANUARY + timedelta(weeks=n) for n in range(8)]
+    sales = {"toys": [900, 98, 100, 102, 104, 500, 20, 101], "flat": [5, 5, 5, 5, 5, 5, 5, 9]}
+    rows = [(name, week, gmv) for name in sales for week, gmv in zip(weeks, sales[name])]
+    series = small_frame(spark, rows, "category string, week date, gmv bigint")
+    expected = [
+        ("toys", weeks[5], 500, 102.0, 0.6745 * 398 / 2),
+        ("toys", weeks[6], 20, 102.0, 0.6745 * -82 / 2),
+    ]
+    assert_same_rows(categories.unusual_weeks(series, weeks=5).collect(), expected)
+
+
+def test_spellings_of_one_city_meet_only_within_a_state(spark):
+    # These places are made up for the test; the third has a combining accent.
+    written = [("AB", "São Lis"), ("AB", "São Lis"), ("ab", "SA\u0303O LIS "), ("AB", "sao lis")]
+    written += [("CD", "sao lis"), (None, "sao lis "), ("AB", " "), ("AB", None)]
+    expected = [
+        ("AB", "São Lis", 2, "AB", "São Lis"),
+        ("ab", "SA\u0303O LIS ", 1, "AB", "São Lis"),
+        ("AB", "sao lis", 1, "AB", "São Lis"),
+        ("CD", "sao lis", 1, "CD", "sao lis"),
+        (None, "sao lis ", 1, None, "sao lis"),
+    ]
+    addresses = small_frame(spark, written, "state string, city string")
+    assert_same_rows(standard_spellings(addresses).collect(), expected)
