@@ -3,26 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.llm.backoff import score_documents
 from marketloom.llm.decontamination import find_leaks
+from marketloom.llm.extraction import extract_text, fit_extractor, practice_pages
+from marketloom.llm.jaccard import JaccardJoin
+from marketloom.llm.licences import fit_licence_model, scan_licences
 from marketloom.llm.line_templates import drop_recurring_lines
+from marketloom.llm.quality import assess_quality
+from marketloom.llm.segmentation import sample_segmentations
 from marketloom.llm.token_counts import count_tokens
+from marketloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from marketloom.llm.vocabularies import TokenizerFile
 from marketloom.sources.workspace import new_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+SEGMENTING_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a trigram model of all the other documents."""
+    return score_documents(read(spark, data_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that every document names, and the paragraphs that name them."""
+    docs = read(spark, data_dir, "documents")
+    return scan_licences(docs, fit_licence_model(docs))
+
+
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines whose template recurs across documents."""
     cleaned = drop_recurring_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.withColumn("n_dropped", F.size("dropped_lines").cast("long"))
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different sampled SentencePiece encodings of every document, each decoded as a check."""
+    model = TokenizerFile.read(SEGMENTING_TOKENIZER)
+    return sample_segmentations(read(spark, data_dir, "documents"), model)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by five-word shingles and a similarity of 0.75."""
+    components = JaccardJoin(read(spark, data_dir, "documents")).components()
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document passes the base rules and is usual for its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assessed = assess_quality(read(spark, data_dir, "documents"))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Every document's length in bytes and tokens. Without a `cache_dir`, the cache starts empty."""
     counts = count_tokens(
@@ -33,6 +72,22 @@ def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = Non
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A third of the ids are held out, to measure the model on."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 3, F.lit(1))
+    model = fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = extract_text(pages, fit_extractor(practice_pages(spark)))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of benchmark items, and of which."""
     leaks = find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
