@@ -34,6 +34,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """`np.unique` by sorting, which for mostly different numbers is much faster than its own way."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def runs_within(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut items into (start, stop) runs whose `sizes` pass the `budget` by one item at most."""
     part = offsets_of(sizes)[:-1] // budget

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketloom.llm.arrays import Words, mix, offsets_of, ranges
+from marketloom.llm.arrays import Words, mix, offsets_of, ranges, sorted_distinct
 from marketloom.llm.key_counts import Keys
 
 # Cells of a band's sketch, per cell in which two similar sets of that band can differ.
@@ -51,7 +51,7 @@ class ShingleSets:
         words = Words(pc.ascii_lower(texts))
         windows, bounds = mix(words.window(width)), offsets_of(words.counts).tolist()
         sets = [
-            _sorted_distinct(windows[max(start, min(start + width, stop) - 1) : stop])
+            sorted_distinct(windows[max(start, min(start + width, stop) - 1) : stop])
             for start, stop in zip(bounds, bounds[1:])
         ]
         return cls(np.concatenate(sets), np.fromiter(map(len, sets), np.int64, len(sets)))
@@ -78,11 +78,6 @@ class ShingleSets:
         return sketches.reshape(-1, words)
 
 
-def _sorted_distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
-
 @dataclass
 class Cells(Keys):
     """The cells of the sketches of some `sets`, each hashed with its band and its place.

@@ -4,9 +4,9 @@ The kernel of two sentences is the sum of the subsequence kernel over their pair
 sentence's margin is then a sum of one number per word, and a word is compared only with the
 landmarks, however many sentences the machine was trained on.
 
-Labels come per text. Every sentence of a clean text is clean. A toxic text is represented by its
-most suspect sentence, which is chosen again after each fit (Andrews, Tsochantaridis and Hofmann,
-2002). A text of one sentence is simply a labelled sentence.
+Labels come per text. Every sentence of a clean text is clean. In a toxic text, the sentences with
+a telling word are toxic, and so are those that a first fit finds (Andrews, Tsochantaridis and
+Hofmann, 2002). Its other sentences are left out, so a wrongly labelled text teaches nothing.
 """
 
 from collections.abc import Callable
@@ -14,16 +14,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from marketloom.llm.arrays import offsets_of, ranges, runs_within
+from marketloom.llm.arrays import offsets_of, ranges, runs_within, sorted_distinct
 from marketloom.llm.memo import Memo
 from marketloom.llm.sentences import Sentences
 from marketloom.llm.string_kernel import LandmarkKernel
 
-FITS = 3
-CLEAN_SENTENCES = 6_000
+FITS = 2
+SENTENCES_PER_CLASS = 5_000
 COST = 1.0
 
+# Rare forms of one insult are recognised by this many leading letters.
+STEM = 5
+
+# A word is telling if it accounts for this many toxic texts.
+MIN_BLAME = 1.0
+
 # Margins are cut to this range before they are turned into a text's score.
 MARGIN_RANGE = (-1.0, 1.5)
 
@@ -47,7 +54,8 @@ class ToxicityModel:
         def score(texts: pa.Array) -> np.ndarray:
             sentences = Sentences(texts)
             margins = sentences.sums(word_scores(sentences.vocabulary)) + self.bias
-            return _logistic(_evidence(sentences, margins) @ self.calibration)
+            chances = _logistic(_evidence(sentences, margins) @ self.calibration)
+            return chances * (sentences.counts > 0)
 
         return score
 
@@ -61,43 +69,48 @@ def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> ToxicityModel
         return ToxicityModel([], np.zeros(0), 0.0, np.array([prior, 0, 0, 0]))
 
     random = np.random.default_rng(0)
-    blame = _blame(sentences, toxic)
+    stems = pc.utf8_slice_codeunits(sentences.vocabulary, 0, STEM).dictionary_encode().indices
+    spellings = (np.arange(len(stems)), stems.to_numpy())
+    blame, purity = np.max([_blame(sentences, toxic, kind) for kind in spellings], axis=0)
     landmarks = sentences.vocabulary.take(_landmarks(sentences, blame, n_landmarks, random))
     kernel = LandmarkKernel(landmarks)
     spectrum, basis = np.linalg.eigh(kernel.times(landmarks, np.eye(len(landmarks))))
     projection = basis[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
 
-    clean = random.permutation(np.flatnonzero(~toxic[sentences.owner]))[:CLEAN_SENTENCES]
-    margins = np.maximum.reduceat(blame[sentences.codes], sentences.offsets[:-1])
+    in_toxic = toxic[sentences.owner]
+    is_telling = (purity >= purity.max() / 2) & (blame >= min(MIN_BLAME, blame.max()))
+    suspects = np.flatnonzero(in_toxic & (sentences.sums(is_telling.astype(int)) > 0))
+    clean = random.permutation(np.flatnonzero(~in_toxic))[:SENTENCES_PER_CLASS]
     for _ in range(FITS):
-        suspects = sentences.best(margins)
-        clean = np.union1d(clean, suspects[~toxic & has_words])
-        chosen = np.concatenate([suspects[toxic & has_words], clean])
+        chosen = np.concatenate([random.permutation(suspects)[:SENTENCES_PER_CLASS], clean])
         features = _features(sentences, chosen, kernel, projection.astype(np.float32))
-        normal, bias = _squared_hinge(features, toxic[sentences.owner[chosen]])
+        normal, bias = _squared_hinge(features, in_toxic[chosen])
         weights = projection @ normal
         margins = sentences.sums(kernel.times(sentences.vocabulary, weights)) + bias
+        suspects = np.union1d(suspects, np.flatnonzero(in_toxic & (margins > 0)))
+        clean = np.union1d(clean, sentences.best(margins)[~toxic & has_words])
     calibration = _logistic_fit(_evidence(sentences, margins), toxic)
     return ToxicityModel(landmarks.to_pylist(), weights, bias, calibration)
 
 
-def _blame(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """How many toxic texts each word accounts for.
+def _blame(sentences: Sentences, toxic: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Per word: how many toxic texts its `kind` accounts for, and how seldom clean ones have it.
 
-    A toxic text shares out one unit among its words, by how rare they are in clean texts and how
-    much they have been given so far. The words of a much-copied text thus share what it gives.
+    A toxic text shares out one unit among its kinds of words, by that purity and by how much they
+    have been given so far. The words of a much-copied text thus have to share what it gives.
     """
-    size = len(sentences.vocabulary)
-    owner = np.repeat(sentences.owner, np.diff(sentences.offsets))
-    text, word = np.divmod(np.unique(owner * size + sentences.codes, return_counts=True)[0], size)
-    in_clean = np.bincount(word[~toxic[text]], minlength=size) * toxic.sum() / (~toxic).sum()
+    owner, size = np.repeat(sentences.owner, np.diff(sentences.offsets)), kind.max() + 1
+    text, word = np.divmod(sorted_distinct(owner * size + kind[sentences.codes]), size)
+    odds = toxic[text].sum() / (~toxic[text]).sum()
+    in_clean = odds * np.bincount(word[~toxic[text]], minlength=size)
     text, word = text[toxic[text]], word[toxic[text]]
     in_toxic = np.bincount(word, minlength=size)
-    purity, blame = (in_toxic / (in_toxic + 4 * in_clean + 2)) ** 4, np.ones(size)
+    purity, blame = in_toxic / (in_toxic + 4 * in_clean + 3), np.ones(size)
     for _ in range(3):
-        claims = (purity * np.sqrt(blame))[word]
+        claims = (purity**4 * np.sqrt(blame))[word]
         blame = np.bincount(word, claims / np.bincount(text, claims)[text], size)
-    return blame
+    is_used = np.bincount(sentences.codes[toxic[owner]], minlength=len(kind)) > 0
+    return np.array([blame[kind], purity[kind]]) * is_used
 
 
 def _landmarks(
@@ -160,7 +173,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _logistic_fit(evidence: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """Ridge logistic regression in which the two classes weigh the same."""
     weights = 0.5 / np.where(positive, positive.mean(), 1 - positive.mean())
-    penalty, fit = np.diag([1e-3, 0.1, 1, 1]), np.zeros(evidence.shape[1])
+    penalty, fit = np.diag([1e-3, 0.1, 1, 10]), np.zeros(evidence.shape[1])
     for _ in range(25):
         chances = _logistic(evidence @ fit)
         curvature = evidence.T * (weights * chances * (1 - chances)) @ evidence + penalty

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketloom.llm.arrays import Words, offsets_of, ranges, sums_by
+from marketloom.llm.arrays import Words, offsets_of, ranges, sorted_distinct, sums_by
 
 # Characters that are written in place of letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -13,11 +13,14 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 SPELLED_OUT = 4
 
 # A longer sentence is cut into several.
-SENTENCE_WORDS = 24
+SENTENCE_WORDS = 16
 
 
 class Sentences:
-    """Word `codes` into a `vocabulary`. Sentence n runs from `offsets[n]` and is in text `owner[n]`."""
+    """Sentences as sets of word `codes` into a `vocabulary`, so that repeating a word adds nothing.
+
+    Sentence n starts at `offsets[n]` and is in text `owner[n]`.
+    """
 
     def __init__(self, texts: pa.Array):
         tokens = Words(pc.replace_substring(texts, "\n", " . "))
@@ -38,10 +41,11 @@ class Sentences:
 
         sentence = sentence[is_word]
         lengths = np.diff(np.flatnonzero(np.diff(sentence, prepend=-1, append=-1)))
-        firsts = np.flatnonzero(ranges(np.zeros_like(lengths), lengths) % SENTENCE_WORDS == 0)
-        self.vocabulary, self.codes = merged.dictionary, codes[is_word]
-        self.offsets = np.append(firsts, len(self.codes))
-        self.owner = tokens.owner[is_word][firsts]
+        opens = ranges(np.zeros_like(lengths), lengths) % SENTENCE_WORDS == 0
+        self.vocabulary, self.owner = merged.dictionary, tokens.owner[is_word][opens]
+        members = sorted_distinct((np.cumsum(opens) - 1) * len(self.vocabulary) + codes[is_word])
+        sentence, self.codes = np.divmod(members, len(self.vocabulary))
+        self.offsets = offsets_of(np.bincount(sentence))
         self.counts = sums_by(self.owner, None, len(texts))
 
     def sums(self, per_word: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ def fit_toxicity_model(
 
     The fit uses a random sample of whole, different texts: at most `sample_bytes` of each class.
     Null ids, texts and labels are left out, and a text that is marked toxic anywhere is toxic.
-    If a class is missing, the model gives every text the smoothed share of toxic labels.
+    If a class is missing, the model gives texts with words the smoothed share of toxic labels.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     size = (F.octet_length("text") + TEXT_OVERHEAD).alias("bytes")
@@ -43,8 +43,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each `doc_id` of `docs` (`doc_id`, `text`) with a `score` from 0 to 1. Nothing is shuffled.
 
     The score is the chance of being toxic if toxic and clean texts were equally common. Every
-    sentence is judged. Null and empty texts score as texts without a suspect sentence, repeated
-    rows score alike, and no documents give no rows.
+    sentence is judged. Null texts and those without words score 0, repeated rows score alike, and
+    no documents give no rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
