@@ -13,7 +13,7 @@ then costs work in proportion to its size, and its pairs are never listed.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +59,20 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Each `doc_id` and `digest` with `n_shingles` and `component_id`, the lowest id reached."""
-        labelled = _with_components(self._nodes.select("node", "set_digest", "first"), self._labels())
-        names = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-        named = lookup(labelled, names, ["component"]).select("set_digest", "component_id")
-        return self._per_document(settle(named), "component_id")
+        sets = _with_components(self._nodes.select("node", "set_digest", "first"), self._labels)
+        names = sets.groupBy("component").agg(F.min("first").alias("component_id"))
+        named = lookup(sets, names, ["component"]).select("set_digest", "component_id")
+        return self._per_document(named, "component_id")
+
+    def duplicates(self) -> DataFrame:
+        """Each `doc_id` and `digest` that has several `copies` or is not its component's `leader`."""
+        sets = _with_components(self._nodes.select("node", "set_digest"), self._labels)
+        texts = self._docs.groupBy(*DOC_KEY, "set_digest").agg(F.sum("copies").alias("copies"))
+        members = texts.join(sets, "set_digest")
+        rank = F.struct(F.isnull("doc_id").alias("nameless"), *DOC_KEY)
+        leaders = members.groupBy("component").agg(F.min(rank).alias("first"))
+        marked = lookup(members, leaders, ["component"]).withColumn("leader", rank == F.col("first"))
+        return marked.where("copies > 1 OR NOT leader").select(*DOC_KEY, "copies", "leader")
 
     def classes(self) -> DataFrame:
         """Like `components`, with `class_id`: the lowest id among documents with the same set."""
@@ -79,6 +89,7 @@ class JaccardJoin:
             F.least("id_a", "id_b").alias("class_a"), F.greatest("id_a", "id_b").alias("class_b")
         )
 
+    @cached_property
     def _labels(self) -> DataFrame:
         """The `component` of each `node` that links with another."""
         members = self._members.withColumn("component", F.col("node"))
@@ -119,21 +130,11 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of `docs`, with all its columns: the one with the lowest id.
 
-    Among rows with that id, one text stays, and of its rows the one whose columns hash lowest.
-    Texts without words all stay, and so does one row of each text whose component has no id.
+    Null ids come last. Among rows with one id, a hash of the text and then of all columns decides.
+    Texts without words all stay.
     """
-    found = JaccardJoin(docs, similarity).components().where("n_shingles > 0")
-    texts = settle(found.groupBy(*DOC_KEY, "component_id").count())
-    leaders = texts.where(F.equal_null("doc_id", "component_id"))
-    keepers = settle(
-        leaders.groupBy("doc_id", F.when(F.isnull("doc_id"), F.col("digest")).alias("nameless"))
-        .agg(F.min("digest").alias("digest"), F.min_by("count", "digest").alias("count"))
-        .drop("nameless")
-    )
-    single = keepers.where("count = 1").select(DOC_KEY)
-    kept = without(docs, lookup(texts, single, DOC_KEY, "left_anti"))
-
-    repeated = keepers.where("count > 1").select(DOC_KEY)
+    duplicates = settle(JaccardJoin(docs, similarity).duplicates())
+    kept, repeated = without(docs, duplicates), duplicates.where("leader").select(DOC_KEY)
     if not (count := repeated.count()):
         return kept
     rows = with_verdicts(docs, broadcast_if_few(repeated, count), "left_semi")
@@ -201,7 +202,8 @@ def _around_anchors(nodes: DataFrame) -> DataFrame:
 
 
 def _blocks(counted: Column) -> Column:
-    return F.least(F.ceil(F.sum(counted.cast("int") * F.col("weight")) / TILE_SHINGLES), F.count_if(counted))
+    weight = F.sum(counted.cast("int") * F.col("weight"))
+    return F.least(F.ceil(weight / TILE_SHINGLES), F.count_if(counted))
 
 
 def _deal(blocks: Column | str, salt: int = 0) -> Column:
