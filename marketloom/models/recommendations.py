@@ -13,73 +13,60 @@ from pyspark.sql import functions as F
 from marketloom.analytics.facts import BUYER, PURCHASED_AT, buyer_orders
 from marketloom.functions.dates import wall_clock
 from marketloom.operators.expansion import repeat_rows
-from marketloom.operators.joins import hot_keys, lookup, salted_join
-from marketloom.operators.windows import with_positions
+from marketloom.operators.joins import hot_keys, join_dimension, salted_join
+from marketloom.operators.windows import window_for, with_positions
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
 # Peers who bought nothing are imagined into every group, so that tiny groups count for little.
 PRIOR_PEERS = 20
 
-# A group's shortlist has this many spare entries, for the products that a buyer owns already.
-SPARE_ENTRIES = 30
 
+def _with(rows: DataFrame, details: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    """Join `details` with one row per `key`, of which any may be hot in `rows`."""
+    return join_dimension(rows, details, key, details.count(), spread_by)
 
-def _shortlists(held: DataFrame, people: DataFrame, market: DataFrame, length: int) -> DataFrame:
-    """For each group of `peers`, its best-scoring `products` in order."""
+
+def _group_lists(held: DataFrame, people: DataFrame, market: DataFrame, size: int) -> DataFrame:
+    """The best-scoring products of each group of `peers`, by `position` from 0.
+
+    A list is long enough to leave `size` products to the member who owns the most.
+    """
+    groups = checkpoint(
+        people.groupBy("peers").agg(
+            F.count("*").alias("members"), (F.max("owned") + size).alias("length")
+        )
+    )
     # Someone who buys everything says less about each product. Decimals add up in any order.
     vote = (1 / F.sqrt("owned")).cast("decimal(8,7)")
     votes = held.groupBy("peers", "product_id").agg(F.sum(vote).cast("double").alias("votes"))
-    sizes = people.groupBy("peers").agg(F.count("*").alias("size"))
-    scored = lookup(votes.join(market, "product_id"), sizes, ["peers"]).withColumn(
-        "score", F.col("score") + F.col("votes") / (F.col("size") + PRIOR_PEERS)
-    )
-
-    best_first = [F.desc("score"), "product_id"]
-    entries = F.collect_list(F.struct((-F.col("score")).alias("order"), "product_id"))
-    place = F.row_number().over(Window.partitionBy("peers").orderBy(best_first))
-    favourites = scored.withColumn("place", place).where(F.col("place") <= length)
-    best_sellers = market.orderBy(best_first).limit(length).agg(entries).scalar()
-    merged = F.sort_array(F.concat("entries", best_sellers))["product_id"]
-    return (
-        favourites.groupBy("peers")
-        .agg(entries.alias("entries"))
-        .select("peers", F.slice(F.array_distinct(merged), 1, length).alias("products"))
-    )
-
+    with_market = _with(checkpoint(votes), market, "product_id", "peers")
+    voted = _with(with_market, groups, "peers", "product_id")
+    by_peers = F.col("score") + F.col("votes") / (F.col("members") + PRIOR_PEERS)
 
-def _from_shortlist(
-    held: DataFrame, people: DataFrame, shortlists: DataFrame, size: int
-) -> DataFrame:
-    """The lists of buyers who own so little that their shortlist cannot run out."""
-    buyers = held.groupBy(BUYER, "peers").agg(F.collect_list("product_id").alias("own"))
-    fresh = F.slice(F.array_except("products", "own"), 1, size)
-    offered = salted_join(buyers, shortlists, "peers", hot_keys(people, "peers"), [BUYER])
-    listed = offered.select(BUYER, F.posexplode(fresh))
-    return listed.select(BUYER, (F.col("pos") + 1).alias("place"), F.col("col").alias("product_id"))
-
-
-def _beyond_shortlist(
-    held: DataFrame, people: DataFrame, shortlists: DataFrame, market: DataFrame, size: int
-) -> DataFrame:
-    """The lists of the others: their shortlist, then as much of the market as they may need."""
+    # Of the products that no peer bought, only the best sellers can reach a list.
     ranking = with_positions(market, [F.desc("score"), "product_id"])
-    from_market = (
-        repeat_rows(people, [BUYER], F.col("owned") + size, "position")
-        .join(ranking, "position")
-        .select(BUYER, (F.col("position") + size + SPARE_ENTRIES).alias("order"), "product_id")
-    )
-    from_peers = lookup(people, shortlists, ["peers"]).select(BUYER, F.posexplode("products"))
-
-    # An owned product enters ahead of everything else, which marks it for removal.
-    fresh = (
-        from_market.union(from_peers)
-        .union(held.select(BUYER, F.lit(-1), "product_id"))
-        .groupBy(BUYER, "product_id")
-        .agg(F.min("order").alias("order"))
-        .where(F.col("order") >= 0)
+    places = checkpoint(repeat_rows(groups, ["peers"], F.col("length"), "position"))
+    columns = ["peers", "length", "product_id"]
+    scored = (
+        voted.select(*columns, by_peers.alias("score"))
+        .union(_with(places, ranking, "position", "peers").select(*columns, "score"))
+        .groupBy(columns)
+        .agg(F.max("score").alias("score"), F.lit(1).alias("entries"))
     )
-    place = F.row_number().over(Window.partitionBy(BUYER).orderBy("order"))
+    best_first = window_for(scored, ["peers"], [F.desc("score"), "product_id"], market.count())
+    ranked = best_first.running_totals("entries").withColumnRenamed("entries_before", "position")
+    return ranked.where("position < length").select("peers", "position", "product_id")
+
+
+def _new_to_each(held: DataFrame, people: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+    """The first `size` products on the list of each buyer's group that they do not own."""
+    slot = F.concat_ws(" ", "position", "peers").alias("slot")
+    wanted = repeat_rows(people, [BUYER], F.col("owned") + size, "position")
+    slots = checkpoint(wanted.select(BUYER, "position", slot))
+    offers = _with(slots, checkpoint(lists.select(slot, "product_id")), "slot", BUYER)
+    fresh = offers.join(held, [BUYER, "product_id"], "left_anti")
+    place = F.row_number().over(Window.partitionBy(BUYER).orderBy("position"))
     return fresh.select(BUYER, place.alias("place"), "product_id").where(F.col("place") <= size)
 
 
@@ -93,11 +80,7 @@ def recommend(purchases: DataFrame, size: int = 10) -> DataFrame:
 
     heavy = hot_keys(owned, BUYER)
     held = checkpoint(salted_join(owned.drop("at"), people, BUYER, heavy, ["product_id"]))
-    shortlists = checkpoint(_shortlists(held, people, market, size + SPARE_ENTRIES))
-    few = F.col("owned") <= SPARE_ENTRIES
-    return _from_shortlist(held.where(few), people, shortlists, size).union(
-        _beyond_shortlist(held.where(~few), people.where(~few), shortlists, market, size)
-    )
+    return _new_to_each(held, people, _group_lists(held, people, market, size), size)
 
 
 def product_recommendations(

@@ -8,14 +8,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketloom.models import recommendations
+from marketloom.models import reviews as review_models
 from marketloom.models.buyers import customer_value_forecast, repeat_purchase_model, rfm_clusters
 from marketloom.models.catalog import product_category_model
 from marketloom.models.delivery import delivery_days_model
 from marketloom.models.demand import category_gmv_forecast
-from marketloom.models.recommendations import product_recommendations
+from marketloom.models.recommendations import product_recommendations, recommend
 from marketloom.models.reviews import review_sentiment_model, review_topics
 from marketloom.operators import expansion
+from marketloom.session import small_frame
 from tests.support import assert_same_rows, changed_copy, select, write_tables
 
 
@@ -94,6 +95,9 @@ def test_weekly_sales_are_forecast(spark, large_sample, tmp_path):
     """
     means = dict(select(recent_means, large_sample))
     assert Counter(weeks.category) == dict.fromkeys(means, 4)
+    sales = select("-- uses: weekly_sales\nSELECT category, week, worth FROM weekly_sales", large_sample)
+    actual = {(category, week): float(worth or 0) for category, week, worth in sales}
+    assert list(weeks.actual_gmv) == [actual.get(cell, 0) for cell in zip(weeks.category, weeks.week)]
     error = (weeks.forecast_gmv - weeks.actual_gmv).abs().sum()
     assert error <= 1.25 * (weeks.category.map(means) - weeks.actual_gmv).abs().sum()
 
@@ -112,6 +116,11 @@ def test_delivery_times_are_predicted(spark, sample, tmp_path):
     """
     [(upcoming, usual)] = select(facts, sample)
     assert len(orders) == upcoming
+    durations = """
+        SELECT order_id, epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS days
+        FROM shop_orders WHERE order_purchase_timestamp >= '2023-09-01' AND days IS NOT NULL
+    """
+    assert_same_rows(orders[["order_id", "actual_days"]].dropna().values, select(durations, sample))
     error = (orders.predicted_days - orders.actual_days).abs().mean()
     assert error <= 0.85 * (usual - orders.actual_days).abs().mean()
 
@@ -145,6 +154,23 @@ def test_unhappy_reviews_are_spotted(spark, sample, tmp_path):
     assert table_of(again).probability.equals(reviews.probability)
 
 
+def test_a_telling_word_counts_behind_fifty_thousand_commoner_ones(spark, tmp_path):
+    # These reviews are made up for the test.
+    filler = " ".join(f"w{n}" for n in range(50_000))
+    texts = [(1, filler), (5, filler)] * 6 + [(1, "awful"), (5, "lovely")] * 5
+    rows = [(f"r{n}", "o", score, None, text, "2023-01-01") for n, (score, text) in enumerate(texts)]
+    rows += [("low", "o", 1, None, "awful", "2023-08-01"), ("top", "o", 5, None, "lovely", "2023-08-01")]
+    judged = table_of(review_sentiment_model(spark, write_tables(tmp_path, {"reviews": rows})))
+    assert judged.probability[0] > 0.8 and judged.probability[1] < 0.2
+
+
+def test_words_beyond_the_last_feature_still_give_a_topic(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(review_models, "TOPIC_FEATURES", 3)
+    rows = [(f"r{n}", "o", 1, None, f"w{n % 10} " * 5) for n in range(30)]
+    tags = table_of(review_topics(spark, write_tables(tmp_path, {"reviews": rows}), topics=2))
+    assert tags.topic.count() == 30
+
+
 def test_planted_complaints_get_different_topics(spark, tmp_path):
     # These complaints are made up for the test.
     themes = ["late slow waiting courier", "broken cracked damaged box", "wrong colour size model"]
@@ -204,9 +230,17 @@ def test_recommendations_hit_and_vary(spark, sample, tmp_path):
     assert checked_lists(spark, other_future) == lists
 
 
+def test_a_buyer_who_owns_the_best_45_of_a_group_gets_its_next_ten(spark):
+    rows = [("peer", f"p{n:02}", 0) for n in range(60)] + [("heavy", f"p{n:02}", 0) for n in range(45)]
+    rows += [("peer", "latest", 1), ("heavy", "latest", 1)]
+    rows += [(f"other{n}", f"best seller {n // 2}", 0) for n in range(1000)]
+    columns = "customer_unique_id string, product_id string, order_purchase_timestamp int"
+    lists = recommend(small_frame(spark, rows, columns)).where("customer_unique_id = 'heavy'")
+    assert [row.product_id for row in sorted(lists.collect())] == [f"p{n}" for n in range(45, 55)]
+
+
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
 def test_recommendations_reach_past_what_a_buyer_owns(request, spark, monkeypatch, tables):
-    monkeypatch.setattr(recommendations, "SPARE_ENTRIES", 2)
     monkeypatch.setattr(expansion, "PAGE", 7)
     checked_lists(spark, request.getfixturevalue(tables))
 
