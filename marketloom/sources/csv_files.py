@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.functions.numbers import or_zero, quotient
-from marketloom.operators.joins import broadcast_if_few, measured, union_all
+from marketloom.functions.csv_fields import split_fields
+from marketloom.functions.numbers import or_zero
+from marketloom.operators.joins import broadcast_if_few, lookup, measured, union_all
+from marketloom.operators.windows import window_for
 from marketloom.sources.files import escape_glob
+from marketloom.sources.schema import TABLES_BY_NAME
 from marketloom.sources.workspace import checkpoint, stage
 
-# A quote that stays open for more lines than this is taken to be broken.
-MAX_RECORD_LINES = 1_000_000
-
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -45,10 +45,13 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> Da
 
 
 def read_records(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Cut each table's CSV files into records, without judging them.
+    """Cut each table's CSV files into records, without judging their values.
 
     Spark's CSV reader gives a whole file to one task if fields may hold line breaks, and it
     repairs broken quoting silently. Reading lines keeps large files splittable and faults visible.
+    A record is the shortest run of lines that is well-formed for its table. A line that starts no
+    such run stands alone, so a record that is cut off inside quotes costs no other.
+
     `record_id` rises along the files, and `record_no` is the line a record starts on, from 0.
     """
     lines = stage(union_all(_read_lines(spark, table, paths) for table, paths in files.items()))
@@ -73,6 +76,7 @@ def _read_lines(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFr
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     return spark.read.text([escape_glob(path) for path in paths]).select(
         F.lit(table).alias("table_name"),
+        F.lit(len(TABLES_BY_NAME[table].fields)).alias("width"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
@@ -118,17 +122,41 @@ def _rejoined(lines: DataFrame) -> DataFrame:
 def _multi_line_parts(lines: DataFrame) -> DataFrame:
     """The lines of records that span several, each with its record's `first_line`.
 
-    In a file, unbalanced lines open and close such records in turn. A line whose quote is never
-    closed stays a record of its own, which is then found malformed.
+    Neighbouring spans share a line, which cannot both close one record and open the next. So of
+    each unbroken series of sound spans, the first counts and then every other one.
     """
-    in_split = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("record_id"))
-    pair = quotient(F.col("quotes_before") + in_split - 1, 2)
-    spans = (
-        lines.where("unbalanced")
-        .withColumn("pair", pair)
-        .groupBy(*_FILE, "pair")
-        .agg(F.min("record_id").alias("first_line"), F.max("record_id").alias("last_line"))
-    )
-    return spans.where(F.col("last_line") - F.col("first_line") < MAX_RECORD_LINES).select(
-        "first_line", F.explode(F.sequence("first_line", "last_line")).alias("record_id")
+    spans = checkpoint(_sound_spans(lines).withColumn("spans", F.lit(1)))
+    in_order = window_for(spans, _FILE, ["span"], spans.count()).running_totals("spans")
+    spans = in_order.withColumn("series", F.col("span") - F.col("spans_before"))
+    starts = spans.groupBy(*_FILE, "series").agg(F.min("span").alias("first_span"))
+    taken = lookup(spans, starts, [*_FILE, "series"]).where("(span - first_span) % 2 = 0")
+    each_line = F.explode(F.sequence("first_line", "last_line"))
+    return taken.select("first_line", each_line.alias("record_id"))
+
+
+def _sound_spans(lines: DataFrame) -> DataFrame:
+    """The stretches from one unbalanced line to the next that are well-formed records.
+
+    A record of several lines can be nothing else. Each line is judged by itself, with a quote put
+    in place of each line break, so a stretch that is no record is never put together.
+    """
+    unbalanced, quote = F.col("unbalanced"), F.lit('"')
+    in_split = Window.partitionBy(_SPLIT).orderBy("record_id")
+    opened = F.col("quotes_before") + F.count_if(unbalanced).over(in_split)
+    closes, is_header = F.col("closes"), F.col("record_no") == 0
+    opens = unbalanced & ~closes
+    whole = F.concat_ws("", F.when(~opens, quote), "record_text", F.when(~closes, quote))
+    return (
+        lines.where(F.contains("record_text", quote))
+        .withColumn("span", opened)
+        .withColumn("closes", F.explode(F.array_distinct(F.array(F.lit(False), unbalanced))))
+        .withColumn("commas", F.array_size(split_fields(F.make_valid_utf8(whole))) - 1)
+        .groupBy(*_FILE, "width", (F.col("span") - closes.cast("int")).alias("span"))
+        .agg(
+            F.min(F.when(opens & ~is_header, F.col("record_id"))).alias("first_line"),
+            F.max(F.when(closes, F.col("record_id"))).alias("last_line"),
+            F.when(F.count("commas") == F.count("*"), F.sum("commas") + 1).alias("fields"),
+        )
+        .where("first_line < last_line AND fields = width")
+        .select(*_FILE, "span", "first_line", "last_line")
     )

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import textwrap
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -40,6 +41,8 @@ _CONVERSIONS = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -102,6 +105,17 @@ def csv_records_of(table: Table, rows: Sequence[Sequence | str]) -> list[str]:
     return [",".join(table.columns), *records]
 
 
+def records_in(lines: Sequence[str], table: Table) -> Iterator[tuple[int, str, bool]]:
+    """The first line and text of each shortest well-formed run of lines, or else of one line."""
+    well_formed = re.compile(",".join([r'(?:"(?:[^"]|"")*+"|[^",\n]*+)'] * len(table.fields)) + "\n")
+    text, start, at = "".join(line + "\n" for line in lines), 0, 0
+    while start < len(lines):
+        found = well_formed.match(text, at)
+        record = found[0][:-1] if found else lines[start]
+        yield start, record, bool(found)
+        start, at = start + record.count("\n") + 1, at + len(record) + 1
+
+
 def write_csv_files(folder: Path, rows: Mapping[str, Sequence[Sequence | str]]) -> str:
     """Write a delivery in which the tables that `rows` does not name have only a header."""
     folder.mkdir(parents=True, exist_ok=True)

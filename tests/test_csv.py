@@ -1,6 +1,7 @@
 """Reading and writing CSV text. The damaged text here is made up for the tests."""
 
 import gzip
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.ingest.records import is_plain, own_fault, read_as, with_fields
+from marketloom.operators import windows
 from marketloom.session import small_frame
-from marketloom.sources import csv_files
 from marketloom.sources.csv_files import read_records, read_written_csv, write_csv
 from marketloom.sources.schema import CSV_RECORDS, GEOLOCATION, PAYMENTS, REVIEWS, Table
-from tests.support import assert_same_rows, configured, frame
+from tests.support import assert_same_rows, configured, frame, records_in
 
 INVALID = object()
 
@@ -111,8 +112,8 @@ def texts_in(spark, *paths) -> list[tuple[int, str]]:
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_are_found_across_lines_and_file_splits(spark, tmp_path, line_end):
-    records = ["header", "", 'a,"' + "long\n" * 120 + '"']
-    records += ['a,"b\n\n""c""\nd","e\nf"', "plain,record", '"quoted ""x"""'] * 20
+    records = ["header", "", 'a,,,,,,"' + "long\n" * 120 + '"']
+    records += ['a,,,,,"b\n\n""c""\nd","e\nf"', "plain,record", '"quoted ""x"""'] * 20
     path = tmp_path / "odd [name].csv"
     path.write_bytes("\n".join(records).replace("\n", line_end).encode())
 
@@ -125,13 +126,24 @@ def test_records_are_found_across_lines_and_file_splits(spark, tmp_path, line_en
 def test_an_open_quote_swallows_neither_its_file_nor_the_next(spark, tmp_path):
     first, second = tmp_path / "1.csv", tmp_path / "2.csv.gz"
     first.write_text('header\n"cut off\nnext\n')
-    second.write_bytes(gzip.compress(b'header\n"two\nlines"\n'))
-    expected = [(0, "header"), (1, '"cut off'), (2, "next"), (0, "header"), (1, '"two\nlines"')]
+    second.write_bytes(gzip.compress(b'header\n"a\nb",,,,,,\n'))
+    expected = [(0, "header"), (1, '"cut off'), (2, "next"), (0, "header"), (1, '"a\nb",,,,,,')]
     assert texts_in(spark, first, second) == expected
 
 
-def test_stray_quotes_far_apart_do_not_make_one_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
-    lines = ["header", '"a', "b", "c", 'd"']
-    (tmp_path / "1.csv").write_text("\n".join(lines))
-    assert texts_in(spark, tmp_path / "1.csv") == list(enumerate(lines))
+def test_stray_quotes_make_no_record_but_a_sound_one_may_have_any_length(spark, tmp_path):
+    records = ["header", '"a', "b", "c", 'd"', 'r,o,,,"' + "\n" * 1_000_001 + '",,']
+    (tmp_path / "1.csv").write_text("\n".join(records))
+    assert texts_in(spark, tmp_path / "1.csv") == list(enumerate(records))
+
+
+@pytest.mark.parametrize("task_rows", [1, 100_000])
+def test_a_record_is_the_shortest_well_formed_run(spark, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr(windows, "TASK_ROWS", task_rows)
+    parts = [',,,"', '",,,', ',,,",,,', ',,,",,,', '"', "x", "", '","', '""', ',,,,,,"a"', 'a"b']
+    lines = random.Random(4).choices(parts, k=1500) + [',,,",,,'] * 41
+    (tmp_path / "1.csv").write_text("\n".join([',,,"', '",,,', *lines]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        found = texts_in(spark, tmp_path / "1.csv")
+    expected = records_in(['",,,', *lines], REVIEWS)
+    assert found == [(0, ',,,"'), *((start + 1, text) for start, text, _ in expected)]

@@ -22,6 +22,7 @@ from tests import small_shop
 from tests.support import (
     Stopped,
     assert_same_rows,
+    configured,
     read_rows,
     select,
     stopping_at,
@@ -149,3 +150,12 @@ def test_the_lenient_load_accounts_for_every_record_and_breaks_no_key(spark, odd
             assert {(row.delivery, row[link.name]) for row in rows} <= parents
     quarantine = spark.read.parquet(f"{current}/quarantine.parquet")
     assert quarantine.agg(F.count("record_text")).first()[0] == len(set_aside)
+
+
+def test_a_cut_off_record_costs_no_other(spark, warehouse, deliver):
+    sound = [(f"r{n}", "o01", 1, None, "two\nlines" if n % 100 == 50 else "one") for n in range(1000)]
+    delivery = deliver(reviews=['rx,o01,1,,"cut off', *sound])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        warehouse.load(delivery, lenient=True)
+    assert warehouse.row_counts()["reviews"] == 1000
+    assert [row.record_text for row in warehouse.quarantined().collect()] == ['rx,o01,1,,"cut off']
