@@ -12,6 +12,8 @@ from marketloom.analytics.facts import (
     UNKNOWN,
     categorized_items,
     is_sold,
+    product_categories,
+    revenue,
     sold_items,
 )
 from marketloom.functions.dates import month_of, week_of
@@ -23,14 +25,16 @@ from marketloom.functions.numbers import (
     to_cents,
     with_doubles,
 )
+from marketloom.operators.joins import may_broadcast
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
 WEEKS_PER_YEAR = 52
 CUBE = ["month", "category", "customer_state"]
 
-# The modified z-score of Iglewicz and Hoaglin (1993): its scale, and where outliers begin.
+# The modified z-score of Iglewicz and Hoaglin (1993): its two scales, and where outliers begin.
 DEVIATION_SCALE = 0.6745
+MEAN_DEVIATION_SCALE = 0.7979
 OUTLIER_SCORE = 3.5
 
 
@@ -45,6 +49,26 @@ def weekly_totals(items: DataFrame) -> DataFrame:
     return cells.agg(F.sum("revenue").alias("gmv"), F.count("*").alias("items_sold"))
 
 
+def shop_weeks(shop: Marketplace) -> DataFrame:
+    """The `weekly_totals` of a whole marketplace. The items are shuffled once, by order.
+
+    If the products are too many to broadcast, sales are first added up per product and week. That
+    leaves a hot product only a row per week, so its category is looked up without salting.
+    """
+    sales = shop.items.join(shop.orders.where(is_sold()), "order_id").select(
+        "product_id",
+        week_of(PURCHASED_AT).alias("week"),
+        revenue().alias("gmv"),
+        F.lit(1).alias("items_sold"),
+    )
+    products, totals = product_categories(shop), sums("gmv", "items_sold")
+    if may_broadcast(shop.products.count()):
+        products = F.broadcast(products)
+    else:
+        sales = sales.groupBy("product_id", "week").agg(*totals)
+    return sales.join(products, "product_id").groupBy("week", "category").agg(*totals)
+
+
 def weekly_growth(totals: DataFrame) -> DataFrame:
     """Compare `weekly_totals` with the category's previous week with sales, however long ago."""
     previous = F.lag("gmv").over(Window.partitionBy("category").orderBy("week"))
@@ -122,8 +146,9 @@ def calendar_growth(series: DataFrame) -> DataFrame:
 def unusual_weeks(series: DataFrame, weeks: int) -> DataFrame:
     """The rows of a `filled_series` that lie far from the median of the `weeks` before them.
 
-    Distance is counted in median deviations, so an earlier sale week hides nothing. A week is not
-    judged if its history is too short, or mostly one value.
+    Distance is counted in median deviations, so an earlier sale week hides nothing. If the history
+    is mostly one value, the mean deviation stands in. If it is all one value, as in a dormant
+    category, any other value is listed, with a null score. A history that is too short is not used.
     """
 
     def median(values: Column | str) -> Column:
@@ -132,13 +157,18 @@ def unusual_weeks(series: DataFrame, weeks: int) -> DataFrame:
 
     cents, usual = to_cents(F.col("gmv")), F.col("usual")
     before = Window.partitionBy("category").orderBy("week").rowsBetween(-weeks, -1)
-    deviation = median(F.transform("history", lambda value: F.abs(value - usual)))
+    deviations = F.transform("history", lambda value: F.abs(value - usual))
+    mean_deviation = F.aggregate(deviations, F.lit(0.0), lambda total, each: total + each) / weeks
+    score = F.coalesce(
+        F.try_divide(DEVIATION_SCALE * (cents - usual), median(deviations)),
+        F.try_divide(MEAN_DEVIATION_SCALE * (cents - usual), mean_deviation),
+    )
     return (
         series.withColumn("history", F.collect_list(cents).over(before))
         .withColumn("history", F.when(F.size("history") == weeks, F.col("history")))
         .withColumn("usual", median("history"))
-        .withColumn("score", F.try_divide(DEVIATION_SCALE * (cents - usual), deviation))
-        .where(F.abs("score") > OUTLIER_SCORE)
+        .withColumn("score", score)
+        .where(F.coalesce(F.abs("score") > OUTLIER_SCORE, cents != usual))
         .select("category", "week", "gmv", (usual / 100).alias("usual_gmv"), "score")
     )
 
@@ -242,7 +272,7 @@ def item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_weekly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's weekly merchandise value, items sold and growth."""
-    return with_doubles(weekly_growth(weekly_totals(sold_items(Marketplace.open(spark, data_dir)))))
+    return with_doubles(weekly_growth(shop_weeks(Marketplace.open(spark, data_dir))))
 
 
 def top_categories(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
@@ -259,13 +289,13 @@ def top_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_weekly_gmv_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free weekly series with a moving average and weekly and yearly growth."""
-    totals = weekly_totals(sold_items(Marketplace.open(spark, data_dir)))
+    totals = shop_weeks(Marketplace.open(spark, data_dir))
     return with_doubles(calendar_growth(filled_series(totals)))
 
 
 def category_gmv_anomalies(spark: SparkSession, data_dir: str, weeks: int = 13) -> DataFrame:
     """The weeks in which a category sold far more or less than in the weeks before."""
-    totals = weekly_totals(sold_items(Marketplace.open(spark, data_dir)))
+    totals = shop_weeks(Marketplace.open(spark, data_dir))
     return with_doubles(unusual_weeks(filled_series(totals), weeks))
 
 

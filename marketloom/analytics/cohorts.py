@@ -48,6 +48,15 @@ def cell_counts(buyer_months: DataFrame) -> DataFrame:
     return with_cells(buyer_months).groupBy(CELL).agg(F.count("*").alias("retained_users"))
 
 
+def buyers_per_cell(orders: DataFrame) -> DataFrame:
+    """The `cell_counts` of some orders, in one shuffle by buyer. The calendar bounds each set."""
+    people = order_months(orders).groupBy(BUYER).agg(F.collect_set("order_month").alias("months"))
+    visits = people.select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")
+    ).withColumn("month_number", months_apart("cohort_month", "month"))
+    return visits.groupBy(CELL).agg(F.count("*").alias("retained_users"))
+
+
 def cohort_size(users: str) -> Column:
     """The count in a cohort's first cell, where all its people are active by definition."""
     return F.first(users).over(Window.partitionBy("cohort_month").orderBy("month_number"))
@@ -62,7 +71,7 @@ def retention_rates(cells: DataFrame) -> DataFrame:
 
 def retention(orders: DataFrame) -> DataFrame:
     """The people of each cohort who ordered in exactly each month. Idle months have no row."""
-    return retention_rates(cell_counts(active_months(orders))).orderBy(CELL)
+    return retention_rates(buyers_per_cell(orders)).orderBy(CELL)
 
 
 def matrix(rates: DataFrame, offsets: Sequence[int] | None = None) -> DataFrame:
@@ -131,8 +140,8 @@ def cohort_matrix(
     spark: SparkSession, data_dir: str, offsets: Sequence[int] | None = TWO_YEARS
 ) -> DataFrame:
     """Retention with one row per cohort and one column per month offset, for a heat map."""
-    months = active_months(buyer_orders(Marketplace.open(spark, data_dir)))
-    return matrix(with_doubles(retention_rates(cell_counts(months))), offsets)
+    cells = buyers_per_cell(buyer_orders(Marketplace.open(spark, data_dir)))
+    return matrix(with_doubles(retention_rates(cells)), offsets)
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

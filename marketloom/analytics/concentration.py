@@ -31,7 +31,7 @@ def payers(totals: DataFrame) -> DataFrame:
 
 def spend_ranks(totals: DataFrame) -> DataFrame:
     """Each payer's spend, percent rank from 0 (the top) to 1, and the grand total."""
-    spends = payers(totals).select(BUYER, "total_spend")
+    spends = checkpoint(payers(totals).select(BUYER, "total_spend"))
     others = F.greatest(F.col("holders_total") - 1, F.lit(1))
     ranks = amount_levels(spends, "total_spend").select(
         "total_spend",
@@ -86,7 +86,7 @@ def leaderboard(totals: DataFrame, size: int = 20) -> DataFrame:
 def lorenz_curve(totals: DataFrame) -> DataFrame:
     """The spend of the top 1%, 2%, ... 100% of buyers with a known spend, and its Gini."""
     known = totals.where(F.col("total_spend").isNotNull())
-    levels = checkpoint(amount_levels(known, "total_spend"))
+    levels = amount_levels(known, "total_spend")
     ahead, tied, people = F.col("holders_before"), F.col("holders"), F.col("holders_total")
 
     # Over all pairs, a spend is added once per person below it and taken once per person above.
@@ -113,7 +113,8 @@ def lorenz_curve(totals: DataFrame) -> DataFrame:
 
 def abc_classes(items: DataFrame) -> DataFrame:
     """Products with a positive merchandise value, ranked and classed by cumulative share."""
-    products = items.groupBy("product_id").agg(F.sum(revenue()).alias("gmv")).where("gmv > 0")
+    totals = items.groupBy("product_id").agg(F.sum(revenue()).alias("gmv"))
+    products = checkpoint(totals.where("gmv > 0"))
     ahead, total = F.col("value_before").cast(TOTAL), F.col("value_total").cast(TOTAL)
     classes = [F.when(100 * ahead < limit * total, name) for name, limit in ABC_LIMITS.items()]
     levels = amount_levels(products, "gmv").select(

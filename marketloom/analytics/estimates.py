@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.analytics import rfm
-from marketloom.analytics.cohorts import CELL, cohort_size, order_months
+from marketloom.analytics.cohorts import buyers_per_cell, retention_rates
 from marketloom.analytics.concentration import TOP_PCTS
 from marketloom.analytics.facts import BUYER, PURCHASED_AT, buyer_orders, buyers, sold_items
 from marketloom.analytics.repeat import shop_gaps
-from marketloom.functions.dates import DAY, month_of, months_apart
+from marketloom.functions.dates import DAY, month_of
 from marketloom.functions.numbers import from_cents, percent, to_cents, with_doubles
 from marketloom.sources.files import replace_table
 from marketloom.sources.marketplace import Marketplace
@@ -26,25 +26,6 @@ SKETCH_BITS = 15
 QUANTILE_ACCURACY = 10_000
 
 
-def sketched_retention(orders: DataFrame) -> DataFrame:
-    """Cohort retention with exact cohort sizes and estimated numbers of returning buyers."""
-    people = order_months(orders).groupBy(BUYER).agg(F.collect_set("order_month").alias("months"))
-    visits = people.select(
-        BUYER, F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")
-    ).withColumn("month_number", months_apart("cohort_month", "month"))
-    joins = F.col("month_number") == 0
-    cells = visits.groupBy(CELL).agg(
-        F.count_if(joins).alias("newcomers"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(BUYER, SKETCH_BITS)).alias("estimate"),
-    )
-
-    size = F.col("cohort_users")
-    retained = F.when(joins, size).otherwise(F.greatest(F.lit(1), F.least("estimate", size)))
-    share = percent(retained, size).alias("retention_pct")
-    sized = cells.withColumn("cohort_users", cohort_size("newcomers"))
-    return sized.select(*CELL, size, retained.alias("retained_users"), share)
-
-
 def gap_quantiles(order_gaps: DataFrame, pcts: Sequence[int] = (25, 50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the days between orders, per month and (null month) overall."""
     days = F.col("gap") / DAY
@@ -143,8 +124,12 @@ def heavy_hitters(items: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort retention from approximate distinct counts."""
-    return with_doubles(sketched_retention(buyer_orders(Marketplace.open(spark, data_dir))))
+    """Cohort retention for very large buyer bases, unsorted. Its counts have no error.
+
+    Exact cohorts need the orders grouped by buyer. After that, counting is cheaper than a sketch.
+    """
+    cells = buyers_per_cell(buyer_orders(Marketplace.open(spark, data_dir)))
+    return with_doubles(retention_rates(cells))
 
 
 def approx_repeat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

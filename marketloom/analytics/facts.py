@@ -105,16 +105,16 @@ def buyers(shop: Marketplace) -> DataFrame:
     return buyer_totals(buyer_payments(shop))
 
 
-def categorized_items(shop: Marketplace) -> DataFrame:
-    """Items of known products, with their `revenue` and `category`.
-
-    The category is the English name, else the product's own, else "unknown". Names are resolved
-    once per product, before the items are joined.
-    """
+def product_categories(shop: Marketplace) -> DataFrame:
+    """Each product's `category`: the English name, else the product's own, else "unknown"."""
     named = shop.products.join(shop.category_translation, "product_category_name", "left")
     category = F.coalesce("product_category_name_english", "product_category_name", F.lit(UNKNOWN))
-    products = named.select("product_id", category.alias("category"))
-    items = shop.items.withColumn("revenue", revenue())
+    return named.select("product_id", category.alias("category"))
+
+
+def categorized_items(shop: Marketplace) -> DataFrame:
+    """Items of known products, with their `revenue` and `category`."""
+    items, products = shop.items.withColumn("revenue", revenue()), product_categories(shop)
     return join_dimension(items, products, "product_id", shop.products.count(), spread_by=ITEM)
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics.facts import (
     BUYER,
+    DELIVERED_AT,
+    PROMISED_AT,
     PURCHASED_AT,
+    UNSOLD_STATUSES,
     buyer_orders,
     categorized_items,
     dated,
@@ -18,20 +21,20 @@ from marketloom.functions.dates import DAY, HOUR, micros_between, time_slot
 from marketloom.functions.numbers import TOTAL, percent, ratio, with_doubles
 from marketloom.operators.quantiles import MEDIAN, exact_quantiles
 from marketloom.operators.spans import open_spans_per_day
-from marketloom.operators.windows import ChunkedWindow, has_hot_group
+from marketloom.operators.windows import ChunkedWindow, RangedWindow, has_hot_group
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
 
 
 def has_burst(orders: DataFrame) -> bool:
-    """Whether a single hour holds much of the orders, as when one checkout is replayed."""
+    """Whether any hour holds more orders than one task should get, were they all one buyer's."""
     return has_hot_group(dated(orders), time_slot(F.col(PURCHASED_AT), HOUR))
 
 
 def _histories(orders: DataFrame, burst: bool, ties_by_id: bool = True) -> ChunkedWindow:
     """Each buyer's dated orders in turn, cut into hours or, if there is a `burst`, into ranges."""
     if burst:
-        return ChunkedWindow.over_ranges(orders, [BUYER], [PURCHASED_AT, "order_id"])
+        return RangedWindow(orders, [BUYER], [PURCHASED_AT, "order_id"])
     tie_breaks = ["order_id"] if ties_by_id else []
     return ChunkedWindow.over_hours(orders, [BUYER], PURCHASED_AT, *tie_breaks)
 
@@ -110,24 +113,41 @@ def repeat_share_by_first_category(orders: DataFrame, items: DataFrame) -> DataF
     return _return_rates(opened, "category")
 
 
-def repeat_share_by_first_delivery(orders: DataFrame, today: Column, settle_days: int) -> DataFrame:
-    """Buyers, and those who ordered again later, by how punctually their first order arrived.
+def repeat_share_by_first_delivery(orders: DataFrame, today: Column, days: int) -> DataFrame:
+    """Buyers by how their first order ended, and those who ordered again in the `days` after that.
 
-    Those who began within `settle_days` of `today` are left out: they have had little time to
-    receive anything or to return, and would make non-delivery look worse than it is.
+    An order ends on the day it arrives. One that never does is `stopped` if it was canceled or
+    unavailable and else `not_delivered`, and ends on its promised day, or failing that at once.
+    Buyers whose period is not over by `today` are left out, so that all had as long to return.
     """
-    firsts = _first_orders(orders, delay_band())
-    return _return_rates(firsts.where(F.datediff(today, PURCHASED_AT) >= settle_days), "band")
+    stopped = F.col(DELIVERED_AT).isNull() & F.col("order_status").isin(*UNSOLD_STATUSES)
+    band = F.when(stopped, "stopped").otherwise(delay_band()).alias("band")
+    ended = F.to_date(F.greatest(PURCHASED_AT, F.coalesce(DELIVERED_AT, PROMISED_AT)))
+    # The calendar bounds the set of a buyer's days.
+    people = dated(orders).groupBy(BUYER)
+    firsts = people.agg(
+        F.min(F.struct(PURCHASED_AT, "order_id", band, ended.alias("ended"))).alias("first"),
+        F.collect_set(F.to_date(PURCHASED_AT)).alias("days"),
+    ).select("first.*", "days")
+    came_back = F.exists("days", lambda day: F.datediff(day, "ended").between(1, days))
+    observed = firsts.where(F.datediff(today, "ended") >= days)
+    return _return_rates(observed.withColumn("came_back", came_back), "band")
 
 
 def category_steps(shop: Marketplace) -> DataFrame:
-    """Which `opening_categories` follow which in a buyer's history, passing over empty orders."""
-    orders = buyer_orders(shop, opening_categories(categorized_items(shop)))
-    timed = orders.select(BUYER, "order_id", PURCHASED_AT, F.col("category").alias("to_category"))
+    """How many `orders` with each category follow one with each other, passing over empty orders.
+
+    Every category of an order leads to every category of the buyer's next. `share_pct` is a step's
+    part in all steps from its category.
+    """
+    items = categorized_items(shop)
+    baskets = items.groupBy("order_id").agg(F.collect_set("category").alias("basket"))
+    timed = buyer_orders(shop, baskets).select(BUYER, "order_id", PURCHASED_AT, "basket")
     steps = (
-        _histories(dated(timed).dropna(subset="to_category"), has_burst(shop.orders))
-        .lag("to_category", "from_category")
-        .where(F.col("from_category").isNotNull())
+        _histories(dated(timed).dropna(subset="basket"), has_burst(shop.orders))
+        .lag("basket", "earlier")
+        .withColumn("from_category", F.explode("earlier"))
+        .withColumn("to_category", F.explode("basket"))
         .groupBy("from_category", "to_category")
         .agg(F.count("*").alias("orders"))
     )
@@ -203,13 +223,11 @@ def repeat_rate_by_first_category(spark: SparkSession, data_dir: str) -> DataFra
     return with_doubles(repeat_share_by_first_category(buyer_orders(shop), categorized_items(shop)))
 
 
-def repeat_rate_by_first_delivery(
-    spark: SparkSession, data_dir: str, settle_days: int = 90
-) -> DataFrame:
+def repeat_rate_by_first_delivery(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Whether a late or lost first order keeps buyers from ordering again."""
     shop = Marketplace.open(spark, data_dir)
     today = latest_purchase_date(shop.orders)
-    return with_doubles(repeat_share_by_first_delivery(buyer_orders(shop), today, settle_days))
+    return with_doubles(repeat_share_by_first_delivery(buyer_orders(shop), today, days))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

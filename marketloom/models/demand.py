@@ -6,8 +6,7 @@ from statistics import median
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.analytics.categories import weekly_totals
-from marketloom.analytics.facts import sold_items
+from marketloom.analytics.categories import shop_weeks
 from marketloom.functions.numbers import or_zero, with_doubles
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import checkpoint
@@ -51,5 +50,5 @@ def category_gmv_forecast(
     spark: SparkSession, data_dir: str, first_week: date = date(2023, 12, 4)
 ) -> DataFrame:
     """Forecast each category's merchandise value for four weeks."""
-    totals = weekly_totals(sold_items(Marketplace.open(spark, data_dir)))
+    totals = shop_weeks(Marketplace.open(spark, data_dir))
     return with_doubles(weekly_forecast(totals, first_week))

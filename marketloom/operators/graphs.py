@@ -25,13 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select(each_end.alias("node")).distinct().withColumn("component", F.col("node"))
     steps = count()
     while remaining := edges.count():
-        step = F.lit(next(steps))
-        ranked = [F.struct(F.xxhash64(end, step), F.col(end).alias("id")) for end in ("a", "b")]
+        step = next(steps)
+        ranked = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab"]
         ends = edges.select(each_end.alias("merged"), F.least(*ranked).alias("first"))
         merges = checkpoint(ends.groupBy("merged").agg(F.min("first")["id"].alias("into")))
         merges = broadcast_if_few(merges, 2 * remaining)
 
         labels = _renamed(labels, "component", merges)
+        if (step + 1) % STEPS_PER_CHECKPOINT == 0:
+            labels = checkpoint(labels)
         moved = _renamed(_renamed(edges, "a", merges), "b", merges).where("a != b")
         ordered = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = checkpoint(ordered.distinct())

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import HOUR, time_slot
 from marketloom.functions.numbers import or_zero
-from marketloom.operators.joins import HOT_SHARE
 from marketloom.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -27,11 +26,11 @@ def window_for(
     """The cheapest window that is safe for the measured size of the `largest_group`."""
     if largest_group <= TASK_ROWS:
         return PlainWindow(rows, group, order)
-    return ChunkedWindow.over_ranges(rows, group, order)
+    return RangedWindow(rows, group, order)
 
 
-def has_hot_group(rows: DataFrame, key: Column | str, share: float = HOT_SHARE) -> bool:
-    """Whether one value of `key` holds more than `share` of the rows and too many for a task."""
+def has_hot_group(rows: DataFrame, key: Column | str, share: float = 0.0) -> bool:
+    """Whether one value of `key` holds too many rows for a task, and more than `share` of all."""
     allowed = F.greatest(F.sum("count") * share, F.lit(TASK_ROWS))
     return bool(rows.groupBy(key).count().agg(F.max("count") > allowed).first()[0])
 
@@ -70,16 +69,6 @@ class ChunkedWindow:
         self.group = group
         self.order = order
 
-    @classmethod
-    def over_ranges(cls, rows: DataFrame, group: Sequence[str], order: Order) -> ChunkedWindow:
-        """Chunks of even size, for any order and any distribution of values.
-
-        The range bounds are sampled, so the rows are checkpointed to fix them.
-        """
-        ranged = rows.repartitionByRange(*group, *order)
-        fixed = checkpoint(ranged.withColumn("_chunk", F.spark_partition_id()))
-        return cls(fixed, group, order, F.col("_chunk"))
-
     @classmethod
     def over_hours(
         cls, rows: DataFrame, group: Sequence[str], moment: str, *tie_breaks: str
@@ -128,15 +117,47 @@ class ChunkedWindow:
         return marked.withColumn(name, previous).drop("_chunk", "_opens_chunk", "_chunk_last")
 
 
-def with_positions(rows: DataFrame, order: Order) -> DataFrame:
-    """Add each row's `position` in `order`, counted from 0, and the number of all `positions`.
+class RangedWindow(ChunkedWindow):
+    """Chunks of even size, for any order and any distribution of values.
 
-    This takes one range shuffle. `order` should be unique, so that ties spread over partitions.
+    The range bounds are sampled, so the rows are checkpointed to fix them.
     """
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order):
+        self.numbered = _in_ranges(rows, [*group, *order])
+        super().__init__(self.numbered.drop("_serial"), group, order, F.col("_chunk"))
+
+    def lag(self, column: str, name: str) -> DataFrame:
+        """Only the last row of each range is carried over, which saves a shuffle of all rows."""
+        group = F.struct(*self.group)
+        last = F.max_by(F.struct(group.alias("group"), F.col(column).alias("value")), "_serial")
+        ends = self.numbered.groupBy("_chunk").agg(last.alias("_end"))
+        carried = ends.withColumn("_end", F.lag("_end").over(Window.orderBy("_chunk")))
+
+        inside = Window.partitionBy(*self.group, "_chunk").orderBy("_serial")
+        lagged = self.numbered.withColumns(
+            {name: F.lag(column).over(inside), "_opens": F.row_number().over(inside) == 1}
+        )
+        continues = F.col("_opens") & (F.col("_end.group") == group)
+        previous = F.when(continues, F.col("_end.value")).otherwise(F.col(name))
+        # The broadcast holds one row per partition.
+        placed = lagged.join(F.broadcast(carried), "_chunk")
+        return placed.withColumn(name, previous).drop("_chunk", "_serial", "_opens", "_end")
+
+
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort `rows` now, and note each one's partition as `_chunk` and its place as `_serial`."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     tags = {"_chunk": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    numbered = checkpoint(ranged.withColumns(tags))
+    return checkpoint(ranged.withColumns(tags))
+
 
+def with_positions(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's `position` in `order`, counted from 0, and the number of all `positions`.
+
+    This takes one range shuffle. `order` should be unique, so that ties spread over partitions.
+    """
+    numbered = _in_ranges(rows, order)
     chunks = numbered.groupBy("_chunk").agg(
         F.count("*").alias("size"), F.min("_serial").alias("first_serial")
     )
@@ -148,7 +169,7 @@ def with_positions(rows: DataFrame, order: Order) -> DataFrame:
     # The broadcast holds one row per partition.
     placed = numbered.join(F.broadcast(offsets), "_chunk")
     position = F.col("_offset") + F.col("_serial")
-    return placed.withColumn("position", position).drop("_offset", *tags)
+    return placed.withColumn("position", position).drop("_offset", "_chunk", "_serial")
 
 
 def amount_levels(rows: DataFrame, amount: str) -> DataFrame:
@@ -158,4 +179,4 @@ def amount_levels(rows: DataFrame, amount: str) -> DataFrame:
     the running totals of both. However many rows tie, they become one level before the shuffle.
     """
     levels = rows.groupBy(amount).agg(F.count("*").alias("holders"), F.sum(amount).alias("value"))
-    return ChunkedWindow.over_amounts(levels, amount).running_totals("holders", "value")
+    return ChunkedWindow.over_amounts(checkpoint(levels), amount).running_totals("holders", "value")

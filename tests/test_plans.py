@@ -66,3 +66,20 @@ def test_a_result_survives_the_loss_of_all_that_executors_held(spark, sample):
     environment = spark.sparkContext._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_matches_sql(result, "rfm_summary", sample)
+
+
+@pytest.mark.parametrize(
+    ("query", "keys"),
+    [
+        (cohorts.cohort_retention, {"customer_id": 2, "customer_unique_id": 1}),
+        (categories.category_weekly_gmv, {"order_id": 2, "_salt": 0}),
+        (concentration.gmv_concentration, {"customer_unique_id": 0}),
+        (concentration.customer_spend_rank, {"customer_unique_id": 0}),
+        (concentration.product_abc_classes, {"product_id": 0}),
+    ],
+)
+def test_no_large_table_is_shuffled_twice_by_one_key(spark, plan_of, monkeypatch, query, keys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        exchanges = re.findall(r"Arguments: hashpartitioning\((.*)", plan_of(query))
+    assert {key: sum(f"{key}#" in exchange for exchange in exchanges) for key in keys} == keys

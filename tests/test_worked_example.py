@@ -140,6 +140,7 @@ def test_a_sale_week_does_not_hide_the_slump_after_it(spark):
     expected = [
         ("toys", weeks[5], 500, 102.0, 0.6745 * 398 / 2),
         ("toys", weeks[6], 20, 102.0, 0.6745 * -82 / 2),
+        ("flat", weeks[7], 9, 5.0, None),
     ]
     assert_same_rows(categories.unusual_weeks(series, weeks=5).collect(), expected)
 
