@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import HOUR, micros_between
 from marketloom.functions.numbers import or_zero, percent, with_doubles
 from marketloom.incremental.feed import VERSION, arrival_batches
-from marketloom.operators.joins import among
 from marketloom.operators.quantiles import MEDIAN, P90, exact_quantiles
 from marketloom.operators.windows import window_for
-from marketloom.sources.batch_log import BatchLog
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.marketplace import Marketplace
 from marketloom.sources.workspace import cached, checkpoint, new_folder
 
 LOGGED = ["order_id", *VERSION, "order_status"]
+LOG_KEY = ["order_id", "update_id"]
 LOG_SCHEMA = "order_id string, updated_at timestamp_ntz, update_id bigint, order_status string"
 HISTORY_SCHEMA = (
     "order_id string, version int, order_status string,"
@@ -74,19 +73,19 @@ class StatusHistory:
     """The stored history, and the log of updates that a late one needs in order to split a run."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.log = BatchLog(spark, f"{folder}/log", {"updates": LOG_SCHEMA})
+        self.log = KeyedTable(spark, f"{folder}/log", LOG_SCHEMA, key=LOG_KEY)
         self.runs = KeyedTable(spark, f"{folder}/runs", HISTORY_SCHEMA, key=["order_id", "version"])
 
     def apply(self, updates: DataFrame) -> None:
-        """Log a batch and redo the runs of just its orders; after a stop, apply it again.
+        """Log a batch's unseen updates and redo its orders' runs; after a stop, apply it again.
 
         More updates never leave an order with fewer versions, so no stored row has to go.
         """
         batch_id = self.log.last_batch_id() + 1
-        self.log.append(batch_id, {"updates": updates.select(LOGGED)})
-        known = self.log.read("updates").transform(among(updates.select("order_id")))
-        with cached(known.distinct()) as histories:
-            self.runs.merge(batch_id, status_runs(histories))
+        arrived = updates.select(LOGGED).distinct()
+        with cached(self.log.matching(updates.select("order_id"), before=batch_id)) as known:
+            self.log.merge(batch_id, arrived.join(known, LOG_KEY, "left_anti"))
+            self.runs.merge(batch_id, status_runs(known.union(self.log.upserted_by(batch_id))))
 
     def read(self) -> DataFrame:
         return self.runs.read()

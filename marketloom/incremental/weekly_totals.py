@@ -50,13 +50,15 @@ class WeeklyTotals:
 
     def __init__(self, spark: SparkSession, folder: str, shop: Marketplace):
         self.shop = shop
+        self.seeded = KeyedTable(spark, f"{folder}/seeded", TOTALS_SCHEMA, key=CELL)
         self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, key=CELL)
         self.moves = KeyedTable(spark, f"{folder}/moves", MOVES_SCHEMA, key=["order_id"])
 
     def seed(self) -> None:
         """Store the totals of the orders as they were loaded. This is batch 0."""
         sales = self.shop.orders.where(is_sold()).select("order_id", _sale_week(), F.lit(1))
-        self.totals.replace(0, _contributions(self.shop, sales))
+        self.seeded.replace(0, _contributions(self.shop, sales))
+        self.totals.replace(0, self.seeded.read())
 
     def refresh(self, updates: DataFrame) -> None:
         """Follow a batch of updates. Those that are old, or were seen before, change nothing."""
@@ -67,9 +69,10 @@ class WeeklyTotals:
         self._record_moves(updates, self.totals.last_batch_id() + 1)
         self._follow_moves()
 
-    def read(self) -> DataFrame:
+    def read(self, as_loaded: bool = False) -> DataFrame:
+        """The totals as they stand, or as they were before any refresh."""
         gmv = F.when(F.col("items_priced") > 0, F.col("gmv")).alias("gmv")
-        return self.totals.read().select(*CELL, gmv, "items_sold")
+        return (self.seeded if as_loaded else self.totals).read().select(*CELL, gmv, "items_sold")
 
     def _record_moves(self, updates: DataFrame, batch_id: int) -> None:
         ids = updates.select("order_id")
@@ -101,7 +104,7 @@ def refresh_category_weekly_gmv(
     shop = Marketplace.open(spark, data_dir)
     weekly = WeeklyTotals(spark, folder or new_folder(spark, "weekly-totals"), shop)
     weekly.seed()
-    before = weekly.read().withColumnsRenamed({"gmv": "old_gmv", "items_sold": "old_items_sold"})
+    before = weekly.read(as_loaded=True).toDF(*CELL, "old_gmv", "old_items_sold")
     weekly.refresh(shop.order_updates)
     both = before.join(weekly.read(), CELL, "full")
     return with_doubles(both.fillna(0, ["old_items_sold", "items_sold"]))

@@ -5,7 +5,10 @@ they stood before it and commits under its own id, so a batch replayed after a s
 tables it had not reached and leaves the others alone.
 """
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,25 @@ from marketloom.sources.files import escape_glob
 from marketloom.sources.marketplace import catalog_name
 from marketloom.sources.schema import Table
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Have streams that start in the block keep their state in RocksDB, unless a store is chosen."""
+    with _starting:
+        is_chosen = spark.conf.get(STATE_STORE, None) is not None
+        if not is_chosen:
+            spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            yield
+        finally:
+            if not is_chosen:
+                spark.conf.unset(STATE_STORE)
+
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
@@ -62,7 +84,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_off_heap(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the result."""

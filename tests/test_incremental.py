@@ -7,7 +7,7 @@ import pytest
 from marketloom import Marketplace
 from marketloom.incremental.orders import CurrentOrders, merge_order_updates
 from marketloom.incremental.status_history import StatusHistory, order_status_history
-from marketloom.incremental.weekly_totals import WeeklyTotals
+from marketloom.incremental.weekly_totals import WeeklyTotals, refresh_category_weekly_gmv
 from marketloom.operators import windows
 from marketloom.sources.schema import ORDER_UPDATES
 from tests.support import (
@@ -42,6 +42,9 @@ def test_a_stopped_history_can_be_finished(spark, odd, tmp_path):
         order_status_history(spark, odd, str(tmp_path))
     finished = order_status_history(spark, odd, str(tmp_path), batches=2)
     assert_matches_sql(finished, "order_status_history", odd)
+    logged = StatusHistory(spark, str(tmp_path)).log
+    written = sum(logged.upserted_by(version.number).count() for version in logged.folder.versions())
+    assert [(written,)] == select("SELECT count(DISTINCT update_id) FROM order_updates", odd)
 
 
 def test_the_history_of_very_busy_orders_is_the_same(spark, odd, tmp_path, monkeypatch):
@@ -89,3 +92,9 @@ def test_a_refresh_writes_only_the_cells_that_change(spark, small, tmp_path):
     weekly.refresh(update(spark, 2, "o04", "canceled", "2018-03-01"))
     left = weekly.read().where("category = 'jogos'").collect()
     assert left == [(date(2018, 2, 26), "jogos", None, 1)]
+
+
+def test_a_second_refresh_returns_the_same_rows(spark, odd, tmp_path):
+    for _ in range(2):
+        result = refresh_category_weekly_gmv(spark, odd, str(tmp_path))
+        assert_matches_sql(result, "refresh_category_weekly_gmv", odd)
