@@ -2,19 +2,19 @@
 they meet, so they never multiply one another and a large order weighs no more than a small one.
 """
 
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.analytics.facts import BUYER, PURCHASED_AT, order_payments, revenue
 from marketloom.functions.dates import month_of
 from marketloom.functions.numbers import TOTAL, or_zero, percent, ratio, with_doubles
-from marketloom.session import small_frame
-from marketloom.sources.files import FULL, VersionedFolder
 from marketloom.sources.marketplace import Marketplace
+from marketloom.sources.monthly_tables import MonthlyTables
 from marketloom.sources.workspace import new_folder
 
+FACTS = "order_facts"
 FACTS_SCHEMA = (
     f"order_id string, order_status string, {BUYER} string, customer_state string, month date,"
     f" item_count bigint, item_gmv {TOTAL}, paid {TOTAL}, review_score smallint"
@@ -50,36 +50,6 @@ def wide_orders(shop: Marketplace) -> DataFrame:
     )
 
 
-class StoredFacts:
-    """`wide_orders` on disk, partitioned so that a month can be read or replaced alone."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = VersionedFolder(spark, folder)
-
-    def replace(self, facts: DataFrame, month: date | None = None) -> None:
-        """Store all of `facts`, undated orders included, or only those of one `month`."""
-        label = FULL if month is None else f"{month:%Y%m}"
-        with self.folder.replacing(label=label) as path:
-            # Rebalancing has a large month written by many tasks, and a small one by one.
-            rows = facts.where(_belongs_to(label)).hint("rebalance", "month")
-            rows.write.partitionBy("month").parquet(f"{path}/order_facts")
-
-    def read(self) -> DataFrame:
-        """Each month as it was last written."""
-        table = small_frame(self.spark, [], FACTS_SCHEMA)
-        for version in self.folder.versions():
-            written = self.spark.read.schema(FACTS_SCHEMA).parquet(f"{version.path}/order_facts")
-            table = table.where(~_belongs_to(version.label)).unionByName(written)
-        return table
-
-
-def _belongs_to(label: str) -> Column:
-    if label == FULL:
-        return F.lit(True)
-    return F.col("month").eqNullSafe(datetime.strptime(label, "%Y%m").date())
-
-
 def mismatches(amounts: DataFrame) -> DataFrame:
     """The `order_amounts` whose payments and items disagree, with the first reason that applies."""
     difference = F.col("paid") - F.col("item_gmv")
@@ -124,9 +94,9 @@ def order_facts(
     spark: SparkSession, data_dir: str, folder: str | None = None, month: date | None = None
 ) -> DataFrame:
     """Store one wide row per order by purchase month, or redo one `month`; return the table."""
-    stored = StoredFacts(spark, folder or new_folder(spark, "order-facts"))
-    stored.replace(wide_orders(Marketplace.open(spark, data_dir)), month)
-    return with_doubles(stored.read())
+    stored = MonthlyTables(spark, folder or new_folder(spark, "order-facts"), {FACTS: FACTS_SCHEMA})
+    stored.replace({FACTS: wide_orders(Marketplace.open(spark, data_dir))}, month)
+    return with_doubles(stored.read(FACTS))
 
 
 def gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
