@@ -19,8 +19,8 @@ from marketloom.analytics.facts import (
     dated,
     is_sold,
 )
-from marketloom.functions.dates import HOUR, micros_between, month_of
-from marketloom.functions.numbers import percent, with_doubles
+from marketloom.functions.dates import HOUR, micros_between, month_of, time_slot
+from marketloom.functions.numbers import or_zero, percent, with_doubles
 from marketloom.operators.quantiles import MEDIAN, P90, exact_quantiles
 from marketloom.operators.spans import open_spans_per_day
 from marketloom.sources.marketplace import Marketplace
@@ -50,7 +50,9 @@ def stage_tests() -> dict[str, Column]:
     }
 
 
-def _stage_counts() -> list[Column]:
+def _stage_counts(counted: bool = False) -> list[Column]:
+    if counted:
+        return [or_zero(F.sum(name)).alias(name) for name in stage_tests()]
     return [F.count_if(test).alias(name) for name, test in stage_tests().items()]
 
 
@@ -59,14 +61,21 @@ def _rate(name: str) -> Column:
     return percent(F.col(part), F.col(whole))
 
 
-def conversion(orders: DataFrame) -> DataFrame:
-    """One row with the five counts and the five rates between them."""
-    return orders.agg(*_stage_counts()).withColumns({name: _rate(name) for name in RATES})
+def hourly_counts(orders: DataFrame) -> DataFrame:
+    """The five counts per hour of purchase, with the last purchase time in that hour."""
+    hours = orders.groupBy(time_slot(F.col(PURCHASED_AT), HOUR).alias("hour"))
+    return hours.agg(F.max(PURCHASED_AT).alias(PURCHASED_AT), *_stage_counts())
 
 
-def monthly_delivery(orders: DataFrame) -> DataFrame:
+def conversion(orders: DataFrame, counted: bool = False) -> DataFrame:
+    """One row with the five counts and the five rates. `counted` orders are `hourly_counts`."""
+    totals = orders.agg(*_stage_counts(counted))
+    return totals.withColumns({name: _rate(name) for name in RATES})
+
+
+def monthly_delivery(orders: DataFrame, counted: bool = False) -> DataFrame:
     """Deliveries credited to the purchase month. Undated orders form a last, null month."""
-    counts = orders.groupBy(month_of(PURCHASED_AT).alias("month")).agg(*_stage_counts())
+    counts = orders.groupBy(month_of(PURCHASED_AT).alias("month")).agg(*_stage_counts(counted))
     rate = _rate("overall_conversion_pct").alias("delivery_rate_pct")
     return counts.select("month", "purchased", "delivered", rate).orderBy(F.asc_nulls_last("month"))
 

@@ -80,12 +80,14 @@ def segment() -> Column:
     return F.coalesce(*matches)
 
 
-def scored(buyer_metrics: DataFrame) -> DataFrame:
+def scored(buyer_metrics: DataFrame, stored: bool = False) -> DataFrame:
     """Cut the buyers into equal fifths on each metric, and name their segment.
 
-    Ties are cut by buyer id, so equal values may score differently but every run agrees.
+    Ties are cut by buyer id, so equal values may score differently but every run agrees. The
+    metrics are computed once now, unless they are `stored` already.
     """
-    return with_tiles(buyer_metrics, merits(), BUYER, TOP_SCORE).withColumn("segment", segment())
+    rows = buyer_metrics if stored else checkpoint(buyer_metrics)
+    return with_tiles(rows, merits(), BUYER, TOP_SCORE).withColumn("segment", segment())
 
 
 def segment_summary(users: DataFrame) -> DataFrame:

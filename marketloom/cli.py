@@ -16,6 +16,7 @@ from marketloom.ingest.checks import full_report
 from marketloom.ingest.deliveries import Delivery
 from marketloom.ingest.loading import LoadError, MissingFiles
 from marketloom.ingest.quarantine import unsound_records
+from marketloom.ingest.recovery import recover_records
 from marketloom.plans.job import STAGES, run_job, stage_folder
 from marketloom.registry import named_queries
 from marketloom.session import build_session
@@ -54,11 +55,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     pairs = {"action": "append", "type": _pair, "default": []}
-    run, check = add("run", _run), add("check", _check)
+    run, check, recover = add("run", _run), add("check", _check), add("recover", _recover)
     bucket, query, sql = add("bucket", _bucket), add("query", _query), add("sql", _sql)
+    superseded = add("superseded", _superseded)
     add("list", _list)
-    for reader in (run, check):
-        reader.add_argument("--input", required=reader is check, help="folder of CSV files")
+    for reader in (run, check, recover):
+        reader.add_argument("--input", required=reader is not run, help="folder of CSV files")
         reader.add_argument("--file", metavar="TABLE=GLOB", help="a table's file names", **pairs)
     for reader in (bucket, query, sql):
         where = "folder of Parquet tables, a load's target, or catalog:DATABASE"
@@ -72,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
 
     check.add_argument("--output", help="new folder for every bad record, with file and line")
 
+    recover.add_argument("--output", required=True, help="folder for the records and quarantine")
+
+    superseded.add_argument("--output", required=True, help="the output folder of `run`")
+    superseded.add_argument("--keep", type=int, default=2, help="versions to keep; default: 2")
+
     bucket.add_argument("--database", required=True, help="catalog database for the copies")
     bucket.add_argument("--buckets", required=True, type=int, help="aim at 1 GB of items in each")
 
@@ -113,6 +120,16 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _superseded(arguments: argparse.Namespace) -> int:
+    """Print the old versions and stopped writes of `run` that can be deleted, one to a line."""
+    spark = build_session()
+    for stage in STAGES:
+        folder = VersionedFolder(spark, stage_folder(arguments.output, stage))
+        for path in folder.superseded(arguments.keep):
+            print(path)
+    return 0
+
+
 def _check(arguments: argparse.Namespace) -> int:
     """List every rule that a folder of CSV files breaks, without loading it."""
     delivery = Delivery.from_folder(build_session(), arguments.input, dict(arguments.file))
@@ -127,6 +144,17 @@ def _check(arguments: argparse.Namespace) -> int:
     return 1 if broken else 0
 
 
+def _recover(arguments: argparse.Namespace) -> int:
+    """Store the well-formed records of damaged CSV files, and set the other lines aside."""
+    delivery = Delivery.from_folder(build_session(), arguments.input, dict(arguments.file))
+    if not any(delivery.file_counts.values()):
+        raise MissingFiles(delivery.missing_tables)
+    listed = recover_records(delivery.records, arguments.output)
+    sound, damaged = listed.agg(F.count_if("well_formed"), F.count_if(~listed.well_formed)).first()
+    print(f"Records recovered: {sound}. Lines set aside: {damaged}.")
+    return 0
+
+
 def _data_dir(spark: SparkSession, given: str) -> str:
     """What `--data` names; for a load's target, that is its current version."""
     if given.startswith(CATALOG_PREFIX):

@@ -68,9 +68,8 @@ def with_tiles(
     """Add, for each whole-number measure, `ntile(tiles)` in ascending order, nulls first.
 
     Ties are cut by the unique text in `tie_break`. Only the row that opens each tile is fetched,
-    and every row is then scored by comparing it with those few.
+    and every row is then scored by comparing it with those few. `rows` are read three times.
     """
-    rows = checkpoint(rows)
     keys = [F.struct(m.cast("bigint").alias("value"), tie_break) for m in measures.values()]
     stacked = rows.select(F.posexplode(F.array(*keys)).alias("measure", "key"))
     banded = stacked.select("measure", "key.*").withColumn("band", _number_band("value", tie_break))

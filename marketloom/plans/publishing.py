@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.analytics import categories, cohorts, concentration, facts, funnel, repeat, rfm
-from marketloom.functions.numbers import TOTAL
+from marketloom.functions.numbers import TOTAL, or_zero
+from marketloom.operators import windows
 from marketloom.operators.joins import union_all
 from marketloom.session import run_together, side_by_side, small_frame
 from marketloom.sources.csv_files import read_written_csv, write_csv
-from marketloom.sources.files import VersionedFolder, locate, store
+from marketloom.sources.files import VersionedFolder, locate
 from marketloom.sources.marketplace import Marketplace
-from marketloom.sources.workspace import checkpoint, new_folder
+from marketloom.sources.workspace import checkpoint, new_folder, stage
 
 Results = Mapping[str, DataFrame]
 
@@ -49,21 +50,24 @@ def headline_results(spark: SparkSession, shop: Marketplace) -> Results:
     """Compute the eleven results once, under their report names.
 
     Seven of them start from the join of orders, buyers and payments, and two from that of items,
-    products and orders. Each join runs only once.
+    products and orders. Each join runs only once. The buyers are stored once, and scored whenever
+    they are read. One scan of the orders gives both funnels, today's date and the busiest hour.
     """
     # After the join an order's id only spreads ties over tasks, which a short hash does as well.
     history = facts.buyer_payments(shop).withColumn("order_id", F.hash("order_id"))
-    orders, weeks, burst = side_by_side(
+    orders, weeks, hours = side_by_side(
         spark,
         lambda: checkpoint(history),
         lambda: checkpoint(categories.category_weeks(shop)),
-        lambda: repeat.has_burst(shop.orders),
+        lambda: checkpoint(funnel.hourly_counts(shop.orders)),
     )
-    buyers = checkpoint(facts.buyer_totals(orders))
-    today = facts.latest_purchase_date(shop.orders)
+    latest = F.to_date(F.max(facts.PURCHASED_AT))
+    today, busiest = facts.dated(hours).agg(latest, or_zero(F.max("purchased"))).first()
+    burst = busiest > windows.TASK_ROWS
+    buyers = stage(facts.buyer_totals(orders))
+    metrics = rfm.metrics(buyers, F.lit(today).cast("date"))
     gaps = partial(repeat.gaps, orders, burst, ties_by_id=False)
     analyses: dict[str, Callable[[], DataFrame]] = {
-        "rfm_users": lambda: rfm.scored(rfm.metrics(buyers, today)),
         "repeat_intervals": lambda: repeat.gap_statistics(gaps()),
         "cohort_retention": lambda: cohorts.retention(orders),
         "gmv_concentration": lambda: concentration.top_shares(buyers),
@@ -71,24 +75,31 @@ def headline_results(spark: SparkSession, shop: Marketplace) -> Results:
         "repeat_rate": lambda: repeat.repeat_share(buyers),
         "category_weekly_gmv": lambda: categories.weekly_growth(categories.sold_weeks(weeks)),
         "category_top10": lambda: categories.leading_categories(weeks),
-        "funnel": lambda: funnel.conversion(shop.orders),
-        "funnel_monthly": lambda: funnel.monthly_delivery(shop.orders),
+        "funnel": lambda: funnel.conversion(hours, counted=True),
+        "funnel_monthly": lambda: funnel.monthly_delivery(hours, counted=True),
     }
-    computed = run_together(spark, lambda analysis: checkpoint(analysis()), analyses.values())
-    results = dict(zip(analyses, computed))
-    results["rfm_summary"] = checkpoint(rfm.segment_summary(results["rfm_users"]))
-    return results
 
+    def segments() -> Results:
+        users = rfm.scored(metrics, stored=True)
+        return {"rfm_users": users, "rfm_summary": checkpoint(rfm.segment_summary(users))}
 
-def write_reports(spark: SparkSession, results: Results, folder: str) -> Results:
-    """Replace the reports in `folder` with one CSV folder per result; return them as read back."""
-    with VersionedFolder(spark, folder).replacing() as path:
+    def summary(name: str) -> Results:
+        return {name: checkpoint(analyses[name]())}
 
-        def write(name: str) -> tuple[str, DataFrame]:
-            write_csv(results[name], f"{path}/{name}")
-            return name, read_written_csv(spark, f"{path}/{name}", results[name].schema)
+    parts = side_by_side(spark, segments, *(partial(summary, name) for name in analyses))
+    return {name: rows for part in parts for name, rows in part.items()}
 
-        return dict(run_together(spark, write, REPORT_CONTROLS))
+
+def write_reports(spark: SparkSession, results: Results, folder: str) -> Results:
+    """Replace the reports in `folder` with one CSV folder per result; return them as read back."""
+    target = VersionedFolder(spark, folder)
+    with target.replacing() as path:
+        run_together(spark, lambda name: write_csv(results[name], f"{path}/{name}"), REPORT_CONTROLS)
+    current = target.publish()
+    return {
+        name: read_written_csv(spark, f"{current}/{name}", results[name].schema)
+        for name in REPORT_CONTROLS
+    }
 
 
 def write_dashboard(spark: SparkSession, results: Results, folder: str) -> Results:
@@ -99,9 +110,14 @@ def write_dashboard(spark: SparkSession, results: Results, folder: str) -> Resul
     sheets = {output.sheet: results[output.report] for output in OUTPUTS}
     sheets["cohort_retention"] = cohorts.matrix(results["cohort_retention"])
     sheets["rfm_users"] = rfm.preview(results["rfm_users"])
-    with VersionedFolder(spark, folder).replacing() as path:
-        tables = run_together(spark, lambda name: store(sheets[name], f"{path}/{name}"), sheets)
-    return dict(zip(sheets, tables))
+    target = VersionedFolder(spark, folder)
+    with target.replacing() as path:
+        run_together(spark, lambda name: sheets[name].write.parquet(f"{path}/{name}"), sheets)
+    current = target.publish()
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{current}/{name}")
+        for name, rows in sheets.items()
+    }
 
 
 def register_dashboard(spark: SparkSession, folder: str, database: str) -> None:
@@ -129,7 +145,7 @@ def inventory(spark: SparkSession, written: Results, controls: Mapping[str, str]
 
     # One extra row per output carries its width, and lists it even if it is empty.
     widths = [(name, len(rows.columns)) for name, rows in written.items()]
-    return (
+    return checkpoint(
         union_all(values(name, rows) for name, rows in written.items())
         .unionByName(small_frame(spark, widths, "name string, width int"), allowMissingColumns=True)
         .groupBy("name")

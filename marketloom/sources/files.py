@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 COMPLETE_MARKER = "_COMPLETE"
 FULL = "full"
 
+# The fixed name of a published version, and the start of the marker that holds its own name.
+CURRENT = "current"
+NAME_MARKER = "_VERSION-"
+VERSION_NAME = re.compile(r"(\d{10})-(\w+)-[0-9a-f]{12}")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in the form that it takes."""
@@ -28,11 +33,26 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
-def matching_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The files, not folders, that match a glob pattern, in order of name."""
+def matching_files(spark: SparkSession, pattern: str, folders: bool = False) -> list[str]:
+    """The files, or else the `folders`, that match a glob pattern, in order of name."""
     file_system, located = locate(spark, pattern)
     found = file_system.globStatus(located) or []
-    return sorted(status.getPath().toString() for status in found if status.isFile())
+    return sorted(status.getPath().toString() for status in found if status.isFile() != folders)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must not exist yet. Between file systems it is copied."""
+    (origin, old), (destination, new) = locate(spark, source), locate(spark, target)
+    if destination.exists(new):
+        raise FileExistsError(target)
+    destination.mkdirs(new.getParent())
+    if origin.getUri().equals(destination.getUri()):
+        moved = origin.rename(old, new)
+    else:
+        copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        moved = copy(origin, old, destination, new, False, origin.getConf())
+    if not moved:
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -61,13 +81,13 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        found = []
-        pattern = f"{escape_glob(self.root)}/{'[0-9]' * 10}-*-*/{COMPLETE_MARKER}"
-        for marker in matching_files(self.spark, pattern):
-            name = marker.split("/")[-2]
-            number, label, _ = name.split("-", 2)
-            found.append(Version(int(number), label, f"{self.root}/{name}"))
-        return found
+        root, found = escape_glob(self.root), []
+        for marker in matching_files(self.spark, f"{root}/*/{COMPLETE_MARKER}"):
+            folder = marker.split("/")[-2]
+            name = self._published_name() if folder == CURRENT else folder
+            if parts := VERSION_NAME.fullmatch(name or ""):
+                found.append(Version(int(parts[1]), parts[2], f"{self.root}/{folder}"))
+        return sorted(found)
 
     def last_number(self) -> int:
         """The number of the newest complete version, or -1 before the first."""
@@ -85,10 +105,37 @@ class VersionedFolder:
             number = self.last_number() + 1
         path = f"{self.root}/{number:010d}-{label}-{uuid.uuid4().hex[:12]}"
         yield path
-        file_system, marker = locate(self.spark, f"{path}/{COMPLETE_MARKER}")
-        file_system.create(marker, False).close()
+        self._mark(f"{path}/{COMPLETE_MARKER}")
         self._own.append(Version(number, label, path))
 
+    def publish(self) -> str:
+        """Move the version in force to one fixed path for ordinary readers, and return that path.
+
+        The version that was there goes back to its own name, so nothing is lost. A stop between the
+        two moves leaves the path empty until the next call, but never with mixed contents.
+        """
+        newest, fixed = self.current(), f"{self.root}/{CURRENT}"
+        if newest != fixed:
+            self._mark(f"{newest}/{NAME_MARKER}{newest.rpartition('/')[2]}")
+            if earlier := self._published_name():
+                move(self.spark, fixed, f"{self.root}/{earlier}")
+            move(self.spark, newest, fixed)
+        return fixed
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """Folders that are safe to delete: stopped writes, and all but the `keep` newest versions.
+
+        This is for outputs whose every version is whole. A write that may be under way is not listed.
+        """
+        if keep < 1:
+            raise ValueError("The version in force has to be kept")
+        versions = self.versions()
+        kept, last = {v.path for v in versions[-keep:]}, versions[-1].number if versions else -1
+        folders = matching_files(self.spark, f"{escape_glob(self.root)}/*", folders=True)
+        names = filter(None, (VERSION_NAME.fullmatch(path.rpartition("/")[2]) for path in folders))
+        settled = [f"{self.root}/{name[0]}" for name in names if int(name[1]) <= last]
+        return [path for path in settled if path not in kept]
+
     def discard_own_versions(self, before: int, but: Collection[Version] = ()) -> None:
         """Remove the versions below `before` that this very object wrote, and no others."""
         for version in [own for own in self._own if own.number < before and own not in but]:
@@ -96,6 +143,15 @@ class VersionedFolder:
             file_system.delete(located, True)
             self._own.remove(version)
 
+    def _mark(self, path: str) -> None:
+        file_system, marker = locate(self.spark, path)
+        file_system.createNewFile(marker)
+
+    def _published_name(self) -> str | None:
+        pattern = f"{escape_glob(self.root)}/{CURRENT}/{NAME_MARKER}*"
+        names = [path.rpartition(NAME_MARKER)[2] for path in matching_files(self.spark, pattern)]
+        return names[0] if names else None
+
 
 def replace_table(rows: DataFrame, root: str, name: str, *partition_by: str) -> DataFrame:
     """Make `rows` the only table of a `VersionedFolder`, and return the stored table."""

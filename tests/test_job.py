@@ -8,6 +8,7 @@ import pytest
 
 from marketloom.analytics.orders import order_facts
 from marketloom.cli import main
+from marketloom.ingest.records import read_csv_reviews
 from marketloom.plans.job import run_job
 from marketloom.plans.publishing import export_reports
 from marketloom.registry import named_queries
@@ -68,6 +69,8 @@ def test_stages_run_alone_and_queries_read_what_was_loaded(spark, inputs, tmp_pa
         ("run --output {0}", "needs an input folder"),
         ("run --output {0} --stage reports", "Nothing has been loaded"),
         ("check --input {0} --file vendors=v.csv", "No such tables: vendors"),
+        ("recover --input {0} --output {0}", "No CSV file for: customers"),
+        ("superseded --output {0} --keep 0", "has to be kept"),
         ("query tunnel --data {0}", "No such query"),
         ("query funnel --data {0} --set size=3", "has no parameter size"),
     ],
@@ -103,6 +106,17 @@ def test_a_lenient_run_sets_bad_records_aside_and_sql_sees_the_rest(spark, tmp_p
     assert csv_rows(tmp_path / "sum") == [{"n": "11", "paid": "735.00"}]
 
 
+def test_recovered_records_are_ready_to_be_read(spark, tmp_path, capsys):
+    # The cut-off record is made up for the test.
+    reviews = ['r0,o0,1,,"cut off', ("r1", "o1", 5, None, "two\nlines"), ("r2", "o2")]
+    inputs = write_csv_files(tmp_path / "csv", {"reviews": reviews})
+    assert main(["recover", "--input", inputs, "--output", f"{tmp_path}/saved"]) == 0
+    assert "Records recovered: 2. Lines set aside: 1." in capsys.readouterr().out
+    saved = current(spark, tmp_path / "saved")
+    assert sorted(row.review_id for row in read_csv_reviews(spark, saved).collect()) == ["r1", "r2"]
+    assert spark.read.parquet(f"{saved}/quarantine.parquet").first()[3:] == (2, reviews[0])
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2 * len(named_queries())
@@ -121,7 +135,7 @@ def test_reports_replace_earlier_ones_and_keep_their_order(spark, small, sample,
         ("gmv_top20", "top_customers", "customer_unique_id"),
         ("rfm_summary", "rfm_summary", "segment"),
     ]:
-        written = [row[column] for row in csv_rows(Path(current(spark, tmp_path), report))]
+        written = [row[column] for row in csv_rows(tmp_path / "current" / report)]
         assert written == [row[column] for row in sql_rows(definition, sample)]
 
 

@@ -40,6 +40,28 @@ def test_a_stopped_write_leaves_the_earlier_contents_in_force(spark, rows, tmp_p
     assert current() == [("b", 3)]
 
 
+def test_the_published_version_has_one_path_and_the_rest_can_be_listed(spark, rows, tmp_path):
+    root = tmp_path / "output"
+
+    def reopened() -> VersionedFolder:
+        return VersionedFolder(spark, str(root))
+
+    for value in range(3):
+        with stopping_at("output"), pytest.raises(Stopped):
+            replace_table(rows(("stopped", value)), str(root), "t")
+        replace_table(rows(("a", value)), str(root), "t")
+        assert reopened().publish() == reopened().current() == f"{root}/current"
+        assert spark.read.parquet(f"{root}/current/t").collect() == [("a", value)]
+    with stopping_at("output"), pytest.raises(Stopped):
+        replace_table(rows(("under way", 3)), str(root), "t")
+    (root / "notes").mkdir()
+
+    assert [version.number for version in reopened().versions()] == [0, 1, 2]
+    listed = {keep: reopened().superseded(keep) for keep in (1, 2)}
+    assert [int(Path(path).name[:10]) for path in listed[2]] == [0, 0, 1, 2]
+    assert set(listed[1]) - set(listed[2]) == {reopened().versions()[1].path}
+
+
 def test_a_keyed_table_behaves_like_a_dictionary(rows, open_table):
     keys, table, expected = [None, "", "a", "b", "c"], open_table(), {}
     for batch_id in range(9):
