@@ -1,6 +1,6 @@
 """Checks of CSV deliveries against the declared types and keys."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -71,13 +71,21 @@ def broken_keys(uses: DataFrame) -> DataFrame:
     )
 
 
-def objections(records: DataFrame) -> list[Row]:
-    """Rules that a delivery breaks, each with the `records` at fault; none only if it is sound.
+def objections(records: DataFrame, deliveries: Collection[str]) -> dict[str, list[Row]]:
+    """The rules that each of the `deliveries` breaks, with the `records` at fault; none if sound.
 
-    Keys are compared only once every record is sound by itself, which takes no shuffle to learn.
+    A delivery's keys are compared only if every record is sound by itself, which takes no shuffle
+    to learn. However many deliveries there are, the records are read twice at most.
     """
-    found = broken_fields(records).collect()
-    return sorted(found or broken_keys(key_uses(with_fields(records))).drop("keys").collect())
+    broken = broken_fields(records).collect()
+    faulty = {row.delivery for row in broken}
+    if set(deliveries) - faulty:
+        others = with_fields(records.where(~F.col("delivery").isin(list(faulty))))
+        broken += broken_keys(key_uses(others)).drop("keys").collect()
+    found = {name: [] for name in deliveries}
+    for row in sorted(broken):
+        found[row.delivery].append(row)
+    return found
 
 
 def _report(records: DataFrame, check: str, found: DataFrame, **counts: str) -> DataFrame:

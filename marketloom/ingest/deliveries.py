@@ -27,6 +27,7 @@ class Delivery:
     name: str
     file_counts: Mapping[str, int]
     read: Callable[[], DataFrame]
+    held_in: DeliveryTable | None = None
 
     @classmethod
     def from_folder(
@@ -63,20 +64,38 @@ class Delivery:
     @cached_property
     def violations(self) -> list[Row]:
         """Rules that the delivery breaks; empty only if it is sound."""
-        return objections(self.records)
+        if self.held_in:
+            return self.held_in.violations[self.name]
+        return objections(self.records, [self.name])[self.name]
 
 
-def deliveries_in(records: DataFrame) -> list[Delivery]:
-    """The deliveries whose files are held in a table of CSV records, in order of name."""
+class DeliveryTable:
+    """The `deliveries` held in a table of CSV records, in order of name.
 
-    def read(name: str) -> DataFrame:
-        return stage(data_records(records.where(F.col("delivery") == name)), "table_name")
+    They are staged and judged together, on first use, so the work does not grow with their number.
+    """
 
-    files = records.select("delivery", "table_name", "file_name").distinct()
-    counts = files.groupBy("delivery").agg(
-        *[F.count_if(F.col("table_name") == table).alias(table) for table in TABLE_NAMES]
-    )
-    return [
-        Delivery(name, dict(zip(TABLE_NAMES, file_counts)), partial(read, name))
-        for name, *file_counts in sorted(counts.collect())
-    ]
+    def __init__(self, records: DataFrame):
+        self._source = records
+        files = records.select("delivery", "table_name", "file_name").distinct()
+        counts = files.groupBy("delivery").agg(
+            *[F.count_if(F.col("table_name") == table).alias(table) for table in TABLE_NAMES]
+        )
+        self.deliveries = [
+            Delivery(name, dict(zip(TABLE_NAMES, numbers)), partial(self.records_of, [name]), self)
+            for name, *numbers in sorted(counts.collect())
+        ]
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """A staged copy of the data records of the deliveries that have all their files."""
+        lacking = [delivery.name for delivery in self.deliveries if delivery.missing_tables]
+        complete = self._source.where(~F.col("delivery").isin(lacking))
+        return stage(data_records(complete), "table_name")
+
+    @cached_property
+    def violations(self) -> dict[str, list[Row]]:
+        return objections(self.records, [delivery.name for delivery in self.deliveries])
+
+    def records_of(self, names: list[str]) -> DataFrame:
+        return self.records.where(F.col("delivery").isin(names))

@@ -1,20 +1,21 @@
 """Loading a delivery into nine typed tables, all or nothing."""
 
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.ingest.checks import broken_fields
-from marketloom.ingest.deliveries import Delivery, deliveries_in
+from marketloom.ingest.deliveries import Delivery, DeliveryTable
 from marketloom.ingest.quarantine import QUARANTINE, load_sound_records
 from marketloom.ingest.records import typed_rows, with_fields
 from marketloom.operators.joins import union_all
 from marketloom.session import run_together, small_frame
 from marketloom.sources.csv_files import read_records
-from marketloom.sources.files import VersionedFolder, exists, matching_files
+from marketloom.sources.files import VersionedFolder, exists, matching_files, move, store
 from marketloom.sources.marketplace import Marketplace, table_path
 from marketloom.sources.schema import ORDERS, TABLE_NAMES, TABLES, Table
 from marketloom.sources.workspace import new_folder
@@ -134,6 +135,38 @@ class Warehouse:
             return refusal.outcome
 
 
+def load_together(held: DeliveryTable, warehouses: Mapping[str, Warehouse]) -> dict[tuple, int]:
+    """Load sound deliveries, each into its warehouse; return the rows per delivery and table.
+
+    Each table is written once, with a folder per delivery, and the folders are then handed out.
+    """
+    if not warehouses:
+        return {}
+    spark = held.records.sparkSession
+    written = new_folder(spark, "loads")
+    records = with_fields(held.records_of(list(warehouses))).withColumn("part", F.sha1("delivery"))
+
+    def write(table: Table) -> DataFrame:
+        rows = store(typed_rows(records, table, "part"), table_path(written, table), "part")
+        return rows.select("part", F.lit(table.name).alias("table_name"))
+
+    stored = union_all(run_together(spark, write, TABLES)).groupBy("part", "table_name").count()
+    sizes = {(part, table): rows for part, table, rows in stored.collect()}
+    parts = {name: hashlib.sha1(name.encode()).hexdigest() for name in warehouses}
+
+    def hand_out(name: str) -> None:
+        with warehouses[name].folder.replacing() as folder:
+            for table in TABLES:
+                target = table_path(folder, table)
+                if (parts[name], table.name) in sizes:
+                    move(spark, f"{table_path(written, table)}/part={parts[name]}", target)
+                else:
+                    small_frame(spark, [], table.ddl).write.parquet(target)
+
+    run_together(spark, hand_out, warehouses)
+    return {(name, t): sizes.get((part, t), 0) for name, part in parts.items() for t in TABLE_NAMES}
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each loaded table holds."""
     return row_counts(Marketplace.open(spark, data_dir))
@@ -142,18 +175,25 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dataset(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load each delivery into a warehouse of its own; one bad record or missing file stops it."""
     folder = folder or new_folder(spark, "warehouses")
-
-    def load(delivery: Delivery) -> list[tuple]:
-        warehouse = Warehouse(spark, f"{folder}/delivery-{quote(delivery.name, safe='')}")
-        outcome = warehouse.offer(delivery)
-        return [
-            (delivery.name, table, delivery.file_counts[table], outcome, rows)
-            for table, rows in warehouse.row_counts().items()
-        ]
-
-    loads = run_together(spark, load, deliveries_in(Marketplace.open(spark, data_dir).csv_records))
+    held = DeliveryTable(Marketplace.open(spark, data_dir).csv_records)
+    outcomes, sound, counts = {}, {}, {}
+    for delivery in held.deliveries:
+        name = delivery.name
+        warehouse = Warehouse(spark, f"{folder}/delivery-{quote(name, safe='')}")
+        if delivery.missing_tables or delivery.violations:
+            outcomes[name] = warehouse.offer(delivery)
+            counts |= {(name, table): rows for table, rows in warehouse.row_counts().items()}
+        else:
+            outcomes[name], sound[name] = LOADED, warehouse
+    counts |= load_together(held, sound)
+
+    rows = [
+        (each.name, table, each.file_counts[table], outcomes[each.name], counts[each.name, table])
+        for each in held.deliveries
+        for table in TABLE_NAMES
+    ]
     schema = "delivery string, table_name string, files bigint, outcome string, row_count bigint"
-    return small_frame(spark, [row for rows in loads for row in rows], schema)
+    return small_frame(spark, rows, schema)
 
 
 def load_if_absent(
@@ -161,11 +201,12 @@ def load_if_absent(
 ) -> DataFrame:
     """Offer the deliveries to one warehouse, again and again; only the first sound one loads."""
     warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"))
-    deliveries = deliveries_in(Marketplace.open(spark, data_dir).csv_records)
+    deliveries = DeliveryTable(Marketplace.open(spark, data_dir).csv_records).deliveries
     counts, attempts = warehouse.row_counts(), []
     for number in range(1, passes + 1):
         for delivery in deliveries:
-            outcome = warehouse.offer(delivery, only_if_absent=True)
+            is_needless = counts[ORDERS.name] and not delivery.missing_tables
+            outcome = SKIPPED if is_needless else warehouse.offer(delivery)
             if outcome == LOADED:
                 counts = warehouse.row_counts()
             totals = counts[ORDERS.name], sum(counts.values())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.ingest.keys import KEY, is_holder, key_uses
 from marketloom.ingest.records import own_fault, typed_rows, with_fields
-from marketloom.operators.joins import measured
+from marketloom.operators.joins import join_dimension, measured
 from marketloom.session import run_together
 from marketloom.sources.files import VersionedFolder, store
 from marketloom.sources.marketplace import Marketplace, table_path
@@ -23,13 +23,19 @@ def _first_reasons(findings: DataFrame) -> DataFrame:
     return findings.groupBy("record_id").agg(reason.alias("reason"))
 
 
+def _uses_of(keys: DataFrame, uses: DataFrame) -> DataFrame:
+    """The `uses` of some different `keys`. The uses of a hot key are dealt over all tasks."""
+    name = F.to_json(F.array(*KEY))
+    keys = checkpoint(keys.withColumn("key", name).drop(*KEY))
+    return join_dimension(uses.withColumn("key", name), keys, "key", keys.count(), ["record_id"])
+
+
 def key_rejections(uses: DataFrame) -> DataFrame:
     """The `record_id` and `reason` of records that repeat an earlier key or lack a parent."""
     holder = F.when(is_holder(), F.col("record_id"))
     keys = uses.groupBy(KEY).agg(F.count(holder).alias("holders"), F.min(holder).alias("first"))
-    troubled = measured(keys.where(F.col("holders") != 1))
     direct = checkpoint(
-        uses.join(troubled, KEY)
+        _uses_of(keys.where(F.col("holders") != 1), uses)
         .where((holder > F.col("first")) | (F.col("holders") == 0))
         .select("record_id", is_holder().alias("repeated"))
     )
@@ -37,7 +43,7 @@ def key_rejections(uses: DataFrame) -> DataFrame:
     order_uses = uses.where(F.col("owner") == ORDERS.name)
     orphans = measured(_first_reasons(direct).where(F.col("reason") == ORPHAN))
     lost = order_uses.where(is_holder()).join(orphans, "record_id", "left_semi").select(KEY)
-    bereft = order_uses.join(measured(lost), KEY, "left_semi")
+    bereft = _uses_of(lost, order_uses)
     return _first_reasons(direct.union(bereft.select("record_id", F.lit(False))))
 
 

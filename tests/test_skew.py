@@ -11,12 +11,18 @@ from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom import Marketplace
+from marketloom.analytics.repeat import has_burst
 from marketloom.incremental.orders import CurrentOrders
 from marketloom.incremental.weekly_totals import WeeklyTotals
+from marketloom.ingest.loading import load_dataset, load_if_absent
 from marketloom.operators import joins, windows
 from marketloom.registry import named_queries
+from marketloom.sources.schema import TABLES
 from marketloom.sql_definitions import defined_names
-from tests.support import assert_matches_sql, changed_copy
+from marketloom.streaming.base import STATE_STORE
+from marketloom.streaming.order_changes import stream_status_counts
+from tests import small_shop
+from tests.support import assert_matches_sql, changed_copy, csv_records_of, write_tables
 
 # The smallest hot key has about 10,000 rows.
 MOST_ROWS_PER_TASK = 9_000
@@ -64,15 +70,20 @@ SCALED_DOWN = {
 
 # Between them, these use every shared join and every way of splitting a group.
 QUERIES = [
+    "category_weekly_gmv",
     "check_foreign_keys",
     "cohort_activity",
     "customer_spend_rank",
     "freight_by_distance",
     "gmv_cube",
+    "load_with_quarantine",
     "order_status_history",
+    "product_families",
     "product_pairs",
+    "product_recommendations",
     "repeat_intervals",
     "rfm_segment_category_mix",
+    "seller_settlement",
     "stream_category_weekly_gmv",
     "stream_purchase_sessions",
 ]
@@ -177,3 +188,47 @@ def test_a_few_order_changes_shuffle_no_large_table(spark, large_sample, tmp_pat
     weekly.refresh(updates)
     assert sum(shuffle_reads()) <= MOST_ROWS_PER_SMALL_BATCH
     assert not weekly.totals.upserted_by(1).isEmpty()
+
+
+def test_a_burst_is_measured_in_rows_and_not_as_a_share(spark):
+    def orders(in_one_hour: int):
+        minutes = F.when(F.col("id") < in_one_hour, -1).otherwise(F.col("id"))
+        moment = F.timestamp_add("minute", minutes, F.expr("TIMESTAMP_NTZ '2020-01-01'"))
+        return spark.range(200_000).select(moment.alias("order_purchase_timestamp"))
+
+    assert has_burst(orders(windows.TASK_ROWS + 1)) and not has_burst(orders(windows.TASK_ROWS))
+
+
+def test_a_plain_session_keeps_stream_state_off_the_heap(spark, odd, tmp_path):
+    stream_status_counts(spark, odd, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
+def many_deliveries(count: int) -> list[tuple]:
+    """CSV records of made-up deliveries, in turn with a bad field, with an orphan and sound."""
+    records = []
+    for n in range(count):
+        rows = small_shop.tables() | {"geolocation": [("01037",)], "reviews": [("r1", "o01")]}
+        rows["payments"] += [[("o01", "x")], [("o99", 1)], []][n % 3]
+        for table in TABLES:
+            texts = enumerate(csv_records_of(table, rows[table.name]))
+            records += [(f"d{n:02}", table.name, f"{table.name}.csv", *text) for text in texts]
+    return [(n, *record) for n, record in enumerate(records)]
+
+
+@pytest.mark.parametrize("load", [load_dataset, load_if_absent])
+def test_thirty_deliveries_take_as_many_scans_as_three(spark, event_folder, tmp_path, load):
+    def statements_so_far() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        [path] = event_folder.glob("local-*")
+        with path.open("rb") as log:
+            return sum(b"SQLExecutionStart" in line[:100] for line in log)
+
+    def statements_for(count: int) -> int:
+        folder = write_tables(tmp_path / str(count), {"csv_records": many_deliveries(count)})
+        before = statements_so_far()
+        assert_matches_sql(load(spark, folder), load.__name__, folder)
+        return statements_so_far() - before
+
+    assert statements_for(30) == statements_for(3)
