@@ -27,9 +27,10 @@ from marketloom.llm.frames import DOC_KEY, text_digest, text_or_empty
 BLOCK_BYTES = 2 << 20
 KEYS_PER_PARTITION = 2 << 20
 
-# Within its partition a key is known by this many bits. At any corpus size, about one key in
-# 100,000 then shares its count with another.
+# Within its partition a key is known by this many bits. However large the corpus, no more than
+# about one key in 100,000 then shares its count with another, and in a small one hardly any does.
 FINGERPRINT_BITS = 38
+MIN_PARTITIONS, MAX_PARTITIONS = 64, 1 << (63 - FINGERPRINT_BITS)
 
 ENTRIES = "partition long, block long, fingerprints binary, counts binary"
 ANSWERS = "partition long, block long, counts binary"
@@ -73,7 +74,7 @@ class Blocks:
 
     def partitions_for(self, keys_per_byte: float) -> int:
         wanted = math.ceil(self.bytes * keys_per_byte / KEYS_PER_PARTITION)
-        return min(max(1, wanted), 1 << (63 - FINGERPRINT_BITS))
+        return min(max(wanted, MIN_PARTITIONS), MAX_PARTITIONS)
 
 
 def count_table(docs: DataFrame, explode: Explode, keys_per_byte: float) -> DataFrame:
