@@ -35,7 +35,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """`np.unique` by sorting, which for mostly different numbers is much faster than its own way."""
+    """`np.unique` by sorting, which is much faster than its own way if few values repeat."""
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 

@@ -32,11 +32,11 @@ class Ngrams(Keys):
 
 
 def score_documents(
-    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, factor: float = 0.4
+    docs: DataFrame, model: DataFrame | None = None, order: int = 3, factor: float = 0.4
 ) -> DataFrame:
-    """Score `docs` (`doc_id`, `text`) by the n-gram counts of all of a `corpus`.
+    """Score `docs` (`doc_id`, `text`) by a `model`: the `ngram_counts` of some corpus.
 
-    Without a `corpus`, each document is scored by the counts of all the other rows of `docs`, so
+    Without a `model`, each document is scored by the counts of all the other rows of `docs`, so
     that it cannot vouch for itself; copies do vouch for each other. Words are split at ASCII white
     space, with A to Z in lower case. The first words of a text use the context that they have at
     no cost. An unknown word backs off once more, to one over the number of words plus one.
@@ -47,16 +47,16 @@ def score_documents(
     """
     if order < 1 or not 0 < factor <= 1:
         raise ValueError("The order must be positive and the factor above 0 and at most 1")
-    finish = partial(_scores, order=order, factor=factor, leave_own_out=corpus is None)
+    finish = partial(_scores, order=order, factor=factor, leave_own_out=model is None)
     explode = partial(_ngrams, order=order)
-    scores = join_counts(docs, explode, NGRAMS_PER_BYTE * order, finish, SCORES, corpus)
+    scores = join_counts(docs, explode, NGRAMS_PER_BYTE * order, finish, SCORES, model)
     perplexity = F.pow(10, -F.try_divide("log10_score", "n_words"))
     return repeat_copies(scores).withColumn("perplexity", perplexity)
 
 
 def ngram_counts(docs: DataFrame, order: int = 3) -> DataFrame:
-    """The model of `docs`: the `count` of each hashed n-gram up to `order`, and of all words."""
-    return count_table(docs, partial(_ngrams, order=order), NGRAMS_PER_BYTE * order)
+    """The model of `docs`: the `count` of each n-gram up to `order`, by its hash as `key`."""
+    return count_table(docs, partial(_ngrams, order=order))
 
 
 def _ngrams(texts: pa.Array, order: int) -> Ngrams:

@@ -40,7 +40,7 @@ class Forest:
 
     Each page has a root without a tag. Runs of text are leaves with the tag `TEXT`, and hold their
     decoded `texts` with single spaces. Inline elements are not nodes, but text within links counts
-    towards `link_chars`. Tags that are never closed end with their parent, and stray ends are ignored.
+    towards `link_chars`. Unclosed elements end with their parent, and stray end tags are ignored.
     """
 
     def __init__(self, pages: Iterable[str | None]):

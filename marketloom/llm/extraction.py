@@ -69,7 +69,7 @@ def decode_hierarchy(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     return forest.along_paths((gains > 0) | (forest.depth == 0), np.logical_and)
 
 
-def practice_pages(spark: SparkSession, count: int = 500) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 800) -> DataFrame:
     """This many made-up pages (`html`) of varied layouts, marked for `fit_extractor`."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,7 @@ def practice_pages(spark: SparkSession, count: int = 500) -> DataFrame:
     return spark.range(0, count, 1, 2).mapInArrow(write, "html string")
 
 
-def fit_extractor(marked: DataFrame, trees: int = 16, depth: int = 6) -> Extractor:
+def fit_extractor(marked: DataFrame, trees: int = 20, depth: int = 6) -> Extractor:
     """Train on all `marked` pages (`html`), in which elements with main text have `MAIN_MARK`."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +92,12 @@ def fit_extractor(marked: DataFrame, trees: int = 16, depth: int = 6) -> Extract
             yield pa.record_batch({"features": rows, "label": forest.subtree_sums(is_main) > 0})
 
     nodes = marked.select("html").mapInArrow(examples, "features array<float>, label boolean")
-    vectors = nodes.select(array_to_vector("features").alias("features"), F.col("label").cast("int"))
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0)
+    vectors = nodes.withColumns(
+        {"features": array_to_vector("features"), "label": F.col("label").cast("int")}
+    )
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0
+    )
     with cached(vectors) as training:
         model = booster.fit(training)
     # Spark's boosted margin is half the log odds.

@@ -4,7 +4,7 @@ Adding Gumbel noise to the log probability of every path and taking the best k d
 replacement (Kool, van Hoof and Welling, 2019). The noise is drawn lazily, from the top down
 (Maddison, Tarlow and Minka, 2014): an entry of the agenda stands for all paths that share a prefix,
 and its priority is the greatest perturbed score among them. The lattice's backward pass is an exact
-heuristic, so the search never backtracks: each entry that it pops leads straight to the next sample.
+heuristic, so the search never backtracks: each entry that it pops leads to the next sample.
 """
 
 import heapq

@@ -5,7 +5,7 @@
 2. Documents with the same set become one node, however many they are.
 3. Nodes are joined on their cells. The nodes of a cell gather around one anchor, and cells with the
    same anchor merge, so that two near copies meet once or twice rather than in every cell.
-4. The nodes around an anchor are compared in tiles of bounded size: by size, by the Hamming distance
+4. The nodes around an anchor are compared in bounded tiles: by size, by the Hamming distance
    of their sketches, and then by their shingles.
 
 For components, nodes that are already connected are not compared again. A huge group of near copies
@@ -58,20 +58,21 @@ class JaccardJoin:
         self._members = settle(_around_anchors(self._nodes))
 
     def components(self) -> DataFrame:
-        """Each `doc_id` and `digest` with `n_shingles` and `component_id`, the lowest id reached."""
+        """Each `doc_id` and `digest`, `n_shingles` and `component_id`: the lowest id reached."""
         sets = _with_components(self._nodes.select("node", "set_digest", "first"), self._labels)
         names = sets.groupBy("component").agg(F.min("first").alias("component_id"))
         named = lookup(sets, names, ["component"]).select("set_digest", "component_id")
         return self._per_document(named, "component_id")
 
     def duplicates(self) -> DataFrame:
-        """Each `doc_id` and `digest` that has several `copies` or is not its component's `leader`."""
+        """Each `doc_id` and `digest` that has several `copies` or is no component's `leader`."""
         sets = _with_components(self._nodes.select("node", "set_digest"), self._labels)
         texts = self._docs.groupBy(*DOC_KEY, "set_digest").agg(F.sum("copies").alias("copies"))
         members = texts.join(sets, "set_digest")
         rank = F.struct(F.isnull("doc_id").alias("nameless"), *DOC_KEY)
         leaders = members.groupBy("component").agg(F.min(rank).alias("first"))
-        marked = lookup(members, leaders, ["component"]).withColumn("leader", rank == F.col("first"))
+        marked = lookup(members, leaders, ["component"])
+        marked = marked.withColumn("leader", rank == F.col("first"))
         return marked.where("copies > 1 OR NOT leader").select(*DOC_KEY, "copies", "leader")
 
     def classes(self) -> DataFrame:

@@ -13,7 +13,7 @@ alone, so a task that is run again gives the same rows.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import cut_bytes, mix, offsets_of, raw_bytes, sums_by
+from marketloom.functions.numbers import or_zero
+from marketloom.llm.arrays import cut_bytes, mix, offsets_of, raw_bytes, slices, sums_by
 from marketloom.llm.frames import DOC_KEY, text_digest, text_or_empty
 
 BLOCK_BYTES = 2 << 20
+ROW_OVERHEAD = 32
 KEYS_PER_PARTITION = 2 << 20
 
 # Within its partition a key is known by this many bits. However large the corpus, no more than
@@ -34,7 +36,6 @@ MIN_PARTITIONS, MAX_PARTITIONS = 64, 1 << (63 - FINGERPRINT_BITS)
 
 ENTRIES = "partition long, block long, fingerprints binary, counts binary"
 ANSWERS = "partition long, block long, counts binary"
-COUNT_TABLE = "partition long, fingerprint long, count long"
 
 # The block of entries that are counted but need no answer.
 NO_BLOCK = -1
@@ -52,43 +53,16 @@ Explode = Callable[[pa.Array], Keys]
 Finish = Callable[[pa.RecordBatch, Keys, np.ndarray], pa.Table]
 
 
-class Blocks:
-    """Documents as `rows` of `block`, `doc_id`, `digest`, `text` and `copies`, measured now."""
+def count_table(docs: DataFrame, explode: Explode) -> DataFrame:
+    """The `count` of every `key` of `docs`, to be stored and joined to other documents later."""
 
-    def __init__(self, docs: DataFrame):
-        rows = docs.select("doc_id", text_digest(), text_or_empty())
-        sizes = rows.groupBy(DOC_KEY).agg(
-            F.sum(F.octet_length("text") + 32).alias("bytes"), F.count("*").alias("copies")
-        )
-        total, repeated = sizes.agg(
-            F.sum("bytes"), F.max(F.when(F.col("copies") > 1, F.col("bytes")))
-        ).first()
-        self.bytes = total or 0
-        # Equal rows hash alike, so a flood of them has to be merged before it is dealt.
-        if (repeated or 0) > BLOCK_BYTES:
-            rows = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-        else:
-            rows = rows.withColumn("copies", F.lit(1).cast("long"))
-        block = F.pmod(F.xxhash64(*DOC_KEY), F.lit(max(1, math.ceil(self.bytes / BLOCK_BYTES))))
-        self.rows = rows.withColumn("block", block)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, counts = np.unique(explode(batch["text"]).hashes, return_counts=True)
+            yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
-    def partitions_for(self, keys_per_byte: float) -> int:
-        wanted = math.ceil(self.bytes * keys_per_byte / KEYS_PER_PARTITION)
-        return min(max(wanted, MIN_PARTITIONS), MAX_PARTITIONS)
-
-
-def count_table(docs: DataFrame, explode: Explode, keys_per_byte: float) -> DataFrame:
-    """The count of every key of `docs`, by `partition` and `fingerprint`."""
-    blocks = Blocks(docs)
-
-    def as_rows(partition: tuple, entries: pa.Table) -> pa.Table:
-        fingerprints, totals, _, _ = _counted(entries)
-        numbers = np.full(len(totals), partition[0].as_py())
-        columns = {"fingerprint": fingerprints.astype(np.int64), "count": totals}
-        return pa.table({"partition": numbers, **columns})
-
-    entries = _entries(blocks, explode, blocks.partitions_for(keys_per_byte), counted=True)
-    return entries.groupBy("partition").applyInArrow(as_rows, COUNT_TABLE)
+    partial_counts = docs.select("text").mapInArrow(count, "key long, count long")
+    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def join_counts(
@@ -97,20 +71,19 @@ def join_counts(
     keys_per_byte: float,
     finish: Finish,
     schema: str,
-    corpus: DataFrame | None = None,
+    table: DataFrame | None = None,
 ) -> DataFrame:
-    """Look up the keys of `docs` in the counts of a `corpus`, by default of `docs` themselves.
+    """Look up the keys of `docs` in a `count_table`, by default in that of `docs` themselves.
 
     `finish` gets each block's rows, its keys and their counts, and returns rows of `schema`.
-    `keys_per_byte` is an estimate, by which the count table is partitioned.
+    `keys_per_byte` is an estimate, by which the counts are partitioned.
     """
-    asking = Blocks(docs)
-    counting = None if corpus is None else Blocks(corpus)
-    partitions = sum(side.partitions_for(keys_per_byte) for side in (asking, counting) if side)
-    entries = _entries(asking, explode, partitions, counted=counting is None)
-    if counting:
-        counts = _entries(counting, explode, partitions, counted=True)
-        entries = entries.unionByName(counts.withColumn("block", F.lit(NO_BLOCK).cast("long")))
+    blocks, size = _blocks(docs)
+    n_keys = size * keys_per_byte + (0 if table is None else table.count())
+    partitions = min(max(math.ceil(n_keys / KEYS_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS)
+    entries = _block_entries(blocks, explode, partitions, counted=table is None)
+    if table is not None:
+        entries = entries.union(_table_entries(table, partitions))
     answers = entries.groupBy("partition").applyInArrow(_answer, ANSWERS)
 
     def conclude(rows: pa.Table, answered: pa.Table) -> pa.Table:
@@ -120,17 +93,35 @@ def join_counts(
         counts, _ = unpack(answered.sort_by("partition")["counts"].combine_chunks())
         return finish(block, keys, counts.astype(np.int64)[entry])
 
-    by_block = asking.rows.groupBy("block").cogroup(answers.groupBy("block"))
+    by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return by_block.applyInArrow(conclude, schema)
 
 
+def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Rows of `block`, `doc_id`, `digest`, `text` and `copies`, and their size in bytes."""
+    rows = docs.select("doc_id", text_digest(), text_or_empty())
+    sizes = rows.groupBy(DOC_KEY).agg(
+        F.sum(F.octet_length("text") + ROW_OVERHEAD).alias("bytes"), F.count("*").alias("copies")
+    )
+    repeats = F.when(F.col("copies") > 1, F.col("bytes"))
+    size, flood = sizes.agg(or_zero(F.sum("bytes")), or_zero(F.max(repeats))).first()
+    # Equal rows hash alike, so a flood of them has to be merged before it is dealt.
+    if flood > BLOCK_BYTES:
+        rows = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    else:
+        rows = rows.withColumn("copies", F.lit(1).cast("long"))
+    return rows.withColumn("block", F.pmod(F.xxhash64(*DOC_KEY), size // BLOCK_BYTES + 1)), size
+
+
 def _addresses(hashes: np.ndarray, partitions: int) -> np.ndarray:
     """Each key's partition in the high bits and its fingerprint in the low ones."""
     return mix(hashes) % np.uint64((partitions << FINGERPRINT_BITS) - 1)
 
 
-def _entries(blocks: Blocks, explode: Explode, partitions: int, counted: bool) -> DataFrame:
-    """Each block's different keys with their local counts, as one row per partition."""
+def _block_entries(
+    blocks: DataFrame, explode: Explode, partitions: int, counted: bool
+) -> DataFrame:
+    """Each block's different keys, with their local counts if they are to be `counted`."""
 
     def entries(number: tuple, rows: pa.Table) -> pa.Table:
         keys = explode(rows["text"].combine_chunks())
@@ -138,35 +129,46 @@ def _entries(blocks: Blocks, explode: Explode, partitions: int, counted: bool) -
         distinct, counts = np.unique(addresses, return_counts=True)
         if copies.max() > 1:
             counts = sums_by(np.searchsorted(distinct, addresses), copies[keys.owner], len(counts))
-        targets, lengths = np.unique(distinct >> np.uint64(FINGERPRINT_BITS), return_counts=True)
-        offsets = offsets_of(lengths)
-        gaps = np.diff(distinct, prepend=np.uint64(0))
-        gaps[offsets[:-1]] = distinct[offsets[:-1]] & np.uint64((1 << FINGERPRINT_BITS) - 1)
-        return pa.table(
-            {
-                "partition": targets.astype(np.int64),
-                "block": np.full(len(targets), number[0].as_py()),
-                "fingerprints": pack(gaps, offsets),
-                "counts": pack(counts * counted, offsets),
-            }
-        )
-
-    return blocks.rows.groupBy("block").applyInArrow(entries, ENTRIES)
-
-
-def _counted(entries: pa.Table) -> tuple[np.ndarray, ...]:
-    """One partition of the count table, each entry's row in it, and each block's first entry."""
-    gaps, offsets = unpack(entries["fingerprints"].combine_chunks())
-    running, firsts = np.cumsum(gaps), offsets[:-1]
-    running -= np.repeat(running[firsts] - gaps[firsts], np.diff(offsets))
-    fingerprints, row = np.unique(running, return_inverse=True)
-    local, _ = unpack(entries["counts"].combine_chunks())
-    return fingerprints, sums_by(row, local.astype(np.int64), len(fingerprints)), row, offsets
+        return _entries(number[0].as_py(), distinct, counts * counted)
+
+    return blocks.groupBy("block").applyInArrow(entries, ENTRIES)
+
+
+def _table_entries(table: DataFrame, partitions: int) -> DataFrame:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            addresses = _addresses(batch["key"].to_numpy().view(np.uint64), partitions)
+            order, counts = np.argsort(addresses), batch["count"].to_numpy()
+            yield from _entries(NO_BLOCK, addresses[order], counts[order]).to_batches()
+
+    return table.select("key", "count").mapInArrow(entries, ENTRIES)
+
+
+def _entries(block: int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Sorted `addresses` with their `counts`, as one row per partition."""
+    targets, lengths = np.unique(addresses >> np.uint64(FINGERPRINT_BITS), return_counts=True)
+    offsets = offsets_of(lengths)
+    gaps = np.diff(addresses, prepend=np.uint64(0))
+    gaps[offsets[:-1]] = addresses[offsets[:-1]] & np.uint64((1 << FINGERPRINT_BITS) - 1)
+    return pa.table(
+        {
+            "partition": targets.astype(np.int64),
+            "block": np.full(len(targets), block),
+            "fingerprints": pack(gaps, offsets),
+            "counts": pack(counts, offsets),
+        }
+    )
 
 
 def _answer(entries: pa.Table) -> pa.Table:
-    """Join a partition's entries to its counts. Both are in one task, so this takes no shuffle."""
-    _, totals, row, offsets = _counted(entries)
+    """Add up one partition of the count table, and join its entries to it in the same task."""
+    gaps, offsets = unpack(entries["fingerprints"].combine_chunks())
+    fingerprints, firsts = np.cumsum(gaps), offsets[:-1]
+    fingerprints -= np.repeat(fingerprints[firsts] - gaps[firsts], np.diff(offsets))
+    known, row = np.unique(fingerprints, return_inverse=True)
+    local, _ = unpack(entries["counts"].combine_chunks())
+    totals = sums_by(row, local.astype(np.int64), len(known))
+
     answers = entries.select(["partition", "block"])
     answers = answers.append_column("counts", pack(totals[row], offsets))
     return answers.filter(entries["block"].to_numpy() != NO_BLOCK)

@@ -27,7 +27,7 @@ from marketloom.llm.frames import (
 )
 from marketloom.llm.licence_notices import LOOKALIKES, NOTICES, UNKNOWN
 
-WORD = r"[a-z0-9À-῿]+"
+WORD = r"[a-z0-9\u00C0-\u1FFF]+"
 
 # In training, the chance that a notice loses a word, and the most words put on each side of it.
 DROPPED_WORDS = 0.08
@@ -119,7 +119,7 @@ def scan_licences(
     min_similarity: float = 0.6,
     separator: str = "\n",
 ) -> DataFrame:
-    """Classify every paragraph of `docs` (`doc_id`, `text`); `separator` is the pattern between two.
+    """Classify every paragraph of `docs` (`doc_id`, `text`), split at the pattern `separator`.
 
     Returns `doc_id`, the sorted `licences` that are confirmed, and all `findings`: the `paragraph`
     number from 0, `family`, `probability`, nearest `template`, `similarity` and `confirmed`.
@@ -214,7 +214,8 @@ def _examples(docs: DataFrame, wordings: list, classes: list[str], count: int) -
 def _contexts(docs: DataFrame, slots: int) -> DataFrame:
     """For up to `slots` numbers, a stretch of `words` from a random place in a random document."""
     share = 3 * slots / max(docs.count(), 1)
-    sampled = docs.where(chance("text") < share).select(text_digest(), _words(text_or_empty()).alias("words"))
+    words = _words(text_or_empty()).alias("words")
+    sampled = docs.where(chance("text") < share).select(text_digest(), words)
     spare = F.greatest(F.size("words") - 2 * CONTEXT_WORDS, F.lit(0))
     stretch = F.slice("words", (chance("digest") * spare).cast("int") + 1, 2 * CONTEXT_WORDS)
     slot = F.pmod("digest", slots).alias("slot")

@@ -170,7 +170,7 @@ def _busiest_branches(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
 def _with_tokens(docs: DataFrame, parsed: DataFrame, forms: DataFrame) -> DataFrame:
     """Add `tokens` to the `forms`, from one line that has each."""
     witnesses = settle(
-        parsed.join(settle_for_join(forms), "form")
+        lookup(parsed, settle_for_join(forms), ["form"])
         .groupBy("form", "branch")
         .agg(F.min(F.struct(*DOC_KEY, "line_no")).alias("witness"))
         .select("form", "branch", "witness.*")

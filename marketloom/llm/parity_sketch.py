@@ -134,7 +134,7 @@ def _band(sizes: np.ndarray) -> np.ndarray:
 
 
 class Tile:
-    """Sets that are compared in one task: the left with the right, or all with all if none is right.
+    """Sets compared in one task: the left with the right, or all with all if none is right.
 
     Sets of one `component` are already connected, and are not compared.
     """

@@ -35,6 +35,7 @@ class PracticePage:
         self.wordiness = self.random.choice([2, 8, 25, 50, 80])
         if not self.semantic and not self.named:
             self.wordiness += 40
+        self.paragraph = "div" if self.maybe(0.12) else "p"
         self.html = self.page()
 
     def maybe(self, chance: float) -> bool:
@@ -98,8 +99,10 @@ class PracticePage:
             return f"<tr>{self.several(lambda: self.main('td', 2), 3)}</tr>"
 
         weighted = {
-            lambda: self.main("p", self.wordiness): 24,
-            lambda: self.main("p", 1): 2,
+            lambda: self.main(self.paragraph, self.wordiness): 24,
+            lambda: self.main(self.paragraph, 1): 2,
+            lambda: f"<blockquote>{self.main('p', self.wordiness)}</blockquote>": 0.5,
+            lambda: f"<figure><img>{self.main('figcaption', 6)}</figure>": 0.5,
             lambda: self.main(self.random.choice(["h2", "h3"]), 4): 3,
             lambda: self.main(self.random.choice(["pre", "div", "blockquote"]), self.wordiness): 2,
             lambda: f"<ul>{self.several(lambda: self.main('li', 6), 4)}</ul>": 2,
@@ -107,18 +110,25 @@ class PracticePage:
             lambda: f"<section>{self.several(self.passage, 4)}</section>": 1,
             lambda: f'<div style="display:none">{self.blurb(20)}</div>': 0.3,
             lambda: self.clutter(0.4, "advert", "sidebar", "notice", "form"): 2 * self.named,
+            lambda: f'<p class="sponsored">{self.words(12)}</p>': 0.3,
         }
         return self.random.choices(list(weighted), list(weighted.values()))[0]()
 
     def article(self) -> str:
-        title = self.main("h1", 7) * self.maybe(0.85)
+        title = self.main(self.random.choice(["h1"] * 5 + ["h2"]), 7) * self.maybe(0.85)
         if self.maybe(0.2):
-            title = self.box("header", "entry-header", title + self.clutter(0.5 * self.named, "extras"))
-        body = self.main("p", self.wordiness) + self.several(self.passage, self.random.choice([2, 8, 20]))
+            byline = self.clutter(0.5 * self.named, "extras")
+            title = self.box("header", "entry-header", title + byline)
+        rest = self.several(self.passage, self.random.choice([2, 8, 20])) * self.maybe(0.9)
+        body = self.main(self.paragraph, self.wordiness) + rest
         if self.maybe(0.3):
             body = self.box("div", ARTICLE_NAMES, body)
-        after = self.clutter(0.12 * self.named, "extras", "footer", "menu", "comments", "sidebar")
-        return self.box(self.random.choice(["article"] * 4 + ["main"]), ARTICLE_NAMES, title + body + after)
+        body += self.clutter(0.12 * self.named, "extras", "footer", "menu", "comments", "sidebar")
+        tag = self.random.choice(["article"] * 4 + ["main", "div"])
+        if self.maybe(0.05):
+            lines = self.several(lambda: f"{self.words(self.wordiness)}<br>", 6)
+            return self.box(tag, ARTICLE_NAMES, title + lines).replace(">", f" {MAIN_MARK}>", 1)
+        return self.box(tag, ARTICLE_NAMES, title + body)
 
     def page(self) -> str:
         middle = self.article() + self.clutter(0.35, "comments", "advert")

@@ -37,7 +37,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    support: float = 0.7
+    support: float = 0.55
     min_group: int = 50
     confidence: float = 0.99999
     noisy_words: int = 50

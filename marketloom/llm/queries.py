@@ -63,7 +63,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
-    """Every document's length in bytes and tokens. Without a `cache_dir`, the cache starts empty."""
+    """Every document's length in bytes and tokens. Without a `cache_dir`, the cache is new."""
     counts = count_tokens(
         read(spark, data_dir, "documents"),
         TokenizerFile.read(COUNTING_TOKENIZER),
@@ -78,7 +78,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 3, F.lit(1))
     model = fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,8 @@ def fit_groups(points: DataFrame, floors: Sequence[float], support: float) -> Da
 
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of `point` by the columns `centre` and `whitening`."""
-    rows = (
-        " + ".join(f"whitening[{row * size + n}] * (point[{n}] - centre[{n}])" for n in range(row + 1))
-        for row in range(size)
-    )
+    term = "whitening[{0}] * (point[{1}] - centre[{1}])".format
+    rows = (" + ".join(term(row * size + n, n) for n in range(row + 1)) for row in range(size))
     return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
 
 

@@ -76,7 +76,8 @@ def decode(rows: DataFrame, model: TokenizerFile) -> DataFrame:
                 texts = pa.array([raw.decode(errors="replace") for raw in spelled], pa.string())
                 yield part.append_column("text", texts).drop_columns("ids")
 
-    return rows.mapInArrow(spell, rows.withColumn("text", F.lit("")).drop("ids").schema.toNullable())
+    schema = rows.withColumn("text", F.lit("")).drop("ids").schema.toNullable()
+    return rows.mapInArrow(spell, schema)
 
 
 def _sampled(batch: pa.RecordBatch, pieces: Pieces, samples: int, alpha: float) -> pa.RecordBatch:
@@ -91,6 +92,7 @@ def _sampled(batch: pa.RecordBatch, pieces: Pieces, samples: int, alpha: float)
         )
     )
     ids = cut_lists(lattice.piece[np.concatenate(paths)], np.array(list(map(len, paths))))
+    originals = texts.take(pa.array(rows)).cast(pa.binary())
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(pa.array(rows)),
@@ -98,6 +100,6 @@ def _sampled(batch: pa.RecordBatch, pieces: Pieces, samples: int, alpha: float)
             "ids": ids,
             "log_prob": pa.array(log_probs),
             "log_inclusion": pa.array(inclusions),
-            "round_trip": pc.equal(pieces.decode(ids), texts.take(pa.array(rows)).cast(pa.binary())),
+            "round_trip": pc.equal(pieces.decode(ids), originals),
         }
     )

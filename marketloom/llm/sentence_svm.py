@@ -128,7 +128,8 @@ def _features(
     lengths = np.diff(sentences.offsets)[chosen]
     codes = sentences.codes[ranges(sentences.offsets[chosen], lengths)]
     used, word = np.unique(codes, return_inverse=True)
-    per_word, offsets = kernel.times(sentences.vocabulary.take(used), projection), offsets_of(lengths)
+    per_word = kernel.times(sentences.vocabulary.take(used), projection)
+    offsets = offsets_of(lengths)
     return np.concatenate(
         [
             np.add.reduceat(per_word[word[offsets[a] : offsets[b]]], offsets[a:b] - offsets[a])

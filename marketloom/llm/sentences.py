@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketloom.llm.arrays import Words, offsets_of, ranges, sorted_distinct, sums_by
+from marketloom.llm.arrays import Words, cut_lists, offsets_of, ranges, sorted_distinct, sums_by
 
 # Characters that are written in place of letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -32,7 +32,7 @@ class Sentences:
         letters = pc.utf8_length(plain.dictionary).to_numpy()[codes]
         starts, lengths = _spelled_out(letters == 1, tokens.owner)
         spelled = ranges(starts, lengths)
-        runs = pa.LargeListArray.from_arrays(offsets_of(lengths), plain.dictionary.take(codes[spelled]))
+        runs = cut_lists(plain.dictionary.take(codes[spelled]), lengths)
         joined = pc.binary_join(runs, pa.scalar("", plain.dictionary.type))
         merged = pa.concat_arrays([plain.dictionary, joined]).dictionary_encode()
         is_word = letters > 0

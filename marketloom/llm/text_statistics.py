@@ -8,7 +8,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketloom.llm.arrays import GOLDEN, Words, byte_lengths, mix, offsets_of, raw_bytes, slices, sums_by
+from marketloom.llm.arrays import (
+    GOLDEN,
+    Words,
+    byte_lengths,
+    mix,
+    offsets_of,
+    raw_bytes,
+    slices,
+    sums_by,
+)
 
 SYMBOLS = b"#*$%&|<>"
 MARKS = b"!?"

@@ -49,7 +49,8 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
     texts = [None, "", " \t\n\r\x0b\x0c", "one", "É é x y \U0001f600 \x00", "x" * 20_000]
     texts += [prose("long", 40_000, per_line=50), prose("twin", 30), prose("twin", 30)]
     rows = list(enumerate(texts, first_id))
-    return [*rows, rows[-1], rows[0], (rows[3][0], prose("same id", 25)), (None, prose("no id", 25))]
+    odd_ids = [(rows[3][0], prose("same id", 25)), (None, prose("no id", 25))]
+    return [*rows, rows[-1], rows[0], *odd_ids]
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

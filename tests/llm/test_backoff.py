@@ -56,14 +56,15 @@ def test_each_document_is_scored_by_all_the_others(spark, monkeypatch, flood):
     rows = ROWS + odd_rows() + ROWS[:1] * flood
     counts = counted([text for _, text in rows], 3)
     expected = [
-        (n, len(words_of(text)), plain_score(text, counts, counted([text], 3), 3)) for n, text in rows
+        (n, len(words_of(text)), plain_score(text, counts, counted([text], 3), 3))
+        for n, text in rows
     ]
     assert_scores(score_documents(with_clashes(documents(spark, rows))), expected)
 
 
 def test_scores_by_another_corpus_worked_by_hand(spark):
-    corpus = documents(spark, [(1, "a b c"), (2, "A b d"), (3, "b c")])
-    [row] = score_documents(documents(spark, [(7, "a b c a b z")]), corpus).collect()
+    model = ngram_counts(documents(spark, [(1, "a b c"), (2, "A b d"), (3, "b c"), (4, None)]))
+    [row] = score_documents(documents(spark, [(7, "a b c a b z")]), model).collect()
     chances = [2 / 8, 2 / 2, 1 / 2, 0.4**2 * 2 / 8, 0.4 * 2 / 2, 0.4**3 / 9]
     assert row.log10_score == pytest.approx(math.log10(math.prod(chances)))
     assert row.words_by_order == [1, 2, 2, 1]

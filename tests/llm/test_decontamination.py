@@ -74,4 +74,5 @@ def test_clean_documents_keep_all_their_columns(spark):
 
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), items(spark, ITEMS)).isEmpty()
-    assert find_leaks(documents(spark, [(1, QUESTION)]), items(spark, [])).first()[2:] == (12, [], [])
+    [row] = find_leaks(documents(spark, [(1, QUESTION)]), items(spark, [])).collect()
+    assert row[2:] == (12, [], [])

@@ -89,7 +89,7 @@ def test_components_of_the_sample(spark, sample):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 300), st.floats(0, 1), st.sampled_from([30, 75, 90, 100]), st.integers(0, 999))
+@given(st.integers(1, 300), st.floats(0, 1), st.sampled_from([30, 75, 90, 100]), st.integers())
 def test_sets_at_the_threshold_share_a_probe(shared, split, percent, seed):
     spare = shared * (100 - percent) // percent
     words, own = [f"{seed}-{n}" for n in range(shared + spare)], round(spare * split)

@@ -40,7 +40,8 @@ def test_families_are_named_and_lookalikes_are_not(spark, model):
 
 
 def test_a_finding_without_a_template_is_not_confirmed(spark, model):
-    [row] = scan_licences(documents(spark, [(1, "gnu affero agpl, affero general")]), model).collect()
+    docs = documents(spark, [(1, "gnu affero agpl, affero general")])
+    [row] = scan_licences(docs, model).collect()
     assert row.licences == []
     assert [(finding.family, finding.confirmed) for finding in row.findings] == [("AGPL", False)]
 

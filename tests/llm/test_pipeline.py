@@ -38,7 +38,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 )
 def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name, dropped):
     apply = dict(corpus_pipeline.STAGES)[name]
-    folder, docs = write_corpus(tmp_path, [], [(1, prose("no id", 25))]), documents(spark, odd_rows())
+    folder = write_corpus(tmp_path, [], [(1, prose("no id", 25))])
+    docs = documents(spark, odd_rows())
     result = apply(spark, with_clashes(docs), folder)
     assert result.dtypes == docs.dtypes
     given, kept = Counter(docs.collect()), Counter(result.collect())

@@ -65,11 +65,12 @@ def test_enough_samples_exhaust_the_lattice(pieces):
 def test_samples_are_drawn_without_replacement_and_weighted_without_bias(pieces):
     chances, runs = all_segmentations(pieces, "to a"), 6000
     rounds = drawn(pieces, ["to a"] * runs, 2)
-    pairs, estimates = Counter((first[0], second[0]) for first, second in rounds), defaultdict(float)
+    pairs = Counter((first[0], second[0]) for first, second in rounds)
     for first, p in chances.items():
         for second, q in chances.items():
             expected = p * q / (1 - p) * (first != second)
             assert pairs[first, second] / runs == pytest.approx(expected, abs=0.015)
+    estimates = defaultdict(float)
     for ids, log_prob, log_inclusion in sum(rounds, []):
         estimates[ids] += math.exp(log_prob - log_inclusion) / runs
     assert estimates == pytest.approx(chances, abs=0.03)
@@ -90,10 +91,9 @@ def test_odd_rows_are_encoded_whole_and_alike_in_any_layout(spark, model):
     encoded = sample_segmentations(docs, model, samples=3)
     rows = encoded.collect()
     assert all(row.round_trip and row.log_inclusion <= 0 for row in rows)
-    expected = [(n, text or "") for n, text in odd_rows() for _ in range(3 if text else 1)]
-    few = "doc_id IS DISTINCT FROM 9002"
-    decoded = decode(encoded.where(few), model).select("doc_id", "text").collect()
-    assert_same_rows(decoded, [row for row in expected if row[0] != 9002])
+    few = {9000: 1, 9001: 1, 9002: 2}
+    expected = [(n, text or "") for n, text in odd_rows() for _ in range(few.get(n, 3))]
+    assert_same_rows(decode(encoded, model).select("doc_id", "text").collect(), expected)
 
     assert_same_rows(sample_segmentations(docs.repartition(3), model, samples=3).collect(), rows)
     twins = {tuple(row.ids) for row in rows if row.doc_id in (9007, 9008)}

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketloom.llm.queries import COUNTING_TOKENIZER, SEGMENTING_TOKENIZER, token_counts
+from marketloom.llm.__main__ import main
+from marketloom.llm.queries import COUNTING_TOKENIZER, SEGMENTING_TOKENIZER
 from marketloom.llm.token_counts import count_tokens
 from marketloom.llm.vocabularies import TokenizerFile
 from marketloom.operators import joins
@@ -41,11 +42,12 @@ def test_counting_word_by_word_changes_nothing(counter, plain_count, texts):
     assert counter(pa.array(texts)).tolist() == list(map(plain_count, texts))
 
 
-def test_odd_rows_and_the_limit(spark, plain_count, tmp_path):
+def test_odd_rows_and_the_limit_from_the_command_line(spark, plain_count, tmp_path):
     rows = [*odd_rows(), (1, " a" * 512), (2, " a" * 513)]
     counts = [(n, len((text or "").encode()), plain_count(text)) for n, text in rows]
     expected = [(*row, row[2] > 512) for row in counts]
-    assert_same_rows(token_counts(spark, write_corpus(tmp_path, rows)).collect(), expected)
+    main(["token_counts", "--data", write_corpus(tmp_path, rows), "--output", f"{tmp_path}/counts"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/counts").collect(), expected)
 
 
 def test_only_distinct_misses_are_added(spark, tokenizer, tmp_path, monkeypatch):

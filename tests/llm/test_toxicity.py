@@ -47,8 +47,8 @@ def test_the_kernel_is_the_squared_cosine_of_weighted_subsequences():
     def vector(word: str) -> Counter:
         weights = Counter()
         for places in combinations(range(len(word) + 2), 3):
-            if places[2] - places[0] < SPAN:
-                weights[tuple(f" {word} "[n] for n in places)] += DECAY ** (places[2] - places[0] - 2)
+            if (span := places[2] - places[0] + 1) <= SPAN:
+                weights[tuple(f" {word} "[n] for n in places)] += DECAY ** (span - 3)
         return weights
 
     def dot(one: str, other: str) -> float:
@@ -61,7 +61,8 @@ def test_the_kernel_is_the_squared_cosine_of_weighted_subsequences():
 
 
 def test_disguised_insults_are_caught(model):
-    disguised = ["IDIOT!!", "i d i o t", "s.t.u.p.i.d", "m0r0n", "worthlesss", "stuupid", "worthxless"]
+    disguised = ["IDIOT!!", "i d i o t", "s.t.u.p.i.d", "m0r0n"]
+    disguised += ["worthlesss", "stuupid", "worthxless"]
     harmless = ["friend", "idea", "studio", "word", "more"]
     scores = model.scorer()(pa.array([around(word, word) for word in disguised + harmless]))
     assert scores[:4].min() >= 0.7
