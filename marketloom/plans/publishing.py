@@ -94,7 +94,7 @@ def write_reports(spark: SparkSession, results: Results, folder: str) -> Results
     """Replace the reports in `folder` with one CSV folder per result; return them as read back."""
     target = VersionedFolder(spark, folder)
     with target.replacing() as path:
-        run_together(spark, lambda name: write_csv(results[name], f"{path}/{name}"), REPORT_CONTROLS)
+        run_together(spark, lambda name: write_csv(results[name], f"{path}/{name}"), results)
     current = target.publish()
     return {
         name: read_written_csv(spark, f"{current}/{name}", results[name].schema)

@@ -125,7 +125,7 @@ class VersionedFolder:
     def superseded(self, keep: int = 1) -> list[str]:
         """Folders that are safe to delete: stopped writes, and all but the `keep` newest versions.
 
-        This is for outputs whose every version is whole. A write that may be under way is not listed.
+        This is for outputs whose every version is whole. A write under way is not listed.
         """
         if keep < 1:
             raise ValueError("The version in force has to be kept")

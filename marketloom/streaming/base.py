@@ -25,7 +25,7 @@ _starting = threading.Lock()
 
 @contextmanager
 def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start in the block keep their state in RocksDB, unless a store is chosen."""
+    """Have streams that start in the block keep state in RocksDB, unless a store is chosen."""
     with _starting:
         is_chosen = spark.conf.get(STATE_STORE, None) is not None
         if not is_chosen:

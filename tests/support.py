@@ -107,7 +107,8 @@ def csv_records_of(table: Table, rows: Sequence[Sequence | str]) -> list[str]:
 
 def records_in(lines: Sequence[str], table: Table) -> Iterator[tuple[int, str, bool]]:
     """The first line and text of each shortest well-formed run of lines, or else of one line."""
-    well_formed = re.compile(",".join([r'(?:"(?:[^"]|"")*+"|[^",\n]*+)'] * len(table.fields)) + "\n")
+    field = r'(?:"(?:[^"]|"")*+"|[^",\n]*+)'
+    well_formed = re.compile(",".join([field] * len(table.fields)) + "\n")
     text, start, at = "".join(line + "\n" for line in lines), 0, 0
     while start < len(lines):
         found = well_formed.match(text, at)

@@ -88,7 +88,7 @@ def test_only_orders_after_the_first_has_ended_are_returns(rows_of):
 
 def test_a_seller_with_three_quarters_of_a_category(rows_of):
     tables = small_shop.tables()
-    tables["order_items"] = [("o01", n, "p1", seller, None, 9, 1) for n, seller in enumerate("abbb")]
+    tables["order_items"] = [("o01", n, "p1", who, None, 9, 1) for n, who in enumerate("abbb")]
     [row] = rows_of(concentration.seller_concentration, **tables)
     assert row == ("beauty", 2, 40, "b", 75, 1 / 16 + 9 / 16)
 
@@ -146,7 +146,10 @@ def test_status_changes_are_timed_from_the_start_of_a_run(rows_of):
         (n, f"2018-01-01 {hour:02}:00", "2018-02-01", order, "c", status)
         for n, (order, hour, status) in enumerate(changes)
     ]
-    expected = [("created", "approved", 2, 66.67, 7.0, 11.0), ("created", "canceled", 1, 33.33, 5.0, 5.0)]
+    expected = [
+        ("created", "approved", 2, 66.67, 7.0, 11.0),
+        ("created", "canceled", 1, 33.33, 5.0, 5.0),
+    ]
     assert_same_rows(rows_of(order_status_transitions, order_updates=updates), expected)
 
 

@@ -43,7 +43,7 @@ def test_a_stopped_history_can_be_finished(spark, odd, tmp_path):
     finished = order_status_history(spark, odd, str(tmp_path), batches=2)
     assert_matches_sql(finished, "order_status_history", odd)
     logged = StatusHistory(spark, str(tmp_path)).log
-    written = sum(logged.upserted_by(version.number).count() for version in logged.folder.versions())
+    written = sum(logged.upserted_by(batch.number).count() for batch in logged.folder.versions())
     assert [(written,)] == select("SELECT count(DISTINCT update_id) FROM order_updates", odd)
 
 

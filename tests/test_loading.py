@@ -153,7 +153,7 @@ def test_the_lenient_load_accounts_for_every_record_and_breaks_no_key(spark, odd
 
 
 def test_a_cut_off_record_costs_no_other(spark, warehouse, deliver):
-    sound = [(f"r{n}", "o01", 1, None, "two\nlines" if n % 100 == 50 else "one") for n in range(1000)]
+    sound = [(f"r{n}", "o01", 1, None, "one" if n % 100 else "two\nlines") for n in range(1000)]
     delivery = deliver(reviews=['rx,o01,1,,"cut off', *sound])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
         warehouse.load(delivery, lenient=True)

@@ -95,9 +95,10 @@ def test_weekly_sales_are_forecast(spark, large_sample, tmp_path):
     """
     means = dict(select(recent_means, large_sample))
     assert Counter(weeks.category) == dict.fromkeys(means, 4)
-    sales = select("-- uses: weekly_sales\nSELECT category, week, worth FROM weekly_sales", large_sample)
-    actual = {(category, week): float(worth or 0) for category, week, worth in sales}
-    assert list(weeks.actual_gmv) == [actual.get(cell, 0) for cell in zip(weeks.category, weeks.week)]
+    sales = "-- uses: weekly_sales\nSELECT category, week, worth FROM weekly_sales"
+    actual = {row[:2]: float(row[2] or 0) for row in select(sales, large_sample)}
+    cells = zip(weeks.category, weeks.week)
+    assert list(weeks.actual_gmv) == [actual.get(cell, 0) for cell in cells]
     error = (weeks.forecast_gmv - weeks.actual_gmv).abs().sum()
     assert error <= 1.25 * (weeks.category.map(means) - weeks.actual_gmv).abs().sum()
 
@@ -117,7 +118,8 @@ def test_delivery_times_are_predicted(spark, sample, tmp_path):
     [(upcoming, usual)] = select(facts, sample)
     assert len(orders) == upcoming
     durations = """
-        SELECT order_id, epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS days
+        SELECT order_id,
+               epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS days
         FROM shop_orders WHERE order_purchase_timestamp >= '2023-09-01' AND days IS NOT NULL
     """
     assert_same_rows(orders[["order_id", "actual_days"]].dropna().values, select(durations, sample))
@@ -158,8 +160,8 @@ def test_a_telling_word_counts_behind_fifty_thousand_commoner_ones(spark, tmp_pa
     # These reviews are made up for the test.
     filler = " ".join(f"w{n}" for n in range(50_000))
     texts = [(1, filler), (5, filler)] * 6 + [(1, "awful"), (5, "lovely")] * 5
-    rows = [(f"r{n}", "o", score, None, text, "2023-01-01") for n, (score, text) in enumerate(texts)]
-    rows += [("low", "o", 1, None, "awful", "2023-08-01"), ("top", "o", 5, None, "lovely", "2023-08-01")]
+    rows = [(f"{n}", "o", score, None, text, "2023-01-01") for n, (score, text) in enumerate(texts)]
+    rows += [(text, "o", None, None, text, "2023-08-01") for text in ("awful", "lovely")]
     judged = table_of(review_sentiment_model(spark, write_tables(tmp_path, {"reviews": rows})))
     assert judged.probability[0] > 0.8 and judged.probability[1] < 0.2
 
@@ -231,7 +233,8 @@ def test_recommendations_hit_and_vary(spark, sample, tmp_path):
 
 
 def test_a_buyer_who_owns_the_best_45_of_a_group_gets_its_next_ten(spark):
-    rows = [("peer", f"p{n:02}", 0) for n in range(60)] + [("heavy", f"p{n:02}", 0) for n in range(45)]
+    rows = [("peer", f"p{n:02}", 0) for n in range(60)]
+    rows += [("heavy", f"p{n:02}", 0) for n in range(45)]
     rows += [("peer", "latest", 1), ("heavy", "latest", 1)]
     rows += [(f"other{n}", f"best seller {n // 2}", 0) for n in range(1000)]
     columns = "customer_unique_id string, product_id string, order_purchase_timestamp int"
