@@ -18,8 +18,8 @@ TRANSFORMS = {
     "sqrt(n_upper_words / n_words)": 0.08,
     "sqrt(n_letterless_words / n_words)": 0.08,
     "sqrt(n_echo_words / n_words)": 0.06,
-    "sqrt(n_repeat_words / n_words)": 0.12,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
+    "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_dup_lines / n_lines)": 0.14,
 }
 
 # A document is held against the first of these groups that is large enough.
