@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import cut_lists, slices
 from marketloom.llm.dom import Forest
+from marketloom.llm.frames import valid_text
 from marketloom.llm.node_features import node_features
 from marketloom.llm.practice_pages import MAIN_MARK, PracticePage
 from marketloom.sources.workspace import cached
 
 PAGE_BYTES = 1 << 20
+EXAMPLES = "features array<float>, label boolean"
 
 # A split or a leaf in the description that Spark gives of a tree, which lists them parents first.
 TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -91,7 +93,7 @@ def fit_extractor(marked: DataFrame, trees: int = 20, depth: int = 6) -> Extract
             rows = cut_lists(features.T.ravel(), np.full(len(forest), len(features)))
             yield pa.record_batch({"features": rows, "label": forest.subtree_sums(is_main) > 0})
 
-    nodes = marked.select("html").mapInArrow(examples, "features array<float>, label boolean")
+    nodes = marked.select(valid_text("html")).mapInArrow(examples, EXAMPLES)
     vectors = nodes.withColumns(
         {"features": array_to_vector("features"), "label": F.col("label").cast("int")}
     )
@@ -113,7 +115,7 @@ def extract_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     no main text, give empty text. Broken and cut-off markup is read as far as it goes, and pages of
     any length whole. Repeated rows get equal rows, and no pages give no rows.
     """
-    pages = pages.drop("text")
+    pages = pages.drop("text").withColumn("html", valid_text("html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html", PAGE_BYTES):

@@ -19,6 +19,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
 
 
+def valid_text(column: str = "text") -> Column:
+    """Text that Python can read: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column)).alias(column)
+
+
 def text_digest() -> Column:
     return F.xxhash64(text_or_empty()).alias("digest")
 

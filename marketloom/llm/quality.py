@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.frames import settle, settle_for_join
+from marketloom.llm.frames import settle, settle_for_join, valid_text
 from marketloom.llm.robust_covariance import chi_squared_quantile, fit_groups, squared_distance
 from marketloom.llm.text_statistics import STATISTICS, with_statistics
 
@@ -59,7 +59,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     document exactly at the limit is kept, and no documents give no rows.
     """
     groups = F.array(*(_digest(level, *keys) for level, keys in enumerate(LEVELS)))
-    texts = docs.select("doc_id", _row_digest().alias("row_digest"), groups.alias("groups"), "text")
+    texts = docs.select("doc_id", _row_digest(), groups.alias("groups"), valid_text())
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repeats
     point = F.when(~failed, F.array(*map(F.expr, TRANSFORMS)))
@@ -85,7 +85,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of `docs`, with all their columns, that `assess_quality` keeps."""
     rejected = assess_quality(docs, rules).where(~F.col("kept")).select("row_digest").distinct()
-    packed = docs.select(F.struct("*").alias("doc"), _row_digest().alias("row_digest"))
+    packed = docs.select(F.struct("*").alias("doc"), _row_digest())
     return packed.join(settle_for_join(rejected), "row_digest", "left_anti").select("doc.*")
 
 
@@ -95,7 +95,7 @@ def _digest(salt: int, *columns: str) -> Column:
 
 
 def _row_digest() -> Column:
-    return _digest(0, "doc_id", "text", "lang", "source")
+    return _digest(0, "doc_id", "text", "lang", "source").alias("row_digest")
 
 
 def _chosen_groups(points: DataFrame, min_group: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import slices
-from marketloom.llm.frames import settle
+from marketloom.llm.frames import settle, valid_text
 from marketloom.llm.vocabularies import TokenizerFile
 from marketloom.operators.joins import broadcast_if_few, lookup
 from marketloom.sources.files import exists
@@ -48,7 +48,7 @@ def count_tokens(
     and repeated rows each get a row from one cache entry, and no documents give no rows.
     """
     cache = CountCache(docs.sparkSession, cache_dir, tokenizer)
-    texts = docs.select("doc_id", F.coalesce(content, F.lit("")).alias("text"))
+    texts = docs.select("doc_id", content).toDF("doc_id", "text").select("doc_id", valid_text())
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
     index = settle(texts.select("doc_id", n_bytes, "digest"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import slices
-from marketloom.llm.frames import DOC_KEY, chance, settle, text_digest, text_or_empty
+from marketloom.llm.frames import DOC_KEY, chance, settle, text_digest, valid_text
 from marketloom.llm.sentence_svm import ToxicityModel, train
 from marketloom.operators.joins import lookup
 
@@ -34,7 +34,7 @@ def fit_toxicity_model(
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
     chosen = F.broadcast(_within(texts, sample_bytes))
-    rows = docs.select("doc_id", text_digest(), text_or_empty()).join(chosen, DOC_KEY)
+    rows = docs.select("doc_id", text_digest(), valid_text()).join(chosen, DOC_KEY)
     sample = rows.select("digest", "text", "toxic").distinct().toArrow().sort_by("digest")
     return train(sample["text"].combine_chunks(), np.array(sample["toxic"], bool), landmarks)
 
@@ -52,7 +52,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scorer(batch["text"])})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(score, "doc_id long, score double")
 
 

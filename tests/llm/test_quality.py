@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketloom.llm.quality import assess_quality, drop_low_quality
 from marketloom.llm.queries import quality_verdicts, read
@@ -85,5 +86,11 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample):
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
 
 
+def test_bytes_that_are_not_utf8_count_as_one_character_each(spark):
+    # The corrupted text is made up for the test.
+    docs = documents(spark, [(1, "")]).withColumn("text", F.lit(b"a\xff b").cast("string"))
+    assert assess_quality(docs).select("n_words", "word_chars").collect() == [(2, 3)]
+
+
 def test_no_documents(spark):
     assert assess_quality(documents(spark, [])).isEmpty()

@@ -64,14 +64,14 @@ def test_enough_samples_exhaust_the_lattice(pieces):
 
 def test_samples_are_drawn_without_replacement_and_weighted_without_bias(pieces):
     chances, runs = all_segmentations(pieces, "to a"), 6000
-    rounds = drawn(pieces, ["to a"] * runs, 2)
-    pairs = Counter((first[0], second[0]) for first, second in rounds)
+    draws = drawn(pieces, ["to a"] * runs, 2)
+    pairs = Counter((first[0], second[0]) for first, second in draws)
     for first, p in chances.items():
         for second, q in chances.items():
             expected = p * q / (1 - p) * (first != second)
             assert pairs[first, second] / runs == pytest.approx(expected, abs=0.015)
     estimates = defaultdict(float)
-    for ids, log_prob, log_inclusion in sum(rounds, []):
+    for ids, log_prob, log_inclusion in sum(draws, []):
         estimates[ids] += math.exp(log_prob - log_inclusion) / runs
     assert estimates == pytest.approx(chances, abs=0.03)
 
