@@ -36,6 +36,7 @@ class PracticePage:
         if not self.semantic and not self.named:
             self.wordiness += 40
         self.paragraph = "div" if self.maybe(0.12) else "p"
+        self.wrappers = self.random.choice([[]] * 12 + [["div"], ["section"], ["div", "section"]])
         self.html = self.page()
 
     def maybe(self, chance: float) -> bool:
@@ -92,7 +93,10 @@ class PracticePage:
 
     def main(self, tag: str, mean: float) -> str:
         text = self.words(mean) + f" {self.link()} {self.words(mean / 2)}" * self.maybe(0.15)
-        return f"<{tag} {MAIN_MARK}>{text}</{tag}>"
+        block = f"<{tag} {MAIN_MARK}>{text}</{tag}>"
+        for wrapper in self.wrappers * (tag == self.paragraph):
+            block = f"<{wrapper}>{block}</{wrapper}>"
+        return block
 
     def passage(self) -> str:
         def row() -> str:

@@ -31,6 +31,8 @@ LAYOUTS = [
     </article>""",
     f"<html><body><div>{MENU}</div><div><div>{ARTICLE}</div></div><div>{MENU}</div></body></html>",
     f"<body><table><tr><td>{MENU}</td><td>{ARTICLE}</td></tr></table></body>",
+    f"""<nav>{MENU}</nav><article><section><div>
+    {ARTICLE.replace("<p>", "</div></section><section><div><p>")}</article>""",
 ]
 
 
@@ -68,7 +70,7 @@ def test_decoding_finds_the_best_choice_without_contradiction(scores):
     assert kept[forest.parent[kept]].all() and scores[kept].sum() == best
 
 
-@pytest.mark.parametrize("html", LAYOUTS, ids=["semantic", "named", "inside", "bare", "table"])
+@pytest.mark.parametrize("html", LAYOUTS, ids="semantic named inside bare table wrapped".split())
 def test_clutter_goes_in_any_layout(extractor, html):
     assert extractor.main_texts([html]) == [MAIN_TEXT]
 
