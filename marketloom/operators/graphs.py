@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.joins import broadcast_if_few, lookup
 from marketloom.operators.overlaps import Groups
-from marketloom.sources.workspace import checkpoint
+from marketloom.sources.workspace import checkpoint, stage
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = checkpoint(labels)
         moved = _renamed(_renamed(edges, "a", merges), "b", merges).where("a != b")
         ordered = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = checkpoint(ordered.distinct())
+        # A checkpoint would keep Spark's size estimate, whose digits triple with each step's joins.
+        edges = stage(ordered.distinct())
     return labels
 
 

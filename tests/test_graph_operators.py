@@ -79,3 +79,8 @@ def test_pagerank_is_close_to_the_solved_equations(request, spark, tables):
     for product, neighbours, score in ranked:
         assert neighbours == np.count_nonzero(weights[place[product]])
         assert score == pytest.approx(solution[place[product]], rel=1e-3)
+
+
+def test_planning_does_not_slow_down_over_the_many_steps_of_a_long_chain(spark):
+    chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    assert connected_components(chain).groupBy("component").count().first()["count"] == 50_001
