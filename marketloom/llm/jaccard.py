@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.numbers import sums
 from marketloom.llm.arrays import cut_bytes, cut_lists, offsets_of, raw_bytes, sums_by
 from marketloom.llm.frames import DOC_KEY, repeat_copies, settle, with_verdicts, without
 from marketloom.llm.key_counts import join_counts
@@ -62,7 +63,7 @@ class JaccardJoin:
         sets = _with_components(self._nodes.select("node", "set_digest", "first"), self._labels)
         names = sets.groupBy("component").agg(F.min("first").alias("component_id"))
         named = lookup(sets, names, ["component"]).select("set_digest", "component_id")
-        return self._per_document(named, "component_id")
+        return self._per_document(named, "component_id", F.col("doc_id"))
 
     def duplicates(self) -> DataFrame:
         """Each `doc_id` and `digest` that has several `copies` or is no component's `leader`."""
@@ -78,18 +79,33 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Like `components`, with `class_id`: the lowest id among documents with the same set."""
         firsts = self._nodes.select("set_digest", F.col("first").alias("class_id"))
-        return self._per_document(firsts, "class_id")
+        return self._per_document(firsts, "class_id", F.col("doc_id"))
 
     def pairs(self) -> DataFrame:
         """Every link between two classes, as `class_a` < `class_b`. There can be very many."""
-        apart = self._members.withColumns({"component": F.col("node"), "settled": F.lit(False)})
-        links = self._compare(_open_tiles(apart), _every_link).distinct()
+        links = self._links
         for end in ("a", "b"):
             links = links.join(self._nodes.select("node", "first").toDF(end, f"id_{end}"), end)
         return links.select(
             F.least("id_a", "id_b").alias("class_a"), F.greatest("id_a", "id_b").alias("class_b")
         )
 
+    def link_counts(self) -> DataFrame:
+        """Like `components`, with `n_links`: the other rows, copies too, that a row links with."""
+        sizes = self._docs.groupBy("set_digest").agg(F.sum("copies").alias("rows"))
+        sets = self._nodes.select("node", "set_digest").join(sizes, "set_digest")
+        both_ways = self._links.union(self._links.select("b", "a")).toDF("node", "other")
+        partners = both_ways.join(sets, "node").select("other", "rows")
+        counted = sets.select("node", (F.col("rows") - 1).alias("n_links")).union(partners)
+        totals = counted.groupBy("node").agg(*sums("n_links")).join(sets, "node")
+        return self._per_document(totals.select("set_digest", "n_links"), "n_links", F.lit(0))
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        """Every pair of nodes, `a` < `b`, that link."""
+        apart = self._members.withColumns({"component": F.col("node"), "settled": F.lit(False)})
+        return settle(self._compare(_open_tiles(apart), _every_link).distinct())
+
     @cached_property
     def _labels(self) -> DataFrame:
         """The `component` of each `node` that links with another."""
@@ -122,9 +138,9 @@ class JaccardJoin:
             .applyInArrow(compare, "a long, b long")
         )
 
-    def _per_document(self, sets: DataFrame, name: str) -> DataFrame:
+    def _per_document(self, sets: DataFrame, name: str, if_alone: Column) -> DataFrame:
         named = lookup(self._docs.where(F.isnotnull("set_digest")), sets, ["set_digest"])
-        alone = self._docs.where(F.isnull("set_digest")).withColumn(name, F.col("doc_id"))
+        alone = self._docs.where(F.isnull("set_digest")).withColumn(name, if_alone)
         return repeat_copies(named.unionByName(alone)).select(*DOC_KEY, "n_shingles", name)
 
 

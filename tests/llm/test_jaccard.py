@@ -84,8 +84,19 @@ def test_pairs_and_classes_lose_no_link(join):
     assert_same_rows(join.classes().select("doc_id", "class_id").dropna().collect(), classes)
 
 
-def test_components_of_the_sample(spark, sample):
-    assert_matches_definition(near_duplicates(spark, sample), "near_duplicates", sample)
+def test_links_are_counted_per_row(join):
+    ids, sets = zip(*((doc_id, shingles(text)) for doc_id, text in hard_rows()))
+    counts = [sum(linked(one, other) for other in sets) - bool(one) for one in sets]
+    assert_same_rows(join.link_counts().select("doc_id", "n_links").collect(), zip(ids, counts))
+
+
+def test_components_of_the_sample_survive_the_loss_of_all_shuffle_files(spark, sample):
+    result = near_duplicates(spark, sample)
+    before = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+    assert_matches_definition(result, "near_duplicates", sample)
 
 
 @settings(deadline=None, max_examples=300)
