@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.analytics import rfm
-from marketloom.analytics.cohorts import buyers_per_cell, retention_rates
+from marketloom.analytics.cohorts import CELL, buyers_per_cell, retention_rates
 from marketloom.analytics.concentration import TOP_PCTS
 from marketloom.analytics.facts import BUYER, PURCHASED_AT, buyer_orders, buyers, sold_items
 from marketloom.analytics.repeat import shop_gaps
@@ -129,7 +129,8 @@ def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact cohorts need the orders grouped by buyer. After that, counting is cheaper than a sketch.
     """
     cells = buyers_per_cell(buyer_orders(Marketplace.open(spark, data_dir)))
-    return with_doubles(retention_rates(cells))
+    rates = retention_rates(cells).select(*CELL, "cohort_users", "retained_users", "retention_pct")
+    return with_doubles(rates)
 
 
 def approx_repeat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
