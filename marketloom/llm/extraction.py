@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import cut_lists, slices
+from marketloom.llm.batches import Batches, map_batches
 from marketloom.llm.dom import Forest
 from marketloom.llm.frames import valid_text
 from marketloom.llm.node_features import node_features
@@ -74,7 +75,7 @@ def decode_hierarchy(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
 def practice_pages(spark: SparkSession, count: int = 800) -> DataFrame:
     """This many made-up pages (`html`) of varied layouts, marked for `fit_extractor`."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.record_batch({"html": [PracticePage(n).html for n in batch["id"].to_pylist()]})
 
@@ -84,7 +85,7 @@ def practice_pages(spark: SparkSession, count: int = 800) -> DataFrame:
 def fit_extractor(marked: DataFrame, trees: int = 20, depth: int = 6) -> Extractor:
     """Train on all `marked` pages (`html`), in which elements with main text have `MAIN_MARK`."""
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examples(batches: Batches) -> Batches:
         for batch in slices(batches, "html", PAGE_BYTES):
             forest = Forest(batch["html"].to_pylist())
             has_mark = np.array([MAIN_MARK in attributes for attributes in forest.attributes])
@@ -93,7 +94,7 @@ def fit_extractor(marked: DataFrame, trees: int = 20, depth: int = 6) -> Extract
             rows = cut_lists(features.T.ravel(), np.full(len(forest), len(features)))
             yield pa.record_batch({"features": rows, "label": forest.subtree_sums(is_main) > 0})
 
-    nodes = marked.select(valid_text("html")).mapInArrow(examples, EXAMPLES)
+    nodes = map_batches(marked.select(valid_text("html")), examples, EXAMPLES)
     vectors = nodes.withColumns(
         {"features": array_to_vector("features"), "label": F.col("label").cast("int")}
     )
@@ -117,13 +118,13 @@ def extract_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """
     pages = pages.drop("text").withColumn("html", valid_text("html"))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html", PAGE_BYTES):
             texts = pa.array(extractor.main_texts(batch["html"].to_pylist()), pa.string())
             yield batch.append_column("text", texts).drop_columns("html")
 
     schema = pages.withColumn("text", F.lit("")).drop("html").schema.toNullable()
-    return pages.mapInArrow(extract, schema)
+    return map_batches(pages, extract, schema)
 
 
 def _read_tree(lines: Iterator[re.Match], scale: float) -> Tree:

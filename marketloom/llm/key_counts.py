@@ -13,7 +13,7 @@ alone, so a task that is run again gives the same rows.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import or_zero
 from marketloom.llm.arrays import cut_bytes, mix, offsets_of, raw_bytes, slices, sums_by
+from marketloom.llm.batches import Batches, map_batches
 from marketloom.llm.frames import DOC_KEY, text_digest, text_or_empty
 
 BLOCK_BYTES = 2 << 20
 ROW_OVERHEAD = 32
-KEYS_PER_PARTITION = 2 << 20
+KEYS_PER_PARTITION = 1 << 20
 
 # Within its partition a key is known by this many bits. However large the corpus, no more than
 # about one key in 100,000 then shares its count with another, and in a small one hardly any does.
-FINGERPRINT_BITS = 38
-MIN_PARTITIONS, MAX_PARTITIONS = 64, 1 << (63 - FINGERPRINT_BITS)
+FINGERPRINT_BITS = 37
+MIN_PARTITIONS, MAX_PARTITIONS = 128, 1 << (63 - FINGERPRINT_BITS)
 
 ENTRIES = "partition long, block long, fingerprints binary, counts binary"
 ANSWERS = "partition long, block long, counts binary"
@@ -56,12 +57,12 @@ Finish = Callable[[pa.RecordBatch, Keys, np.ndarray], pa.Table]
 def count_table(docs: DataFrame, explode: Explode) -> DataFrame:
     """The `count` of every `key` of `docs`, to be stored and joined to other documents later."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in slices(batches):
             keys, counts = np.unique(explode(batch["text"]).hashes, return_counts=True)
             yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
-    partial_counts = docs.select("text").mapInArrow(count, "key long, count long")
+    partial_counts = map_batches(docs.select("text"), count, "key long, count long")
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -135,7 +136,7 @@ def _block_entries(
 
 
 def _table_entries(table: DataFrame, partitions: int) -> DataFrame:
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Batches) -> Batches:
         for batch in batches:
             addresses = _addresses(batch["key"].to_numpy().view(np.uint64), partitions)
             order, counts = np.argsort(addresses), batch["count"].to_numpy()

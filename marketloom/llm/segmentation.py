@@ -4,8 +4,6 @@ Training on varied segmentations makes a model less sensitive to how words are c
 shuffles: each task builds the lattice of a slice of its rows and searches it.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import cut_lists, runs_within, slices
+from marketloom.llm.batches import Batches, map_batches
 from marketloom.llm.gumbel_search import search_texts
 from marketloom.llm.lattice import Lattice, Pieces
 from marketloom.llm.vocabularies import TokenizerFile
@@ -45,7 +44,7 @@ def sample_segmentations(
         raise ValueError("There must be a sample at least, and alpha must be from 0 to 1")
     shipped = docs.sparkSession.sparkContext.broadcast(model.content)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         pieces = None
         for batch in slices(batches, budget=LATTICE_BYTES):
             pieces = pieces or Pieces(shipped.value)
@@ -53,7 +52,7 @@ def sample_segmentations(
 
     key = F.col("doc_id").cast("long")
     keyed = docs.select(key, "text", F.xxhash64(key, F.lit(seed)).alias("seed"))
-    return keyed.mapInArrow(encode, SAMPLES)
+    return map_batches(keyed, encode, SAMPLES)
 
 
 def decode(rows: DataFrame, model: TokenizerFile) -> DataFrame:
@@ -65,7 +64,7 @@ def decode(rows: DataFrame, model: TokenizerFile) -> DataFrame:
     shipped = rows.sparkSession.sparkContext.broadcast(model.content)
     rows = rows.drop("text")
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Batches) -> Batches:
         pieces = None
         for batch in batches:
             pieces = pieces or Pieces(shipped.value)
@@ -77,7 +76,7 @@ def decode(rows: DataFrame, model: TokenizerFile) -> DataFrame:
                 yield part.append_column("text", texts).drop_columns("ids")
 
     schema = rows.withColumn("text", F.lit("")).drop("ids").schema.toNullable()
-    return rows.mapInArrow(spell, schema)
+    return map_batches(rows, spell, schema)
 
 
 def _sampled(batch: pa.RecordBatch, pieces: Pieces, samples: int, alpha: float) -> pa.RecordBatch:

@@ -1,7 +1,5 @@
 """Counts that describe the surface of each text: its words, its characters and its repeats."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +16,7 @@ from marketloom.llm.arrays import (
     slices,
     sums_by,
 )
+from marketloom.llm.batches import Batches, map_batches
 
 SYMBOLS = b"#*$%&|<>"
 MARKS = b"!?"
@@ -48,13 +47,13 @@ def with_statistics(rows: DataFrame) -> DataFrame:
     """
     counts = [StructField(name, LongType()) for name in STATISTICS]
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Batches) -> Batches:
         for batch in slices(batches):
             others, found = batch.drop_columns("text"), text_statistics(batch["text"])
             columns = [*others.columns, *(found[name] for name in STATISTICS)]
             yield pa.record_batch(columns, [*others.column_names, *STATISTICS])
 
-    return rows.mapInArrow(measure, StructType([*rows.drop("text").schema, *counts]))
+    return map_batches(rows, measure, StructType([*rows.drop("text").schema, *counts]))
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -1,12 +1,11 @@
 """Token counts behind a digest cache, so that no text is encoded twice by one tokenizer."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import slices
+from marketloom.llm.batches import Batches, map_batches
 from marketloom.llm.frames import settle, valid_text
 from marketloom.llm.vocabularies import TokenizerFile
 from marketloom.operators.joins import broadcast_if_few, lookup
@@ -65,10 +64,10 @@ def count_tokens(
 def _encoded(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     shipped = texts.sparkSession.sparkContext.broadcast((tokenizer.library, tokenizer.content))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         count = None
         for batch in slices(batches, budget=1 << 20):
             count = count or TokenizerFile(*shipped.value).counter()
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": count(batch["text"])})
 
-    return texts.mapInArrow(encode, CACHE_COLUMNS)
+    return map_batches(texts, encode, CACHE_COLUMNS)

@@ -1,13 +1,12 @@
 """Scoring documents for toxicity with the sentence classifier of `sentence_svm`."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import slices
+from marketloom.llm.batches import Batches, map_batches
 from marketloom.llm.frames import DOC_KEY, chance, settle, text_digest, valid_text
 from marketloom.llm.sentence_svm import ToxicityModel, train
 from marketloom.operators.joins import lookup
@@ -47,13 +46,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     no documents give no rows.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Batches:
         scorer = model.scorer()
         for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scorer(batch["text"])})
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    return texts.mapInArrow(score, "doc_id long, score double")
+    return map_batches(texts, score, "doc_id long, score double")
 
 
 def _within(texts: DataFrame, budget: int) -> DataFrame:
