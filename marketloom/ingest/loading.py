@@ -63,11 +63,11 @@ def read_csv_table(spark: SparkSession, table: Table, pattern: str) -> DataFrame
     return typed_rows(with_fields(records), table)
 
 
-def row_counts(shop: Marketplace) -> DataFrame:
-    """The number of rows in each of the nine tables."""
+def row_counts(shop: Marketplace, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """The number of rows in each of the `tables`."""
     return union_all(
         shop.read(table).agg(F.lit(table.name).alias("name"), F.count("*").alias("row_count"))
-        for table in TABLES
+        for table in tables
     )
 
 

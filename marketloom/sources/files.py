@@ -16,6 +16,9 @@ CURRENT = "current"
 NAME_MARKER = "_VERSION-"
 VERSION_NAME = re.compile(r"(\d{10})-(\w+)-[0-9a-f]{12}")
 
+# The version folders that this process has made, which alone it may remove.
+_made_here: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in the form that it takes."""
@@ -104,6 +107,7 @@ class VersionedFolder:
         if number is None:
             number = self.last_number() + 1
         path = f"{self.root}/{number:010d}-{label}-{uuid.uuid4().hex[:12]}"
+        _made_here.add(path)
         yield path
         self._mark(f"{path}/{COMPLETE_MARKER}")
         self._own.append(Version(number, label, path))
@@ -136,13 +140,25 @@ class VersionedFolder:
         settled = [f"{self.root}/{name[0]}" for name in names if int(name[1]) <= last]
         return [path for path in settled if path not in kept]
 
+    def expire(self, keep: int = 1) -> list[str]:
+        """Remove the `superseded` folders that this process made, and return the others."""
+        expired = self.superseded(keep)
+        others = [path for path in expired if path not in _made_here]
+        for path in _made_here.intersection(expired):
+            self._remove(path)
+        return others
+
     def discard_own_versions(self, before: int, but: Collection[Version] = ()) -> None:
         """Remove the versions below `before` that this very object wrote, and no others."""
         for version in [own for own in self._own if own.number < before and own not in but]:
-            file_system, located = locate(self.spark, version.path)
-            file_system.delete(located, True)
+            self._remove(version.path)
             self._own.remove(version)
 
+    def _remove(self, path: str) -> None:
+        file_system, located = locate(self.spark, path)
+        file_system.delete(located, True)
+        _made_here.discard(path)
+
     def _mark(self, path: str) -> None:
         file_system, marker = locate(self.spark, path)
         file_system.createNewFile(marker)

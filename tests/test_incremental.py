@@ -2,9 +2,11 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketloom import Marketplace
+from marketloom.incremental.erasure import PersonalData, erase_inactive_buyers
 from marketloom.incremental.orders import CurrentOrders, merge_order_updates
 from marketloom.incremental.status_history import StatusHistory, order_status_history
 from marketloom.incremental.weekly_totals import WeeklyTotals, refresh_category_weekly_gmv
@@ -98,3 +100,16 @@ def test_a_second_refresh_returns_the_same_rows(spark, odd, tmp_path):
     for _ in range(2):
         result = refresh_category_weekly_gmv(spark, odd, str(tmp_path))
         assert_matches_sql(result, "refresh_category_weekly_gmv", odd)
+
+
+def test_a_stopped_erasure_can_be_finished_and_leaves_no_trace(spark, small, tmp_path):
+    with stopping_at("tables", 1), pytest.raises(Stopped):
+        erase_inactive_buyers(spark, small, str(tmp_path), days=49)
+    assert PersonalData(spark, str(tmp_path)).tables().orders.count() == 11
+
+    # u2 last ordered 54 days before the end, and u3 exactly 49.
+    audit = erase_inactive_buyers(spark, small, str(tmp_path), days=49).collect()
+    erased = {row[:2]: row.rows_erased for row in audit if row.rows_erased}
+    assert erased == {(1, t): 2 for t in ("customers", "shop_orders", "order_items", "payments")}
+    stored = str([pq.read_table(file).to_pylist() for file in tmp_path.rglob("part-*")])
+    assert "'u3'" in stored and not any(trace in stored for trace in ("'u2'", "o04", "o05"))

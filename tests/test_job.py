@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from marketloom import Marketplace
 from marketloom.analytics.orders import order_facts
 from marketloom.cli import main
 from marketloom.ingest.records import read_csv_reviews
 from marketloom.plans.job import run_job
 from marketloom.plans.publishing import export_reports
+from marketloom.plans.republishing import Publication
 from marketloom.registry import named_queries
 from marketloom.sources.files import VersionedFolder
 from tests import small_shop
@@ -149,3 +151,14 @@ def test_a_month_of_order_facts_can_be_read_or_replaced_alone(spark, small, tmp_
     order_facts(spark, corrected, str(folder), month=date(2018, 1, 1))
     stored = order_facts(spark, corrected, str(folder), month=date(2018, 3, 1)).collect()
     assert sorted(row.order_id for row in stored) == ["new", "o01", "o08", "o09", "o10"]
+
+
+def test_a_stopped_publication_can_be_repeated_and_expired(spark, small, tmp_path):
+    target, shop = Publication(spark, str(tmp_path)), Marketplace.open(spark, small)
+    with stopping_at("tables"), pytest.raises(Stopped):
+        target.republish(shop)
+    assert target.republish(shop, keep=1) == []
+    assert [path.name for path in tmp_path.glob("*/*")] == ["current"] * 3
+    outputs = target.outputs()
+    assert ("load", "shop_orders", "tables/current/shop_orders.parquet", 11, 1, None) in outputs
+    assert ("reports", "rfm_users", "reports/current/rfm_users", 7, 1, None) in outputs

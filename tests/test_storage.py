@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.session import run_together, small_frame
-from marketloom.sources import workspace
+from marketloom.sources import files, workspace
 from marketloom.sources.batch_log import BatchLog
 from marketloom.sources.files import VersionedFolder, replace_table
 from marketloom.sources.keyed_table import KeyedTable
@@ -62,6 +62,17 @@ def test_the_published_version_has_one_path_and_the_rest_can_be_listed(spark, ro
     assert set(listed[1]) - set(listed[2]) == {reopened().versions()[1].path}
 
 
+def test_expiry_removes_only_what_this_process_made(spark, rows, tmp_path, monkeypatch):
+    folder = VersionedFolder(spark, str(tmp_path))
+    replace_table(rows(("a", 0)), folder.root, "t")
+    from_earlier_run = folder.current()
+    monkeypatch.setattr(files, "_made_here", set())
+    for value in (1, 2):
+        replace_table(rows(("a", value)), folder.root, "t")
+    assert folder.expire() == [from_earlier_run]
+    assert [version.number for version in folder.versions()] == [0, 2]
+
+
 def test_a_keyed_table_behaves_like_a_dictionary(rows, open_table):
     keys, table, expected = [None, "", "a", "b", "c"], open_table(), {}
     for batch_id in range(9):
