@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import sums
 from marketloom.llm.arrays import cut_bytes, cut_lists, offsets_of, raw_bytes, sums_by
-from marketloom.llm.frames import DOC_KEY, repeat_copies, settle, with_verdicts, without
+from marketloom.llm.frames import (
+    DOC_KEY,
+    repeat_copies,
+    settle,
+    settle_for_join,
+    with_verdicts,
+    without,
+)
 from marketloom.llm.key_counts import join_counts
 from marketloom.llm.parity_sketch import Cells, ShingleSets, Similarity, Tile, sketch_cells
 from marketloom.operators.graphs import connected_components
@@ -131,9 +138,10 @@ class JaccardJoin:
             tile = Tile(sets, rows["is_left"].to_numpy(), rows["component"].to_numpy(), similarity)
             return pa.table(dict(zip("ab", outcome(tile))))
 
+        seats = tiles.select("node", "anchor", "row", "column", "is_left", "component")
         return (
-            tiles.join(self._nodes.select("node", "shingles"), "node")
-            .select("anchor", "row", "column", "is_left", "component", "shingles")
+            self._nodes.select("node", "shingles")
+            .join(settle_for_join(seats), "node")
             .groupBy("anchor", "row", "column")
             .applyInArrow(compare, "a long, b long")
         )
