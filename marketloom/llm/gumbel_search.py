@@ -7,7 +7,6 @@ and its priority is the greatest perturbed score among them. The lattice's backw
 heuristic, so the search never backtracks: each entry that it pops leads to the next sample.
 """
 
-import heapq
 import math
 from typing import NamedTuple
 
@@ -16,6 +15,10 @@ import numpy as np
 from marketloom.llm.arrays import GOLDEN, mix, ranges
 from marketloom.llm.lattice import Lattice
 
+# How many steps of a path are looked at first, and the log chance below which more cannot matter.
+FIRST_STEPS = 200
+NEGLIGIBLE = -40.0
+
 
 class Sample(NamedTuple):
     edges: np.ndarray
@@ -57,10 +60,8 @@ class Search:
         next_word = self.words.start + np.count_nonzero(lattice.target[branch.prefix] < 0) + 1
         rest = walk[walk_offsets[next_word] : walk_offsets[self.words.stop]]
         path = np.concatenate([branch.prefix, own, rest])
-        log_chances = lattice.log_chance[path]
-        reached = np.cumsum(log_chances)
-        self.found.append(Sample(path, float(reached[-1])))
-        self._push_turnings(branch, path, reached - log_chances)
+        self.found.append(Sample(path, float(lattice.log_chance[path].sum())))
+        self._push_turnings(branch, path)
 
     def log_inclusion(self, sample: Sample) -> float:
         """The log chance of `sample` being drawn, given the best perturbed score left over.
@@ -86,27 +87,39 @@ class Search:
                 break
         return edge
 
-    def _push_turnings(self, branch: Branch, path: np.ndarray, log_before: np.ndarray) -> None:
+    def _push_turnings(self, branch: Branch, path: np.ndarray) -> None:
         """Add a branch for turning off each new step of `path`, with noise below the path's own."""
-        start, new = len(branch.prefix), path[len(branch.prefix) :]
-        barred_first = (*branch.barred, int(new[0]))
-        elsewhere = np.maximum(1 - self.lattice.chance[new], 0)
-        elsewhere[0] = sum(self._open_edges(branch.node, barred_first).values())
-        with np.errstate(divide="ignore"):
-            free = log_before[start:] + np.log(elsewhere / self.random.exponential(size=len(new)))
-
         # Only this many branches can still be popped or become the threshold.
-        room = self.wanted + 1 - len(self.found)
-        for _ in range(room):
-            step = int(free.argmax())
-            if free[step] == -np.inf:
-                break
-            priority = -float(np.logaddexp(-branch.priority, -free[step]))
-            barred = (int(new[step]),) if step else barred_first
-            node = self.lattice.source[new[step]]
-            self.agenda.append(Branch(priority, path[: start + step], node, barred))
-            free[step] = -np.inf
-        self.agenda = heapq.nlargest(room, self.agenda, key=lambda entry: entry.priority)
+        room, start = self.wanted + 1 - len(self.found), len(branch.prefix)
+        masses = self._turning_masses(branch, path, room)
+        free = masses + self.random.gumbel(size=len(masses))
+        best = np.argsort(-free)[:room]
+        priorities = -np.logaddexp(-branch.priority, -free[best])
+        for step, priority in zip((start + best).tolist(), priorities.tolist()):
+            if priority > -math.inf:
+                edge = int(path[step])
+                barred = (*branch.barred, edge) if step == start else (edge,)
+                self.agenda.append(Branch(priority, path[:step], self.lattice.source[edge], barred))
+        self.agenda = sorted(self.agenda, key=lambda entry: -entry.priority)[:room]
+
+    def _turning_masses(self, branch: Branch, path: np.ndarray, room: int) -> np.ndarray:
+        """The log probability of following `path` up to each new step and turning off there.
+
+        It falls so fast along a path that the later steps can be left out: all together, their
+        chance of being among the best `room` is below what a random double can express.
+        """
+        start, steps = len(branch.prefix), FIRST_STEPS + room
+        barred = (*branch.barred, int(path[start]))
+        while True:
+            log_chances = self.lattice.log_chance[path[: start + steps]]
+            reached = log_chances.cumsum()
+            elsewhere = np.maximum(-np.expm1(log_chances[start:]), 0)
+            elsewhere[0] = sum(self._open_edges(branch.node, barred).values())
+            with np.errstate(divide="ignore"):
+                masses = (reached - log_chances)[start:] + np.log(elsewhere)
+            if start + steps >= len(path) or reached[-1] < np.sort(masses)[-room] + NEGLIGIBLE:
+                return masses
+            steps *= 4
 
 
 def search_texts(lattice: Lattice, seeds: np.ndarray, samples: int) -> list[Search]:

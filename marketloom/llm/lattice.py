@@ -1,5 +1,8 @@
 """The lattice of all ways to cut a batch of texts into the pieces of a SentencePiece model."""
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -83,23 +86,19 @@ def _log_weights(scores: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
 class Lattice:
     """Every segmentation of some texts, each as likely as its pieces' weights to the power `alpha`.
 
-    No piece reaches across words, so a text's lattice is a chain of word lattices, and each
-    different word is built once. A node is a byte of a word. Its edges are `first[node]` up to
-    `first[node + 1]`. An edge has a `piece`, a `source`, a `target`, which is -1 at the word's end,
-    and the exact `chance` of being taken from its source.
+    No piece reaches across words, so a text's lattice is a chain of word lattices. A node is what
+    is left of a word, and is shared by all words that end that way. Its edges are `first[node]` up
+    to `first[node + 1]`. An edge has a `piece`, a `source`, a `target`, which is -1 at the word's
+    end, and the exact `chance` of being taken from its source.
     """
 
     def __init__(self, pieces: Pieces, texts: pa.Array, alpha: float):
         words, self.word_offsets = _words(texts, pieces.adds_space)
-        data, offsets = raw_bytes(words.dictionary)
-        self.word_starts = offsets[words.indices.to_numpy()]
-        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-
-        self.source, self.piece = _edges(pieces, data, room)
-        lengths = pieces.lengths[self.piece]
-        self.target = np.where(lengths < room[self.source], self.source + lengths, -1)
-        self.first = offsets_of(np.bincount(self.source, minlength=len(data)))
-        self.log_chance = self._log_chances(alpha * pieces.log_weights[self.piece], room)
+        endings = _Endings(words.dictionary)
+        self.word_starts = endings.whole[words.indices.to_numpy()]
+        self.source, self.piece, self.target = _edges(pieces, endings)
+        self.first = offsets_of(np.bincount(self.source))
+        self.log_chance = self._log_chances(alpha * pieces.log_weights[self.piece], endings.levels)
         self.chance = np.exp(self.log_chance)
         # The chance of each edge and those before it at its node; the last is always taken.
         self.ceiling = self.chance.copy()
@@ -110,7 +109,7 @@ class Lattice:
             self.ceiling[edges] += self.ceiling[edges - 1]
         self.ceiling[self.first[1:] - 1] = np.inf
 
-    def walk(self, draw) -> tuple[np.ndarray, np.ndarray]:
+    def walk(self, draw: Callable[[np.ndarray, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """A random path through every word, as edges, and where each word's edges start.
 
         `draw(words, step)` gives the numbered words a uniform number each for that step.
@@ -134,19 +133,35 @@ class Lattice:
             path[offsets[words] + step] = edges
         return path, offsets
 
-    def _log_chances(self, weights: np.ndarray, room: np.ndarray) -> np.ndarray:
+    def _log_chances(self, weights: np.ndarray, levels: list[int]) -> np.ndarray:
         """The backward pass: all nodes at the same distance from their word's end at a time."""
-        totals, log_chances = np.zeros(len(room) + 1), np.empty(len(weights))
-        distance = room[self.source].astype(np.min_scalar_type(room.max(initial=0)))
-        order = np.argsort(distance, kind="stable")
-        bounds = offsets_of(np.bincount(distance)).tolist()
-        for start, stop in zip(bounds[1:], bounds[2:]):
-            edges = order[start:stop]
-            sources, onward = self.source[edges], weights[edges] + totals[self.target[edges]]
-            firsts = np.flatnonzero(np.concatenate([[True], sources[1:] != sources[:-1]]))
-            totals[sources[firsts]] = np.logaddexp.reduceat(onward, firsts)
-            log_chances[edges] = onward - totals[sources]
-        return log_chances
+        totals = np.zeros(len(self.first))
+        for start, stop in pairwise(levels):
+            firsts = self.first[start:stop]
+            edges = slice(firsts[0], self.first[stop])
+            onward = weights[edges] + totals[self.target[edges]]
+            totals[start:stop] = np.logaddexp.reduceat(onward, firsts - firsts[0])
+        return weights + totals[self.target] - totals[self.source]
+
+
+class _Endings:
+    """The different endings of some words, from short to long; `levels` bound each length.
+
+    An ending is its first `byte` and the ending that is its `rest`, or -1. Each word is a `whole`.
+    """
+
+    def __init__(self, words: pa.Array):
+        data, offsets = raw_bytes(words)
+        self.whole, self.levels, found = np.full(len(words), -1), [0], [np.empty(0, np.int64)]
+        longer, at = np.arange(len(words)), offsets[1:] - 1
+        while len(longer):
+            numbers, different = pd.factorize(256 * self.whole[longer] + data[at])
+            self.whole[longer] = self.levels[-1] + numbers
+            self.levels.append(self.levels[-1] + len(different))
+            found.append(different)
+            going = np.flatnonzero(at > offsets[longer])
+            longer, at = longer[going], at[going] - 1
+        self.rest, self.byte = np.divmod(np.concatenate(found), 256)
 
 
 def _words(texts: pa.Array, adds_space: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -161,19 +176,20 @@ def _words(texts: pa.Array, adds_space: bool) -> tuple[pa.DictionaryArray, np.nd
     return cut_bytes(data, cuts, pa.binary()).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def _edges(pieces: Pieces, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The source and piece of all edges, by source and longest first. Bytes fill the gaps."""
-    starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
-    is_bare, found = np.ones(len(data), bool), []
-    while len(starts):
-        nodes = pieces.steps.get_indexer(256 * nodes + data[starts + len(found)]) + 1
-        piece = pieces.piece_at[nodes]
+def _edges(pieces: Pieces, endings: _Endings) -> list[np.ndarray]:
+    """The source, piece and target of all edges, by source and longest first. Bytes fill gaps."""
+    sources = reached = np.arange(len(endings.byte))
+    prefixes, is_bare, found = np.zeros_like(sources), np.ones(len(sources), bool), []
+    while len(sources):
+        prefixes = pieces.steps.get_indexer(256 * prefixes + endings.byte[reached]) + 1
+        piece, reached = pieces.piece_at[prefixes], endings.rest[reached]
         matches = np.flatnonzero(piece >= 0)
-        found.append((starts[matches], piece[matches]))
-        is_bare[starts[matches]] = False
-        going = np.flatnonzero((nodes > 0) & (room[starts] > len(found)))
-        starts, nodes = starts[going], nodes[going]
-    found.append((np.flatnonzero(is_bare), pieces.byte_ids[data[is_bare]].astype(np.int32)))
-    source, piece = map(np.concatenate, zip(*reversed(found)))
-    order = np.argsort(source, kind="stable")
-    return source[order], piece[order]
+        found.append((sources[matches], piece[matches], reached[matches]))
+        is_bare[sources[matches]] = False
+        going = np.flatnonzero((prefixes > 0) & (reached >= 0))
+        sources, prefixes, reached = sources[going], prefixes[going], reached[going]
+    bare = np.flatnonzero(is_bare)
+    found.append((bare, pieces.byte_ids[endings.byte[bare]].astype(np.int32), endings.rest[bare]))
+    columns = list(map(np.concatenate, zip(*reversed(found))))
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]

@@ -62,6 +62,11 @@ def test_enough_samples_exhaust_the_lattice(pieces):
     assert {inclusion for _, _, inclusion in samples} == {0}
 
 
+def test_choices_far_into_a_text_are_found(pieces):
+    near, far = drawn(pieces, ["\n cat", "\n" * 5000 + " cat"], 100)
+    assert sorted(log_prob for _, log_prob, _ in far) == pytest.approx(sorted(s[1] for s in near))
+
+
 def test_samples_are_drawn_without_replacement_and_weighted_without_bias(pieces):
     chances, runs = all_segmentations(pieces, "to a"), 6000
     draws = drawn(pieces, ["to a"] * runs, 2)
