@@ -18,7 +18,7 @@ from marketloom.sources.csv_files import read_records
 from marketloom.sources.files import VersionedFolder, exists, matching_files, move, store
 from marketloom.sources.marketplace import Marketplace, table_path
 from marketloom.sources.schema import ORDERS, TABLE_NAMES, TABLES, Table
-from marketloom.sources.workspace import new_folder
+from marketloom.sources.workspace import new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +143,7 @@ def load_together(held: DeliveryTable, warehouses: Mapping[str, Warehouse]) -> d
     if not warehouses:
         return {}
     spark = held.records.sparkSession
-    written = new_folder(spark, "loads")
+    written = scratch_folder(spark, "loads")
     records = with_fields(held.records_of(list(warehouses))).withColumn("part", F.sha1("delivery"))
 
     def write(table: Table) -> DataFrame:

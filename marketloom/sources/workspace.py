@@ -59,6 +59,15 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return table
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a `new_folder` that is removed, with what is left in it, when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, created = locate(spark, folder)
+    file_system.mkdirs(created)
+    file_system.deleteOnExit(created)
+    return folder
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the cache, with their size known, for one block. Leaves no files behind."""
