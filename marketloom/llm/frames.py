@@ -1,12 +1,14 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on the executors."""
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import broadcast_if_few, lookup
+from marketloom.session import shuffle_partitions
 from marketloom.sources.workspace import stage
 
 # What a verdict on a text is filed under. Ids alone may be null or repeated.
@@ -14,6 +16,9 @@ DOC_KEY = ["doc_id", "digest"]
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# About the most bytes that one task reads from a shuffle whose size is known beforehand.
+TASK_BYTES = 128 << 20
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
@@ -53,6 +58,17 @@ def settle_for_join(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(rows, rows.count())
 
 
+def grouped(rows: DataFrame, size: int, *keys: str) -> GroupedData:
+    """Group `rows` of about `size` bytes, in more tasks than the session's if they need more.
+
+    Adaptive execution merges the small partitions of a grouping, but never splits the large ones.
+    """
+    tasks = math.ceil(size / TASK_BYTES)
+    if tasks > shuffle_partitions(rows.sparkSession):
+        rows = rows.repartition(tasks, *keys)
+    return rows.groupBy(*keys)
+
+
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """Join `verdicts` by `DOC_KEY`. Documents are in the struct `doc`, so no names can clash."""
     packed = docs.select(F.struct("*").alias("doc"), "doc_id", text_digest())

@@ -8,8 +8,9 @@ several keys per word, two things keep the shuffles small:
   A very common key therefore costs its partition one entry per block, not one per occurrence.
 - The entries that a block sends to one partition travel as one row, sorted and delta-coded.
 
-Blocks and partitions grow in number with the corpus and keep their size. Both follow from hashes
-alone, so a task that is run again gives the same rows.
+Blocks, partitions and tasks grow in number with the corpus and keep their size. Where even one
+entry per block would be too many for a task, teams of blocks add theirs up first. All of this
+follows from hashes alone, so a task that is run again gives the same rows.
 """
 
 import math
@@ -18,18 +19,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import or_zero
 from marketloom.llm.arrays import cut_bytes, mix, offsets_of, raw_bytes, slices, sums_by
 from marketloom.llm.batches import Batches, map_batches
-from marketloom.llm.frames import DOC_KEY, text_digest, text_or_empty
+from marketloom.llm.frames import DOC_KEY, grouped, text_digest, text_or_empty
 
 BLOCK_BYTES = 2 << 20
 ROW_OVERHEAD = 32
 KEYS_PER_PARTITION = 1 << 20
 
+# The most blocks whose entries are added up at once, and so the most entries of one key that meet.
+TEAM_BLOCKS = 1 << 18
+
 # Within its partition a key is known by this many bits. However large the corpus, no more than
 # about one key in 100,000 then shares its count with another, and in a small one hardly any does.
 FINGERPRINT_BITS = 37
@@ -79,13 +83,14 @@ def join_counts(
     `finish` gets each block's rows, its keys and their counts, and returns rows of `schema`.
     `keys_per_byte` is an estimate, by which the counts are partitioned.
     """
-    blocks, size = _blocks(docs)
+    rows, size = _blocks(docs)
+    blocks = grouped(rows, size, "block")
     n_keys = size * keys_per_byte + (0 if table is None else table.count())
     partitions = min(max(math.ceil(n_keys / KEYS_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS)
     entries = _block_entries(blocks, explode, partitions, counted=table is None)
     if table is not None:
         entries = entries.union(_table_entries(table, partitions))
-    answers = entries.groupBy("partition").applyInArrow(_answer, ANSWERS)
+    answers = _answers(entries, _block_count(size), size)
 
     def conclude(rows: pa.Table, answered: pa.Table) -> pa.Table:
         block = rows.combine_chunks().to_batches()[0]
@@ -94,8 +99,7 @@ def join_counts(
         counts, _ = unpack(answered.sort_by("partition")["counts"].combine_chunks())
         return finish(block, keys, counts.astype(np.int64)[entry])
 
-    by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return by_block.applyInArrow(conclude, schema)
+    return blocks.cogroup(grouped(answers, size, "block")).applyInArrow(conclude, schema)
 
 
 def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -111,7 +115,11 @@ def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
         rows = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     else:
         rows = rows.withColumn("copies", F.lit(1).cast("long"))
-    return rows.withColumn("block", F.pmod(F.xxhash64(*DOC_KEY), size // BLOCK_BYTES + 1)), size
+    return rows.withColumn("block", F.pmod(F.xxhash64(*DOC_KEY), _block_count(size))), size
+
+
+def _block_count(size: int) -> int:
+    return size // BLOCK_BYTES + 1
 
 
 def _addresses(hashes: np.ndarray, partitions: int) -> np.ndarray:
@@ -120,7 +128,7 @@ def _addresses(hashes: np.ndarray, partitions: int) -> np.ndarray:
 
 
 def _block_entries(
-    blocks: DataFrame, explode: Explode, partitions: int, counted: bool
+    blocks: GroupedData, explode: Explode, partitions: int, counted: bool
 ) -> DataFrame:
     """Each block's different keys, with their local counts if they are to be `counted`."""
 
@@ -132,7 +140,7 @@ def _block_entries(
             counts = sums_by(np.searchsorted(distinct, addresses), copies[keys.owner], len(counts))
         return _entries(number[0].as_py(), distinct, counts * counted)
 
-    return blocks.groupBy("block").applyInArrow(entries, ENTRIES)
+    return blocks.applyInArrow(entries, ENTRIES)
 
 
 def _table_entries(table: DataFrame, partitions: int) -> DataFrame:
@@ -161,18 +169,57 @@ def _entries(block: int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
     )
 
 
+def _answers(entries: DataFrame, n_blocks: int, size: int) -> DataFrame:
+    """The corpus counts of the keys in each row of `entries`, which come from `n_blocks` blocks.
+
+    If those are more than one team, each team asks like a single block and hands its answer down.
+    """
+    if n_blocks <= TEAM_BLOCKS:
+        return grouped(entries, size, "partition").applyInArrow(_answer, ANSWERS)
+    team = F.floor(F.col("block") / TEAM_BLOCKS)
+    teams = grouped(entries.withColumn("team", team), size, "partition", "team")
+    asked = teams.applyInArrow(_team_entries, ENTRIES)
+    answers = _answers(asked, math.ceil(n_blocks / TEAM_BLOCKS), size)
+    by_team = teams.cogroup(grouped(answers, size, "partition", "block"))
+    return by_team.applyInArrow(_handed_down, ANSWERS)
+
+
+class _Tally:
+    """Rows of `entries` for one partition, added up: the sorted `fingerprints` and their `sums`."""
+
+    def __init__(self, entries: pa.Table):
+        self._askers = entries.select(["partition", "block"])
+        gaps, self._offsets = unpack(entries["fingerprints"].combine_chunks())
+        fingerprints, firsts = np.cumsum(gaps), self._offsets[:-1]
+        fingerprints -= np.repeat(fingerprints[firsts] - gaps[firsts], np.diff(self._offsets))
+        self.fingerprints, self._places = np.unique(fingerprints, return_inverse=True)
+        local, _ = unpack(entries["counts"].combine_chunks())
+        self.sums = sums_by(self._places, local.astype(np.int64), len(self.fingerprints))
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """Join the entries to `totals`, which has a count for each of the `fingerprints`."""
+        answers = self._askers.append_column("counts", pack(totals[self._places], self._offsets))
+        return answers.filter(answers["block"].to_numpy() != NO_BLOCK)
+
+
 def _answer(entries: pa.Table) -> pa.Table:
     """Add up one partition of the count table, and join its entries to it in the same task."""
-    gaps, offsets = unpack(entries["fingerprints"].combine_chunks())
-    fingerprints, firsts = np.cumsum(gaps), offsets[:-1]
-    fingerprints -= np.repeat(fingerprints[firsts] - gaps[firsts], np.diff(offsets))
-    known, row = np.unique(fingerprints, return_inverse=True)
-    local, _ = unpack(entries["counts"].combine_chunks())
-    totals = sums_by(row, local.astype(np.int64), len(known))
-
-    answers = entries.select(["partition", "block"])
-    answers = answers.append_column("counts", pack(totals[row], offsets))
-    return answers.filter(entries["block"].to_numpy() != NO_BLOCK)
+    tally = _Tally(entries)
+    return tally.answers(tally.sums)
+
+
+def _team_entries(key: tuple, entries: pa.Table) -> pa.Table:
+    partition, team = (part.as_py() for part in key)
+    tally = _Tally(entries)
+    return _entries(team, tally.fingerprints | np.uint64(partition << FINGERPRINT_BITS), tally.sums)
+
+
+def _handed_down(entries: pa.Table, answer: pa.Table) -> pa.Table:
+    """A team's `answer` as one for each of its blocks. The team of `NO_BLOCK` has none."""
+    if not len(answer):
+        return answer
+    totals, _ = unpack(answer["counts"].combine_chunks())
+    return _Tally(entries).answers(totals)
 
 
 def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from marketloom.llm import key_counts
+from marketloom.llm import frames, key_counts
 from marketloom.llm.arrays import offsets_of
 from marketloom.llm.backoff import ngram_counts, score_documents
+from marketloom.session import shuffle_partitions
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
 
 ROWS = [(n, edited(prose(n % 4, 40), n, n)) for n in range(30)]
@@ -70,6 +72,40 @@ def test_scores_by_another_corpus_worked_by_hand(spark):
     assert row.words_by_order == [1, 2, 2, 1]
 
 
+@pytest.mark.parametrize("stored_model", [False, True])
+def test_a_word_of_every_block_is_added_up_in_teams(spark, monkeypatch, stored_model):
+    class BoundedTally(key_counts._Tally):
+        def __init__(self, entries):
+            assert np.sum(entries["block"].to_numpy() != key_counts.NO_BLOCK) <= 3
+            super().__init__(entries)
+
+    def bounded_answer(entries):
+        tally = BoundedTally(entries)
+        return tally.answers(tally.sums)
+
+    monkeypatch.setattr(key_counts, "_answer", bounded_answer)
+    for name, value in {"BLOCK_BYTES": 500, "MIN_PARTITIONS": 4, "TEAM_BLOCKS": 3}.items():
+        monkeypatch.setattr(key_counts, name, value)
+    rows = [(n, f"the {text}") for n, text in ROWS] + [(None, None)]
+    docs, counts = documents(spark, rows), counted([text for _, text in rows], 3)
+    own = {text: Counter() if stored_model else counted([text], 3) for _, text in rows}
+    assert_scores(
+        score_documents(docs, ngram_counts(docs) if stored_model else None),
+        [(n, len(words_of(text)), plain_score(text, counts, own[text], 3)) for n, text in rows],
+    )
+
+
+def test_tasks_grow_in_number_and_the_texts_are_still_shuffled_once(spark, monkeypatch, capsys):
+    expected = sorted(score_documents(documents(spark, ROWS)).collect())
+    monkeypatch.setattr(key_counts, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(frames, "TASK_BYTES", 1000)
+    scores = score_documents(documents(spark, ROWS))
+    assert sorted(scores.collect()) == expected
+    scores.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+    assert scores.select(F.spark_partition_id()).distinct().count() > shuffle_partitions(spark)
+
+
 def test_the_count_table_has_every_ngram(spark):
     found = [row["count"] for row in ngram_counts(documents(spark, ROWS), order=4).collect()]
     assert sorted(found) == sorted(counted([text for _, text in ROWS], 4).values())
