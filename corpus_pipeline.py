@@ -1,9 +1,15 @@
 """From raw documents to training samples: filter, clean, deduplicate, decontaminate and encode.
 
 Each stage is written as Parquet to the cluster's shared folder and read again by the next, so a
-lost executor costs a part of one stage at most.
+lost executor costs a part of one stage at most. With a work folder the stages are kept there
+instead, and a run that was stopped goes on after the last one that it finished.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +17,14 @@ from marketloom.llm.decontamination import drop_contaminated
 from marketloom.llm.frames import settle
 from marketloom.llm.jaccard import drop_near_duplicates
 from marketloom.llm.line_templates import drop_recurring_lines
+from marketloom.llm.progress import Progress
 from marketloom.llm.quality import drop_low_quality
 from marketloom.llm.queries import SEGMENTING_TOKENIZER, read
 from marketloom.llm.segmentation import sample_segmentations
 from marketloom.llm.vocabularies import TokenizerFile
-from marketloom.session import step
+from marketloom.session import build_session, step
+
+log = logging.getLogger(__name__)
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,10 +72,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents` in `sf_dir`, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents` in `sf_dir`, and return the last one's result.
+
+    Stages that an earlier run over the same files has finished in `work_dir` are not repeated.
+    """
     docs = read(spark, sf_dir, "documents")
-    for name, apply in STAGES:
+    progress = Progress(work_dir, [docs, read(spark, sf_dir, "benchmark")]) if work_dir else None
+    for number, (name, apply) in enumerate(STAGES, 1):
+        compute = partial(apply, spark, docs, sf_dir)
         with step(spark, name):
-            docs = settle(apply(spark, docs, sf_dir))
+            docs = progress.result(f"{number}-{name}", compute) if progress else settle(compute())
+            log.info("%s: %d rows", name, docs.count())
+    if progress:
+        log.info("The stages are stored in %s", progress.root)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser("corpus_pipeline", description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--work", required=True, help="folder that keeps the result of each stage")
+    arguments = parser.parse_args(argv)
+    run(build_session(), arguments.data, arguments.work)
+
+
+if __name__ == "__main__":
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(message)s")
+    main()
