@@ -53,7 +53,7 @@ class PersonalData:
     def seed(self, shop: Marketplace) -> None:
         """Store the tables of `shop`, unless some are stored already."""
         if self.folder.current() is None:
-            self._replace(shop)
+            self._replace(shop, run_no=0)
 
     def tables(self) -> Marketplace:
         return Marketplace.open(self.spark, self.folder.current())
@@ -61,22 +61,28 @@ class PersonalData:
     def erase_inactive(self, days: int) -> list[str]:
         """Replace the five tables together, and remove their older versions. Repeat after a stop.
 
+        A version is labelled with the run that wrote it. A run that was stopped before its audit
+        thus finds the tables that it began with, and still records all that it erased.
+
         Versions that another process wrote are not removed but returned. They still hold the
         erased rows, so the erasure is complete only once the caller has removed them.
         """
-        before, inactive = self._counts(), measured(inactive_buyers(self.tables(), days))
-        if not inactive.isEmpty():
-            self._replace(without_buyers(self.tables(), inactive))
         batch_id = self.audit.last_batch_id() + 1
-        rows = [(batch_id + 1, t, before[t], before[t] - n, n) for t, n in self._counts().items()]
+        run_no = batch_id + 1
+        *_, start = (each for each in self.folder.versions() if each.label != _label(run_no))
+        inactive = measured(inactive_buyers(self.tables(), days))
+        if not inactive.isEmpty():
+            self._replace(without_buyers(self.tables(), inactive), run_no)
+        before, after = self._counts(start.path), self._counts(self.folder.current())
+        rows = [(run_no, name, before[name], before[name] - n, n) for name, n in after.items()]
         self.audit.append(batch_id, {"counts": small_frame(self.spark, rows, AUDIT_SCHEMA)})
         return self.folder.expire()
 
-    def _counts(self) -> dict[str, int]:
-        return dict(row_counts(self.tables(), PERSONAL_TABLES).collect())
+    def _counts(self, path: str) -> dict[str, int]:
+        return dict(row_counts(Marketplace.open(self.spark, path), PERSONAL_TABLES).collect())
 
-    def _replace(self, shop: Marketplace) -> None:
-        with self.folder.replacing() as path:
+    def _replace(self, shop: Marketplace, run_no: int) -> None:
+        with self.folder.replacing(label=_label(run_no)) as path:
 
             def write(table: Table) -> None:
                 shop.read(table).write.parquet(table_path(path, table))
@@ -84,6 +90,10 @@ class PersonalData:
             run_together(self.spark, write, PERSONAL_TABLES)
 
 
+def _label(run_no: int) -> str:
+    return f"run{run_no}"
+
+
 def erase_inactive_buyers(
     spark: SparkSession, data_dir: str, folder: str | None = None, days: int = 365, runs: int = 2
 ) -> DataFrame:

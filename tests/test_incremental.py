@@ -113,3 +113,14 @@ def test_a_stopped_erasure_can_be_finished_and_leaves_no_trace(spark, small, tmp
     assert erased == {(1, t): 2 for t in ("customers", "shop_orders", "order_items", "payments")}
     stored = str([pq.read_table(file).to_pylist() for file in tmp_path.rglob("part-*")])
     assert "'u3'" in stored and not any(trace in stored for trace in ("'u2'", "o04", "o05"))
+
+
+def test_an_erasure_that_stopped_before_its_audit_is_still_recorded(spark, small, tmp_path):
+    with stopping_at("audit"), pytest.raises(Stopped):
+        erase_inactive_buyers(spark, small, str(tmp_path), days=49)
+    assert PersonalData(spark, str(tmp_path)).tables().orders.count() == 9
+
+    audit = erase_inactive_buyers(spark, small, str(tmp_path), days=49)
+    orders = audit.where("table_name = 'shop_orders'").drop("table_name")
+    assert sorted(orders.collect()) == [(1, 11, 2, 9), (2, 9, 0, 9)]
+    assert len(list((tmp_path / "tables").iterdir())) == 1
