@@ -4,10 +4,11 @@ Lines are parsed with a tree of fixed depth (He, Zhu, Zheng and Lyu, 2017). Toke
 masked. The first level of the tree is a line's token count, and the next are its leading tokens.
 
 The published parser compares the lines of a leaf one by one, in order of arrival. Here the tree has
-one more level instead. The rest of a line is cut into a few fields, and the line follows the
-branch of the field that most lines of its leaf share. A branch's template has the token that most
-of its different lines have in each place, or else a wildcard. All of this is counting by key, so
-the result does not depend on row order and no leaf has to fit into a task.
+one more level instead. The rest of a line is cut into a few fields, each of which is a branch.
+A branch's template has the token that most of its different lines have in each place, or else a
+wildcard. The busiest branches vote first. Lines that fit a template leave, and the others vote on
+until no branch is left to try, so a common template does not hide a rarer one. All of this is
+counting by key, so the result does not depend on row order and no leaf has to fit into a task.
 """
 
 from dataclasses import dataclass
@@ -27,13 +28,14 @@ from marketloom.operators.joins import broadcast_if_few, lookup
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+LONGEST_ARRAY = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """How lines are grouped, and when a group is boilerplate.
 
-    A template recurs if `min_documents` different texts hold it. A line takes the template of its
+    A template recurs if `min_documents` different texts hold it. A line takes the template of a
     branch if they agree in `min_percent` of its tokens and in `min_agreeing` at least; otherwise
     the masked line is its own template. Lines meet if one of their `fields` has no variable.
     """
@@ -44,6 +46,11 @@ class TemplateRules:
     min_percent: int = 60
     min_agreeing: int = 4
 
+    def tokens_needed(self, length: Column) -> Column:
+        """In how many of its `length` tokens a line has to agree with a template."""
+        share = F.ceil(length.cast("long") * self.min_percent / 100)
+        return F.greatest(share, F.lit(self.min_agreeing))
+
 
 def drop_recurring_lines(
     docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False
@@ -134,56 +141,118 @@ def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _learned_templates(docs: DataFrame, parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The hash of the `template` of each `form` that is similar enough to that of its branch."""
-    members = settle(_with_tokens(docs, parsed, _busiest_branches(parsed, rules)))
-    votes = members.select("branch", F.posexplode("tokens").alias("place", "token"))
-    tallies = votes.groupBy("branch", "place", "token").count()
-    winner = F.when(2 * F.max("count") > F.sum("count"), F.max_by("token", "count"))
-    places = tallies.groupBy("branch", "place").agg(winner.alias("token"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
-    templates = places.groupBy("branch").agg(in_order.alias("constants"))
+    """The hash of the `template` of each `form` that is similar enough to that of some branch.
 
-    agreeing = F.size(F.filter(F.zip_with("tokens", "constants", F.equal_null), lambda same: same))
-    needed = F.greatest(F.size("tokens") * rules.min_percent / 100, F.lit(rules.min_agreeing))
-    template = F.transform("constants", lambda token: F.coalesce(token, F.lit(WILDCARD)))
-    return (
-        lookup(members, templates, ["branch"])
-        .where(agreeing >= needed)
-        .select("form", F.xxhash64(template).alias("template"))
+    A form calls more of its branches to the vote each time, so long lines take few passes too.
+    """
+    waiting = settle(_with_tokens(docs, _candidates(parsed, rules)))
+    learned = waiting.select("form", F.col("form").alias("template")).limit(0)
+    tried, width = learned.select(F.col("form").alias("crowd")), 1
+    while True:
+        waiting = settle(_with_crowds(waiting, rules))
+        called = settle(_busiest_untried(waiting, tried, width))
+        if not (count := called.count()):
+            return learned
+        taken = settle(_voted(waiting, broadcast_if_few(called, count), rules))
+        waiting = waiting.drop("crowds").join(taken, "form", "left_anti")
+        learned, tried = learned.union(taken), tried.union(called)
+        width = min(8 * width, LONGEST_ARRAY)
+
+
+def _candidates(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+    """One line of each `form` that may share a template, and the number of `texts` with it."""
+    holders = parsed.groupBy("form", "branches", "digest").agg(
+        F.min(F.struct(*DOC_KEY, "line_no")).alias("witness")
     )
-
-
-def _busiest_branches(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The `branch` of each `form` that shares one with other forms, in enough lines to recur."""
-    forms = parsed.groupBy("form", "branches").agg(F.count("*").alias("lines"))
-    options = forms.select("form", "lines", F.explode("branches").alias("branch")).dropna()
+    forms = holders.groupBy("form", "branches").agg(
+        F.count("*").alias("texts"), F.min("witness").alias("witness")
+    )
+    options = forms.select("form", "texts", F.explode("branches").alias("branch")).dropna()
     busy = (
         options.groupBy("branch")
-        .agg(F.count("*").alias("forms"), F.sum("lines").alias("traffic"))
+        .agg(F.count("*").alias("forms"), F.sum("texts").alias("traffic"))
         .where((F.col("forms") > 1) & (F.col("traffic") >= rules.min_documents))
-        .drop("forms")
     )
-    busiest = F.max(F.struct("traffic", "branch"))["branch"].alias("branch")
-    return options.join(settle_for_join(busy), "branch").groupBy("form").agg(busiest)
+    sharing = options.join(settle_for_join(busy.select("branch")), "branch")
+    return forms.join(sharing, "form", "left_semi").select("form", "branches", "texts", "witness.*")
 
 
-def _with_tokens(docs: DataFrame, parsed: DataFrame, forms: DataFrame) -> DataFrame:
-    """Add `tokens` to the `forms`, from one line that has each."""
-    witnesses = settle(
-        lookup(parsed, settle_for_join(forms), ["form"])
-        .groupBy("form", "branch")
-        .agg(F.min(F.struct(*DOC_KEY, "line_no")).alias("witness"))
-        .select("form", "branch", "witness.*")
-    )
-    wanted = witnesses.groupBy(DOC_KEY).agg(
-        F.collect_list(F.struct("form", "branch", "line_no")).alias("wanted")
+def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """`lines` with their `tokens` in place of `DOC_KEY` and `line_no`."""
+    lines = settle(lines)
+    others = lines.drop(*DOC_KEY, "line_no").columns
+    wanted = lines.groupBy(DOC_KEY).agg(
+        F.collect_list(F.struct(*others, "line_no")).alias("wanted")
     )
     return (
         with_verdicts(
-            docs.select("doc_id", "text"), broadcast_if_few(wanted, witnesses.count()), "inner"
+            docs.select("doc_id", "text"), broadcast_if_few(wanted, lines.count()), "inner"
         )
         .select("wanted", F.split("doc.text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select("form", "branch", _tokens(F.get("lines", F.col("line_no"))).alias("tokens"))
+        .select(*others, _tokens(F.get("lines", F.col("line_no"))).alias("tokens"))
         .distinct()
     )
+
+
+def _with_crowds(forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The `forms` that share branches, with the `crowds` on those that have enough `traffic`.
+
+    A crowd is a hash of the forms on a branch, which alone decide its vote. So branches with the
+    same forms vote once, and a branch votes anew when some of its forms have left.
+    """
+    options = forms.select("form", "texts", F.explode("branches").alias("branch")).dropna()
+    shared = (
+        options.groupBy("branch")
+        .agg(
+            F.count("*").alias("forms"),
+            F.sum("texts").alias("traffic"),
+            F.bit_xor("form").alias("crowd"),
+        )
+        .where(F.col("forms") > 1)
+    )
+    busy = F.when(F.col("traffic") >= rules.min_documents, F.struct("traffic", "crowd"))
+    crowds = (
+        options.join(settle_for_join(shared), "branch")
+        .groupBy("form")
+        .agg(F.collect_set(busy).alias("crowds"))
+    )
+    return forms.join(crowds.select("form", "crowds"), "form")
+
+
+def _busiest_untried(forms: DataFrame, tried: DataFrame, width: int) -> DataFrame:
+    """Each `crowd` that is among the `width` busiest of some form, leaving out those `tried`."""
+    untried = lookup(forms.select("form", F.inline("crowds")), tried, ["crowd"], "left_anti")
+    ranked = F.sort_array(F.collect_list(F.struct("traffic", "crowd")), asc=False)["crowd"]
+    chosen = untried.groupBy("form").agg(F.slice(ranked, 1, width).alias("crowds"))
+    return chosen.select(F.explode("crowds").alias("crowd")).distinct()
+
+
+def _voted(forms: DataFrame, called: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The `template` of each `form`, from the busiest crowd `called` in which enough lines fit.
+
+    All forms of a crowd vote, whichever of them called it.
+    """
+    members = forms.select("*", F.inline("crowds")).drop("crowds").join(called, "crowd")
+    votes = members.select("crowd", F.posexplode("tokens").alias("place", "token"))
+    tallies = votes.groupBy("crowd", "place", "token").count()
+    winner = F.when(2 * F.max("count") > F.sum("count"), F.max_by("token", "count"))
+    places = tallies.groupBy("crowd", "place").agg(winner.alias("token"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+    templates = settle(places.groupBy("crowd").agg(in_order.alias("constants")))
+
+    agreeing = F.size(F.filter(F.zip_with("tokens", "constants", F.equal_null), lambda same: same))
+    template = F.transform("constants", lambda token: F.coalesce(token, F.lit(WILDCARD)))
+    fitting = settle(
+        lookup(members, templates, ["crowd"])
+        .where(agreeing >= rules.tokens_needed(F.size("tokens")))
+        .withColumn("template", F.xxhash64(template))
+        .drop("tokens", "constants")
+    )
+    carried = (
+        fitting.groupBy("crowd")
+        .agg(F.count("*").alias("forms"), F.sum("texts").alias("reach"))
+        .where((F.col("forms") > 1) & (F.col("reach") >= rules.min_documents))
+    )
+    busiest = F.max(F.struct("traffic", "template"))["template"].alias("template")
+    return lookup(fitting, carried, ["crowd"], "left_semi").groupBy("form").agg(busiest)

@@ -1,5 +1,7 @@
 """Recurring templates go and everything else stays. The documents are made up."""
 
+import pytest
+
 from marketloom.llm.line_templates import drop_recurring_lines, recurring_lines
 from marketloom.operators import joins
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -49,5 +51,25 @@ def test_templates_are_listed_with_their_reach(spark):
     assert [row.n_documents for row in lines] == [8] * 24
 
 
+def filled(template: str, ids: range) -> list[tuple]:
+    """Texts of a line of their own and `template`, with a new word without digits in each gap."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = {n: [f"{n}x{gap}".translate(letters) for gap in range(9)] for n in ids}
+    return [(n, f"{prose(n, 20)}\n{template.format(*words[n])}") for n in ids]
+
+
+def dropped(spark, rows: list[tuple], **options) -> dict[int, list[int]]:
+    cleaned = drop_recurring_lines(documents(spark, rows), **options).collect()
+    return {row.doc_id: row.dropped_lines for row in cleaned if row.dropped_lines}
+
+
+@pytest.mark.parametrize("common", [9, 90])
+def test_templates_that_share_a_branch_do_not_hide_each_other(spark, common):
+    rows = filled("This article was written in {} and never checked again", range(9))
+    rows += filled("This article was written by {} for our weekly newsletter", range(9, 9 + common))
+    unlike = [(500, "This article was written long before anyone had heard otherwise")]
+    assert dropped(spark, rows + unlike) == {n: [1] for n, _ in rows}
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
