@@ -35,9 +35,11 @@ LONGEST_ARRAY = (1 << 31) - 1
 class TemplateRules:
     """How lines are grouped, and when a group is boilerplate.
 
-    A template recurs if `min_documents` different texts hold it. A line takes the template of a
-    branch if they agree in `min_percent` of its tokens and in `min_agreeing` at least; otherwise
-    the masked line is its own template. Lines meet if one of their `fields` has no variable.
+    A template recurs if `min_documents` different texts hold it, or `min_documents_long` if it has
+    more than `short_tokens` tokens, as so long a line is not repeated by chance. A line takes the
+    template of a branch if they agree in `min_percent` of its tokens and in `min_agreeing` at
+    least; otherwise the masked line is its own template.
+    Lines meet if one of their `fields` has no variable.
     """
 
     min_documents: int = 5
@@ -45,6 +47,13 @@ class TemplateRules:
     fields: int = 4
     min_percent: int = 60
     min_agreeing: int = 4
+    short_tokens: int = 50
+    min_documents_long: int = 2
+
+    def texts_needed(self, length: Column) -> Column:
+        """How many different texts make a template of `length` tokens recur."""
+        if_long = min(self.min_documents_long, self.min_documents)
+        return F.when(length > self.short_tokens, if_long).otherwise(self.min_documents)
 
     def tokens_needed(self, length: Column) -> Column:
         """In how many of its `length` tokens a line has to agree with a template."""
@@ -90,15 +99,15 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     parsed = settle(_parsed(docs, rules))
     learned = settle_for_join(_learned_templates(docs, parsed, rules))
     lines = parsed.join(learned, "form", "left").select(
-        *DOC_KEY, "line_no", F.coalesce("template", "form").alias("template")
+        *DOC_KEY, "line_no", "quorum", F.coalesce("template", "form").alias("template")
     )
-    holders = lines.groupBy("template", "digest").agg(F.min("doc_id").alias("doc_id"))
+    holders = lines.groupBy("template", "quorum", "digest").agg(F.min("doc_id").alias("doc_id"))
     recurring = (
-        holders.groupBy("template")
+        holders.groupBy("template", "quorum")
         .agg(F.count("*").alias("n_documents"), F.min(F.struct(*DOC_KEY))["digest"].alias("first"))
-        .where(F.col("n_documents") >= rules.min_documents)
+        .where(F.col("n_documents") >= F.col("quorum"))
     )
-    found = lines.join(settle_for_join(recurring), "template")
+    found = lines.drop("quorum").join(settle_for_join(recurring.drop("quorum")), "template")
     return found.withColumn("in_first_text", F.col("digest") == F.col("first")).drop("first")
 
 
@@ -115,7 +124,10 @@ def _masked(line: Column) -> Column:
 
 
 def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line as hashes alone: its masked `form`, and the `branches` that it could follow."""
+    """Each line as hashes alone: its masked `form`, and the `branches` that it could follow.
+
+    `quorum` is the number of texts from which a line of its length recurs.
+    """
     lines = docs.select("doc_id", text_digest(), "text").select(
         *DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
@@ -135,6 +147,7 @@ def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
             *DOC_KEY,
             "line_no",
             F.xxhash64("tokens").alias("form"),
+            rules.texts_needed(count).alias("quorum"),
             F.array(*map(branch, cuts, cuts[1:])).alias("branches"),
         )
     )
@@ -145,7 +158,7 @@ def _learned_templates(docs: DataFrame, parsed: DataFrame, rules: TemplateRules)
 
     A form calls more of its branches to the vote each time, so long lines take few passes too.
     """
-    waiting = settle(_with_tokens(docs, _candidates(parsed, rules)))
+    waiting = settle(_with_tokens(docs, _candidates(parsed)))
     learned = waiting.select("form", F.col("form").alias("template")).limit(0)
     tried, width = learned.select(F.col("form").alias("crowd")), 1
     while True:
@@ -159,22 +172,23 @@ def _learned_templates(docs: DataFrame, parsed: DataFrame, rules: TemplateRules)
         width = min(8 * width, LONGEST_ARRAY)
 
 
-def _candidates(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+def _candidates(parsed: DataFrame) -> DataFrame:
     """One line of each `form` that may share a template, and the number of `texts` with it."""
-    holders = parsed.groupBy("form", "branches", "digest").agg(
+    holders = parsed.groupBy("form", "branches", "quorum", "digest").agg(
         F.min(F.struct(*DOC_KEY, "line_no")).alias("witness")
     )
-    forms = holders.groupBy("form", "branches").agg(
+    forms = holders.groupBy("form", "branches", "quorum").agg(
         F.count("*").alias("texts"), F.min("witness").alias("witness")
     )
-    options = forms.select("form", "texts", F.explode("branches").alias("branch")).dropna()
+    options = forms.select("form", "quorum", "texts", F.explode("branches").alias("branch"))
     busy = (
-        options.groupBy("branch")
+        options.dropna()
+        .groupBy("branch", "quorum")
         .agg(F.count("*").alias("forms"), F.sum("texts").alias("traffic"))
-        .where((F.col("forms") > 1) & (F.col("traffic") >= rules.min_documents))
+        .where((F.col("forms") > 1) & (F.col("traffic") >= F.col("quorum")))
     )
     sharing = options.join(settle_for_join(busy.select("branch")), "branch")
-    return forms.join(sharing, "form", "left_semi").select("form", "branches", "texts", "witness.*")
+    return forms.join(sharing, "form", "left_semi").select("*", "witness.*").drop("witness")
 
 
 def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -201,9 +215,10 @@ def _with_crowds(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     A crowd is a hash of the forms on a branch, which alone decide its vote. So branches with the
     same forms vote once, and a branch votes anew when some of its forms have left.
     """
-    options = forms.select("form", "texts", F.explode("branches").alias("branch")).dropna()
+    options = forms.select("form", "quorum", "texts", F.explode("branches").alias("branch"))
     shared = (
-        options.groupBy("branch")
+        options.dropna()
+        .groupBy("branch")
         .agg(
             F.count("*").alias("forms"),
             F.sum("texts").alias("traffic"),
@@ -211,7 +226,7 @@ def _with_crowds(forms: DataFrame, rules: TemplateRules) -> DataFrame:
         )
         .where(F.col("forms") > 1)
     )
-    busy = F.when(F.col("traffic") >= rules.min_documents, F.struct("traffic", "crowd"))
+    busy = F.when(F.col("traffic") >= F.col("quorum"), F.struct("traffic", "crowd"))
     crowds = (
         options.join(settle_for_join(shared), "branch")
         .groupBy("form")
@@ -250,9 +265,9 @@ def _voted(forms: DataFrame, called: DataFrame, rules: TemplateRules) -> DataFra
         .drop("tokens", "constants")
     )
     carried = (
-        fitting.groupBy("crowd")
+        fitting.groupBy("crowd", "quorum")
         .agg(F.count("*").alias("forms"), F.sum("texts").alias("reach"))
-        .where((F.col("forms") > 1) & (F.col("reach") >= rules.min_documents))
+        .where((F.col("forms") > 1) & (F.col("reach") >= F.col("quorum")))
     )
     busiest = F.max(F.struct("traffic", "template"))["template"].alias("template")
     return lookup(fitting, carried, ["crowd"], "left_semi").groupBy("form").agg(busiest)

@@ -71,5 +71,14 @@ def test_templates_that_share_a_branch_do_not_hide_each_other(spark, common):
     assert dropped(spark, rows + unlike) == {n: [1] for n, _ in rows}
 
 
+def test_a_long_passage_recurs_from_two_texts(spark):
+    passages = [prose("two", 51)] * 2 + [prose("three", 150)] * 3
+    passages += [f"{prose('left', 30)} {name} {prose('right', 30)}" for name in NAMES[:2]]
+    passages += [prose("short", 50)] * 4
+    rows = [(n, f"{prose(n, 200)}\n{passage}") for n, passage in enumerate(passages)]
+    rows += [(100 + n, prose("copied", 90)) for n in range(6)]
+    assert dropped(spark, rows) == {n: [1] for n in range(7)}
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
