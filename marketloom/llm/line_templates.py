@@ -4,7 +4,7 @@ Lines are parsed with a tree of fixed depth (He, Zhu, Zheng and Lyu, 2017). Toke
 masked. The first level of the tree is a line's token count, and the next are its leading tokens.
 
 The published parser compares the lines of a leaf one by one, in order of arrival. Here the tree has
-one more level instead. The rest of a line is cut into a few fields, each of which is a branch.
+one more level instead. Each token in its place is a branch, so lines that agree anywhere meet.
 A branch's template has the token that most of its different lines have in each place, or else a
 wildcard. The busiest branches vote first. Lines that fit a template leave, and the others vote on
 until no branch is left to try, so a common template does not hide a rarer one. All of this is
@@ -39,12 +39,10 @@ class TemplateRules:
     more than `short_tokens` tokens, as so long a line is not repeated by chance. A line takes the
     template of a branch if they agree in `min_percent` of its tokens and in `min_agreeing` at
     least; otherwise the masked line is its own template.
-    Lines meet if one of their `fields` has no variable.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    fields: int = 4
     min_percent: int = 60
     min_agreeing: int = 4
     short_tokens: int = 50
@@ -124,7 +122,7 @@ def _masked(line: Column) -> Column:
 
 
 def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line as hashes alone: its masked `form`, and the `branches` that it could follow.
+    """Each line as hashes alone: its masked `form`, and its `leaf` if it can have a variable.
 
     `quorum` is the number of texts from which a line of its length recurs.
     """
@@ -133,13 +131,6 @@ def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     count = F.size("tokens")
     leaf = F.xxhash64(count, F.slice("tokens", 1, rules.leading_tokens))
-    rest = F.greatest(count - rules.leading_tokens, F.lit(0))
-    cuts = [(rest * n / rules.fields).cast("int") for n in range(rules.fields + 1)]
-
-    def branch(start: Column, end: Column) -> Column:
-        field = F.slice("tokens", start + rules.leading_tokens + 1, end - start)
-        return F.when((end > start) & (count > rules.min_agreeing), F.xxhash64(leaf, start, field))
-
     return (
         lines.withColumn("tokens", once(_tokens(F.col("line"))))
         .where(F.get("tokens", 0) != "")
@@ -148,7 +139,7 @@ def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
             "line_no",
             F.xxhash64("tokens").alias("form"),
             rules.texts_needed(count).alias("quorum"),
-            F.array(*map(branch, cuts, cuts[1:])).alias("branches"),
+            F.when(count > rules.tokens_needed(count), leaf).alias("leaf"),
         )
     )
 
@@ -174,21 +165,21 @@ def _learned_templates(docs: DataFrame, parsed: DataFrame, rules: TemplateRules)
 
 def _candidates(parsed: DataFrame) -> DataFrame:
     """One line of each `form` that may share a template, and the number of `texts` with it."""
-    holders = parsed.groupBy("form", "branches", "quorum", "digest").agg(
-        F.min(F.struct(*DOC_KEY, "line_no")).alias("witness")
-    )
-    forms = holders.groupBy("form", "branches", "quorum").agg(
-        F.count("*").alias("texts"), F.min("witness").alias("witness")
-    )
-    options = forms.select("form", "quorum", "texts", F.explode("branches").alias("branch"))
     busy = (
-        options.dropna()
-        .groupBy("branch", "quorum")
-        .agg(F.count("*").alias("forms"), F.sum("texts").alias("traffic"))
-        .where((F.col("forms") > 1) & (F.col("traffic") >= F.col("quorum")))
+        parsed.dropna(subset="leaf")
+        .groupBy("leaf", "quorum")
+        .agg((F.min("form") < F.max("form")).alias("varies"), F.count("*").alias("lines"))
+        .where(F.col("varies") & (F.col("lines") >= F.col("quorum")))
+    )
+    return (
+        parsed.join(settle_for_join(busy.select("leaf")), "leaf")
+        .groupBy("form", "leaf", "quorum")
+        .agg(
+            F.count_distinct("digest").alias("texts"),
+            F.min(F.struct(*DOC_KEY, "line_no")).alias("witness"),
+        )
+        .select("form", "leaf", "quorum", "texts", "witness.*")
     )
-    sharing = options.join(settle_for_join(busy.select("branch")), "branch")
-    return forms.join(sharing, "form", "left_semi").select("*", "witness.*").drop("witness")
 
 
 def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -210,15 +201,16 @@ def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _with_crowds(forms: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The `forms` that share branches, with the `crowds` on those that have enough `traffic`.
+    """The `forms` that share enough tokens to fit a template, with their busy branches' `crowds`.
 
     A crowd is a hash of the forms on a branch, which alone decide its vote. So branches with the
     same forms vote once, and a branch votes anew when some of its forms have left.
     """
-    options = forms.select("form", "quorum", "texts", F.explode("branches").alias("branch"))
+    placed = forms.select("*", F.posexplode("tokens").alias("place", "token"))
+    branch = F.xxhash64("leaf", "place", "token").alias("branch")
+    options = placed.select("form", "quorum", "texts", branch)
     shared = (
-        options.dropna()
-        .groupBy("branch")
+        options.groupBy("branch")
         .agg(
             F.count("*").alias("forms"),
             F.sum("texts").alias("traffic"),
@@ -230,9 +222,10 @@ def _with_crowds(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     crowds = (
         options.join(settle_for_join(shared), "branch")
         .groupBy("form")
-        .agg(F.collect_set(busy).alias("crowds"))
+        .agg(F.count("*").alias("shared"), F.collect_set(busy).alias("crowds"))
     )
-    return forms.join(crowds.select("form", "crowds"), "form")
+    can_fit = F.col("shared") >= rules.tokens_needed(F.size("tokens"))
+    return forms.join(crowds, "form").where(can_fit).drop("shared")
 
 
 def _busiest_untried(forms: DataFrame, tried: DataFrame, width: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketloom.llm.line_templates import drop_recurring_lines, recurring_lines
+from marketloom.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
 from marketloom.operators import joins
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, configured
@@ -80,5 +80,17 @@ def test_a_long_passage_recurs_from_two_texts(spark):
     assert dropped(spark, rows) == {n: [1] for n in range(7)}
 
 
+def test_variables_may_be_spread_over_the_whole_line(spark):
+    rows = filled("Posted by {} in the {} forum on {} and filed under {} today", range(9))
+    rows += filled("Six of {} ten {} tokens {} are {} fixed", range(10, 15))
+    too_loose = filled("Five of {} ten {} are {} fixed {} {}", range(20, 29))
+    assert dropped(spark, rows + too_loose) == {n: [1] for n, _ in rows}
+
+
+def test_the_shortest_lines_have_variables_if_the_rules_allow(spark):
+    rows = filled("Posted by {}", range(9))
+    assert dropped(spark, rows, rules=TemplateRules(min_agreeing=2)) == {n: [1] for n, _ in rows}
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
