@@ -22,7 +22,6 @@ from marketloom.llm.sentences import Sentences
 from marketloom.llm.string_kernel import LandmarkKernel
 
 FITS = 2
-SENTENCES_PER_CLASS = 5_000
 COST = 1.0
 
 # Rare forms of one insult are recognised by this many leading letters.
@@ -60,7 +59,9 @@ class ToxicityModel:
         return score
 
 
-def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> ToxicityModel:
+def train(
+    texts: pa.Array, toxic: np.ndarray, n_landmarks: int, sentences_per_class: int | None
+) -> ToxicityModel:
     """Fit a model to labelled `texts`. Without words of both classes, all texts score alike."""
     sentences = Sentences(texts)
     has_words = sentences.counts > 0
@@ -80,9 +81,9 @@ def train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int) -> ToxicityModel
     in_toxic = toxic[sentences.owner]
     is_telling = (purity >= purity.max() / 2) & (blame >= min(MIN_BLAME, blame.max()))
     suspects = np.flatnonzero(in_toxic & (sentences.sums(is_telling.astype(int)) > 0))
-    clean = random.permutation(np.flatnonzero(~in_toxic))[:SENTENCES_PER_CLASS]
+    clean = random.permutation(np.flatnonzero(~in_toxic))[:sentences_per_class]
     for _ in range(FITS):
-        chosen = np.concatenate([random.permutation(suspects)[:SENTENCES_PER_CLASS], clean])
+        chosen = np.concatenate([random.permutation(suspects)[:sentences_per_class], clean])
         features = _features(sentences, chosen, kernel, projection.astype(np.float32))
         normal, bias = _squared_hinge(features, in_toxic[chosen])
         weights = projection @ normal

@@ -16,11 +16,18 @@ TEXT_OVERHEAD = 100
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, sample_bytes: int = 5 << 20, landmarks: int = 320
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_bytes: int = 5 << 20,
+    landmarks: int = 320,
+    sentences_per_class: int | None = 5_000,
 ) -> ToxicityModel:
     """Train on `docs` (`doc_id`, `text`) that have `labels` (`doc_id`, `toxic`).
 
     The fit uses a random sample of whole, different texts: at most `sample_bytes` of each class.
+    Of their sentences it draws `sentences_per_class`, or takes all if that is None. The second fit
+    adds the most suspect sentence of each clean text.
+
     Null ids, texts and labels are left out, and a text that is marked toxic anywhere is toxic.
     If a class is missing, the model gives texts with words the smoothed share of toxic labels.
     """
@@ -35,7 +42,8 @@ def fit_toxicity_model(
     chosen = F.broadcast(_within(texts, sample_bytes))
     rows = docs.select("doc_id", text_digest(), valid_text()).join(chosen, DOC_KEY)
     sample = rows.select("digest", "text", "toxic").distinct().toArrow().sort_by("digest")
-    return train(sample["text"].combine_chunks(), np.array(sample["toxic"], bool), landmarks)
+    toxic = np.array(sample["toxic"], bool)
+    return train(sample["text"].combine_chunks(), toxic, landmarks, sentences_per_class)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

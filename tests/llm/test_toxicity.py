@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from marketloom.llm import toxicity
+from marketloom.llm import sentence_svm, toxicity
 from marketloom.llm.queries import toxicity_scores
 from marketloom.llm.string_kernel import DECAY, SPAN, LandmarkKernel
 from marketloom.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -79,12 +79,25 @@ def test_odd_rows_and_an_insult_at_the_very_end(spark, model):
 
 
 def test_the_sample_is_bounded(training, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, _: (texts, toxic))
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, *_: (texts, toxic))
     texts, toxic = fit_toxicity_model(*training, sample_bytes=10_000)
     for chosen in (toxic, ~toxic):
         assert 5_000 < sum(len(text.encode()) for text in texts.filter(chosen).to_pylist()) < 10_000
 
 
+def test_the_bound_on_sentences_can_be_set_or_lifted(training, monkeypatch):
+    fit, toxic_sentences = sentence_svm._squared_hinge, []
+
+    def counting_fit(features, positive):
+        toxic_sentences.append(positive.sum())
+        return fit(features, positive)
+
+    monkeypatch.setattr(sentence_svm, "_squared_hinge", counting_fit)
+    for bound in (20, None):
+        fit_toxicity_model(*training, sentences_per_class=bound)
+    assert toxic_sentences[:2] == [20, 20] and min(toxic_sentences[2:]) >= 100
+
+
 def test_without_both_classes_all_texts_score_alike(spark):
     docs = documents(spark, [(1, "some words"), (2, "idiot")])
     for marks, share in (([], 1 / 2), ([(1, 0)], 1 / 3)):
