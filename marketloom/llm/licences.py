@@ -3,9 +3,10 @@
 A multinomial logistic regression over word unigrams and bigrams names a paragraph's licence family.
 A lasso penalty leaves few weights, so the model travels inside the scan as literals. The margin
 over the class of everything else is calibrated on held-out examples, and a finding is confirmed
-only if the paragraph also holds most of one of its family's notices.
+only if the paragraph, with the lines next to it, also holds most of one of its family's notices.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -28,6 +29,7 @@ from marketloom.llm.frames import (
 from marketloom.llm.licence_notices import LOOKALIKES, NOTICES, UNKNOWN
 
 WORD = r"[a-z0-9\u00C0-\u1FFF]+"
+ACROSS_STOP = rf"({WORD})\. ?(?=({WORD}))"
 
 # In training, the chance that a notice loses a word, and the most words put on each side of it.
 DROPPED_WORDS = 0.08
@@ -121,18 +123,23 @@ def scan_licences(
 ) -> DataFrame:
     """Classify every paragraph of `docs` (`doc_id`, `text`), split at the pattern `separator`.
 
+    A break between two words that follow each other in a notice is only a wrap, and ends no
+    paragraph. As a notice may also be wrapped where its wording differs, a paragraph is compared
+    with the notices together with its two neighbours. Neither reaches across a blank line.
+
     Returns `doc_id`, the sorted `licences` that are confirmed, and all `findings`: the `paragraph`
-    number from 0, `family`, `probability`, nearest `template`, `similarity` and `confirmed`.
+    by the number of its first line from 0, `family`, `probability`, nearest `template`,
+    `similarity` and `confirmed`.
     Paragraphs below `min_probability` are of the unknown class and are not listed.
 
     Null and empty texts have no findings. Equally likely families go by the order of the notices.
     Repeated rows get equal rows, and no documents give no rows.
     """
-    split = F.posexplode(F.split("text", separator)).alias("paragraph", "content")
-    paragraphs = docs.select("doc_id", text_digest(), text_or_empty()).select(*DOC_KEY, split)
-    classified = model.classify(paragraphs.withColumn("words", once(_words(F.col("content")))))
+    classified = model.classify(_paragraphs(docs, model, separator)).withColumn(
+        "is_found", (F.col("probability") >= min_probability) & (F.size("words") > 0)
+    )
 
-    is_found = (F.col("probability") >= min_probability) & (F.size("words") > 0)
+    is_found = F.col("is_found")
     opens = F.col("paragraph") == 0
     finding = F.struct(
         "paragraph",
@@ -144,6 +151,7 @@ def scan_licences(
     )
     found = (
         classified.where(is_found | opens)
+        .withColumn("words", once(F.when(is_found, F.concat("before", "words", "after"))))
         .withColumn("nearest", F.when(is_found, model.nearest_template()))
         .groupBy(DOC_KEY)
         .agg(
@@ -156,6 +164,43 @@ def scan_licences(
     return repeat_copies(found).select("doc_id", licences, "findings")
 
 
+def _paragraphs(docs: DataFrame, model: LicenceModel, separator: str) -> DataFrame:
+    """The `words` of each unwrapped `paragraph`, and those of the ones `before` and `after` it."""
+    notices = [notice for family in model.templates.values() for notice in family]
+    wraps = {bigram for notice in notices for bigram in notice["bigrams"]}
+    for notice in notices:
+        wraps.update(map(". ".join, re.findall(ACROSS_STOP, notice["template"].lower())))
+
+    def is_start(line: Column) -> Column:
+        last = F.try_element_at(F.get("lines", line - 1), F.lit(-1))
+        gap = F.when(F.get("stops", line - 1), ". ").otherwise(" ")
+        across = F.concat(last, gap, F.get(F.get("lines", line), 0))
+        return ~F.coalesce(across.isin(sorted(wraps)), F.lit(False))
+
+    def unwrapped(start: Column, n: Column) -> Column:
+        end = F.coalesce(F.get("starts", n + 1), F.size("lines"))
+        return F.flatten(F.slice("lines", start + 1, end - start))
+
+    def with_neighbours(words: Column, n: Column) -> Column:
+        return F.struct(
+            F.get("starts", n).alias("paragraph"),
+            F.coalesce(F.get("paragraphs", n - 1), F.array()).alias("before"),
+            words.alias("words"),
+            F.coalesce(F.get("paragraphs", n + 1), F.array()).alias("after"),
+        )
+
+    split = once(F.split(text_or_empty(), separator)).alias("split")
+    stops = F.transform("split", lambda line: F.rtrim(line, F.lit(" \t\r")).endswith("."))
+    return (
+        docs.select("doc_id", text_digest(), split)
+        .withColumn("lines", once(F.transform("split", _words)))
+        .withColumn("stops", once(stops))
+        .withColumn("starts", once(F.filter(F.sequence(F.lit(0), F.size("lines") - 1), is_start)))
+        .withColumn("paragraphs", once(F.transform("starts", unwrapped)))
+        .select(*DOC_KEY, F.inline(F.transform("paragraphs", with_neighbours)))
+    )
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 

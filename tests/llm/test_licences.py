@@ -1,6 +1,7 @@
 """Licence families in wordings that the classifier was not trained on. The texts are made up."""
 
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -39,6 +40,25 @@ def test_families_are_named_and_lookalikes_are_not(spark, model):
     assert [finding.paragraph for finding in found[5].findings] == [0, 1]
 
 
+def test_wrapped_notices_are_read_whole(spark, model):
+    wordings = {
+        textwrap.fill(text, width, subsequent_indent=mark, break_long_words=False): [name]
+        for name in NOTICES
+        for text in NOTICES[name]
+        for width, mark in ((72, ""), (40, "# "), (15, ""))
+    }
+    start, end = NOTICES["BSD"][-1].split(" modification, ")
+    wordings |= {f"{start}\nchanges, {end}": ["BSD"], f"{start}\n\nmodification, {end}": []}
+    found = sorted(scan_licences(documents(spark, list(enumerate(wordings))), model).collect())
+    assert dict(zip(wordings, [row.licences for row in found])) == wordings
+
+
+def test_a_notice_is_not_joined_to_a_finished_sentence(spark, model):
+    docs = documents(spark, [(1, "So it is.\nLicensed under the Apache License, Version 2.0")])
+    [row] = scan_licences(docs, model).collect()
+    assert [(finding.paragraph, finding.family) for finding in row.findings] == [(1, "Apache")]
+
+
 def test_a_finding_without_a_template_is_not_confirmed(spark, model):
     docs = documents(spark, [(1, "gnu affero agpl, affero general")])
     [row] = scan_licences(docs, model).collect()
