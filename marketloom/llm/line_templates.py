@@ -8,12 +8,15 @@ one more level instead. Each token in its place is a branch, so lines that agree
 A branch's template has the token that most of its different lines have in each place, or else a
 wildcard. The busiest branches vote first. Lines that fit a template leave, and the others vote on
 until no branch is left to try, so a common template does not hide a rarer one. All of this is
-counting by key, so the result does not depend on row order and no leaf has to fit into a task.
+counting by key, so the result does not depend on row order.
+
+A small leaf is counted within one task, so its lines are shuffled but not their single tokens. The
+tokens of a large leaf are spread over all tasks, with the same result, so it need not fit into one.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.frames import (
@@ -30,6 +33,12 @@ WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 LONGEST_ARRAY = (1 << 31) - 1
 
+# A leaf whose lines hold more tokens than this in all is large.
+SMALL_LEAF_TOKENS = 1 << 18
+
+_FORM = ["form", "leaf", "large", "quorum", "texts"]
+_VOTER = ["form", "quorum", "texts", "traffic"]
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -109,12 +118,16 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     return found.withColumn("in_first_text", F.col("digest") == F.col("first")).drop("first")
 
 
-def _tokens(line: Column) -> Column:
-    """The line's tokens, with those that hold a digit masked unless all of them do."""
+def _normalised(line: Column) -> Column:
+    """The line's tokens a space apart, those that hold a digit masked unless all of them do."""
     spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
     masked = F.when(spaced.rlike("(?:^| )[^ 0-9]++(?: |$)"), _masked(spaced)).otherwise(spaced)
     is_plain = ~line.contains("  ") & ~line.rlike(r"[0-9\x09-\x0D]")
-    return F.split(F.when(is_plain, F.trim(line)).otherwise(masked), " ")
+    return F.when(is_plain, F.trim(line)).otherwise(masked)
+
+
+def _tokens(normalised: Column | str = "line") -> Column:
+    return F.split(normalised, " ")
 
 
 def _masked(line: Column) -> Column:
@@ -124,7 +137,7 @@ def _masked(line: Column) -> Column:
 def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each line as hashes alone: its masked `form`, and its `leaf` if it can have a variable.
 
-    `quorum` is the number of texts from which a line of its length recurs.
+    `quorum` is the number of texts from which a line of its `length` recurs.
     """
     lines = docs.select("doc_id", text_digest(), "text").select(
         *DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
@@ -132,12 +145,13 @@ def _parsed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     count = F.size("tokens")
     leaf = F.xxhash64(count, F.slice("tokens", 1, rules.leading_tokens))
     return (
-        lines.withColumn("tokens", once(_tokens(F.col("line"))))
+        lines.withColumn("tokens", once(_tokens(_normalised(F.col("line")))))
         .where(F.get("tokens", 0) != "")
         .select(
             *DOC_KEY,
             "line_no",
             F.xxhash64("tokens").alias("form"),
+            count.alias("length"),
             rules.texts_needed(count).alias("quorum"),
             F.when(count > rules.tokens_needed(count), leaf).alias("leaf"),
         )
@@ -149,7 +163,7 @@ def _learned_templates(docs: DataFrame, parsed: DataFrame, rules: TemplateRules)
 
     A form calls more of its branches to the vote each time, so long lines take few passes too.
     """
-    waiting = settle(_with_tokens(docs, _candidates(parsed)))
+    waiting = settle(_with_text(docs, _candidates(parsed)))
     learned = waiting.select("form", F.col("form").alias("template")).limit(0)
     tried, width = learned.select(F.col("form").alias("crowd")), 1
     while True:
@@ -168,22 +182,26 @@ def _candidates(parsed: DataFrame) -> DataFrame:
     busy = (
         parsed.dropna(subset="leaf")
         .groupBy("leaf", "quorum")
-        .agg((F.min("form") < F.max("form")).alias("varies"), F.count("*").alias("lines"))
+        .agg(
+            (F.min("form") < F.max("form")).alias("varies"),
+            F.count("*").alias("lines"),
+            (F.sum("length") > SMALL_LEAF_TOKENS).alias("large"),
+        )
         .where(F.col("varies") & (F.col("lines") >= F.col("quorum")))
     )
     return (
-        parsed.join(settle_for_join(busy.select("leaf")), "leaf")
-        .groupBy("form", "leaf", "quorum")
+        parsed.join(settle_for_join(busy.select("leaf", "large")), "leaf")
+        .groupBy("form", "leaf", "large", "quorum")
         .agg(
             F.count_distinct("digest").alias("texts"),
             F.min(F.struct(*DOC_KEY, "line_no")).alias("witness"),
         )
-        .select("form", "leaf", "quorum", "texts", "witness.*")
+        .select(*_FORM, "witness.*")
     )
 
 
-def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """`lines` with their `tokens` in place of `DOC_KEY` and `line_no`."""
+def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """`lines` with the normalised `line` for `DOC_KEY` and `line_no`, once per row of `docs`."""
     lines = settle(lines)
     others = lines.drop(*DOC_KEY, "line_no").columns
     wanted = lines.groupBy(DOC_KEY).agg(
@@ -195,37 +213,49 @@ def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .select("wanted", F.split("doc.text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select(*others, _tokens(F.get("lines", F.col("line_no"))).alias("tokens"))
-        .distinct()
+        .select(*others, _normalised(F.get("lines", F.col("line_no"))).alias("line"))
     )
 
 
+def _small_and_large(forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`forms` by the size of their leaf. Grouping within a small leaf takes no further shuffle."""
+    return forms.where(~F.col("large")).repartition("leaf"), forms.where("large")
+
+
 def _with_crowds(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     """The `forms` that share enough tokens to fit a template, with their busy branches' `crowds`.
 
     A crowd is a hash of the forms on a branch, which alone decide its vote. So branches with the
     same forms vote once, and a branch votes anew when some of its forms have left.
     """
-    placed = forms.select("*", F.posexplode("tokens").alias("place", "token"))
-    branch = F.xxhash64("leaf", "place", "token").alias("branch")
-    options = placed.select("form", "quorum", "texts", branch)
-    shared = (
-        options.groupBy("branch")
+    small, large = (_branches(part.distinct()) for part in _small_and_large(forms))
+    tallies = {"forms": F.count("*"), "traffic": F.sum("texts"), "crowd": F.bit_xor("form")}
+    branch = Window.partitionBy("branch", "leaf")
+    small = small.withColumns({name: tally.over(branch) for name, tally in tallies.items()})
+    counted = large.groupBy("branch").agg(*(tally.alias(name) for name, tally in tallies.items()))
+    is_shared = F.col("forms") > 1
+    large = lookup(large, counted.where(is_shared), ["branch"], "left")
+
+    busy = F.when(is_shared & (F.col("traffic") >= F.col("quorum")), F.struct("traffic", "crowd"))
+    small, large = (
+        part.where(is_shared | F.isnotnull("line"))
+        .groupBy(_FORM)
         .agg(
-            F.count("*").alias("forms"),
-            F.sum("texts").alias("traffic"),
-            F.bit_xor("form").alias("crowd"),
+            F.max("line").alias("line"),
+            F.count_if(is_shared).alias("shared"),
+            F.collect_set(busy).alias("crowds"),
         )
-        .where(F.col("forms") > 1)
+        for part in (small, large)
     )
-    busy = F.when(F.col("traffic") >= F.col("quorum"), F.struct("traffic", "crowd"))
-    crowds = (
-        options.join(settle_for_join(shared), "branch")
-        .groupBy("form")
-        .agg(F.count("*").alias("shared"), F.collect_set(busy).alias("crowds"))
-    )
-    can_fit = F.col("shared") >= rules.tokens_needed(F.size("tokens"))
-    return forms.join(crowds, "form").where(can_fit).drop("shared")
+    can_fit = F.col("shared") >= rules.tokens_needed(F.size(_tokens()))
+    return small.union(large).where(can_fit).drop("shared")
+
+
+def _branches(forms: DataFrame) -> DataFrame:
+    """One row per form and `branch`. That of its first token carries the `line`."""
+    placed = forms.select("*", F.posexplode(_tokens()).alias("place", "token"))
+    branch = F.xxhash64("leaf", "place", "token").alias("branch")
+    return placed.select(*_FORM, branch, F.when(F.col("place") == 0, F.col("line")).alias("line"))
 
 
 def _busiest_untried(forms: DataFrame, tried: DataFrame, width: int) -> DataFrame:
@@ -241,21 +271,25 @@ def _voted(forms: DataFrame, called: DataFrame, rules: TemplateRules) -> DataFra
 
     All forms of a crowd vote, whichever of them called it.
     """
-    members = forms.select("*", F.inline("crowds")).drop("crowds").join(called, "crowd")
-    votes = members.select("crowd", F.posexplode("tokens").alias("place", "token"))
-    tallies = votes.groupBy("crowd", "place", "token").count()
-    winner = F.when(2 * F.max("count") > F.sum("count"), F.max_by("token", "count"))
-    places = tallies.groupBy("crowd", "place").agg(winner.alias("token"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
-    templates = settle(places.groupBy("crowd").agg(in_order.alias("constants")))
+    calls = (
+        forms.select("form", F.inline("crowds"))
+        .join(called, "crowd")
+        .groupBy("form")
+        .agg(F.collect_list(F.struct("traffic", "crowd")).alias("crowds"))
+    )
+    small, large = (
+        part.select("*", F.inline("crowds")).drop("crowds")
+        for part in _small_and_large(forms.drop("crowds").join(calls, "form"))
+    )
 
-    agreeing = F.size(F.filter(F.zip_with("tokens", "constants", F.equal_null), lambda same: same))
+    same = F.zip_with(_tokens(), "constants", F.equal_null)
+    agreeing = F.size(F.array_remove(same, False))
     template = F.transform("constants", lambda token: F.coalesce(token, F.lit(WILDCARD)))
     fitting = settle(
-        lookup(members, templates, ["crowd"])
-        .where(agreeing >= rules.tokens_needed(F.size("tokens")))
-        .withColumn("template", F.xxhash64(template))
-        .drop("tokens", "constants")
+        _gathered_vote(small)
+        .union(_spread_vote(large))
+        .where(agreeing >= rules.tokens_needed(F.size("constants")))
+        .select("crowd", *_VOTER, F.xxhash64(template).alias("template"))
     )
     carried = (
         fitting.groupBy("crowd", "quorum")
@@ -264,3 +298,37 @@ def _voted(forms: DataFrame, called: DataFrame, rules: TemplateRules) -> DataFra
     )
     busiest = F.max(F.struct("traffic", "template"))["template"].alias("template")
     return lookup(fitting, carried, ["crowd"], "left_semi").groupBy("form").agg(busiest)
+
+
+def _gathered_vote(members: DataFrame) -> DataFrame:
+    """`members` with their crowd's majority in each place, the `constants`, found within one row.
+
+    A token that most lines have in some place is the middle one when that place's are sorted.
+    """
+
+    def majority(tokens: Column) -> Column:
+        middle = F.get(tokens, F.shiftright(F.size(tokens), 1))
+        return F.when(2 * F.size(F.array_remove(tokens, middle)) < F.size(tokens), middle)
+
+    def tokens_at(_: Column, place: Column) -> Column:
+        return F.sort_array(F.transform("ballots", lambda tokens: F.get(tokens, place)))
+
+    voters = F.collect_list(F.struct(*_VOTER, "line")).alias("voters")
+    return (
+        members.groupBy("crowd", "leaf")
+        .agg(voters)
+        .withColumn("ballots", once(F.transform("voters", lambda voter: _tokens(voter["line"]))))
+        .withColumn("constants", F.transform(F.transform(F.get("ballots", 0), tokens_at), majority))
+        .select("crowd", F.inline("voters"), "constants")
+    )
+
+
+def _spread_vote(members: DataFrame) -> DataFrame:
+    """What `_gathered_vote` gives, for crowds of any size."""
+    votes = members.select("crowd", F.posexplode(_tokens()).alias("place", "token"))
+    tallies = votes.groupBy("crowd", "place", "token").count()
+    winner = F.when(2 * F.max("count") > F.sum("count"), F.max_by("token", "count"))
+    places = tallies.groupBy("crowd", "place").agg(winner.alias("token"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+    templates = places.groupBy("crowd").agg(in_order.alias("constants"))
+    return lookup(members, templates, ["crowd"]).select("crowd", *_VOTER, "line", "constants")

@@ -1,11 +1,14 @@
 """Recurring templates go and everything else stays. The documents are made up."""
 
+import random
+
 import pytest
 
+from marketloom.llm import line_templates
 from marketloom.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
 from marketloom.operators import joins
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, traffic
 
 NAMES = "ada bo cyd dee eli fay gus hal".split()
 
@@ -92,5 +95,24 @@ def test_the_shortest_lines_have_variables_if_the_rules_allow(spark):
     assert dropped(spark, rows, rules=TemplateRules(min_agreeing=2)) == {n: [1] for n, _ in rows}
 
 
+def test_long_lines_are_not_shuffled_token_by_token(spark):
+    rows = filled(f"{prose('left', 500)} {{}} {prose('right', 499)}", range(40))
+    rows += [(100 + n, f"Same start {prose(n, 998)}") for n in range(40)]
+    with traffic(spark) as moved:
+        assert dropped(spark, rows) == {n: [1] for n in range(40)}
+    assert moved["shuffleWriteRecords"] < 50 * len(rows)
+
+
+@pytest.mark.parametrize("small_tokens", [0, 200], ids=["all large", "mixed"])
+def test_large_leaves_give_the_same_templates_as_small_ones(spark, monkeypatch, small_tokens):
+    chance = random.Random(3)
+    mixed = [" ".join(["One leaf", *chance.choices(NAMES[:3], k=8)]) for _ in range(30)]
+    docs = documents(spark, PAGES + PAGES[:1] + list(enumerate(mixed, 100)))
+    expected = recurring_lines(docs).collect()
+    assert any(row.doc_id >= 100 for row in expected)
+    monkeypatch.setattr(line_templates, "SMALL_LEAF_TOKENS", small_tokens)
+    assert_same_rows(recurring_lines(docs).collect(), expected)
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()

@@ -1,9 +1,11 @@
 """Finding the sample tables, writing small ones, and comparing results."""
 
+import hashlib
 import math
 import os
 import re
 import textwrap
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -69,6 +71,15 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def hashed_shop(size: int) -> dict[str, list[tuple]]:
+    """Made-up buyers with one order each, whose ids are hashes in hexadecimal digits."""
+    ids = [[hashlib.md5(f"{k}{n}".encode()).hexdigest() for k in "ocb"] for n in range(size)]
+    return {
+        "customers": [(customer, buyer) for _, customer, buyer in ids],
+        "shop_orders": [(*keys, "delivered", "2023-05-01 10:00:00") for *keys, _ in ids],
+    }
+
+
 def changed_copy(source: str, target: Path, *updates: str) -> str:
     """The tables after some SQL `updates`, in another row order and in small row groups."""
     with duckdb.connect() as connection:
@@ -197,6 +208,30 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the totals of its stages: `shuffleWriteBytes` and the others below."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    statuses = context.statusStore()
+
+    def next_stage() -> int:
+        spark.range(0, 1, 1, 1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return statuses.jobsList(None).head().stageIds().head()
+
+    first = next_stage()
+    yield totals
+    for stage in map(statuses.lastStageAttempt, range(first, next_stage())):
+        for name in ("shuffleWriteBytes", "shuffleWriteRecords", "outputBytes"):
+            totals[name] += getattr(stage, name)()
+
+
+def codecs_in(folder: Path) -> set[str]:
+    """The codecs of the Parquet files below `folder`."""
+    files = [pq.read_metadata(path) for path in folder.rglob("part-*.parquet")]
+    return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 
