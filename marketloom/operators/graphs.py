@@ -6,12 +6,23 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import broadcast_if_few, lookup
+from marketloom.operators.joins import (
+    SALT,
+    broadcast_if_few,
+    hot_keys,
+    lookup,
+    with_every_salt,
+    with_salt,
+)
 from marketloom.operators.overlaps import Groups
-from marketloom.sources.workspace import checkpoint, stage
+from marketloom.session import shuffle_partitions
+from marketloom.sources.workspace import cached, checkpoint, stage
 
 STEPS_PER_CHECKPOINT = 6
 
+# Fewer edges than this are not worth a task of their own.
+EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with a `component`, which is one of its nodes.
@@ -51,6 +62,7 @@ class TieGraph:
 
     The `ties` from small groups become edges. Within a crowd, scores are pooled and handed back,
     so its ties are never listed. Members are numbered, as numbers are cheaper to shuffle.
+    Neither members nor scores are broadcast, which would take them through the driver in each step.
     """
 
     def __init__(self, groups: Groups, ties: DataFrame):
@@ -64,7 +76,7 @@ class TieGraph:
         self.members = checkpoint(members.withColumn("node", F.monotonically_increasing_id()))
         self.size = self.members.count()
 
-        members, weight = broadcast_if_few(self.members, self.size), F.col("weight")
+        members, weight = self.members.hint("merge"), F.col("weight")
         targets = members.select("member", "node").toDF("partner", "target")
         edges = (
             ties.join(members, "member")
@@ -73,7 +85,11 @@ class TieGraph:
         )
         # A loop takes a member's own part out of its pools, and carries its state to the next step.
         loops = self.members.select("node", "node", -F.col("crowds") / weight)
-        self.edges = checkpoint(edges.union(loops).hint("rebalance", "target"))
+        self.edges = checkpoint(edges.union(loops))
+        most_tasks = shuffle_partitions(ties.sparkSession)
+        # At least two, as Spark would deal a single partition out anew for every join.
+        self.tasks = min(2 + self.edges.count() // EDGES_PER_TASK, most_tasks)
+        self.hubs = hot_keys(self.edges, "node")
 
         links = crowds.join(members, "member").select("group", "node", (1 / weight).alias("share"))
         self.crowd_count = groups.crowd_count
@@ -87,28 +103,34 @@ class TieGraph:
         """
         # With crowds a step reads its state twice, so the plan of a chain would double each step.
         steps = 1 if self.crowd_count else STEPS_PER_CHECKPOINT
+        weights = self.members.select("node", "weight").hint("merge")
         state = self.members.withColumns(dict.fromkeys(["plain", "score", "earlier"], F.lit(1.0)))
         boosts = _chebyshev_boosts(damping)
-        while True:
-            for _, boost in zip(range(steps), boosts):
-                boosted = boost * F.col("plain") + (1 - boost) * F.col("earlier")
-                advanced = state.select("node", boosted, "score").toDF("node", "score", "earlier")
-                state = self._with_plain_step(advanced, damping)
-            state = checkpoint(state.join(broadcast_if_few(self.members, self.size), "node"))
-            if _relative_error_bound(state, damping) <= tolerance:
-                return state.select("member", (F.col("plain") / self.size).alias("score"))
-
-    def _with_plain_step(self, state: DataFrame, damping: float) -> DataFrame:
+        # The edges are dealt out and sorted once, and the scores then come to them.
+        dealt = with_salt(self.edges, "node", self.hubs, ["target"])
+        dealt = dealt.repartition(self.tasks, "node", SALT).sortWithinPartitions("node", SALT)
+        with cached(dealt) as edges:
+            while True:
+                for _, boost in zip(range(steps), boosts):
+                    boosted = boost * F.col("plain") + (1 - boost) * F.col("earlier")
+                    state = state.select("node", boosted, "score").toDF("node", "score", "earlier")
+                    state = self._with_plain_step(edges, state, damping)
+                state = checkpoint(state.join(weights, "node"))
+                if _relative_error_bound(state, damping) <= tolerance:
+                    named = state.join(self.members.hint("merge"), "node")
+                    return named.select("member", (F.col("plain") / self.size).alias("score"))
+
+    def _with_plain_step(self, edges: DataFrame, state: DataFrame, damping: float) -> DataFrame:
         """Add `plain`: the score after one step of the ordinary iteration."""
-        state = broadcast_if_few(state, self.size)
-        sent = self.edges.join(state, "node").selectExpr(
+        scores = with_every_salt(state, "node", self.hubs).hint("merge")
+        sent = edges.join(scores, ["node", SALT]).selectExpr(
             "target AS node",
             "share * score AS inflow",
             "if(node = target, score, NULL) AS score",
             "if(node = target, earlier, NULL) AS earlier",
         )
         if self.crowd_count:
-            paid_in = self.links.join(state, "node").groupBy("group")
+            paid_in = self.links.join(state.hint("merge"), "node").groupBy("group")
             pools = paid_in.agg(F.expr("sum(share * score) AS inflow"))
             paid_out = lookup(self.links, broadcast_if_few(pools, self.crowd_count), ["group"])
             sent = sent.unionByName(paid_out.select("node", "inflow"), allowMissingColumns=True)

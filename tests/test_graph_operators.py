@@ -1,14 +1,15 @@
 """Overlaps, components and PageRank against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
-from marketloom.analytics.baskets import product_pagerank
-from marketloom.operators import joins, overlaps
+from marketloom.analytics.baskets import centrality, product_pagerank
+from marketloom.operators import graphs, joins, overlaps
 from marketloom.operators.graphs import connected_components
 from marketloom.operators.overlaps import Groups
 from marketloom.session import small_frame
@@ -81,6 +82,25 @@ def test_pagerank_is_close_to_the_solved_equations(request, spark, tables):
         assert score == pytest.approx(solution[place[product]], rel=1e-3)
 
 
+def test_pagerank_keeps_scores_off_the_driver_and_edges_in_place(spark, monkeypatch):
+    plans, checkpoint = [], graphs.checkpoint
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(graphs, "checkpoint", recorded)
+    star = spark.range(1, 101).selectExpr("id AS g", "explode(array(0, id)) AS m")
+    ranked = centrality(Groups.of(star, "g", "m")).collect()
+
+    assert not any("BroadcastExchange" in plan for plan in plans)
+    by_source = re.findall(r"Exchange hashpartitioning\(node\S+ _salt.*ENSURE", plans[-1])
+    assert len(by_source) == graphs.STEPS_PER_CHECKPOINT
+    hub = (1 + 0.85 * 100) / (1.85 * 101)
+    expected = {0: hub} | dict.fromkeys(range(1, 101), (1 - hub) / 100)
+    assert {row.product_id: row.score for row in ranked} == pytest.approx(expected, rel=1e-3)
+
+
 def test_planning_does_not_slow_down_over_the_many_steps_of_a_long_chain(spark):
     chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
     assert connected_components(chain).groupBy("component").count().first()["count"] == 50_001
