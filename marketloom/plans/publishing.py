@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.analytics import categories, cohorts, concentration, facts, funnel, repeat, rfm
+from marketloom.functions.ids import packed, unpacked
 from marketloom.functions.numbers import TOTAL, or_zero
 from marketloom.operators import windows
 from marketloom.operators.joins import union_all
@@ -15,6 +16,7 @@ from marketloom.session import run_together, side_by_side, small_frame
 from marketloom.sources.csv_files import read_written_csv, write_csv
 from marketloom.sources.files import VersionedFolder, locate
 from marketloom.sources.marketplace import Marketplace
+from marketloom.sources.schema import Table
 from marketloom.sources.workspace import checkpoint, new_folder, stage
 
 Results = Mapping[str, DataFrame]
@@ -53,6 +55,7 @@ def headline_results(spark: SparkSession, shop: Marketplace) -> Results:
     products and orders. Each join runs only once. The buyers are stored once, and scored whenever
     they are read. One scan of the orders gives both funnels, today's date and the busiest hour.
     """
+    shop = _with_packed_ids(shop)
     # After the join an order's id only spreads ties over tasks, which a short hash does as well.
     history = facts.buyer_payments(shop).withColumn("order_id", F.hash("order_id"))
     orders, weeks, hours = side_by_side(
@@ -64,7 +67,7 @@ def headline_results(spark: SparkSession, shop: Marketplace) -> Results:
     latest = F.to_date(F.max(facts.PURCHASED_AT))
     today, busiest = facts.dated(hours).agg(latest, or_zero(F.max("purchased"))).first()
     burst = busiest > windows.TASK_ROWS
-    buyers = stage(facts.buyer_totals(orders))
+    buyers = stage(facts.buyer_totals(orders).withColumn(facts.BUYER, unpacked(facts.BUYER)))
     metrics = rfm.metrics(buyers, F.lit(today).cast("date"))
     gaps = partial(repeat.gaps, orders, burst, ties_by_id=False)
     analyses: dict[str, Callable[[], DataFrame]] = {
@@ -90,6 +93,23 @@ def headline_results(spark: SparkSession, shop: Marketplace) -> Results:
     return {name: rows for part in parts for name, rows in part.items()}
 
 
+def _with_packed_ids(shop: Marketplace) -> Marketplace:
+    """`shop` with the ids `packed` that make up most of what the analyses shuffle.
+
+    Tables with a stored join keep their join keys, as they are bucketed by them.
+    """
+    is_bucketed = shop.prejoined is not None
+    ids = [facts.BUYER] if is_bucketed else [facts.BUYER, "order_id", "customer_id"]
+
+    def pack(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: packed(name) for name in ids if name in rows.columns})
+
+    def read(table: Table) -> DataFrame:
+        return pack(shop.read(table))
+
+    return Marketplace(read, pack(shop.prejoined) if is_bucketed else None)
+
+
 def write_reports(spark: SparkSession, results: Results, folder: str) -> Results:
     """Replace the reports in `folder` with one CSV folder per result; return them as read back."""
     target = VersionedFolder(spark, folder)

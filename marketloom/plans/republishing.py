@@ -10,9 +10,9 @@ from marketloom.plans import publishing
 from marketloom.plans.job import DASHBOARD, LOAD, PUBLISHERS, REPORTS, STAGES, stage_folder
 from marketloom.session import run_together
 from marketloom.sources.csv_files import DIALECT
-from marketloom.sources.files import CURRENT, VersionedFolder
+from marketloom.sources.files import CURRENT, DENSE, VersionedFolder
 from marketloom.sources.marketplace import Marketplace, table_path
-from marketloom.sources.schema import TABLE_NAMES, TABLES
+from marketloom.sources.schema import TABLE_NAMES, TABLES, Table
 
 # The outputs of each stage, with their folders within one of its versions.
 OUTPUT_FOLDERS = {
@@ -47,7 +47,11 @@ class Publication:
         """
         spark, tables = self.spark, self.folders[LOAD]
         with tables.replacing() as path:
-            run_together(spark, lambda t: export.read(t).write.parquet(table_path(path, t)), TABLES)
+
+            def write_table(table: Table) -> None:
+                export.read(table).write.parquet(table_path(path, table), compression=DENSE)
+
+            run_together(spark, write_table, TABLES)
         results = publishing.headline_results(spark, Marketplace.open(spark, tables.publish()))
         for stage, (write, _) in PUBLISHERS.items():
             write(spark, results, self.folders[stage].root)

@@ -16,6 +16,9 @@ CURRENT = "current"
 NAME_MARKER = "_VERSION-"
 VERSION_NAME = re.compile(r"(\d{10})-(\w+)-[0-9a-f]{12}")
 
+# The Parquet codec for tables full of ids, which Spark's default leaves almost uncompressed.
+DENSE = "zstd"
+
 # The version folders that this process has made, which alone it may remove.
 _made_here: set[str] = set()
 
@@ -58,9 +61,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, *partition_by: str, codec: str | None = None) -> DataFrame:
     """Write `rows` as Parquet to a folder that does not exist yet, and return the stored table."""
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
