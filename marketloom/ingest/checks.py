@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.ids import packed
 from marketloom.ingest.keys import KEY, KEYED_TABLES, LINKS, PARENTS, is_holder, key_uses
 from marketloom.ingest.records import invalid_columns, is_plain, missing_columns, with_fields
 from marketloom.operators.joins import union_all
@@ -49,6 +50,7 @@ def broken_keys(uses: DataFrame) -> DataFrame:
     """
     holders = F.col("holders")
     pointers = [F.count_if(F.col("link") == n).alias(f"link_{n}") for n in range(len(LINKS))]
+    uses = uses.withColumn("id", packed("id"))
     tallies = uses.groupBy(KEY).agg(F.count_if(is_holder()).alias("holders"), *pointers)
 
     def finding(check: str, table: str, rule: str, records: Column) -> Column:

@@ -15,7 +15,7 @@ from marketloom.ingest.records import typed_rows, with_fields
 from marketloom.operators.joins import union_all
 from marketloom.session import run_together, small_frame
 from marketloom.sources.csv_files import read_records
-from marketloom.sources.files import VersionedFolder, exists, matching_files, move, store
+from marketloom.sources.files import DENSE, VersionedFolder, exists, matching_files, move, store
 from marketloom.sources.marketplace import Marketplace, table_path
 from marketloom.sources.schema import ORDERS, TABLE_NAMES, TABLES, Table
 from marketloom.sources.workspace import new_folder, scratch_folder
@@ -121,7 +121,8 @@ class Warehouse:
         with self.folder.replacing() as folder:
 
             def write(table: Table) -> None:
-                typed_rows(records, table).write.parquet(table_path(folder, table))
+                rows = typed_rows(records, table)
+                rows.write.parquet(table_path(folder, table), compression=DENSE)
 
             run_together(self.spark, write, TABLES)
         return LOADED
@@ -147,7 +148,8 @@ def load_together(held: DeliveryTable, warehouses: Mapping[str, Warehouse]) -> d
     records = with_fields(held.records_of(list(warehouses))).withColumn("part", F.sha1("delivery"))
 
     def write(table: Table) -> DataFrame:
-        rows = store(typed_rows(records, table, "part"), table_path(written, table), "part")
+        rows = typed_rows(records, table, "part")
+        rows = store(rows, table_path(written, table), "part", codec=DENSE)
         return rows.select("part", F.lit(table.name).alias("table_name"))
 
     stored = union_all(run_together(spark, write, TABLES)).groupBy("part", "table_name").count()

@@ -15,7 +15,7 @@ from marketloom.functions.csv_fields import split_fields
 from marketloom.functions.numbers import or_zero
 from marketloom.operators.joins import broadcast_if_few, lookup, measured, union_all
 from marketloom.operators.windows import window_for
-from marketloom.sources.files import escape_glob
+from marketloom.sources.files import DENSE, escape_glob
 from marketloom.sources.schema import TABLES_BY_NAME
 from marketloom.sources.workspace import checkpoint, stage
 
@@ -54,7 +54,8 @@ def read_records(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Dat
 
     `record_id` rises along the files, and `record_no` is the line a record starts on, from 0.
     """
-    lines = stage(union_all(_read_lines(spark, table, paths) for table, paths in files.items()))
+    lines = union_all(_read_lines(spark, table, paths) for table, paths in files.items())
+    lines = stage(lines, codec=DENSE)
     splits = checkpoint(_split_starts(lines))
     spanning = F.collect_set(F.when(F.col("quotes") > 0, F.col("table_name")))
     split_count, spanning_tables = splits.agg(F.count("*"), spanning).first()
@@ -66,7 +67,8 @@ def read_records(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Dat
     may_span = F.col("table_name").isin(spanning_tables)
     records = numbered.where(~may_span).select(_RECORD)
     if spanning_tables:
-        records = records.union(stage(_rejoined(numbered.where(may_span)), "table_name"))
+        rejoined = _rejoined(numbered.where(may_span))
+        records = records.union(stage(rejoined, "table_name", codec=DENSE))
     return records
 
 
