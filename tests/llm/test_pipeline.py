@@ -9,6 +9,7 @@ from marketloom.llm.queries import SEGMENTING_TOKENIZER
 from marketloom.llm.segmentation import decode
 from marketloom.llm.vocabularies import TokenizerFile
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes, write_corpus
+from tests.support import traffic
 
 QUESTION = prose("question", 25)
 FOOTER = "\nThanks for reading page {} of this site"
@@ -53,3 +54,11 @@ def test_the_last_stage_takes_odd_rows_and_no_rows(spark):
     samples = encode(spark, with_clashes(documents(spark, odd_rows())), "").collect()
     assert sum(row["sample"] == 0 and row.round_trip for row in samples) == len(odd_rows())
     assert encode(spark, documents(spark, []), "").isEmpty()
+
+
+def test_lines_that_only_start_alike_are_shuffled_about_once(spark):
+    rows = [(n, f"Same start {prose(n, 2000)}") for n in range(60)]
+    with traffic(spark) as moved:
+        cleaned = corpus_pipeline.strip_recurring_lines(spark, documents(spark, rows), "").collect()
+    assert sorted(row[:2] for row in cleaned) == rows
+    assert moved["shuffleWriteBytes"] < sum(len(text.encode()) for _, text in rows)

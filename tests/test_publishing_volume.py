@@ -10,7 +10,8 @@ from tests.support import codecs_in, configured, hashed_shop, traffic, write_tab
 
 
 def test_packing_keeps_all_ids_apart_and_can_be_undone(spark):
-    ids = ["", "0", "00", "0a", "0A", "a", "61", "ab", "ab ", "ab\n", "\x00", "\x01a", "é", "f" * 32]
+    ids = ["", "0", "00", "0a", "0A", "a", "61", "ab", "ab ", "ab\n"]
+    ids += ["\x00", "\x01a", "é", "f" * 32]
     table = small_frame(spark, [(text,) for text in [*ids, None]], "id string")
     table = table.union(spark.sql("SELECT CAST(x'ab' AS STRING)"))
     table = table.withColumn("short", packed("id"))
